@@ -4,6 +4,7 @@ import pytest
 
 from gustline.session import build_session
 from gustline.sources.store import Output
+from tests.odd_tables import write_odd_tables
 from tests.support import DataFolder
 
 
@@ -34,6 +35,13 @@ def tiny_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    folder = DataFolder(tmp_path_factory.mktemp("odd"))
+    write_odd_tables(folder)
+    return folder.path
+
+
 @pytest.fixture
 def data(spark, tmp_path):
     return DataFolder(tmp_path / "data")

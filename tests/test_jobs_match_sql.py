@@ -113,3 +113,8 @@ for_each_job = pytest.mark.parametrize(
 @for_each_job
 def test_on_sample_tables(spark, sample_dir, job, sql):
     assert_same_table(job(spark, sample_dir), duckdb_result(sql, sample_dir))
+
+
+@for_each_job
+def test_on_odd_rows(spark, odd_dir, job, sql):
+    assert_same_table(job(spark, odd_dir), duckdb_result(sql, odd_dir))
