@@ -33,6 +33,9 @@ class Tree:
     thresholds: np.ndarray
     leaves: np.ndarray
 
+    def scaled(self, weight: float) -> "Tree":
+        return Tree(self.feature_nos, self.thresholds, weight * self.leaves)
+
     def predict(self, x: np.ndarray) -> np.ndarray:
         """The leaf of each row; `x[j]` holds feature j of all rows."""
         shallow = len(self.thresholds) <= SHALLOW_TREE

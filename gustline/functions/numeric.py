@@ -67,8 +67,15 @@ def not_negative(x: str) -> str:
 
 
 def two_decimals(x: str) -> str:
-    """Half-even rounding in floating point, without the BigDecimal that `bround` makes per row."""
-    return f"if(abs({x}) < 1e15, rint({x} * 100) / 100, {x})"
+    """Round the exact binary value half to even, without the BigDecimal per row of `bround`.
+
+    Multiplying can itself round onto a tie: 2.675 is stored as a little less, yet times 100 gives
+    267.5. So a tie is decided by what the product lost, found by multiplying `x` in two parts.
+    """
+    cents, head = f"({x} * 100)", f"double(float({x}))"
+    lost = f"({head} * 100 - {cents}) + ({x} - {head}) * 100"
+    nudge = f"if(abs({cents} - rint({cents})) = 0.5D, sign({lost}) / 4, 0D)"
+    return f"if(abs({x}) < 1e13, rint({cents} + {nudge}) / 100, {x})"
 
 
 def leading_bits(x: str, bits: int) -> str:

@@ -118,13 +118,10 @@ def grow_forest(data: TrainingSet, rule: Training) -> list[RandomForestRegressio
 
 
 def fit_forest(data: TrainingSet, rule: Training) -> Model:
-    share = 1 / rule.forest.trees
-    exports = [
-        partial(_export_trees, data.spark, part, [share] * part.getNumTrees)
-        for part in grow_forest(data, rule)
-    ]
-    trees = tuple(tree for part in together(data.spark, *exports) for tree in part)
-    return Model("random_forest", data.feature_names, trees=trees)
+    exports = [partial(_export_trees, data.spark, part) for part in grow_forest(data, rule)]
+    trees = [tree for part in together(data.spark, *exports) for tree in part]
+    averaged = tuple(tree.scaled(1 / len(trees)) for tree in trees)
+    return Model("random_forest", data.feature_names, trees=averaged)
 
 
 def forest_importances(data: TrainingSet, rule: Training) -> dict[str, float]:
@@ -152,7 +149,7 @@ def boost(data: TrainingSet, rule: Training) -> GBTRegressionModel:
 
 def fit_boosting(data: TrainingSet, rule: Training) -> Model:
     boosted = boost(data, rule)
-    trees = _export_trees(data.spark, boosted, boosted.treeWeights)
+    trees = map(Tree.scaled, _export_trees(data.spark, boosted), boosted.treeWeights)
     return Model("gboost", data.feature_names, trees=tuple(trees))
 
 
@@ -181,17 +178,19 @@ def fit_candidates(data: TrainingSet, rule: Training) -> list[Model]:
 
 
 def _export_trees(
-    spark: SparkSession,
-    ensemble: RandomForestRegressionModel | GBTRegressionModel,
-    weights: Sequence[float],
+    spark: SparkSession, ensemble: RandomForestRegressionModel | GBTRegressionModel
 ) -> list[Tree]:
-    """The weighted trees of a Spark ML model, read from the node table that it saves."""
+    """The trees of a Spark ML model, read from the node table that it saves.
+
+    From a handful of rows a bootstrap sample can be empty. Its tree would predict 0, and is left out.
+    """
     path = new_folder(spark, "ensemble")
     ensemble.write().save(path)
     nodes = spark.read.parquet(f"{path}/data").selectExpr(
         "treeID AS tree_no",
         "nodeData.id AS node_no",
         "nodeData.prediction AS prediction",
+        "nodeData.impurityStats[0] AS rows_drawn",
         # A leaf is its own child, so that it fills all places below it in the complete tree.
         "if(nodeData.leftChild < 0, nodeData.id, nodeData.leftChild) AS left",
         "if(nodeData.leftChild < 0, nodeData.id, nodeData.rightChild) AS right",
@@ -200,17 +199,17 @@ def _export_trees(
     )
     table = nodes.toArrow().sort_by("node_no")
     columns = {name: table[name].to_numpy() for name in table.column_names}
-    return [
-        _complete_tree({name: c[columns["tree_no"] == no] for name, c in columns.items()}, weight)
-        for no, weight in enumerate(weights)
-    ]
+    trees = (
+        {name: column[columns["tree_no"] == tree_no] for name, column in columns.items()}
+        for tree_no in np.unique(columns["tree_no"])
+    )
+    return [_complete_tree(tree) for tree in trees if tree["rows_drawn"][0]]
 
 
-def _complete_tree(nodes: dict[str, np.ndarray], weight: float) -> Tree:
+def _complete_tree(nodes: dict[str, np.ndarray]) -> Tree:
     """Lay linked nodes out level by level, until a level holds only leaves."""
     inner, level = np.zeros(0, np.intp), np.zeros(1, np.intp)
     while (nodes["left"][level] != level).any():
         inner = np.concatenate([inner, level])
         level = np.column_stack([nodes["left"][level], nodes["right"][level]]).ravel()
-    leaves = weight * nodes["prediction"][level]
-    return Tree(nodes["feature_no"][inner], nodes["threshold"][inner], leaves)
+    return Tree(nodes["feature_no"][inner], nodes["threshold"][inner], nodes["prediction"][level])

@@ -1,5 +1,6 @@
 """Building small input tables, and comparing results."""
 
+import json
 import math
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gustline.settings import Boosting, Forest, Settings, Training
 from gustline.sources.schemas import TABLES
 
 NAN, INF = math.nan, math.inf
@@ -19,6 +21,9 @@ MONDAY = datetime(2025, 1, 6)
 
 CONDITIONS = {"wind_speed": 10.0, "wind_direction": 90.0, "turbulence_intensity": 0.125}
 
+# Small ensembles, for tests of everything around the models rather than of their accuracy.
+QUICK = Settings(training=Training(forest=Forest(trees=10, depth=7), boosting=Boosting(trees=4)))
+
 
 class DataFolder:
     """A folder of input tables. Each `add` lands one more file in a table."""
@@ -83,6 +88,16 @@ def registered(version_no: int, is_champion=True, **values) -> dict:
     }
 
 
+def call(request_id: str, body: dict | list, day: int = 0) -> dict:
+    """A row of api_requests, to the endpoint that fits the body."""
+    return {
+        "request_id": request_id,
+        "received_at": MONDAY + timedelta(days=day),
+        "endpoint": "/predict_batch" if isinstance(body, list) else "/predict",
+        "body": json.dumps(body),
+    }
+
+
 def duckdb_result(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in TABLES:
