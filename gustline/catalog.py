@@ -36,7 +36,7 @@ JOB_MODULES = (
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job modules that take (spark, data_dir) and return a DataFrame."""
+    """The public functions of the job modules that go from (spark, data_dir) to a DataFrame."""
     return {
         name: function
         for module in JOB_MODULES

@@ -1,5 +1,11 @@
 """The failures that jobs raise on purpose."""
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
+# The two ways in which a failed read or write reaches Python.
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
+
 
 class GustlineError(Exception):
     """Base of every deliberate failure, so that a caller can tell them from crashes."""

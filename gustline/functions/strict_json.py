@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from gustline.functions.sql import extend, listed, quoted
+from gustline.functions.sql import computed_once, extend, listed, quoted
 
 # A number as RFC 8259 writes it, inside a JSON string.
 QUOTED_NUMBER = r'^"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"\z'
@@ -18,7 +18,7 @@ ISO_TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0
 
 
 def with_document(rows: DataFrame, text: str) -> DataFrame:
-    """Add the variant `document`: the column `text` if it is exactly one JSON value, else null.
+    """Parse the column `text` into `document`, which is null unless it is exactly one JSON value.
 
     Spark stops reading after the first value. So the text is parsed as the first element of a
     list that ends with the text's own hash, which only arrives in second place if nothing else
@@ -26,28 +26,23 @@ def with_document(rows: DataFrame, text: str) -> DataFrame:
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = f"xxhash64({text})"
-    sealed = computed_once(rows, "document", f"try_parse_json('[' || {text} || ',' || {seal} || ']')")
+    sealed = f"try_parse_json('[' || {text} || ',' || {seal} || ']')"
     intact = f"try_variant_get(document, '$[1]', 'bigint') = {seal}"
-    return extend(sealed, document=f"if({intact}, variant_get(document, '$[0]'), NULL)")
-
-
-def computed_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
-    """Add a costly column through a generator, so that no later filter inlines and repeats it."""
-    return rows.selectExpr("*", f"explode(array({expression})) AS {name}")
+    return extend(computed_once(rows, "document", sealed), document=f"if({intact}, document, NULL)")
 
 
 def _object_type(keys: Sequence[str]) -> str:
     return f"struct<{listed(f'`{key}`: variant' for key in keys)}>"
 
 
-def as_object(value: str, keys: Sequence[str]) -> str:
-    """A struct with a variant per key, matched case-sensitively; null if the value is no object."""
-    return f"try_cast({value} AS {_object_type(keys)})"
+def document_object(keys: Sequence[str]) -> str:
+    """The document as a struct with a variant per case-sensitive key; null if it is no object."""
+    return f"try_variant_get(document, '$[0]', '{_object_type(keys)}')"
 
 
-def as_objects(value: str, keys: Sequence[str]) -> str:
-    """`as_object` of every element; null if the value is no array."""
-    return f"try_cast({value} AS array<{_object_type(keys)}>)"
+def document_objects(keys: Sequence[str]) -> str:
+    """The document as an array of such structs or nulls; null if it is no array."""
+    return f"try_variant_get(document, '$[0]', 'array<{_object_type(keys)}>')"
 
 
 def is_absent(value: str) -> str:
@@ -73,5 +68,5 @@ def as_string(value: str) -> str:
 
 def as_time(value: str) -> str:
     """A JSON string that names a real time in ISO form, else null."""
-    text = f"try_cast({value} AS string)"
-    return f"if({text} RLIKE {quoted(ISO_TIME)}, try_cast({text} AS timestamp_ntz), NULL)"
+    text = f"regexp_extract(try_cast({value} AS string), {quoted(ISO_TIME)}, 0)"
+    return f"try_cast({text} AS timestamp_ntz)"

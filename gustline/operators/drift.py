@@ -13,6 +13,7 @@ from gustline.functions.sql import (
     double,
     extend,
     holds,
+    listed,
     quoted,
     rows_of,
     summarize,
@@ -21,10 +22,11 @@ from gustline.functions.sql import (
 from gustline.functions.statistics import kolmogorov_tail
 from gustline.operators.order_statistics import distribution_gaps, ranked_cells
 from gustline.operators.reshape import (
+    by_name,
     column_statistics,
-    feature_list,
     finite_values,
     melt,
+    padded,
     with_feature_facts,
 )
 from gustline.settings import Limits, Monitor
@@ -34,11 +36,12 @@ from gustline.sources.scratch import spool
 ALERT_LEVELS = {"validation": "WARNING", "test": "CRITICAL"}
 
 
-def _gaps(values: DataFrame, columns: Sequence[str], base: str, others: Sequence[str]) -> DataFrame:
-    """`distribution_gaps` per feature. A weightless value keeps one without any in the result."""
-    weightless = dict.fromkeys([base, *others], "0")
-    padding = extend(feature_list(values.sparkSession, columns), value="0D", **weightless)
-    return distribution_gaps(union_all(values, padding), ["feature"], base, others)
+def _gaps(sides: DataFrame, columns: Sequence[str], base: str, others: Sequence[str]) -> DataFrame:
+    """`distribution_gaps` of every column, also of one without any finite value."""
+    samples = [base, *others]
+    weightless = dict.fromkeys([*columns, *samples], "0")
+    values = finite_values(padded(sides, **weightless), samples, columns)
+    return by_name(distribution_gaps(values, ["feature_no"], base, others), columns)
 
 
 def compare_splits(rows: DataFrame, columns: Sequence[str], alpha: float) -> DataFrame:
@@ -47,7 +50,7 @@ def compare_splits(rows: DataFrame, columns: Sequence[str], alpha: float) -> Dat
     There is nothing to compare, and no row, unless all three splits have rows.
     """
     sides = extend(rows, **{split: f"int(split = '{split}')" for split in SPLITS})
-    gaps = _gaps(finite_values(sides, SPLITS, columns), columns, "train", list(ALERT_LEVELS))
+    gaps = _gaps(sides, columns, "train", list(ALERT_LEVELS))
     complete = sides.selectExpr(" * ".join(f"max({split})" for split in SPLITS) + " = 1").scalar()
     pairs = [
         {"other_split": quoted(split), "n_train": "train", "n_other": split, "ks_d": f"{split}_gap"}
@@ -75,7 +78,7 @@ def compare_distributions(
         baseline.selectExpr(*columns, "1 AS n_ref", "0 AS n_cur"),
         current.selectExpr(*columns, "0 AS n_ref", "1 AS n_cur"),
     )
-    gaps = _gaps(finite_values(sides, ["n_ref", "n_cur"], columns), columns, "n_ref", ["n_cur"])
+    gaps = _gaps(sides, columns, "n_ref", ["n_cur"])
     return _with_verdict(gaps.withColumnRenamed("n_cur_gap", "ks_d"), rule)
 
 
@@ -87,18 +90,19 @@ def compare_windows(
     The greatest gap lies just at or just before one of a window's values. So the baseline is not
     repeated per window: it is ranked once, at the values that occur in any window.
     """
+    group = [key, "feature_no"]
     cells = extend(melt(windows, [key], columns), value=finite("value"))
-    steps = spool(summarize(cells, [key, "feature", "value"], n_entries="count(*)", n="count(value)"))
+    steps = spool(summarize(cells, [*group, "value"], n_entries="count(*)", n="count(value)"))
     values = union_all(
         extend(finite_values(baseline, [], columns), ref="1", probes="0"),
-        steps.where("n > 0").selectExpr("feature", "value", "0 AS ref", "1 AS probes"),
+        steps.where("n > 0").selectExpr("feature_no", "value", "0 AS ref", "1 AS probes"),
     )
-    ranks = ranked_cells(values, ["feature"], ["ref", "probes"], lambda _: "probes > 0")
+    ranks = ranked_cells(values, ["feature_no"], ["ref", "probes"], lambda _: "probes > 0")
     ranks = ranks.where("probes > 0").withColumnRenamed("low", "value")
 
-    ordered = f"PARTITION BY {key}, feature ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING"
+    ordered = f"PARTITION BY {listed(group)} ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING"
     curves = extend(
-        steps.join(ranks, ["feature", "value"], "left"),
+        steps.join(ranks, ["feature_no", "value"], "left"),
         n_upto=f"sum(n) OVER ({ordered} AND CURRENT ROW)",
         n_total=f"sum(n) OVER ({ordered} AND UNBOUNDED FOLLOWING)",
     )
@@ -106,13 +110,13 @@ def compare_windows(
     at = "abs(try_divide(n_upto, n_total) - try_divide(ref_below + ref, ref_total))"
     gaps = summarize(
         curves,
-        [key, "feature"],
+        group,
         n_ref="coalesce(max(ref_total), 0)",
         n_cur="sum(n)",
         ks_d=f"max(greatest({before}, {at}))",
         few_rows=f"sum(n_entries) < {rule.min_rows}",
     )
-    tested = _with_verdict(gaps, rule)
+    tested = _with_verdict(by_name(gaps, columns), rule)
     return tested.select(key, "feature", "n_cur", "ks_d", "p_value", "drifted", "few_rows")
 
 
@@ -125,7 +129,7 @@ def estimate_gaps(
     its distribution function by at most a fifth of `error`, ties included.
     """
     size = math.ceil(2.5 / error)
-    points = f"array({', '.join(f'{(no + 0.5) / size}D' for no in range(size))})"
+    points = f"array({listed(f'{(no + 0.5) / size}D' for no in range(size))})"
 
     def sketch(side: str):
         return lambda name: {
@@ -179,9 +183,10 @@ def compare_quality(baseline: DataFrame, current: DataFrame, ranges: Sequence[Li
     """Per side and column: missing, infinite, out-of-range and distinct values, and their range."""
     columns, sides = [limits.name for limits in ranges], []
     for side, rows in {"reference": baseline, "current": current}.items():
-        sides.append(extend(melt(rows, [], columns), side=quoted(side), n="1"))
-        sides.append(extend(feature_list(rows.sparkSession, columns), side=quoted(side), n="0"))
-    counts = summarize(union_all(*sides), ["side", "feature", "value"], n="sum(n)")
+        weighted = padded(rows.selectExpr(*columns, "1 AS n"), n="0")
+        sides.append(extend(weighted, side=quoted(side)))
+    values = melt(union_all(*sides), ["side", "n"], columns)
+    counts = by_name(summarize(values, ["side", "feature_no", "value"], n="sum(n)"), columns)
     outside = any_of(f"feature = '{r.name}' AND {is_outside('value', r)}" for r in ranges)
 
     def rows_where(condition: str) -> str:

@@ -82,7 +82,8 @@ def sanity(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _binned(rows: DataFrame, keys: Sequence[str], column: str, bins: int) -> DataFrame:
     """Add each row's `bin_no` along a column, and its group's `low` and `high`."""
-    axes = summarize(rows, keys, group_rows="count(*)", low=axis_low(column), high=axis_high(column))
+    ends = {"low": axis_low(column), "high": axis_high(column)}
+    axes = summarize(rows, keys, group_rows="count(*)", **ends)
     return extend(attach(rows, axes, keys), bin_no=bin_no(column, "low", "high", bins))
 
 
@@ -136,7 +137,8 @@ def scorecards(split_metrics: DataFrame, keys: Sequence[str], rule: Promotion) -
 
 def with_places(cards: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add each model's `place` among the candidates of its key; null without a validation score."""
-    order = f"round(val_r2, {TIE_DECIMALS}) DESC NULLS LAST, {position_in('model_name', CANDIDATES)}"
+    simplicity = position_in("model_name", CANDIDATES)
+    order = f"round(val_r2, {TIE_DECIMALS}) DESC NULLS LAST, {simplicity}"
     place = f"row_number() OVER (PARTITION BY {listed(keys)} ORDER BY {order})"
     return extend(cards, place=f"if(val_r2 IS NULL, NULL, {place})")
 

@@ -2,14 +2,22 @@
 
 import math
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 
 from gustline.functions.numeric import all_finite, axis_high, axis_low, bin_no, finite, is_finite
-from gustline.functions.sql import double, extend, quoted, rows_of, summarize, union_all
+from gustline.functions.sql import double, extend, summarize, union_all
 from gustline.functions.statistics import is_constant, pearson
-from gustline.operators.reshape import column_statistics, finite_values, with_feature_facts
+from gustline.operators.reshape import (
+    by_name,
+    by_number,
+    column_statistics,
+    feature_name,
+    finite_values,
+    melt,
+    padded,
+    with_feature_facts,
+)
 from gustline.sources.scratch import pin
 
 # Values this close, in bandwidths, are merged at their mean. The error is of second order in it.
@@ -24,12 +32,13 @@ def histograms(rows: DataFrame, columns: Sequence[str], bins: int = 100) -> Data
     def axis(name: str) -> dict[str, str]:
         return {"low": axis_low(finite(name)), "high": axis_high(finite(name))}
 
-    axes = column_statistics(rows, [], columns, axis)
+    axes = by_number(column_statistics(rows, [], columns, axis), columns)
     values = with_feature_facts(finite_values(rows, [], columns), axes)
     binned = extend(values, bin_no=bin_no("value", "low", "high", bins))
     counts = summarize(binned, [*axes.columns, "bin_no"], n="count(*)")
     filled = summarize(counts, axes.columns, n="map_from_entries(collect_list(struct(bin_no, n)))")
-    return extend(filled, bin_no=f"explode(sequence(0, {bins - 1}))").selectExpr(
+    every_bin = extend(by_name(filled, columns), bin_no=f"explode(sequence(0, {bins - 1}))")
+    return every_bin.selectExpr(
         "feature",
         "bin_no",
         f"low + bin_no * ((high - low) / {bins}) AS bin_low",
@@ -54,10 +63,11 @@ def densities(rows: DataFrame, columns: Sequence[str], points: int = 200) -> Dat
             "bandwidth": f"stddev_samp({x}) * pow(count({x}), -0.2D)",
         }
 
-    scales = pin(column_statistics(rows, [], columns, scale).where("span > 0 AND bandwidth > 0"))
+    scales = by_number(column_statistics(rows, [], columns, scale), columns)
+    scales = pin(scales.where("span > 0 AND bandwidth > 0"))
     values = with_feature_facts(finite_values(rows, [], columns), scales)
     binned = extend(values, bin_no=f"floor((value - low) / (bandwidth * {double(KERNEL_STEP)}))")
-    masses = summarize(binned, ["feature", "bin_no"], mass="count(*)", centre="avg(value - low)")
+    masses = summarize(binned, ["feature_no", "bin_no"], mass="count(*)", centre="avg(value - low)")
 
     last, reach = points - 1, f"{KERNEL_REACH} * bandwidth"
     nearby = (
@@ -68,12 +78,13 @@ def densities(rows: DataFrame, columns: Sequence[str], points: int = 200) -> Dat
     grid = extend(scales, point_no=f"explode(sequence(0L, {last}))")
     distance = f"(point_no * span / {last} - centre) / bandwidth"
     area = f"n_values * bandwidth * {double(math.sqrt(2 * math.pi))}"
-    return summarize(
+    curves = summarize(
         extend(union_all(kernels, grid), point_no="int(point_no)"),
-        ["feature", "point_no"],
+        ["feature_no", "point_no"],
         x_value=f"max(low + point_no * span / {last})",
         density=f"coalesce(sum(mass * exp(-pow({distance}, 2) / 2) / ({area})), 0D)",
     )
+    return by_name(curves, columns)
 
 
 def scatter_grids(
@@ -91,39 +102,38 @@ def scatter_grids(
             "power_high": axis_high(power),
         }
 
-    points = with_feature_facts(
-        finite_values(labelled, ["power"], columns), column_statistics(labelled, [], columns, axes)
-    )
+    frames = by_number(column_statistics(labelled, [], columns, axes), columns)
     binned = extend(
-        points,
+        with_feature_facts(finite_values(labelled, ["power"], columns), frames),
         feature_bin=bin_no("value", "low", "high", bins),
         power_bin=bin_no("power", "power_low", "power_high", bins),
     )
-    return summarize(
+    cells = summarize(
         binned,
-        ["feature", "feature_bin", "power_bin"],
+        ["feature_no", "feature_bin", "power_bin"],
         n_rows="count(*)",
         mean_feature="avg(value)",
         mean_power="avg(power)",
     )
+    return by_name(cells, columns)
 
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The Pearson correlation of every two columns, over the rows in which both are finite."""
-    pairs = [
-        {"a": quoted(a), "b": quoted(b), "x": f"double({a})", "y": f"double({b})"}
-        for a, b in combinations_with_replacement(columns, 2)
-    ]
-    points = rows.selectExpr(rows_of(pairs)).where(all_finite(["x", "y"]))
-    names = rows.sparkSession.sql(f"SELECT {rows_of({'a': p['a'], 'b': p['b']} for p in pairs)}")
-    half = summarize(
-        union_all(points, names), ["a", "b"], n_pairs="count(x)", pearson_r=pearson("x", "y")
-    )
-    both_ways = "array(struct(a AS feature_a, b AS feature_b), struct(b AS feature_a, a AS feature_b))"
-    return half.selectExpr(
-        f"inline(array_distinct({both_ways}))",
+    """The Pearson correlation of every two columns, over the rows in which both are finite.
+
+    Half of the matrix is computed and then mirrored, so it is exactly symmetric.
+    """
+    firsts = melt(padded(rows, **dict.fromkeys(columns, "NULL")), columns, columns)
+    pairs = melt(firsts.withColumnsRenamed({"feature_no": "a", "value": "x"}), ["a", "x"], columns)
+    both = all_finite(["x", "value"])
+    points = extend(pairs, b="feature_no", x=f"if({both}, x, NULL)", y=f"if({both}, value, NULL)")
+    half = summarize(points.where("a <= b"), ["a", "b"], n_pairs="count(x)", r=pearson("x", "y"))
+    mirrored = extend(half, pair="explode(array_distinct(array(array(a, b), array(b, a))))")
+    return mirrored.selectExpr(
+        f"{feature_name('pair[0]', columns)} AS feature_a",
+        f"{feature_name('pair[1]', columns)} AS feature_b",
         "n_pairs",
-        "if(a = b, sign(pearson_r), pearson_r) AS pearson_r",
+        "if(a = b, sign(r), r) AS pearson_r",
     )
 
 
@@ -131,7 +141,7 @@ def layout_lines(rows: DataFrame, x: str, y: str) -> DataFrame:
     """Per layout, the least-squares line of `y` on `x` and their correlation."""
 
     def unless_constant(fitted: str, flat: str) -> str:
-        return f"CASE WHEN {is_constant(x)} THEN NULL WHEN {is_constant(y)} THEN {flat} ELSE {fitted} END"
+        return f"if({is_constant(x)}, NULL, if({is_constant(y)}, {flat}, {fitted}))"
 
     slope = f"try_divide(covar_pop({x}, {y}), var_pop({x}))"
     return summarize(

@@ -1,7 +1,5 @@
 """From nested deliveries to one row per scenario, as the field rules describe it."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from gustline.columns import KEY
@@ -102,7 +100,7 @@ def newest_stored(stored: DataFrame) -> DataFrame:
 
 
 def merge_scenarios(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Both tables by their unique key, where an incoming row replaces all measures of a stored one."""
+    """Both tables by their unique key. An incoming row replaces all measures of a stored one."""
     measures = listed(name for name in stored.columns if name not in KEY)
     old = stored.selectExpr(*KEY, f"struct({measures}) AS old")
     new = incoming.selectExpr(*KEY, f"struct({measures}) AS new")

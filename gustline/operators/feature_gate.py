@@ -10,6 +10,7 @@ from gustline.functions.numeric import finite, is_finite, is_outside, is_sound
 from gustline.functions.sql import all_of, double, extend, holds, quoted, rows_of, summarize
 from gustline.functions.statistics import sample_std
 from gustline.operators.joins import attach
+from gustline.operators.reshape import padded
 from gustline.settings import Limits, Settings
 
 GROUP = ["split", "layout_id"]
@@ -36,7 +37,7 @@ def _checks(settings: Settings) -> dict[tuple[str, str], str]:
 
 
 def layout_verdicts(rows: DataFrame, settings: Settings) -> DataFrame:
-    """Per split and layout: `group_rows`, `target_std`, a count per check, and whether it `passed`."""
+    """Per split and layout: `group_rows`, `target_std`, a count per check, and `passed`."""
     counts = {f"{name}__{check}": sql for (name, check), sql in _checks(settings).items()}
     target_std = sample_std(finite(settings.features.target))
     layouts = summarize(rows, GROUP, group_rows="count(*)", target_std=target_std, **counts)
@@ -49,7 +50,7 @@ def gate_failures(verdicts: DataFrame, settings: Settings) -> DataFrame:
         {"field_name": quoted(name), "check_name": quoted(check), "n_rows": f"{name}__{check}"}
         for name, check in _checks(settings)
     ]
-    return verdicts.where("NOT passed").selectExpr(*GROUP, rows_of(records)).where("n_rows > 0")
+    return verdicts.selectExpr(*GROUP, rows_of(records)).where("n_rows > 0")
 
 
 def _against_failed(rows: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
@@ -82,7 +83,7 @@ def flat_target_layouts(rows: DataFrame, settings: Settings) -> DataFrame:
 
 
 def gate_totals(verdicts: DataFrame, settings: Settings) -> DataFrame:
-    """Per split: its layouts, the failed ones, the rows that pass, and the flat targets among them."""
+    """Per split: its layouts, the failed ones, and the rows and flat targets of the others."""
     flat = holds(f"target_std < {double(settings.gate.min_target_std)}")
     return summarize(
         verdicts,
@@ -98,11 +99,9 @@ def build_totals(verdicts: DataFrame, settings: Settings) -> DataFrame:
     """What a dataset build keeps and drops, per split and in a further row for 'all' of them."""
     spec = settings.features
     rows_built = "coalesce(sum(if(passed, group_rows, 0)), 0)"
-    counted_twice = verdicts.selectExpr("explode(array(split, 'all')) AS split", "passed", "group_rows")
-    # This row counts for nothing, but keeps 'all' in the result when there are no layouts.
-    placeholder = verdicts.sparkSession.sql("SELECT 'all', boolean(NULL), 0L")
+    counted_twice = extend(verdicts, split="explode(array(split, 'all'))")
     return summarize(
-        counted_twice.union(placeholder),
+        padded(counted_twice, split="'all'", group_rows="0L"),
         ["split"],
         layouts_built="count_if(passed)",
         layouts_failed="count_if(NOT passed)",

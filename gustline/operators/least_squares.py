@@ -40,7 +40,8 @@ def least_squares(
 
     stacked = np.array(factors.collect())
     x, y = stacked[:, :-1], stacked[:, -1]
-    scale = np.linalg.norm(x, axis=0)
-    scale[scale == 0] = 1.0
+    # Large columns shrink to the size of the constant one. Small ones stay, as they may be noise.
+    norms = np.linalg.norm(x, axis=0)
+    scale = np.maximum(norms, norms[0])
     intercept, *weights = (np.linalg.lstsq(x / scale, y, RANK_TOLERANCE)[0] / scale).tolist()
     return intercept, tuple(weights)

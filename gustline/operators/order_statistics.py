@@ -73,7 +73,8 @@ def _count_cells(
     """Sum the weights per cell, and continue the ranks that the enclosing cell passed on."""
     sums = {w: f"sum({w})" for w in weights}
     cells = summarize(values, [*path, *inherited], low="min(value)", high="max(value)", **sums)
-    ordered = f"PARTITION BY {listed(path[:-1])} ORDER BY {path[-1]} ROWS BETWEEN UNBOUNDED PRECEDING"
+    *parent, cell = path
+    ordered = f"PARTITION BY {listed(parent)} ORDER BY {cell} ROWS BETWEEN UNBOUNDED PRECEDING"
     ranks = {}
     for w in weights:
         below = f"sum({w}) OVER ({ordered} AND CURRENT ROW) - {w}"

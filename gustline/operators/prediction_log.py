@@ -1,31 +1,33 @@
 """The prediction log: making entries, parsing its lines, and picking the entries to look at."""
 
+from bisect import bisect_left
+
 from pyspark.sql import DataFrame
 
 from gustline.columns import CONDITIONS, MONITORED, PREDICTION
 from gustline.functions.model import Model
 from gustline.functions.numeric import finite, is_whole, leading_bits
-from gustline.functions.sql import extend, named, quoted, struct_of, summarize, union_all
+from gustline.functions.sql import computed_once, extend, quoted, struct_of, summarize, union_all
 from gustline.functions.strict_json import (
     as_number,
-    as_object,
     as_string,
     as_time,
-    computed_once,
+    document_object,
     with_document,
 )
 from gustline.operators.ranking import leading_rows, newest
 from gustline.operators.scoring import KILOWATTS_PER_MEGAWATT
 from gustline.sources.scratch import spool
+from gustline.sources.tables import local_table
 
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 MODEL_VERSION = "coalesce(model_version, 'unknown')"
 NEWEST_FIRST = "logged_at DESC, entry_id DESC"
 
-# The weekly monitor runs on Mondays at this time, UTC.
-WEEKLY_RUN_TIME = "INTERVAL 2 HOURS"
-
-_HOUR = f"timestampdiff(HOUR, {EPOCH}, logged_at)"
+# The weekly monitor runs on Mondays at 02:00 UTC. Hours and weeks count from the first such time.
+FIRST_MONDAY = "TIMESTAMP_NTZ '0001-01-01 02:00:00'"
+HOURS_PER_WEEK = 7 * 24
+_HOUR = f"((logged_at - {FIRST_MONDAY}) div INTERVAL 1 HOUR)"
 
 
 def log_entries(scored: DataFrame, model: Model) -> DataFrame:
@@ -45,7 +47,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     filled = with_document(lines.where(r"line_text RLIKE '[^ \\t\\r\\n]'"), "line_text")
     keys = [*MONITORED, "model_version", "timestamp"]
-    objects = computed_once(filled, "object", as_object("document", keys))
+    objects = computed_once(filled, "object", document_object(keys))
     whole = is_whole(as_number("object.num_turbines"))
     fields = {
         **{name: as_number(f"object.{name}") for name in CONDITIONS},
@@ -71,26 +73,29 @@ def weekly_windows(log: DataFrame, count: int) -> DataFrame:
     """Per weekly `run_at`, the `count` newest entries logged before it.
 
     A run can only see an entry that is among the newest of its own week, so each week is cut to
-    those first. A calendar of weeks then says how many of them each later run still needs, which
-    matters where weeks are quiet. The log is thus read the same twice for any number of runs.
+    those first. The log is thus read twice, however many runs there are.
     """
-    monday = f"next_day(date(logged_at - {WEEKLY_RUN_TIME}), 'Monday')"
-    by_week = extend(log, week_end=f"CAST({monday} AS timestamp_ntz) + {WEEKLY_RUN_TIME}")
-    leaders = spool(leading_rows(by_week, ["week_end"], NEWEST_FIRST, f"{count}L", f"-{_HOUR}"))
-
-    busy = summarize(leaders, ["week_end"], n="count(*)")
-    mondays = summarize(leaders, [], weeks="sequence(date(min(week_end)), date(max(week_end)), INTERVAL 7 DAYS)")
-    calendar = mondays.selectExpr("explode(weeks) AS monday").selectExpr(
-        f"CAST(monday AS timestamp_ntz) + {WEEKLY_RUN_TIME} AS week_end", "0L AS n"
+    by_week = extend(computed_once(log, "hour", _HOUR), week=f"hour div {HOURS_PER_WEEK}")
+    leaders = spool(leading_rows(by_week, ["week"], NEWEST_FIRST, f"{count}L", band="-hour"))
+    week_sizes = dict(leaders.groupBy("week").count().collect())
+    needs = local_table(
+        log.sparkSession, _needs(week_sizes, count), "run bigint, week bigint, needed bigint"
     )
-    weeks = summarize(union_all(busy, calendar), ["week_end"], n="sum(n)")
-    # These windows span one row per calendar week.
-    weeks = extend(weeks, seen="sum(n) OVER (ORDER BY week_end)")
-    in_reach = f"ORDER BY seen RANGE BETWEEN CURRENT ROW AND {count - 1} FOLLOWING"
-    runs = f"collect_list(struct(week_end AS run_at, seen AS seen_by_run)) OVER ({in_reach})"
-    needs = extend(weeks, runs=runs).where("n > 0").selectExpr("week_end", "seen", "inline(runs)")
-    seen = leaders.join(needs, "week_end").where(f"place + seen_by_run - seen <= {count}")
-    return seen.select("run_at", *log.columns)
+    seen = leaders.join(needs, "week").where("place <= needed")
+    return seen.selectExpr(f"{FIRST_MONDAY} + run * INTERVAL 7 DAYS AS run_at", *log.columns)
+
+
+def _needs(week_sizes: dict[int, int], count: int) -> list[tuple[int, int, int]]:
+    """How many entries each run needs of each earlier week. It reaches back over quiet weeks."""
+    needs, weeks = [], sorted(week_sizes)
+    for run in range(weeks[0] + 1, weeks[-1] + 2) if weeks else ():
+        needed = count
+        for week in reversed(weeks[: bisect_left(weeks, run)]):
+            needs.append((run, week, needed))
+            needed -= week_sizes[week]
+            if needed <= 0:
+                break
+    return needs
 
 
 def daily_output(live: DataFrame, archive: DataFrame) -> DataFrame:
@@ -101,14 +106,14 @@ def daily_output(live: DataFrame, archive: DataFrame) -> DataFrame:
         archive.selectExpr(*columns, "false AS is_live"),
     )
     kilowatts = finite(PREDICTION)
-    return entries.groupBy(*named(log_date="date(logged_at)", model_version=MODEL_VERSION)).agg(
-        *named(
-            n_entries="count(*)",
-            n_live="count_if(is_live)",
-            n_zero=f"count_if({PREDICTION} = 0)",
-            mean_mw=f"avg({kilowatts} / {KILOWATTS_PER_MEGAWATT})",
-            mean_kw_per_turbine=f"avg(if(num_turbines > 0, {kilowatts} / num_turbines, NULL))",
-        )
+    return summarize(
+        extend(entries, log_date="date(logged_at)", model_version=MODEL_VERSION),
+        ["log_date", "model_version"],
+        n_entries="count(*)",
+        n_live="count_if(is_live)",
+        n_zero=f"count_if({PREDICTION} = 0)",
+        mean_mw=f"avg({kilowatts} / {KILOWATTS_PER_MEGAWATT})",
+        mean_kw_per_turbine=f"avg(if(num_turbines > 0, {kilowatts} / num_turbines, NULL))",
     )
 
 

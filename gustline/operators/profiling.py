@@ -9,7 +9,13 @@ from gustline.functions.sql import extend, listed, quoted, summarize
 from gustline.functions.statistics import content_digest, population_std, sample_std
 from gustline.operators.joins import attach
 from gustline.operators.order_statistics import QUARTILES, exact_quantiles
-from gustline.operators.reshape import column_statistics, finite_values, melt
+from gustline.operators.reshape import (
+    by_name,
+    column_statistics,
+    finite_values,
+    melt,
+    with_feature_facts,
+)
 from gustline.settings import FeatureSpec, digest
 
 OUTER_QUARTILES = {"q1": 0.25, "q3": 0.75}
@@ -69,8 +75,8 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         }
 
     moments = column_statistics(rows, [], columns, statistics)
-    quartiles = exact_quantiles(finite_values(rows, [], columns), ["feature"], QUARTILES)
-    described = moments.join(quartiles.drop("n_values"), "feature", "left")
+    quartiles = exact_quantiles(finite_values(rows, [], columns), ["feature_no"], QUARTILES)
+    described = with_feature_facts(moments, by_name(quartiles.drop("n_values"), columns), "left")
     return described.select(*moments.columns[:-1], *QUARTILES, "max_value")
 
 
@@ -96,15 +102,15 @@ def estimated_quantiles(
 def outlier_shares(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], rank_error: float | None = None
 ) -> DataFrame:
-    """Per key and column, the values beyond the fences. Quartiles are exact without `rank_error`."""
-    group, values = [*keys, "feature"], finite_values(rows, keys, columns)
+    """Per key and column, the values beyond the fences, which are exact without a `rank_error`."""
+    group, values = [*keys, "feature_no"], finite_values(rows, keys, columns)
     if rank_error is None:
         quartiles = exact_quantiles(values, group, OUTER_QUARTILES)
     else:
         quartiles = estimated_quantiles(values, group, OUTER_QUARTILES, rank_error)
     quartiles = quartiles.selectExpr(*group, "q1", "q3", "n_values AS group_rows")
     cells = extend(melt(rows, keys, columns), value=finite("value"))
-    return summarize(
+    shares = summarize(
         attach(cells, quartiles, group, "left"),
         group,
         n_rows="count(*)",
@@ -114,6 +120,7 @@ def outlier_shares(
         n_outliers=f"count_if({IS_OUTLIER})",
         outlier_share=f"count_if({IS_OUTLIER}) / count(*)",
     )
+    return by_name(shares, columns)
 
 
 def layout_values(rows: DataFrame, column: str) -> DataFrame:

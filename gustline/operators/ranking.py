@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.sql import extend, listed, summarize
-from gustline.operators.joins import attach
-from gustline.sources.scratch import pin
+from gustline.operators.joins import Summary, row_bytes
+from gustline.sources.scratch import measured, pin
+
+# The last step of a top-k merges the leaders of at most this many tasks.
+MAX_MERGED_TASKS = 1_000
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -23,14 +26,17 @@ def newest(rows: DataFrame, order: Sequence[str], limit: int, band: str) -> Data
     """The `limit` rows that are greatest in `order`. `band` is a coarse form of its first column.
 
     A plain top-k merges `limit` rows of every input split in one task. Counting rows per band
-    first, from that one column, gives a cutoff that leaves most splits with nothing to send.
+    first, from that one column, gives a cutoff that few rows pass. Those are dealt to a bounded
+    number of tasks, in case the last band is huge.
     """
     lead = order[0]
     bands = summarize(extend(rows, band=band), ["band"], n="count(*)", start=f"min({lead})")
     last_bands = bands.orderBy(F.desc("start")).limit(limit)
     needed = extend(last_bands, ahead="sum(n) OVER (ORDER BY start DESC) - n")
     cutoff = needed.where(f"ahead < {limit}").agg(F.min("start")).scalar()
-    return rows.where(F.col(lead) >= cutoff).orderBy(*map(F.desc, order)).limit(limit)
+    tasks = min(MAX_MERGED_TASKS, rows.sparkSession.sparkContext.defaultParallelism)
+    candidates = rows.where(F.col(lead) >= cutoff).repartition(tasks, *order)
+    return candidates.orderBy(*map(F.desc, order)).limit(limit)
 
 
 def leading_rows(
@@ -40,8 +46,8 @@ def leading_rows(
 
     `order` is an ORDER BY list without ties. `quota` may use the keys and `group_rows`. `band`
     takes few values per key and never falls along the order. Counts per band show where the quota
-    is full, and later bands are left unshuffled. Since one band may still be huge, the rest is
-    ranked in salted parts first, and only the leaders of the parts meet in one task.
+    is full, and later bands are left unshuffled. If one band is so large that many times the quota
+    is left, that is ranked in salted parts first, and only their leaders meet in one task.
     """
     group = f"PARTITION BY {listed(keys)}"
     banded = extend(rows, band=band)
@@ -54,10 +60,17 @@ def leading_rows(
         extend(bands, quota=quota).where("ahead < quota"),
         [*keys, "group_rows", "quota"],
         last_band="max(band)",
-        parts="ceil(sqrt(sum(n) / quota))",
+        parts="greatest(1, floor(sqrt(sum(n) / quota)))",
+    )
+    cutoffs, size = measured(
+        pin,
+        cutoffs,
+        n_bytes=f"coalesce(sum({row_bytes(cutoffs)}), 0)",
+        is_crowded="bool_or(parts > 1)",
     )
-    leaders = attach(banded, cutoffs, keys).where("band <= last_band")
-    for scope in (f"{group}, pmod(xxhash64({listed(rows.columns)}), parts)", group):
+    leaders = Summary(cutoffs, keys, size["n_bytes"]).join_to(banded).where("band <= last_band")
+    salted = f"{group}, pmod(xxhash64({listed(rows.columns)}), parts)"
+    for scope in (salted, group) if size["is_crowded"] else (group,):
         ranked = extend(leaders, place=f"row_number() OVER ({scope} ORDER BY {order})")
         leaders = ranked.where("place <= quota")
     return leaders.select(*rows.columns, "place", "quota")

@@ -8,7 +8,16 @@ from pyspark.sql import DataFrame
 from gustline.columns import KEY
 from gustline.functions.arrays import count_elements, has_unsound
 from gustline.functions.numeric import is_infinite, is_missing, is_outside, is_sound
-from gustline.functions.sql import any_of, extend, quoted, rows_of, summarize, union_all
+from gustline.functions.sql import (
+    any_of,
+    extend,
+    listed,
+    quoted,
+    rows_of,
+    struct_of,
+    summarize,
+    union_all,
+)
 from gustline.operators.raw_census import is_layout
 from gustline.operators.schema_checks import NUMBER_TYPES
 from gustline.settings import RawAudit, RawColumn
@@ -60,6 +69,20 @@ def _offending_values(column: RawColumn) -> dict[str, str]:
     return {check: count for check, count in counts.items() if not allowed.get(check)}
 
 
+def _checks(columns: Sequence[RawColumn]) -> list[dict[str, str]]:
+    """A turbine beyond its range is only a warning, since the scenario may still be usable."""
+    return [
+        {
+            "field_name": quoted(column.name),
+            "check_name": quoted(check),
+            "severity": "'warning'" if column.is_array and check == "out_of_range" else "'error'",
+            "n_values": count,
+        }
+        for column in columns
+        for check, count in _offending_values(column).items()
+    ]
+
+
 def _is_suspect(column: RawColumn) -> str:
     if column.is_array:
         return f"coalesce(array_size({column.name}), 0) = 0 OR {has_unsound(column.name, column)}"
@@ -74,8 +97,7 @@ def layout_sizes(raw: DataFrame, audit: RawAudit) -> DataFrame:
 def findings(raw: DataFrame, columns: Sequence[RawColumn], audit: RawAudit) -> DataFrame:
     """One row per raw row, field and failed check, and one per layout without scenarios.
 
-    A turbine beyond its range is only a warning, since the scenario may still be usable. Compiled
-    checks pass the sound rows over, so elements are counted only in the few that have a finding.
+    Compiled checks pass the sound rows over, so elements are counted only in the few others.
     """
     hollow = layout_sizes(raw, audit).where("n_records = 0")
     hollow = hollow.selectExpr(
@@ -89,21 +111,24 @@ def findings(raw: DataFrame, columns: Sequence[RawColumn], audit: RawAudit) -> D
     )
     if not columns:
         return hollow
-    checks = [
-        {
-            "field_name": quoted(column.name),
-            "check_name": quoted(check),
-            "severity": "'warning'" if column.is_array and check == "out_of_range" else "'error'",
-            "n_values": count,
-        }
-        for column in columns
-        for check, count in _offending_values(column).items()
-    ]
     suspects = raw.where(
         f"scenario_id IS NOT NULL AND {any_of(map(_is_suspect, columns))} AND {is_layout(audit)}"
     )
-    failed = suspects.selectExpr(*KEY, "record_id", rows_of(checks)).where("n_values > 0")
-    return union_all(failed, hollow)
+    failed = suspects.selectExpr(*KEY, "record_id", rows_of(_checks(columns)))
+    return union_all(failed.where("n_values > 0"), hollow)
+
+
+def row_verdicts(raw: DataFrame, columns: Sequence[RawColumn]) -> DataFrame:
+    """Per raw row, its errors and warnings as 'field:check', and whether it passes."""
+    checked = extend(raw, checks=f"array({listed(map(struct_of, _checks(columns)))})")
+
+    def failed(severity: str) -> str:
+        checks = f"filter(checks, c -> c.n_values > 0 AND c.severity = '{severity}')"
+        return f"sort_array(transform({checks}, c -> c.field_name || ':' || c.check_name))"
+
+    verdicts = extend(checked, errors=failed("error"), warnings=failed("warning"))
+    status = "if(array_size(errors) = 0, 'PASS', 'FAIL') AS status"
+    return verdicts.selectExpr(*KEY, "record_id", "errors", "warnings", status)
 
 
 def tally_findings(found: DataFrame) -> DataFrame:

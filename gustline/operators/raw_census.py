@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from gustline.columns import CONDITIONS, KEY
@@ -98,18 +97,22 @@ def shape_census(shapes: DataFrame, dtypes: dict[str, str], examples: int = 3) -
     return counts.join(smallest, ["shape", "dtype"])
 
 
-def first_scenarios(
-    raw: DataFrame, audit: RawAudit, layouts: int = 10, elements: int = 5
-) -> DataFrame:
-    """The first scenario of each of the first layouts, with the head of each array."""
-    chosen = first_layouts(raw.where(is_layout(audit)), layouts).where("scenario_id IS NOT NULL")
-    glimpse = F.expr(
-        f"""struct(
-            scenario_id, record_id, {listed(CONDITIONS)},
-            array_size(turbine_power) AS num_turbines,
-            slice(turbine_power, 1, {elements}) AS power_head,
-            slice(turbine_wind_speed, 1, {elements}) AS wind_speed_head,
-            slice(yaw_angles, 1, {elements}) AS yaw_head)"""
+def first_scenarios(raw: DataFrame, audit: RawAudit) -> DataFrame:
+    """The first delivery of the first scenario of each of the first layouts."""
+    chosen = first_layouts(raw.where(is_layout(audit)), audit.sampled_layouts)
+    first = f"min_by(struct({listed(raw.columns)}), struct(scenario_id, record_id))"
+    scenarios = chosen.where("scenario_id IS NOT NULL")
+    return summarize(scenarios, ["layout_id"], first=first).select("first.*")
+
+
+def array_heads(raw: DataFrame, elements: int = 5) -> DataFrame:
+    """Each delivery with its number of turbines and only the first elements of its arrays."""
+    return raw.selectExpr(
+        *KEY,
+        "record_id",
+        *CONDITIONS,
+        "array_size(turbine_power) AS num_turbines",
+        f"slice(turbine_power, 1, {elements}) AS power_head",
+        f"slice(turbine_wind_speed, 1, {elements}) AS wind_speed_head",
+        f"slice(yaw_angles, 1, {elements}) AS yaw_head",
     )
-    first = F.min_by(glimpse, F.struct("scenario_id", "record_id")).alias("first")
-    return chosen.groupBy("layout_id").agg(first).select("layout_id", "first.*")

@@ -9,6 +9,7 @@ from gustline.functions.model import Model
 from gustline.functions.numeric import is_finite, is_outside, is_whole
 from gustline.functions.sql import (
     all_of,
+    computed_once,
     extend,
     first_label,
     listed,
@@ -19,9 +20,8 @@ from gustline.functions.sql import (
 )
 from gustline.functions.strict_json import (
     as_lenient_number,
-    as_object,
-    as_objects,
-    computed_once,
+    document_object,
+    document_objects,
     is_absent,
     with_document,
 )
@@ -36,7 +36,10 @@ INVALID_BODY = HTTPStatus.UNPROCESSABLE_ENTITY.value
 
 def _fault(number: str, limits: Limits, absent: str | None = None) -> str:
     """The first rule that an input breaks, or null. `number` is null if the input is no number."""
-    rules = [("missing", absent or f"{number} IS NULL"), ("not_a_number", f"NOT {is_finite(number)}")]
+    rules = [
+        ("missing", absent or f"{number} IS NULL"),
+        ("not_a_number", f"NOT {is_finite(number)}"),
+    ]
     if limits.name == "num_turbines":
         rules.append(("not_whole", f"NOT {is_whole(number)}"))
     return first_label([*rules, ("out_of_range", is_outside(number, limits))])
@@ -54,7 +57,8 @@ def valid_inputs(rows: DataFrame, rule: Serving) -> DataFrame:
 def invalid_inputs(rows: DataFrame, rule: Serving) -> DataFrame:
     """The other rows, with their `violations` as 'field:reason'."""
     faults = listed(f"'{limits.name}:' || {_fault(limits.name, limits)}" for limits in rule.inputs)
-    return extend(rows.where(f"NOT {_is_valid(rule)}"), violations=f"array_compact(array({faults}))")
+    invalid = rows.where(f"NOT {_is_valid(rule)}")
+    return extend(invalid, violations=f"array_compact(array({faults}))")
 
 
 def _with_records(requests: DataFrame) -> DataFrame:
@@ -63,16 +67,18 @@ def _with_records(requests: DataFrame) -> DataFrame:
     These are null for a malformed body, and an element is null if it is no object.
     """
     calls = with_document(requests.where(f"endpoint IN ('{SINGLE}', '{BATCH}')"), "body")
-    single = as_object("document", INPUTS)
-    records = f"""CASE WHEN endpoint = '{BATCH}' THEN {as_objects("document", INPUTS)}
-                       WHEN {single} IS NOT NULL THEN array({single}) END"""
-    return computed_once(calls, "records", records).select("request_id", "records")
+    batch, single = document_objects(INPUTS), f"array({document_object(INPUTS)})"
+    parsed = computed_once(calls, "records", f"if(endpoint = '{BATCH}', {batch}, {single})")
+    no_object = f"endpoint = '{SINGLE}' AND get(records, 0) IS NULL"
+    return parsed.selectExpr("request_id", f"if({no_object}, NULL, records) AS records")
 
 
 def record_faults(requests: DataFrame, rule: Serving) -> DataFrame:
     """One row per fault of a call. Repeated calls collapse afterwards, so no body is shuffled."""
     records = _with_records(requests).selectExpr(
-        "request_id", "records IS NULL AS bad_body", "posexplode_outer(records) AS (position, record)"
+        "request_id",
+        "records IS NULL AS bad_body",
+        "posexplode_outer(records) AS (position, record)",
     )
     reasons = {
         "body": "if(bad_body, 'malformed', NULL)",
@@ -93,7 +99,8 @@ def record_faults(requests: DataFrame, rule: Serving) -> DataFrame:
 def _checked_records(requests: DataFrame, rule: Serving) -> DataFrame:
     """One row per record of an accepted call, and one without a `record_no` per refused call."""
     numbers = struct_of({name: as_lenient_number(f"record.{name}") for name in INPUTS})
-    calls = computed_once(_with_records(requests), "inputs", f"transform(records, record -> {numbers})")
+    inputs = f"transform(records, record -> {numbers})"
+    calls = computed_once(_with_records(requests), "inputs", inputs)
     status = f"""CASE
         WHEN inputs IS NULL OR NOT forall(inputs, x -> {_is_valid(rule, "x.")}) THEN {INVALID_BODY}
         WHEN array_size(inputs) NOT BETWEEN 1 AND {rule.max_batch} THEN {BAD_BATCH_SIZE}
@@ -122,13 +129,13 @@ def single_calls(requests: DataFrame, rule: Serving) -> DataFrame:
 def answer_calls(requests: DataFrame, model: Model, rule: Serving) -> DataFrame:
     """One row per distinct call: its `status_code` and its scored `records` in order.
 
-    Only accepted calls have records, so a list holds at most `max_batch`. They are gathered in the
-    partitions in which repeats were dropped, without a second shuffle.
+    Repeats of a call are identical, so gathering records in a set drops them and no body has to
+    be shuffled. Only accepted calls have records, so a set holds at most `max_batch`.
     """
-    records = score(_checked_records(requests.dropDuplicates(["request_id"]), rule), model)
+    records = score(_checked_records(requests, rule), model)
     record = f"if(record_no IS NULL, NULL, struct(record_no, {listed(INPUTS)}, {PREDICTION}))"
     return summarize(
-        records, ["request_id", "status_code"], records=f"sort_array(collect_list({record}))"
+        records, ["request_id", "status_code"], records=f"sort_array(collect_set({record}))"
     )
 
 

@@ -1,18 +1,22 @@
-"""Turning columns into rows, so that one pass treats all of them alike."""
+"""Turning columns into rows, so that one pass treats all of them alike.
+
+While there is a row per value, its column goes by `feature_no`, its place in the list of columns.
+That is much cheaper to hash and shuffle than the name `feature`, which results carry.
+"""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.numeric import is_finite
-from gustline.functions.sql import listed, quoted, rows_of, summarize
+from gustline.functions.sql import listed, named, position_in, quoted, rows_of, summarize, union_all
 
 
 def melt(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per input row and column, with the name in `feature` and a double in `value`."""
-    widened = rows.selectExpr(*keep, *(f"double({name}) AS {name}" for name in columns))
-    return widened.unpivot(list(keep), list(columns), "feature", "value")
+    """One row per input row and column, with its `feature_no` and its `value` as a double."""
+    values = listed(f"double({name})" for name in columns)
+    return rows.selectExpr(*keep, f"posexplode(array({values})) AS (feature_no, value)")
 
 
 def finite_values(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -20,6 +24,22 @@ def finite_values(rows: DataFrame, keep: Sequence[str], columns: Sequence[str])
     return melt(rows, keep, columns).where(is_finite("value"))
 
 
+def feature_name(number: str, columns: Sequence[str]) -> str:
+    return f"array({listed(map(quoted, columns))})[{number}]"
+
+
+def by_name(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Put `feature` in the place of `feature_no`."""
+    name = f"{feature_name('feature_no', columns)} AS feature"
+    return rows.selectExpr(*(name if column == "feature_no" else column for column in rows.columns))
+
+
+def by_number(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Put `feature_no` in the place of `feature`."""
+    number = f"int({position_in('feature', columns)} - 1) AS feature_no"
+    return rows.selectExpr(*(number if column == "feature" else column for column in rows.columns))
+
+
 def column_statistics(
     rows: DataFrame,
     keys: Sequence[str],
@@ -39,13 +59,12 @@ def column_statistics(
     return summarize(rows, keys, **aggregates).selectExpr(*keys, rows_of(records))
 
 
-def feature_list(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
-    """One row per name, which keeps a column without any finite value in a report."""
-    return spark.range(1, numPartitions=1).selectExpr(
-        f"explode(array({listed(map(quoted, columns))})) AS feature"
-    )
+def with_feature_facts(rows: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join facts that have one row per feature, and so are small enough to broadcast."""
+    key = "feature" if "feature" in facts.columns else "feature_no"
+    return rows.join(F.broadcast(facts), key, how)
 
 
-def with_feature_facts(values: DataFrame, facts: DataFrame) -> DataFrame:
-    """Join facts that have one row per `feature`, and so are small enough to broadcast."""
-    return values.join(F.broadcast(facts), "feature")
+def padded(rows: DataFrame, /, **values: str) -> DataFrame:
+    """Add one row that counts for nothing, but keeps a group without real rows in a report."""
+    return union_all(rows, rows.sparkSession.range(1, numPartitions=1).select(*named(**values)))

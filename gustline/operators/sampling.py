@@ -1,4 +1,4 @@
-"""Samples of an exact size. A row's draw is a seeded hash, so a retried task draws the same rows."""
+"""Samples of an exact size. A draw is a seeded hash, so a retried task draws the same rows."""
 
 from pyspark.sql import DataFrame
 

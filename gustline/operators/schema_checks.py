@@ -38,7 +38,8 @@ def require_types(rows: DataFrame, texts: Sequence[str], numbers: Sequence[str])
     wrong = [name for name in texts if stored[name] != "string"]
     wrong += [name for name in numbers if stored[name] not in NUMBER_TYPES]
     if wrong:
-        raise SchemaError(f"Columns have the wrong type: { {name: stored[name] for name in wrong} }")
+        found = ", ".join(f"{name} is {stored[name]}" for name in wrong)
+        raise SchemaError(f"Columns have the wrong type: {found}")
 
 
 def shared_columns(baseline: DataFrame, current: DataFrame, among: Sequence[str]) -> list[str]:

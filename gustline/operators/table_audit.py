@@ -116,5 +116,5 @@ def inventory(stored: DataFrame) -> DataFrame:
 
 
 def with_row_share(groups: DataFrame, table: DataFrame) -> DataFrame:
-    """Add `row_share`, the groups' `n_rows` over the rows of the table. Counting reads no column."""
+    """Add `row_share`: the groups' `n_rows` over the table's, counted without reading a column."""
     return groups.withColumn("row_share", F.col("n_rows") / table.groupBy().count().scalar())

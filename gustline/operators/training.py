@@ -182,7 +182,7 @@ def _export_trees(
 ) -> list[Tree]:
     """The trees of a Spark ML model, read from the node table that it saves.
 
-    From a handful of rows a bootstrap sample can be empty. Its tree would predict 0, and is left out.
+    A bootstrap sample of a handful of rows can be empty. Its tree would predict 0, and is left out.
     """
     path = new_folder(spark, "ensemble")
     ensemble.write().save(path)

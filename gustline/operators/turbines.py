@@ -45,7 +45,7 @@ def current_readings(readings: DataFrame) -> DataFrame:
 
 
 def nest_readings(readings: DataFrame) -> DataFrame:
-    """One row per scenario with aligned arrays, in the order of the turbine numbers.
+    """One delivery per scenario, with arrays in turbine order and the last report's id and time.
 
     Repeats and corrections are settled first, so a list holds one element per turbine of the farm
     however often the scenario was reported.
@@ -59,9 +59,13 @@ def nest_readings(readings: DataFrame) -> DataFrame:
         KEY,
         **conditions,
         turbines=f"sort_array(collect_list({turbine}))",
+        record_id="max(reading_id)",
+        exported_at="max(reported_at)",
     )
     return nested.selectExpr(
+        "record_id",
         *KEY,
+        "exported_at",
         *CONDITIONS,
         "turbines.turbine_no AS turbine_nos",
         *(f"turbines.{reading} AS {array}" for array, reading in TURBINE_COLUMNS.items()),
@@ -69,7 +73,7 @@ def nest_readings(readings: DataFrame) -> DataFrame:
 
 
 def scenario_totals(readings: DataFrame) -> DataFrame:
-    """Per scenario, its turbines and their total power, which is null if any power is not finite."""
+    """Per scenario, its turbines and their total power, which is null if any is not finite."""
     n_bad = f"count_if(NOT {is_finite('turbine_power')})"
     return summarize(
         current_readings(readings),

@@ -44,7 +44,7 @@ def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def residuals_by_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tabulate actual power and residuals along predicted power, to show where a model is biased."""
+    """Tabulate actual power and residuals along predicted power, to show a model's bias."""
     predictions = read_table(spark, data_dir, "candidate_predictions")
     return evaluation.prediction_bins(predictions, PER_SPLIT)
 

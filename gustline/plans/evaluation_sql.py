@@ -15,7 +15,8 @@ def _metrics(rows: str, keys: str, actual: str, predicted: str) -> str:
            CASE WHEN count(y) < 2 THEN NULL
                 WHEN count(DISTINCT y) = 1 THEN bool_and(e = 0)::DOUBLE
                 ELSE 1 - sum(e * e) / (count(*) * var_pop(y)) END AS r2
-    FROM (SELECT *, if(sound, {actual}::DOUBLE, NULL) AS y, greatest({predicted}, 0) AS p, y - p AS e
+    FROM (SELECT *, if(sound, {actual}::DOUBLE, NULL) AS y, greatest({predicted}, 0) AS p,
+                 y - p AS e
           FROM (SELECT *, bool_and(isfinite({actual}) AND isfinite({predicted}))
                               OVER (PARTITION BY {keys}) AS sound FROM {rows}))
     GROUP BY {keys})"""

@@ -18,7 +18,7 @@ def describe_scenarios(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Describe each measure: counts, mean, deviation, extremes and exact quartiles."""
-    stored = read_table(spark, data_dir, "stored_scenarios")
+    stored = read_table(spark, data_dir, "stored_scenarios", settings)
     return profiling.describe(stored, settings.features.measures)
 
 
@@ -26,7 +26,7 @@ def missing_patterns(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Show which measures go missing together. A pattern has a 1 for each null or NaN measure."""
-    stored = read_table(spark, data_dir, "stored_scenarios")
+    stored = read_table(spark, data_dir, "stored_scenarios", settings)
     marks = listed(f"if({is_missing(name)}, '1', '0')" for name in settings.features.measures)
     patterns = summarize(
         extend(stored, missing_pattern=f"concat({marks})"),
@@ -41,13 +41,13 @@ def feature_histograms(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Tabulate the distribution of each input in 100 equal bins."""
-    stored = read_table(spark, data_dir, "stored_scenarios")
+    stored = read_table(spark, data_dir, "stored_scenarios", settings)
     return exploration.histograms(stored, settings.features.numerical)
 
 
 def feature_density(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate the smooth density curve of each input at 200 points."""
-    stored = read_table(spark, data_dir, "stored_scenarios")
+    stored = read_table(spark, data_dir, "stored_scenarios", settings)
     return exploration.densities(stored, settings.features.numerical)
 
 
@@ -55,7 +55,7 @@ def correlation_matrix(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Correlate all measures with each other."""
-    stored = read_table(spark, data_dir, "stored_scenarios")
+    stored = read_table(spark, data_dir, "stored_scenarios", settings)
     return exploration.correlations(stored, settings.features.measures)
 
 
@@ -63,7 +63,7 @@ def feature_target_grid(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Give the scatter of each input against power as a grid of counts."""
-    stored = read_table(spark, data_dir, "stored_scenarios")
+    stored = read_table(spark, data_dir, "stored_scenarios", settings)
     return exploration.scatter_grids(stored, settings.features.numerical, settings.features.target)
 
 
@@ -71,7 +71,7 @@ def layout_box_stats(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Compute the box plot of power for every layout."""
-    stored = read_table(spark, data_dir, "stored_scenarios")
+    stored = read_table(spark, data_dir, "stored_scenarios", settings)
     return profiling.box_plots(stored, settings.features.target)
 
 
@@ -79,7 +79,7 @@ def layout_speed_regression(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Fit a line from wind speed to power per layout, to see how much speed alone explains."""
-    stored = read_table(spark, data_dir, "stored_scenarios")
+    stored = read_table(spark, data_dir, "stored_scenarios", settings)
     return exploration.layout_lines(stored, "wind_speed", settings.features.target)
 
 

@@ -17,20 +17,23 @@ FROM stored_scenarios GROUP BY missing_pattern"""
 
 INPUT_HISTOGRAMS = f"""
 WITH counts AS (
-    SELECT feature, lo, hi, least(99, floor(100 * (x - lo) / (hi - lo)))::INT AS bin_no, count(*) AS n
+    SELECT feature, lo, hi, least(99, floor(100 * (x - lo) / (hi - lo)))::INT AS bin_no,
+           count(*) AS n
     FROM (SELECT feature, x, {axis("x", "feature")}
           FROM {cells("stored_scenarios", INPUTS)} WHERE x IS NOT NULL)
     GROUP BY ALL)
 SELECT feature, bin_no, lo + bin_no * ((hi - lo) / 100) AS bin_low, (hi - lo) / 100 AS bin_width,
        coalesce(n, 0) AS n_values
-FROM (SELECT *, unnest(range(100))::INT AS bin_no FROM (SELECT DISTINCT feature, lo, hi FROM counts))
+FROM (SELECT DISTINCT feature, lo, hi, unnest(range(100))::INT AS bin_no FROM counts)
 LEFT JOIN counts USING (feature, lo, hi, bin_no)"""
 
-_FIRST_SIDE = f"(SELECT {MEASURES}, feature AS feature_a, x AS a FROM {cells('stored_scenarios', MEASURES)})"
+_FIRST_SIDE = f"""(
+    SELECT {MEASURES}, feature AS feature_a, x AS a FROM {cells("stored_scenarios", MEASURES)})"""
 
 CORRELATIONS = f"""
 SELECT feature_a, feature AS feature_b, count(a + x) AS n_pairs,
-       if(count(DISTINCT a + 0 * x) > 1 AND count(DISTINCT x + 0 * a) > 1, corr(a, x), NULL) AS pearson_r
+       if(count(DISTINCT a + 0 * x) > 1 AND count(DISTINCT x + 0 * a) > 1, corr(a, x), NULL)
+           AS pearson_r
 FROM {cells(_FIRST_SIDE, MEASURES)} GROUP BY ALL"""
 
 SCATTER_GRIDS = f"""
@@ -42,7 +45,8 @@ FROM (SELECT *, {axis("x", "feature")}, {axis("total_power", "feature", "power_"
 GROUP BY ALL"""
 
 POWER_BOX_PLOTS = """
-WITH powers AS (SELECT layout_id, total_power AS x FROM stored_scenarios WHERE isfinite(total_power)),
+WITH powers AS (
+    SELECT layout_id, total_power AS x FROM stored_scenarios WHERE isfinite(total_power)),
 boxes AS (
     SELECT layout_id, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS q2,
            quantile_cont(x, 0.75) AS q3, q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high
@@ -62,4 +66,5 @@ FROM (SELECT layout_id, count(*) AS n_rows, count(DISTINCT wind_speed) AS n_spee
              regr_slope(total_power, wind_speed) AS slope,
              regr_intercept(total_power, wind_speed) AS intercept,
              corr(total_power, wind_speed) AS pearson_r
-      FROM stored_scenarios WHERE isfinite(wind_speed) AND isfinite(total_power) GROUP BY layout_id)"""
+      FROM stored_scenarios WHERE isfinite(wind_speed) AND isfinite(total_power)
+      GROUP BY layout_id)"""

@@ -26,7 +26,7 @@ def dataset_tables(out: Output, spec: FeatureSpec) -> tuple[Table, Table]:
 
 
 def record_gate(verdicts: DataFrame, out: Output, settings: Settings) -> tuple[DataFrame, int]:
-    """Store why layouts failed and the report `feature_gate`; return its totals and the failures."""
+    """Store why layouts failed and the report `feature_gate`; return its totals and failures."""
     totals, _ = together(
         out.spark,
         lambda: pin(feature_gate.gate_totals(verdicts, settings)),
@@ -39,7 +39,7 @@ def record_gate(verdicts: DataFrame, out: Output, settings: Settings) -> tuple[D
 
 
 def review_splits(rows: DataFrame, out: Output, settings: Settings) -> DataFrame:
-    """Profile, fingerprint and compare the splits in the report `split_review`; return the profile."""
+    """Profile, fingerprint and compare the splits in `split_review`, and return the profile."""
     spec = settings.features
     profile, fingerprints, tests = together(
         out.spark,
@@ -85,15 +85,16 @@ def write_dataset(
     return numbered.drop("row_id")
 
 
-def _feature_table(spark: SparkSession, data_dir: str, spec: FeatureSpec) -> DataFrame:
-    return features.feature_table(read_as_stored(spark, data_dir, "split_scenarios"), spec)
+def _feature_table(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    scenarios = read_as_stored(spark, data_dir, "split_scenarios", settings)
+    return features.feature_table(scenarios, settings.features)
 
 
 def build_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Add the derived features to every scenario, and store a feature table per split."""
-    table = _feature_table(spark, data_dir, settings.features)
+    table = _feature_table(spark, data_dir, settings)
     return Output(spark, out_dir).publish("features", table, partition_by="split")
 
 
@@ -102,7 +103,7 @@ def validate_features(
 ) -> DataFrame:
     """Store the layouts that pass the feature gate, review them, and give a verdict per split."""
     out, spec = Output(spark, out_dir), settings.features
-    table = _feature_table(spark, data_dir, spec)
+    table = _feature_table(spark, data_dir, settings)
     features.require_feature_table(table, spec)
     verdicts = pin(feature_gate.layout_verdicts(table, settings))
 
@@ -130,7 +131,7 @@ def build_dataset(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the passing layouts as input and target tables, in kilowatts and 32-bit floats."""
-    table = _feature_table(spark, data_dir, settings.features)
+    table = _feature_table(spark, data_dir, settings)
     verdicts = pin(feature_gate.layout_verdicts(table, settings))
     return write_dataset(table, verdicts, Output(spark, out_dir), settings)
 
@@ -139,7 +140,7 @@ def dataset_build_summary(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Total what a dataset build keeps, drops and saves in bytes, per split and overall."""
-    rows = read_table(spark, data_dir, "split_scenarios")
+    rows = read_table(spark, data_dir, "split_scenarios", settings)
     return feature_gate.build_totals(feature_gate.layout_verdicts(rows, settings), settings)
 
 
@@ -147,7 +148,7 @@ def feature_gate_failures(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Report every reason for which a layout fails the feature gate."""
-    rows = read_table(spark, data_dir, "split_scenarios")
+    rows = read_table(spark, data_dir, "split_scenarios", settings)
     return feature_gate.gate_failures(feature_gate.layout_verdicts(rows, settings), settings)
 
 
@@ -155,7 +156,7 @@ def rejected_layout_rows(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """List all rows of the layouts that fail the feature gate, marking those at fault."""
-    rows = read_table(spark, data_dir, "split_scenarios")
+    rows = read_table(spark, data_dir, "split_scenarios", settings)
     return feature_gate.rejected_rows(rows, feature_gate.layout_verdicts(rows, settings), settings)
 
 
@@ -163,20 +164,20 @@ def low_variance_layouts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """List the layouts whose power hardly varies, from which a model learns little."""
-    rows = read_table(spark, data_dir, "split_scenarios")
+    rows = read_table(spark, data_dir, "split_scenarios", settings)
     return feature_gate.flat_target_layouts(rows, settings)
 
 
 def feature_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Profile every feature and the target per split: level, spread, range, gaps and zeros."""
     spec = settings.features
-    rows = features.with_features(read_table(spark, data_dir, "split_scenarios"), spec)
+    rows = features.with_features(read_table(spark, data_dir, "split_scenarios", settings), spec)
     return profiling.profile(rows, ["split"], spec.profiled)
 
 
 def outlier_share(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure per split and measure the share of values beyond 1.5 exact interquartile ranges."""
-    rows = read_table(spark, data_dir, "split_scenarios")
+    rows = read_table(spark, data_dir, "split_scenarios", settings)
     return profiling.outlier_shares(rows, ["split"], settings.features.measures).drop("n_values")
 
 
@@ -185,5 +186,5 @@ def approx_outlier_share(
 ) -> DataFrame:
     """Measure the outlier share of all features and the target, from estimated quartiles."""
     spec = settings.features
-    rows = features.with_features(read_table(spark, data_dir, "split_scenarios"), spec)
+    rows = features.with_features(read_table(spark, data_dir, "split_scenarios", settings), spec)
     return profiling.outlier_shares(rows, ["split"], spec.profiled, QUARTILE_RANK_ERROR)

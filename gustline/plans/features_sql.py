@@ -40,10 +40,12 @@ GATE_FAILURES = f"""
 SELECT * FROM (
     SELECT split, layout_id, feature AS field_name,
            unnest(['not_finite', 'out_of_range', 'low_variance']) AS check_name,
-           unnest([n_not_finite, n_outside, if(varies OR feature IN ('num_turbines', 'total_power'), 0, n)])
+           unnest([n_not_finite, n_outside,
+                   if(varies OR feature IN ('num_turbines', 'total_power'), 0, n)])
                AS n_rows
     FROM (SELECT split, layout_id, feature, count(*) AS n, count(*) - count(x) AS n_not_finite,
-                 count(*) FILTER (x < low OR x > high) AS n_outside, stddev_samp(x) > 0.0001 AS varies
+                 count(*) FILTER (x < low OR x > high) AS n_outside,
+                 stddev_samp(x) > 0.0001 AS varies
           FROM {cells("split_scenarios", MEASURES)} JOIN {FIELD_RANGES} USING (feature)
           GROUP BY ALL))
 WHERE n_rows > 0"""

@@ -141,7 +141,7 @@ def log_drift(
 def weekly_drift_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Backfill the weekly monitor: what each Monday's run would have found in the newest entries."""
+    """Backfill the weekly monitor: what each Monday's run would have found."""
     baseline, archive, columns = _baseline_and_log(spark, data_dir, out_dir)
     entries = archive.select("entry_id", "logged_at", *columns)
     windows = prediction_log.weekly_windows(entries, settings.monitor.window_rows)

@@ -39,7 +39,8 @@ FROM {NEWEST_ENTRIES}"""
 
 DAILY_OUTPUT = f"""
 SELECT logged_at::DATE AS log_date, coalesce(model_version, 'unknown') AS model_version,
-       count(*) AS n_entries, count(line_no) AS n_live, count(*) FILTER (prediction_kw = 0) AS n_zero,
+       count(*) AS n_entries, count(line_no) AS n_live,
+       count(*) FILTER (prediction_kw = 0) AS n_zero,
        avg(prediction_kw / 1000) FILTER (isfinite(prediction_kw)) AS mean_mw,
        avg(prediction_kw / num_turbines) FILTER (isfinite(prediction_kw) AND num_turbines > 0)
            AS mean_kw_per_turbine
@@ -59,11 +60,13 @@ WITH runs AS (
                      AS next_run FROM prediction_log)),
 seen AS (
     SELECT * FROM runs JOIN prediction_log ON logged_at < run_at
-    QUALIFY row_number() OVER (PARTITION BY run_at ORDER BY logged_at DESC, entry_id DESC) <= 10000),
+    QUALIFY row_number() OVER (
+        PARTITION BY run_at ORDER BY logged_at DESC, entry_id DESC) <= 10000),
 sides AS (
     SELECT run_at, feature, true AS is_base, x FROM runs, {cells("drift_baseline", MONITORED)}
     UNION ALL SELECT run_at, feature, false, x FROM {cells("seen", MONITORED)})
-SELECT run_at, feature, m AS n_cur, ks_d, p_value, coalesce(p_value < 0.05, false) AS drifted, few_rows
+SELECT run_at, feature, m AS n_cur, ks_d, p_value, coalesce(p_value < 0.05, false) AS drifted,
+       few_rows
 FROM {ks_tests("sides", "run_at, feature")}
 JOIN (SELECT run_at, count(*) < 50 AS few_rows FROM seen GROUP BY run_at) USING (run_at)"""
 
@@ -73,12 +76,14 @@ VERSION_MEAN_SHIFTS = mean_shifts(
 )
 
 QUALITY_BY_SIDE = f"""
-SELECT side, feature, count(*) AS n_rows, count(*) FILTER (value IS NULL OR isnan(value)) AS n_missing,
+SELECT side, feature, count(*) AS n_rows,
+       count(*) FILTER (value IS NULL OR isnan(value)) AS n_missing,
        count(*) FILTER (isinf(value)) AS n_infinite,
        count(*) FILTER (x < 0 OR feature = 'wind_direction' AND x > 360
                         OR feature = 'turbulence_intensity' AND x > 1
                         OR feature = 'num_turbines' AND x = 0) AS n_out_of_range,
-       count(DISTINCT x) AS n_distinct, min(x) AS min_value, max(x) AS max_value, avg(x) AS mean_value
+       count(DISTINCT x) AS n_distinct, min(x) AS min_value, max(x) AS max_value,
+       avg(x) AS mean_value
 FROM (SELECT 'reference' AS side, feature, value, x FROM {cells("drift_baseline", MONITORED)}
       UNION ALL SELECT 'current', feature, value, x FROM {cells("prediction_log", MONITORED)})
 GROUP BY ALL"""

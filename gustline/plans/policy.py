@@ -22,7 +22,10 @@ def object_to(count: int, problem: str, settings: Settings) -> None:
 
 
 def checked(
-    spark: SparkSession, settings: Settings, check: Callable[[], object], *steps: Callable[[], object]
+    spark: SparkSession,
+    settings: Settings,
+    check: Callable[[], object],
+    *steps: Callable[[], object],
 ) -> list:
     """The results of a check and of the steps that it guards.
 

@@ -2,21 +2,19 @@
 
 import time
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.columns import KEY
-from gustline.errors import SourceError
+from gustline.errors import SPARK_ERRORS, SourceError
 from gustline.functions.sql import extend, summarize
 from gustline.operators import raw_audit, raw_census, turbines
 from gustline.operators.raw_audit import SourceFinding
 from gustline.operators.schema_checks import require_columns
 from gustline.plans.policy import log, object_to
 from gustline.session import together
-from gustline.settings import DEFAULTS, Landing, Settings
+from gustline.settings import DEFAULTS, Settings
 from gustline.sources.filesystem import Location
-from gustline.sources.schemas import TABLES
+from gustline.sources.schemas import input_schemas
 from gustline.sources.scratch import measured, spool
 from gustline.sources.store import Output, Table
 from gustline.sources.tables import read_as_stored, read_table, require_table
@@ -24,16 +22,17 @@ from gustline.sources.tables import read_as_stored, read_table, require_table
 SEVERITIES = ("error", "warning")
 
 
-def landed_table(out: Output) -> Table:
-    return out.table("landed_scenarios", TABLES["raw_scenarios"])
+def landed_table(out: Output, settings: Settings) -> Table:
+    return out.table("raw_scenarios", input_schemas(settings)["raw_scenarios"])
 
 
-def land(data_dir: str, out: Output, rule: Landing) -> DataFrame:
+def land(data_dir: str, out: Output, settings: Settings) -> DataFrame:
     """Copy the export to the output folder. An attempt that fails leaves nothing visible."""
+    rule, table = settings.landing, landed_table(out, settings)
     for attempt in range(1, rule.attempts + 1):
         try:
-            return landed_table(out).publish(read_table(out.spark, data_dir, "raw_scenarios"))
-        except (SourceError, PySparkException, Py4JJavaError) as error:
+            return table.publish(read_table(out.spark, data_dir, "raw_scenarios", settings))
+        except (SourceError, *SPARK_ERRORS) as error:
             if attempt == rule.attempts:
                 raise SourceError(f"Landing failed in all {attempt} attempts") from error
             log.warning("Landing attempt %d failed: %s", attempt, error)
@@ -92,7 +91,7 @@ def ingest_raw_scenarios(
 ) -> DataFrame:
     """Land the export unchanged in the job's own storage, and summarise the copy per layout."""
     return summarize(
-        land(data_dir, Output(spark, out_dir), settings.landing),
+        land(data_dir, Output(spark, out_dir), settings),
         ["layout_id"],
         n_records="count(*)",
         n_scenarios="count(DISTINCT scenario_id)",
@@ -109,7 +108,7 @@ def inspect_raw_structure(
 
     The totals go to the report `raw_structure`.
     """
-    out, raw = Output(spark, out_dir), read_as_stored(spark, data_dir, "raw_scenarios")
+    out, raw = Output(spark, out_dir), read_as_stored(spark, data_dir, "raw_scenarios", settings)
     names = [column.name for column in settings.raw_audit.columns if column.name in raw.columns]
     dtypes = raw_census.number_types(raw, names)
     shapes = spool(raw_census.scenario_shapes(raw, names))
@@ -139,7 +138,7 @@ def validate_raw(
 
     The verdict goes to the report `raw_audit`; in strict mode an error then fails the job.
     """
-    raw = read_as_stored(spark, data_dir, "raw_scenarios")
+    raw = read_as_stored(spark, data_dir, "raw_scenarios", settings)
     return audit(raw, source_bytes(spark, data_dir), Output(spark, out_dir), settings)
 
 
@@ -147,7 +146,7 @@ def first_raw_findings(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Give the audit in brief: its first ten errors and warnings, their totals and the verdict."""
-    raw, rules = read_table(spark, data_dir, "raw_scenarios"), settings.raw_audit
+    raw, rules = read_table(spark, data_dir, "raw_scenarios", settings), settings.raw_audit
     found, totals = measured(
         spool,
         raw_audit.findings(raw, rules.columns, rules),
@@ -164,7 +163,7 @@ def discover_layouts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Count the top-level keys that are layouts, and tell whether there are enough to go on."""
-    raw = read_table(spark, data_dir, "raw_scenarios")
+    raw = read_table(spark, data_dir, "raw_scenarios", settings)
     return raw_census.count_layouts(raw, settings.raw_audit)
 
 
@@ -172,7 +171,7 @@ def profile_raw_layouts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Give the dimensions of each layout, and count the rows whose arrays differ in length."""
-    raw = read_table(spark, data_dir, "raw_scenarios")
+    raw = read_table(spark, data_dir, "raw_scenarios", settings)
     return raw_census.layout_dimensions(raw, settings.raw_audit.columns)
 
 
@@ -180,8 +179,19 @@ def sample_raw_slices(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Spot-check a delivery: the first scenario of the first ten layouts, with its array heads."""
-    raw = read_table(spark, data_dir, "raw_scenarios")
-    return raw_census.first_scenarios(raw, settings.raw_audit)
+    raw = read_table(spark, data_dir, "raw_scenarios", settings)
+    return raw_census.array_heads(raw_census.first_scenarios(raw, settings.raw_audit))
+
+
+def validate_raw_sample(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Audit the first scenario of the first ten layouts, and give a verdict on each.
+
+    A fault of the whole export, such as a wrong unit, shows here in a few readable rows.
+    """
+    raw, rules = read_table(spark, data_dir, "raw_scenarios", settings), settings.raw_audit
+    return raw_audit.row_verdicts(raw_census.first_scenarios(raw, rules), rules.columns)
 
 
 def aggregate_turbine_power(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,5 +205,11 @@ def explode_turbines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nest_turbine_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assemble flat turbine reports into nested scenarios, from the latest report of each turbine."""
-    return turbines.nest_readings(read_table(spark, data_dir, "turbine_readings"))
+    """Assemble flat turbine reports into nested scenarios, from each turbine's latest report."""
+    nested = turbines.nest_readings(read_table(spark, data_dir, "turbine_readings"))
+    return nested.drop("record_id", "exported_at")
+
+
+def turbine_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the flat reports per scenario without nesting them, from each turbine's latest."""
+    return turbines.scenario_totals(read_table(spark, data_dir, "turbine_readings"))

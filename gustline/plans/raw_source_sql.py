@@ -3,6 +3,7 @@
 from gustline.plans.shared_sql import CONDITIONS, each
 
 _ARRAYS = "turbine_power, turbine_wind_speed, yaw_angles"
+_SCALAR_DATASET = "{{field_name: '{0}', is_array: false, numbers: if({0} IS NULL, NULL, [{0}])}}"
 
 LANDED_LAYOUTS = """
 SELECT layout_id, count(*) AS n_records, count(DISTINCT scenario_id) AS n_scenarios,
@@ -12,7 +13,7 @@ FROM raw_scenarios GROUP BY layout_id"""
 
 _DATASETS = f"""(
     SELECT layout_id, scenario_id, record_id, unnest([
-        {each("{{field_name: '{0}', is_array: false, numbers: if({0} IS NULL, NULL, [{0}])}}", CONDITIONS)},
+        {each(_SCALAR_DATASET, CONDITIONS)},
         {each("{{field_name: '{0}', is_array: true, numbers: {0}}}", _ARRAYS)}], max_depth := 2)
     FROM raw_scenarios WHERE scenario_id IS NOT NULL)"""
 
@@ -88,6 +89,16 @@ WHERE scenario_id IS NOT NULL AND layout_id IN (
     ORDER BY layout_id LIMIT 10)
 QUALIFY row_number() OVER (PARTITION BY layout_id ORDER BY scenario_id, record_id) = 1"""
 
+SAMPLE_VERDICTS = f"""
+SELECT first.layout_id, first.scenario_id, record_id,
+       coalesce(list(finding ORDER BY finding) FILTER (severity = 'error'), []) AS errors,
+       coalesce(list(finding ORDER BY finding) FILTER (severity = 'warning'), []) AS warnings,
+       if(len(errors) = 0, 'PASS', 'FAIL') AS status
+FROM ({FIRST_SCENARIOS}) AS first
+LEFT JOIN (SELECT record_id, severity, field_name || ':' || check_name AS finding FROM {_FINDINGS})
+USING (record_id)
+GROUP BY 1, 2, 3"""
+
 REDUCED_POWER = """
 SELECT record_id, layout_id, scenario_id, len(power) AS num_turbines,
        CASE WHEN spoilt THEN nan WHEN len(power) = 0 THEN 0 ELSE list_sum(power) END AS power_sum,
@@ -105,7 +116,7 @@ SELECT record_id, no::INT AS turbine_no, layout_id, scenario_id,
 FROM (SELECT *, unnest(range(greatest({each("len({0})", _ARRAYS)}))) AS no
       FROM raw_scenarios WHERE scenario_id IS NOT NULL)"""
 
-CURRENT_READINGS = """(
+_CURRENT_READINGS = """(
     SELECT * FROM turbine_readings
     QUALIFY row_number() OVER (PARTITION BY layout_id, scenario_id, turbine_no
                                ORDER BY reported_at DESC, reading_id DESC) = 1)"""
@@ -117,4 +128,11 @@ SELECT layout_id, scenario_id,
        list(turbine_power ORDER BY turbine_no) AS turbine_power,
        list(turbine_wind_speed ORDER BY turbine_no) AS turbine_wind_speed,
        list(yaw_angle ORDER BY turbine_no) AS yaw_angles
-FROM {CURRENT_READINGS} GROUP BY layout_id, scenario_id"""
+FROM {_CURRENT_READINGS} GROUP BY layout_id, scenario_id"""
+
+TURBINE_TOTALS = f"""
+SELECT layout_id, scenario_id, count(*) AS num_turbines,
+       count(*) - count(*) FILTER (isfinite(turbine_power)) AS n_bad,
+       if(n_bad = 0, sum(turbine_power::DOUBLE), NULL) AS total_power,
+       max(reported_at) AS last_report
+FROM {_CURRENT_READINGS} GROUP BY layout_id, scenario_id"""

@@ -1,4 +1,4 @@
-"""Jobs that fill, update and check the scenario table: one row per scenario, a folder per layout."""
+"""Jobs that fill, update and check the scenario table: a row per scenario, a folder per layout."""
 
 from dataclasses import replace
 
@@ -8,7 +8,7 @@ from gustline.columns import KEY
 from gustline.errors import DataQualityError, SourceError
 from gustline.functions.numeric import finite
 from gustline.functions.sql import extend, first_label, summarize, union_all
-from gustline.operators import extraction, table_audit
+from gustline.operators import extraction, table_audit, turbines
 from gustline.plans.policy import checked, log, object_to
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.schemas import scenario_schema
@@ -20,7 +20,7 @@ BY_LAYOUT = {"partition_by": "layout_id", "sort_by": ("scenario_id",)}
 
 
 def scenario_table(out: Output, settings: Settings) -> Table:
-    return out.table("scenarios", scenario_schema(settings.extraction), **BY_LAYOUT)
+    return out.table("stored_scenarios", scenario_schema(settings.extraction), **BY_LAYOUT)
 
 
 def quarantine(raw: DataFrame, out: Output, settings: Settings) -> tuple[DataFrame, int]:
@@ -81,7 +81,7 @@ def _started_table(data_dir: str, out: Output, settings: Settings, unique: bool)
     """The job's scenario table. On the first run it is filled from `stored_scenarios`."""
     table = scenario_table(out, settings)
     if not table.exists():
-        stored = read_table(out.spark, data_dir, "stored_scenarios")
+        stored = read_table(out.spark, data_dir, "stored_scenarios", settings)
         table.publish(extraction.newest_stored(stored) if unique else stored.drop("file_no"))
     return table
 
@@ -90,7 +90,7 @@ def _table_and_delivery(
     data_dir: str, out: Output, settings: Settings, unique: bool = False
 ) -> tuple[Table, DataFrame]:
     """The table to be updated, and the winning scenarios of the export."""
-    raw = read_table(out.spark, data_dir, "raw_scenarios")
+    raw = read_table(out.spark, data_dir, "raw_scenarios", settings)
     _, table, winners = checked(
         out.spark,
         settings,
@@ -108,7 +108,8 @@ def extract_scenarios(
 
     Deliveries that break a field rule are quarantined, and never displace a valid one.
     """
-    return extract(read_table(spark, data_dir, "raw_scenarios"), Output(spark, out_dir), settings)
+    raw = read_table(spark, data_dir, "raw_scenarios", settings)
+    return extract(raw, Output(spark, out_dir), settings)
 
 
 def extract_dev_layouts(
@@ -119,11 +120,19 @@ def extract_dev_layouts(
     return extract_scenarios(spark, data_dir, out_dir, trial)
 
 
+def extract_turbine_readings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Build the scenario table from flat turbine reports, under the same field rules."""
+    deliveries = spool(turbines.nest_readings(read_table(spark, data_dir, "turbine_readings")))
+    return extract(deliveries, Output(spark, out_dir), settings)
+
+
 def quarantine_raw_scenarios(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Set aside the deliveries that extraction refuses, and list the rules that each breaks."""
-    raw = read_table(spark, data_dir, "raw_scenarios")
+    raw = read_table(spark, data_dir, "raw_scenarios", settings)
     refused, _ = quarantine(raw, Output(spark, out_dir), settings)
     return refused.select("record_id", *KEY, "violations")
 
@@ -182,7 +191,7 @@ def compact_scenario_store(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rewrite a table that re-runs have added to, keeping the newest version of each scenario."""
-    stored = read_table(spark, data_dir, "stored_scenarios")
+    stored = read_table(spark, data_dir, "stored_scenarios", settings)
     table = scenario_table(Output(spark, out_dir), settings)
     return table.publish(extraction.newest_stored(stored))
 
@@ -191,7 +200,7 @@ def validate_processed(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Gate the stored table on duplicate keys, missing values, ranges and types."""
-    stored = read_as_stored(spark, data_dir, "stored_scenarios")
+    stored = read_as_stored(spark, data_dir, "stored_scenarios", settings)
     return audit(stored, Output(spark, out_dir), settings)
 
 
@@ -199,7 +208,7 @@ def duplicate_scenario_keys(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """List the keys stored more than once, telling harmless copies from conflicting versions."""
-    stored = read_table(spark, data_dir, "stored_scenarios")
+    stored = read_table(spark, data_dir, "stored_scenarios", settings)
     return table_audit.repeated_keys(stored, settings.extraction.measures)
 
 
@@ -207,7 +216,7 @@ def field_violations(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Locate missing and out-of-range values of the stored table by layout and field."""
-    stored = read_table(spark, data_dir, "stored_scenarios")
+    stored = read_table(spark, data_dir, "stored_scenarios", settings)
     return table_audit.violations_by_field(stored, settings.extraction.fields, settings.table_audit)
 
 

@@ -1,9 +1,14 @@
 """What the jobs on the scenario table return, as DuckDB SQL."""
 
+from gustline.plans.raw_source_sql import NESTED_READINGS
 from gustline.plans.shared_sql import FIELD_RANGES, MEASURES, WINNERS, cells
 
 EXTRACTED_SCENARIOS = f"SELECT * FROM {WINNERS}"
 
+SCENARIOS_FROM_READINGS = f"""
+WITH raw_scenarios AS (SELECT *, 0 AS record_id, 0 AS exported_at FROM ({NESTED_READINGS}))
+{EXTRACTED_SCENARIOS}"""
+
 DEVELOPMENT_SCENARIOS = f"""
 SELECT * FROM {WINNERS}
 WHERE layout_id IN (SELECT DISTINCT layout_id FROM raw_scenarios ORDER BY layout_id LIMIT 10)"""

@@ -1,19 +1,19 @@
 """Jobs that score with the champion: captured calls, whole tables and power curves."""
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.columns import INPUTS, PREDICTION
+from gustline.errors import SPARK_ERRORS
 from gustline.functions.model import Model
 from gustline.operators import prediction_log, requests, scoring
 from gustline.plans.policy import log, object_to
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.log_files import append_entries, served_log_path
 from gustline.sources.models import Registry
+from gustline.sources.schemas import TABLES
 from gustline.sources.scratch import measured
 from gustline.sources.store import Output
-from gustline.sources.tables import read_table
+from gustline.sources.tables import local_table, read_table, spread
 
 FARM_SETTING = [name for name in INPUTS if name != "wind_speed"]
 
@@ -22,6 +22,10 @@ def _champion(spark: SparkSession, data_dir: str, out_dir: str | None) -> Model:
     return Registry(data_dir, Output(spark, out_dir)).champion()
 
 
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "api_requests"))
+
+
 def serve_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -31,12 +35,12 @@ def serve_requests(
     they stand even if that fails.
     """
     out, champion = Output(spark, out_dir), _champion(spark, data_dir, out_dir)
-    calls = read_table(spark, data_dir, "api_requests")
+    calls = _requests(spark, data_dir)
     answers = out.publish("answers", requests.answer_calls(calls, champion, settings.serving))
     scored = answers.selectExpr("request_id", "inline(records)")
     try:
         append_entries(prediction_log.log_entries(scored, champion), served_log_path(out))
-    except (PySparkException, Py4JJavaError) as error:
+    except SPARK_ERRORS as error:
         log.warning("The predictions could not be logged: %s", error)
     return requests.responses(answers, champion)
 
@@ -45,7 +49,7 @@ def validate_request_records(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Explain every invalid prediction call: which record and field broke which rule."""
-    return requests.record_faults(read_table(spark, data_dir, "api_requests"), settings.serving)
+    return requests.record_faults(_requests(spark, data_dir), settings.serving)
 
 
 def serving_feature_vectors(
@@ -86,7 +90,7 @@ def power_curves(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Predict the power curve from 0 to 25 m/s for every farm setting that users asked about."""
-    calls = requests.single_calls(read_table(spark, data_dir, "api_requests"), settings.serving)
+    calls = requests.single_calls(_requests(spark, data_dir), settings.serving)
     farms = calls.select(FARM_SETTING).distinct()
     curves = scoring.sweep_speeds(farms, FARM_SETTING, _champion(spark, data_dir, out_dir))
     return curves.selectExpr(
@@ -102,7 +106,7 @@ def power_curve_kpis(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Summarise each single call's power curve: peak, own speed, cut-in and capacity factor."""
-    calls = requests.single_calls(read_table(spark, data_dir, "api_requests"), settings.serving)
+    calls = requests.single_calls(_requests(spark, data_dir), settings.serving)
     return scoring.curve_kpis(calls.distinct(), _champion(spark, data_dir, out_dir))
 
 
@@ -111,10 +115,15 @@ def promote_champion(
 ) -> DataFrame:
     """Serve the newest version, or a given one, and show on logged traffic what that changes.
 
-    Every job that is later started with the same `out_dir` loads the new champion.
+    Every job that is later started with the same `out_dir` loads the new champion. The very first
+    promotion has no champion to compare with, and so returns no rows.
     """
     registry = Registry(data_dir, Output(spark, out_dir))
-    old = registry.champion()
+    old = registry.find_champion()
+    if old is None:
+        traffic = local_table(spark, [], TABLES["prediction_log"])
+    else:
+        traffic = read_table(spark, data_dir, "prediction_log")
     registry.promote(registry.newest_version_no() if version_no is None else version_no)
-    traffic = read_table(spark, data_dir, "prediction_log")
-    return scoring.daily_score_change(traffic, old, registry.champion())
+    new = registry.champion()
+    return scoring.daily_score_change(traffic, old or new, new)

@@ -68,7 +68,8 @@ def ks_tests(sides: str, keys: str) -> str:
         FROM curves GROUP BY ALL)
     SELECT * EXCLUDE (z),
            if(z < 0.1, 1, least(1, 2 * list_sum(list_transform(
-               range(1, 201), lambda k: pow(-1, k - 1) * exp(-2 * k * k * z * z)))) + 0 * z) AS p_value
+               range(1, 201), lambda k: pow(-1, k - 1) * exp(-2 * k * k * z * z)))) + 0 * z)
+               AS p_value
     FROM (SELECT *, ks_d * sqrt(n * m / nullif(n + m, 0)) AS z FROM gaps))"""
 
 
@@ -215,7 +216,8 @@ RECORD_FIELDS = rf"""(
 CALL_STATUSES = f"""(
     SELECT request_id, endpoint, CASE
         WHEN records IS NULL THEN 422
-        WHEN request_id IN (SELECT request_id FROM {RECORD_FIELDS} WHERE reason IS NOT NULL) THEN 422
+        WHEN request_id IN (SELECT request_id FROM {RECORD_FIELDS} WHERE reason IS NOT NULL)
+            THEN 422
         WHEN len(records) NOT BETWEEN 1 AND 500 THEN 400
         ELSE 200 END AS status_code
     FROM {CALLS})"""

@@ -19,9 +19,9 @@ def split_dataset(
 
     A model is thus always judged on farm designs that it has never seen.
     """
-    stored = read_table(spark, data_dir, "stored_scenarios")
+    stored = read_table(spark, data_dir, "stored_scenarios", settings)
     dealt = splitting.with_split(stored, splitting.deal_layouts(stored, settings.split))
-    written = Output(spark, out_dir).publish("splits", dealt, partition_by="split")
+    written = Output(spark, out_dir).publish("split_scenarios", dealt, partition_by="split")
     return summarize(
         written,
         ["layout_id", "split"],
@@ -39,18 +39,20 @@ def split_fingerprints(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Hash each split's data and the feature specification, so that a later run sees any change."""
-    return profiling.fingerprints(read_table(spark, data_dir, "split_scenarios"), settings.features)
+    rows = read_table(spark, data_dir, "split_scenarios", settings)
+    return profiling.fingerprints(rows, settings.features)
 
 
 def sample_splits(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Draw a bounded, repeatable sample of each split: a few layouts, and equally many rows of each."""
-    rows = read_table(spark, data_dir, "split_scenarios")
+    """Draw a bounded, repeatable sample of each split: equally many rows of a few layouts."""
+    rows = read_table(spark, data_dir, "split_scenarios", settings)
     return sampling.sample_by_layout(rows, settings.similarity)
 
 
 def split_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Test on all rows whether validation and test are distributed like train, and raise alerts."""
-    rows = with_features(read_table(spark, data_dir, "split_scenarios"), settings.features)
+    scenarios = read_table(spark, data_dir, "split_scenarios", settings)
+    rows = with_features(scenarios, settings.features)
     return drift.compare_splits(rows, settings.features.profiled, settings.similarity.alpha)
 
 
@@ -59,7 +61,7 @@ def sampled_split_drift(
 ) -> DataFrame:
     """Test the similarity of the splits cheaply, on a uniform sample of each."""
     spec, rule = settings.features, settings.similarity
-    scan = read_table(spark, data_dir, "split_scenarios")
+    scan = read_table(spark, data_dir, "split_scenarios", settings)
     rows = scan.selectExpr("split", *spec.measures, f"{row_position(scan)} AS position")
     sample, drawn = measured(
         pin,

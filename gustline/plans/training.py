@@ -15,7 +15,7 @@ from gustline.plans.policy import log, object_to
 from gustline.session import together
 from gustline.settings import DEFAULTS, Settings, digest
 from gustline.sources.models import Registry, save_model
-from gustline.sources.scratch import measured, pin, spool
+from gustline.sources.scratch import measured, pin
 from gustline.sources.store import Output
 from gustline.sources.tables import local_table, read_table
 
@@ -30,7 +30,7 @@ def read_training_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 def pair(
     inputs: DataFrame, targets: DataFrame, columns: Sequence[str], out: Output, settings: Settings
 ) -> tuple[DataFrame, dict]:
-    """Store all rows in a folder per outcome, and return the paired ones with the report `pairing`."""
+    """Store all rows in a folder per outcome; return the paired ones and the report `pairing`."""
     matched, report = measured(
         lambda rows: out.publish("training_rows", rows, partition_by="outcome"),
         pairing.match_rows(inputs, targets, columns),
@@ -63,8 +63,7 @@ def compete(
     models = training.fit_candidates(data, settings.training)
 
     keys = ["model_name", "split"]
-    outputs = scoring.candidate_outputs(rows, models).select(*keys, "actual_kw", "predicted_kw")
-    outputs = spool(outputs)
+    outputs = _keep_predictions(scoring.candidate_outputs(rows, models), out)
     metrics, checks = together(
         out.spark,
         lambda: pin(evaluation.metrics(outputs, keys)),
@@ -109,6 +108,14 @@ def compete(
     return result
 
 
+def _keep_predictions(outputs: DataFrame, out: Output) -> DataFrame:
+    """Append them as a new run to `candidate_predictions`, which the evaluation jobs read."""
+    table = out.table("candidate_predictions")
+    run_id = f"{table.next_version_no()}L AS run_id"
+    columns = ["model_name", "split", "layout_id", "row_id", "float(actual_kw) AS actual_kw"]
+    return table.append(outputs.selectExpr(run_id, *columns, "predicted_kw"))
+
+
 def _warn_about(checks: Sequence[Row], cards: Sequence[Row]) -> None:
     for check in checks:
         if check.has_issues:

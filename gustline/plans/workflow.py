@@ -28,10 +28,16 @@ from gustline.sources.store import Output
 from gustline.sources.tables import local_table, read_as_stored, read_table, table_signature
 
 
+ASSIGNMENT_SCHEMA = "layout_id string, split string, group_rows bigint"
+VERDICT_SCHEMA = "split string, layout_id string, group_rows bigint, passed boolean"
+
+
 class StageResult(NamedTuple):
+    """`changed` names what differs from the last run; `content` identifies the stage's result."""
+
     stage: str
     action: str
-    fingerprint: str
+    changed: list[str]
     content: str
     folder: str
 
@@ -49,31 +55,43 @@ class Run:
         names = [stage.name for stage in STAGES]
         if until not in names:
             raise SettingsError(f"Unknown stage {until!r}; choose from {names}")
+        history = self.home.read_report("stages") or {}
         for stage in STAGES[: names.index(until) + 1]:
-            inputs = [self.results[name].content for name in stage.inputs]
-            fingerprint = digest(__version__, stage.name, stage.depends_on(self), inputs)
-            out = Output(self.spark, f"{self.home.path}/stages/{stage.name}/{fingerprint}")
+            causes, earlier = self._causes(stage), history.get(stage.name, {}).get("causes", {})
+            out = Output(self.spark, f"{self.home.path}/stages/{stage.name}/{digest(causes)}")
             finished, action = out.read_report("finished"), "reused"
             if finished is None:
-                finished, action = {"content": stage.build(self, out) or fingerprint}, "built"
+                finished, action = {"content": stage.build(self, out) or digest(causes)}, "built"
                 out.write_report("finished", finished)
             log.info("Stage %s: %s", stage.name, action)
-            self.results[stage.name] = StageResult(
-                stage.name, action, fingerprint, finished["content"], out.path
-            )
-        self.home.write_report("run", {"stages": [r._asdict() for r in self.results.values()]})
+            changed = [name for name, value in causes.items() if earlier.get(name) != value]
+            result = StageResult(stage.name, action, changed, finished["content"], out.path)
+            self.results[stage.name] = result
+            history[stage.name] = {"action": action, "folder": out.path, "causes": causes}
+        self.home.write_report("stages", history)
+
+    def _causes(self, stage: "Stage") -> dict[str, str]:
+        """Hashes of everything that the stage's result depends on."""
+        causes = {"code": __version__}
+        causes |= {f"setting {s}": digest(attrgetter(s)(self.settings)) for s in stage.settings}
+        causes |= {f"stage {name}": self.results[name].content for name in stage.inputs}
+        if not stage.inputs:
+            causes["export"] = table_signature(self.spark, self.data_dir, "raw_scenarios")
+        return causes
 
     def output(self, stage: str) -> Output:
         return Output(self.spark, self.results[stage].folder)
 
     def summary(self) -> DataFrame:
         rows = [(no, *result) for no, result in enumerate(self.results.values(), 1)]
-        schema = ", ".join(["stage_no int", *(f"{name} string" for name in StageResult._fields)])
-        return local_table(self.spark, rows, schema)
+        columns = (
+            "stage string, action string, changed array<string>, content string, folder string"
+        )
+        return local_table(self.spark, rows, f"stage_no int, {columns}")
 
     @cached_property
     def raw(self) -> DataFrame:
-        return raw_source.landed_table(self.output("land")).read()
+        return raw_source.landed_table(self.output("land"), self.settings).read()
 
     @cached_property
     def scenarios(self) -> DataFrame:
@@ -93,10 +111,6 @@ class Run:
         return self.output("gate").table("layout_verdicts", VERDICT_SCHEMA).read()
 
 
-ASSIGNMENT_SCHEMA = "layout_id string, split string, group_rows bigint"
-VERDICT_SCHEMA = "split string, layout_id string, group_rows bigint, passed boolean"
-
-
 def _content(rows: DataFrame) -> str:
     return rows.selectExpr(content_digest(rows.columns)).collect()[0][0]
 
@@ -118,7 +132,7 @@ def _judge(split_rows: DataFrame, out: Output, settings: Settings) -> DataFrame:
 
 
 def _land(run: Run, out: Output) -> None:
-    landed = raw_source.land(run.data_dir, out, run.settings.landing)
+    landed = raw_source.land(run.data_dir, out, run.settings)
     out.write_report("landing", {"records": landed.count()})
 
 
@@ -164,35 +178,22 @@ class Stage:
     name: str
     build: Callable[[Run, Output], str | None]
     inputs: tuple[str, ...]
-    depends_on: Callable[[Run], object]
-
-
-def _settings(*paths: str) -> Callable[[Run], object]:
-    return lambda run: attrgetter(*paths)(run.settings)
+    settings: tuple[str, ...]
 
 
 _PREPARED = ("extract", "split", "gate")
+_FIELDS = "extraction.fields"
 
 STAGES = (
-    Stage("land", _land, (), lambda run: table_signature(run.spark, run.data_dir, "raw_scenarios")),
-    Stage("audit_raw", _audit_raw, ("land",), _settings("strict", "raw_audit")),
-    Stage("extract", _extract, ("land",), _settings("strict", "extraction")),
-    Stage(
-        "audit_table",
-        _audit_table,
-        ("extract",),
-        _settings("strict", "extraction.fields", "table_audit"),
-    ),
-    Stage("split", _split, ("extract",), _settings("split")),
-    Stage(
-        "gate",
-        _gate,
-        ("extract", "split"),
-        _settings("strict", "extraction.fields", "features.measures", "gate"),
-    ),
-    Stage("dataset", _dataset, _PREPARED, _settings("features")),
-    Stage("review", _review, _PREPARED, _settings("features", "similarity.alpha")),
-    Stage("train", _train, ("dataset",), _settings("strict", "training", "promotion")),
+    Stage("land", _land, (), ("raw_audit.column_types",)),
+    Stage("audit_raw", _audit_raw, ("land",), ("strict", "raw_audit")),
+    Stage("extract", _extract, ("land",), ("strict", "extraction")),
+    Stage("audit_table", _audit_table, ("extract",), ("strict", _FIELDS, "table_audit")),
+    Stage("split", _split, ("extract",), ("split",)),
+    Stage("gate", _gate, ("extract", "split"), ("strict", _FIELDS, "features.measures", "gate")),
+    Stage("dataset", _dataset, _PREPARED, ("features",)),
+    Stage("review", _review, _PREPARED, ("features", "similarity.alpha")),
+    Stage("train", _train, ("dataset",), ("strict", "training", "promotion")),
 )
 
 
@@ -206,11 +207,12 @@ def prepare_training_data(
     out = Output(spark, out_dir)
 
     def audit_raw() -> DataFrame:
-        as_stored = read_as_stored(spark, data_dir, "raw_scenarios")
+        as_stored = read_as_stored(spark, data_dir, "raw_scenarios", settings)
         return raw_source.audit(as_stored, raw_source.source_bytes(spark, data_dir), out, settings)
 
     def extract() -> DataFrame:
-        return scenario_store.extract(read_table(spark, data_dir, "raw_scenarios"), out, settings)
+        declared = read_table(spark, data_dir, "raw_scenarios", settings)
+        return scenario_store.extract(declared, out, settings)
 
     _, scenarios = checked(spark, settings, audit_raw, extract)
     _, assignment = checked(

@@ -112,6 +112,7 @@ class RawAudit:
     layout_pattern: str = "^Layout"
     min_layouts: int = 1
     min_bytes: int = 0
+    sampled_layouts: int = 10
     # Physical ranges: m/s, degrees, a fraction, watts, m/s, degrees.
     columns: tuple[RawColumn, ...] = (
         RawColumn(name="wind_speed", dtype="float", min=0.0, max=50.0),
@@ -125,6 +126,10 @@ class RawAudit:
     def __post_init__(self):
         _require(self.columns, "The raw audit needs at least one column")
 
+    @property
+    def column_types(self) -> dict[str, str]:
+        return {column.name: column.dtype for column in self.columns}
+
 
 @dataclass(frozen=True)
 class Extraction:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gustline.columns import MONITORED
 from gustline.functions.sql import listed
+from gustline.settings import DEFAULTS
 from gustline.sources.store import Output, Table
 from gustline.sources.tables import FORMATS, read_as_stored, require_table
 
@@ -20,11 +21,12 @@ def read_baseline(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     A baseline may hold any subset of the monitored columns, so it keeps the columns it has.
     """
-    if out_dir is not None and (built := baseline_table(Output(spark, out_dir))).exists():
-        return built.read()
+    for folder in filter(None, (out_dir, data_dir)):
+        if (built := baseline_table(Output(spark, folder))).exists():
+            return built.read()
     source = require_table(spark, data_dir, "drift_baseline")
     if source.format != "csv":
-        return read_as_stored(spark, data_dir, "drift_baseline")
+        return read_as_stored(spark, data_dir, "drift_baseline", DEFAULTS)
     header = spark.read.csv(source.path, **source.options).columns
     schema = listed(f"`{name}` {'double' if name in MONITORED else 'string'}" for name in header)
     return spark.read.csv(source.path, schema, **source.options)

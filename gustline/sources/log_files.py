@@ -8,7 +8,7 @@ from gustline.functions.sql import extend, listed, summarize
 from gustline.sources.filesystem import Location
 from gustline.sources.scratch import spool
 from gustline.sources.store import Output
-from gustline.sources.tables import find_table, local_table, read_table
+from gustline.sources.tables import find_table, local_table, read_table, spread
 
 LOG_NAME = "predictions.jsonl"
 ENTRY_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -35,9 +35,9 @@ def read_entries(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live log as `line_no` and `line_text`: the table `log_lines`, or else the log's own files."""
+    """The live log as `line_no` and `line_text`, from the table `log_lines` or the log's files."""
     if find_table(spark, data_dir, "log_lines"):
-        return read_table(spark, data_dir, "log_lines")
+        return spread(read_table(spark, data_dir, "log_lines"))
     if not Location(spark, data_dir).exists(LOG_NAME):
         raise SourceError(f"Neither a table log_lines nor {LOG_NAME} in {data_dir}")
     return number_lines(spark, f"{data_dir.rstrip('/')}/{LOG_NAME}")

@@ -69,7 +69,8 @@ class Registry:
         )
 
     def exists(self) -> bool:
-        return self._copy.exists() or bool(find_table(self._spark, self._data_dir, "model_registry"))
+        given = find_table(self._spark, self._data_dir, "model_registry")
+        return given is not None or self._copy.exists()
 
     def read(self) -> DataFrame:
         if self._copy.exists():
@@ -80,11 +81,15 @@ class Registry:
     def models(self) -> list[Model]:
         return sorted(models_from(self.read()), key=lambda model: model.version_no)
 
+    def find_champion(self) -> Model | None:
+        highest = self.read().where("is_champion").orderBy(F.desc("version_no")).limit(1)
+        return next(iter(models_from(highest)), None)
+
     def champion(self) -> Model:
-        found = models_from(self.read().where("is_champion").orderBy(F.desc("version_no")).limit(1))
-        if not found:
+        champion = self.find_champion()
+        if champion is None:
             raise SourceError("The model registry has no champion")
-        return found[0]
+        return champion
 
     def newest_version_no(self) -> int:
         """The highest version that has a stored model, or 0."""

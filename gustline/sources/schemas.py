@@ -1,31 +1,24 @@
-"""The declared schemas of the input tables. Times are UTC, without a zone."""
+"""The declared schemas of the tables. Times are UTC, without a zone."""
 
 from gustline.columns import KEY, LABEL
 from gustline.functions.sql import listed
-from gustline.settings import Extraction, FeatureSpec
+from gustline.settings import DEFAULTS, Extraction, FeatureSpec, Settings
 
+_KEY = listed(f"{name} string" for name in KEY)
 _CONDITIONS_32 = "wind_speed float, wind_direction float, turbulence_intensity float"
 _CONDITIONS_64 = "wind_speed double, wind_direction double, turbulence_intensity double"
-_MEASURES = f"{_CONDITIONS_64}, num_turbines bigint, total_power double"
 
 MODEL = (
     "model_name string, feature_names array<string>, intercept double, weights array<double>, "
     "trees array<struct<feature_nos: array<int>, thresholds: array<double>, leaves: array<double>>>"
 )
 
-TABLES = {
-    "raw_scenarios": (
-        "record_id bigint, layout_id string, scenario_id string, exported_at timestamp_ntz, "
-        f"{_CONDITIONS_32}, turbine_power array<float>, turbine_wind_speed array<float>, "
-        "yaw_angles array<float>"
-    ),
+_FIXED = {
     "turbine_readings": (
         "reading_id bigint, layout_id string, scenario_id string, turbine_no int, "
         f"reported_at timestamp_ntz, {_CONDITIONS_32}, turbine_power float, "
         "turbine_wind_speed float, yaw_angle float"
     ),
-    "stored_scenarios": f"layout_id string, scenario_id string, file_no int, {_MEASURES}",
-    "split_scenarios": f"layout_id string, scenario_id string, split string, {_MEASURES}",
     "model_inputs": (
         f"row_id bigint, layout_id string, split string, {_CONDITIONS_32}, num_turbines float"
     ),
@@ -49,10 +42,27 @@ TABLES = {
 }
 
 
+def _measures(rules: Extraction) -> str:
+    return listed(f"{field.name} {field.dtype}" for field in rules.fields)
+
+
+def input_schemas(settings: Settings) -> dict[str, str]:
+    """All input tables. The value columns of the export and the measures follow the settings."""
+    values = listed(f"{name} {dtype}" for name, dtype in settings.raw_audit.column_types.items())
+    return {
+        "raw_scenarios": f"record_id bigint, {_KEY}, exported_at timestamp_ntz, {values}",
+        "stored_scenarios": f"{_KEY}, file_no int, {_measures(settings.extraction)}",
+        "split_scenarios": f"{_KEY}, split string, {_measures(settings.extraction)}",
+        **_FIXED,
+    }
+
+
+TABLES = input_schemas(DEFAULTS)
+
+
 def scenario_schema(rules: Extraction) -> str:
     """The scenario table that the field rules describe."""
-    measures = [f"{field.name} {field.dtype}" for field in rules.fields]
-    return listed([*(f"{name} string" for name in KEY), *measures])
+    return f"{_KEY}, {_measures(rules)}"
 
 
 def dataset_schemas(spec: FeatureSpec) -> tuple[str, str]:

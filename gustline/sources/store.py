@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from gustline.errors import SourceError
+from gustline.functions.sql import extend
 from gustline.session import scoped_conf
 from gustline.sources.filesystem import Location
 from gustline.sources.scratch import new_folder
@@ -27,12 +28,13 @@ class Table:
     """A stored table, with one folder per value of `partition_by` if that is set.
 
     With `sort_by`, the rows of a folder are brought together first, so that it gets few files, each
-    in that order. Adaptive execution still divides an oversized folder among tasks.
+    in that order. Adaptive execution still divides an oversized folder among tasks. Reading needs
+    only the path; without a `schema` the table has the columns of its files.
     """
 
     spark: SparkSession
     path: str
-    schema: StructType | str
+    schema: StructType | str | None = None
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
     format: str = "parquet"
@@ -65,10 +67,16 @@ class Table:
                     break
         return current[::-1]
 
+    def superseded(self) -> list[str]:
+        """The folders of all writes before the current ones, which a retention job may remove."""
+        oldest_current = min(self.versions(), default="")
+        started = self._started_versions(Location(self.spark, self.path))
+        return [f"{self.path}/{name}" for name in started if name < oldest_current]
+
     def folders(self) -> list[str]:
-        """The folders that hold the current rows. Whatever else lies in the table may expire."""
+        """The folders that hold the current rows."""
         versions = self.versions()
-        if len(versions) == 1 or self.partition_by is None:
+        if not any(version.endswith(REPLACE) for version in versions[1:]):
             return [f"{self.path}/{version}" for version in versions]
         location, by_partition = Location(self.spark, self.path), {}
         for version in versions:
@@ -78,12 +86,13 @@ class Table:
         folders = [folder for folders in by_partition.values() for folder in folders]
         return folders or [f"{self.path}/{version}" for version in versions]
 
-    def read(self) -> DataFrame:
+    def read(self, version_column: str | None = None) -> DataFrame:
+        """The current rows. A `version_column` tells which write each came with."""
         folders = self.folders()
         if not folders:
             raise SourceError(f"No finished write in {self.path}")
         schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
-        return self._load(folders, schema)
+        return self._load(folders, schema, version_column)
 
     def compact(
         self, after: int = 1, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -92,14 +101,17 @@ class Table:
         if len(self.versions()) > after:
             self.publish(reduce(self.read()))
 
+    def next_version_no(self) -> int:
+        """The number of the next write. That of a write which did not finish is not used again."""
+        started = self._started_versions(Location(self.spark, self.path))
+        return int(started[-1].removeprefix("version=").split("-")[0]) + 1 if started else 1
+
     @staticmethod
     def _started_versions(location: Location) -> list[str]:
         return [name for name in location.names() if name.startswith("version=")]
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        started = self._started_versions(Location(self.spark, self.path))
-        number = int(started[-1].removeprefix("version=").split("-")[0]) + 1 if started else 1
-        folder = f"{self.path}/version={number:08d}-{kind}"
+        folder = f"{self.path}/version={self.next_version_no():08d}-{kind}"
         partitions = [self.partition_by] if self.partition_by else []
         options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", **self.options}
 
@@ -116,22 +128,30 @@ class Table:
             save(rows)
         return self._load([folder], rows.schema)
 
-    def _load(self, folders: list[str], schema: StructType) -> DataFrame:
-        """The declared schema keeps a partition value such as 0016 a text."""
-        listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-        with scoped_conf(self.spark, listing_tasks, self.spark.sparkContext.defaultParallelism):
-            reader = self.spark.read.options(basePath=self.path, **self.options)
-            return reader.load(folders, self.format, schema).selectExpr(*schema.names)
+    def _load(
+        self, folders: list[str], schema: StructType | None, version_column: str | None = None
+    ) -> DataFrame:
+        """Partition values are not inferred, so that a layout such as 0016 stays a text."""
+        spark, prefix = self.spark, "spark.sql.sources"
+        cores = spark.sparkContext.defaultParallelism
+        with (
+            scoped_conf(spark, f"{prefix}.partitionColumnTypeInference.enabled", "false"),
+            scoped_conf(spark, f"{prefix}.parallelPartitionDiscovery.parallelism", cores),
+        ):
+            rows = spark.read.load(folders, self.format, schema, basePath=self.path, **self.options)
+        if version_column:
+            rows = extend(rows, **{version_column: "int(substring_index(version, '-', 1))"})
+        return rows.drop("version") if schema is None else rows.selectExpr(*schema.names)
 
 
 class Output:
-    """The output folder of a job. Without a path, it is a new one in the cluster's shared folder."""
+    """The output folder of a job. Without a path, a new one in the cluster's shared folder."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/") if path else new_folder(spark, "output")
 
-    def table(self, name: str, schema: StructType | str, **layout) -> Table:
+    def table(self, name: str, schema: StructType | str | None = None, **layout) -> Table:
         return Table(self.spark, f"{self.path}/{name}", schema, **layout)
 
     def publish(self, name: str, rows: DataFrame, **layout) -> DataFrame:

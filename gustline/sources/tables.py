@@ -1,4 +1,8 @@
-"""Input tables. The table `name` is the file or folder `<data_dir>/<name>.<extension>`."""
+"""Input tables.
+
+The table `name` is the file or folder `<data_dir>/<name>.<extension>`, or else the table that a job
+stored under that name. So one job's output folder can be the next job's data folder.
+"""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -8,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gustline.errors import SourceError
+from gustline.errors import SPARK_ERRORS, SourceError
 from gustline.functions.statistics import content_digest
+from gustline.settings import DEFAULTS, Settings
 from gustline.sources.filesystem import Location
-from gustline.sources.schemas import TABLES
+from gustline.sources.schemas import input_schemas
+from gustline.sources.store import Table
 
 # Extension -> Spark format and reader options, in order of preference.
 FORMATS = {
@@ -19,6 +25,7 @@ FORMATS = {
     "jsonl": ("json", {"mode": "FAILFAST"}),
     "csv": ("csv", {"mode": "FAILFAST", "header": "true", "enforceSchema": "false"}),
 }
+JOB_OUTPUT = "job output"
 
 
 class Source(NamedTuple):
@@ -32,7 +39,8 @@ def find_table(spark: SparkSession, data_dir: str, name: str) -> Source | None:
     for extension, (file_format, options) in FORMATS.items():
         if folder.exists(f"{name}.{extension}"):
             return Source(f"{data_dir.rstrip('/')}/{name}.{extension}", file_format, options)
-    return None
+    stored = Table(spark, f"{data_dir.rstrip('/')}/{name}")
+    return Source(stored.path, JOB_OUTPUT, {}) if stored.exists() else None
 
 
 def require_table(spark: SparkSession, data_dir: str, name: str) -> Source:
@@ -42,37 +50,51 @@ def require_table(spark: SparkSession, data_dir: str, name: str) -> Source:
     return source
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _read(spark: SparkSession, source: Source, name: str, schema: str | None) -> DataFrame:
+    if source.format != JOB_OUTPUT:
+        return spark.read.load(source.path, source.format, schema, **source.options)
+    file_no = "file_no" if name == "stored_scenarios" else None
+    return Table(spark, source.path, schema).read(version_column=file_no)
+
+
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The table with its declared schema."""
-    source = require_table(spark, data_dir, name)
-    return spark.read.load(source.path, source.format, TABLES[name], **source.options)
+    return _read(spark, require_table(spark, data_dir, name), name, input_schemas(settings)[name])
 
 
-def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_as_stored(spark: SparkSession, data_dir: str, name: str, settings: Settings) -> DataFrame:
     """The table with the columns and types of its files, for jobs that check those.
 
     A declared schema would turn an absent column into nulls. Text formats store no types, so they
     are read as declared.
     """
     source = require_table(spark, data_dir, name)
-    if source.format != "parquet":
-        return read_table(spark, data_dir, name)
+    if source.format not in ("parquet", JOB_OUTPUT):
+        return read_table(spark, data_dir, name, settings)
     try:
-        return spark.read.parquet(source.path)
-    except Exception as error:
+        return _read(spark, source, name, None)
+    except SPARK_ERRORS as error:
         raise SourceError(f"Cannot read {source.path}") from error
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, name: str, settings: Settings) -> DataFrame:
     """The files of the table as they land, with its declared schema."""
     path, file_format, options = require_table(spark, data_dir, name)
+    if file_format == JOB_OUTPUT:
+        raise SourceError(f"A stream cannot follow {path}, whose versions replace each other")
     if Location(spark, path).is_file():
         # A file stream follows a folder or a pattern, so a single file is given as a pattern.
         folder, _, file_name = path.rpartition("/")
         path = f"{folder}/{{{file_name}}}"
-    return spark.readStream.load(
-        path, file_format, TABLES[name], maxFilesPerTrigger=files_per_batch, **options
+    reader = spark.readStream.options(
+        maxFilesPerTrigger=settings.streaming.files_per_batch,
+        # By default Spark skips a file that is dated over a week before the newest it has seen.
+        maxFileAge="36500d",
+        **options,
     )
+    return reader.load(path, file_format, input_schemas(settings)[name])
 
 
 def table_signature(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -89,15 +111,13 @@ def local_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType |
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def spread(scan: DataFrame, unique_column: str) -> DataFrame:
-    """Deal a scan with fewer splits than half the cores out to all of them, before costly row work.
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan that would leave half the cores idle out to all, before costly work per row.
 
     A large table has splits enough and is returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores, unique_column)
+    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
 
 
 def row_position(scan: DataFrame) -> str:

@@ -24,15 +24,17 @@ class Streams:
         self.spark = spark
         self.out = Output(spark, out_dir)
         self._data_dir = data_dir
-        self._rule = settings.streaming
+        self._settings = settings
 
     def follow(self, table: str) -> DataFrame:
-        return read_stream(self.spark, self._data_dir, table, self._rule.files_per_batch)
+        return read_stream(self.spark, self._data_dir, table, self._settings)
 
     def path(self, name: str) -> str:
         return f"{self.out.path}/{name}"
 
-    def file_sink(self, rows: DataFrame, name: str, file_format: str = "parquet") -> DataStreamWriter:
+    def file_sink(
+        self, rows: DataFrame, name: str, file_format: str = "parquet"
+    ) -> DataStreamWriter:
         """Spark's file sink, whose log of committed files makes each row appear exactly once."""
         return rows.writeStream.format(file_format).option("path", self.path(name))
 
@@ -52,7 +54,7 @@ class Streams:
 
     def run(self, **writers: DataStreamWriter) -> None:
         """Run one stream per keyword until all have ended. If one fails, the others are stopped."""
-        interval = self._rule.interval
+        interval = self._settings.streaming.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         running = []
         try:
@@ -71,7 +73,7 @@ class Streams:
         totals: DataFrame,
         report: Callable[[DataFrame], DataFrame],
     ) -> DataFrame:
-        """Publish `report` of a streaming aggregate with few keys after every batch; return the last.
+        """Publish `report` of an aggregate with few keys after every batch, and return the last.
 
         No watermark closes a key, so a row counts however late it comes.
         """

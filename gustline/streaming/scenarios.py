@@ -64,13 +64,15 @@ def stream_turbine_totals(
         *KEY, "turbine_no", "reported_at", "reading_id", "turbine_power"
     )
     history = streams.out.table("turbine_history", reports.schema, **BY_LAYOUT)
-    totals = streams.out.table("turbine_totals", turbines.scenario_totals(reports).schema, **BY_LAYOUT)
+    totals_schema = turbines.scenario_totals(reports).schema
+    totals = streams.out.table("turbine_totals", totals_schema, **BY_LAYOUT)
 
     def update(arrived: DataFrame) -> None:
         history.append(arrived)
         if totals.exists():
-            layouts, scenarios = extraction.touched_layouts(arrived), arrived.select(*KEY).distinct()
-            readings = layouts.join_to(history.read(), "left_semi").join(scenarios, [*KEY], "left_semi")
+            layouts = extraction.touched_layouts(arrived)
+            scenarios = arrived.select(*KEY).distinct()
+            readings = layouts.join_to(history.read(), "left_semi").join(scenarios, [*KEY])
             kept = layouts.join_to(totals.read(), "left_semi").join(scenarios, [*KEY], "left_anti")
             totals.replace_partitions(union_all(turbines.scenario_totals(readings), kept))
         else:

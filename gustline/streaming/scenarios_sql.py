@@ -1,18 +1,14 @@
 """What the scenario streams have stored once they are drained, as DuckDB SQL."""
 
-from gustline.plans.raw_source_sql import CURRENT_READINGS
+from gustline.plans import raw_source_sql
 from gustline.plans.shared_sql import MEASURES, VALID_DELIVERIES, WINNING_DELIVERIES, cells
 
 APPENDED_DELIVERIES = f"SELECT * EXCLUDE (exported_at) FROM {VALID_DELIVERIES}"
 
-CURRENT_SCENARIOS = f"SELECT layout_id, scenario_id, record_id, {MEASURES} FROM {WINNING_DELIVERIES}"
+CURRENT_SCENARIOS = f"""
+SELECT layout_id, scenario_id, record_id, {MEASURES} FROM {WINNING_DELIVERIES}"""
 
-TURBINE_TOTALS = f"""
-SELECT layout_id, scenario_id, count(*) AS num_turbines,
-       count(*) - count(*) FILTER (isfinite(turbine_power)) AS n_bad,
-       if(n_bad = 0, sum(turbine_power::DOUBLE), NULL) AS total_power,
-       max(reported_at) AS last_report
-FROM {CURRENT_READINGS} GROUP BY layout_id, scenario_id"""
+TURBINE_TOTALS = raw_source_sql.TURBINE_TOTALS
 
 RUNNING_PROFILE = f"""
 SELECT split, feature, count(*) AS n_rows, count(*) - count(x) AS n_missing,

@@ -1,4 +1,4 @@
-"""Small input tables full of odd rows. All of it, the corrupted text too, is made up for the tests."""
+"""Small input tables full of odd rows. All of it, corrupted text too, is made up for the tests."""
 
 import json
 import random
@@ -103,7 +103,10 @@ def _conditions(chance: random.Random) -> dict:
 
 
 def _sometimes_odd(chance: random.Random, values: dict, share: float) -> dict:
-    return {k: chance.choice(ODD_NUMBERS) if chance.random() < share else v for k, v in values.items()}
+    return {
+        name: chance.choice(ODD_NUMBERS) if chance.random() < share else value
+        for name, value in values.items()
+    }
 
 
 def _raw_scenarios(chance: random.Random) -> list[dict]:
@@ -151,12 +154,13 @@ def _scenarios(chance: random.Random) -> list[dict]:
             measures = _conditions(chance) | {"total_power": chance.lognormvariate(12, 1.5)}
             measures = _sometimes_odd(chance, measures, 0.2 if layout_no % 4 == 0 else 0)
             split = ("train", "validation", "test")[(layout_no + no // 20) % 3]
-            rows.append(scenario(layout_id, f"S{no % 10}", file_no=no // 10, split=split, **measures))
+            place = {"file_no": no // 10, "split": split}
+            rows.append(scenario(layout_id, f"S{no % 10}", **place, **measures))
     for no in range(5):
         rows += [
             scenario("LayoutFlat", f"S{no}", **_conditions(chance), total_power=7e8 + 0.1),
             scenario("LayoutCalm", f"S{no}", total_power=float(no)),
-            scenario("LayoutDead", "S1", file_no=no, total_power=[None, NAN][no % 2], num_turbines=0),
+            scenario("LayoutDead", file_no=no, total_power=[None, NAN][no % 2], num_turbines=0),
         ]
     return [*rows, *rows[::7], scenario("LayoutSingle"), scenario("LayoutBare", num_turbines=None)]
 
@@ -169,7 +173,7 @@ def _training_rows(chance: random.Random) -> list[dict]:
             "split": ("train", "validation", "test")[no // 20 % 3],
             **_sometimes_odd(
                 chance,
-                _conditions(chance) | {"num_turbines": 20.0, "power_kw": float(chance.randrange(999))},
+                _conditions(chance) | {"num_turbines": 20.0, "power_kw": chance.randrange(999)},
                 0.1 if no // 20 % 2 else 0,
             ),
         }
@@ -248,7 +252,8 @@ def _prediction_log(chance: random.Random) -> list[dict]:
         }
         for no in range(300)
     ]
-    return [*rows, {"entry_id": 999, "logged_at": MONDAY - timedelta(days=9), "model_version": "v0"}]
+    bare = {"entry_id": 999, "logged_at": MONDAY - timedelta(days=9), "model_version": "v0"}
+    return [*rows, bare]
 
 
 def write_odd_tables(data: DataFolder) -> None:
@@ -267,7 +272,7 @@ def write_odd_tables(data: DataFolder) -> None:
         "candidate_predictions": _candidate_predictions(chance),
         "model_registry": _registry(chance),
         "api_requests": calls + calls[::3],
-        "log_lines": [{"line_no": 3 * no, "line_text": text} for no, text in enumerate(log_texts())],
+        "log_lines": [{"line_no": 3 * no, "line_text": t} for no, t in enumerate(log_texts())],
         "prediction_log": _prediction_log(chance),
         # Its predictions average 0, and it has no finite turbulence.
         "drift_baseline": [

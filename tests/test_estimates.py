@@ -32,7 +32,8 @@ def assert_rank_within(estimate: float, values: np.ndarray, q: float, error: flo
 
 
 def assert_densities_close(spark, data_dir: str) -> None:
-    curves = grouped(dicts(feature_density(spark, data_dir).sort("point_no")), lambda r: r["feature"])
+    estimates = dicts(feature_density(spark, data_dir).sort("point_no"))
+    curves = grouped(estimates, lambda row: row["feature"])
     rows = stored_rows(data_dir, "stored_scenarios")
     for feature in INPUTS:
         values = finite_numbers(row[feature] for row in rows)
@@ -60,7 +61,7 @@ def test_density_with_a_far_outlier_and_constant_columns(spark, data):
 
 def test_layout_quartiles(spark, data_dir):
     layouts = grouped(stored_rows(data_dir, "turbine_readings"), lambda row: row["layout_id"])
-    powers = {k: finite_numbers(row["turbine_power"] for row in rows) for k, rows in layouts.items()}
+    powers = {k: finite_numbers(r["turbine_power"] for r in rows) for k, rows in layouts.items()}
     found = by(approx_layout_quartiles(spark, data_dir), "layout_id")
     assert found.keys() == {layout_id for layout_id, values in powers.items() if len(values)}
     for layout_id, row in found.items():

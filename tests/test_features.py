@@ -40,7 +40,8 @@ def test_an_unknown_derived_feature_is_named(spark, odd_dir):
 
 @pytest.mark.parametrize("column", ["", "wind_speed string, "])
 def test_an_absent_or_mistyped_column_is_named(spark, data, column):
-    data.add("split_scenarios", [], TABLES["split_scenarios"].replace("wind_speed double, ", column))
+    schema = TABLES["split_scenarios"].replace("wind_speed double, ", column)
+    data.add("split_scenarios", [], schema)
     with pytest.raises(SchemaError, match="wind_speed"):
         features.build_features(spark, data.path)
 
@@ -89,6 +90,7 @@ def test_a_split_without_passing_layouts_is_still_reported(spark, data):
 def test_a_huge_constant_target_has_no_deviation_however_it_is_partitioned(spark, data):
     for n_rows in (3, 7, 11):
         data.add("split_scenarios", varied("A", total_power=1e18 / 3) * n_rows)
-    assert [row["target_std"] for row in dicts(features.low_variance_layouts(spark, data.path))] == [0]
+    (flat,) = dicts(features.low_variance_layouts(spark, data.path))
+    assert flat["target_std"] == 0
     verdict = features.validate_features(spark, data.path).first()
     assert (verdict.low_variance_layouts, verdict.target_std, verdict.target_alert) == (1, 0, True)

@@ -35,11 +35,14 @@ STATED_RESULTS = [
     (raw_source.discover_layouts, raw_source_sql.LAYOUT_COUNTS),
     (raw_source.profile_raw_layouts, raw_source_sql.LAYOUT_DIMENSIONS),
     (raw_source.sample_raw_slices, raw_source_sql.FIRST_SCENARIOS),
+    (raw_source.validate_raw_sample, raw_source_sql.SAMPLE_VERDICTS),
     (raw_source.aggregate_turbine_power, raw_source_sql.REDUCED_POWER),
     (raw_source.explode_turbines, raw_source_sql.TURBINE_ROWS),
     (raw_source.nest_turbine_readings, raw_source_sql.NESTED_READINGS),
+    (raw_source.turbine_totals, raw_source_sql.TURBINE_TOTALS),
     (scenario_store.extract_scenarios, scenario_store_sql.EXTRACTED_SCENARIOS),
     (scenario_store.extract_dev_layouts, scenario_store_sql.DEVELOPMENT_SCENARIOS),
+    (scenario_store.extract_turbine_readings, scenario_store_sql.SCENARIOS_FROM_READINGS),
     (scenario_store.quarantine_raw_scenarios, scenario_store_sql.REFUSED_DELIVERIES),
     (scenario_store.upsert_scenarios, scenario_store_sql.MERGED_SCENARIOS),
     (scenario_store.replace_layouts, scenario_store_sql.REPLACED_LAYOUTS),

@@ -33,7 +33,8 @@ def test_the_monitor_reads_plain_files_and_compares_shared_columns(spark, data,
     quarantine = out.table("quarantined_lines", "line_no bigint, line_text string").read()
     assert quarantine.collect() == [(4, TORN)]
     quality = out.read_report("drift")["quality"]
-    assert [(row["n_missing"], row["max_value"]) for row in quality] == [(0, 5.5), (0, 13), (0, 6), (1, 10)]
+    ranges = [(row["n_missing"], row["max_value"]) for row in quality]
+    assert ranges == [(0, 5.5), (0, 13), (0, 6), (1, 10)]
 
 
 def test_the_monitor_needs_a_baseline_a_log_and_a_record(spark, data):
@@ -76,8 +77,9 @@ def test_a_shift_is_flagged_only_above_the_limit_and_never_from_a_mean_of_zero(s
 @pytest.mark.parametrize("window_rows", [1, 45, 130])
 def test_the_backfill_equals_running_the_monitor_each_week(spark, odd_dir, window_rows):
     settings = Settings(monitor=Monitor(window_rows=window_rows))
-    history = by(monitoring.weekly_drift_history(spark, odd_dir, None, settings), "run_at", "feature")
-    baseline, entries = (stored_rows(odd_dir, name) for name in ("drift_baseline", "prediction_log"))
+    backfill = monitoring.weekly_drift_history(spark, odd_dir, None, settings)
+    history = by(backfill, "run_at", "feature")
+    baseline, entries = (stored_rows(odd_dir, t) for t in ("drift_baseline", "prediction_log"))
     entries.sort(key=lambda entry: (entry["logged_at"], entry["entry_id"]))
     runs = [MONDAY + timedelta(weeks=week, hours=2) for week in range(-1, 10)]
     assert history.keys() == {(run_at, feature) for run_at in runs for feature in MONITORED}

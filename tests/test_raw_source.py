@@ -16,7 +16,7 @@ IMPATIENT = Settings(landing=Landing(pause_seconds=0))
 def test_landing_changes_nothing_and_repeats_nothing(spark, odd_dir, out):
     for _ in range(2):
         raw_source.ingest_raw_scenarios(spark, odd_dir, out.path)
-    landed = raw_source.landed_table(out).read()
+    landed = raw_source.landed_table(out, DEFAULTS).read()
     assert_same_table(landed, read_table(spark, odd_dir, "raw_scenarios"))
 
 
@@ -37,14 +37,14 @@ def test_landing_makes_three_attempts(spark, data, out, monkeypatch, failures):
     else:
         with pytest.raises(SourceError, match="all 3 attempts"):
             raw_source.ingest_raw_scenarios(spark, data.path, out.path, IMPATIENT)
-        assert not raw_source.landed_table(out).exists()
+        assert not raw_source.landed_table(out, DEFAULTS).exists()
     assert len(attempts) == 3
 
 
 def test_warnings_alone_pass_the_audit(spark, data, out):
     data.add("raw_scenarios", [delivery(1), delivery(2, yaw_angles=[181.0, -181.0, 180.0])])
     findings = raw_source.validate_raw(spark, data.path, out.path, Settings(strict=True))
-    assert [row[1:] for row in findings.collect()] == [("yaw_angles", "out_of_range", "warning", 1, 2)]
+    assert findings.collect() == [("Layout1", "yaw_angles", "out_of_range", "warning", 1, 2)]
     report = out.read_report("raw_audit")
     assert (report["status"], report["errors"], report["warnings"]) == ("PASS", 0, 1)
     assert report["statistics"]["records"] == 2
@@ -131,4 +131,4 @@ def test_nesting_undoes_flattening(spark, data):
     scalars = raw.selectExpr("record_id", "exported_at AS reported_at", *raw.columns[4:7])
     flat = flatten_turbines(raw).join(scalars, "record_id")
     nested = nest_readings(flat.withColumnRenamed("record_id", "reading_id"))
-    assert_same_table(nested.drop("turbine_nos"), raw.drop("record_id", "exported_at"))
+    assert_same_table(nested.drop("turbine_nos"), raw)

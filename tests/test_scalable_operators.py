@@ -96,7 +96,8 @@ def test_leading_rows_are_exact_when_one_band_holds_most_rows(spark, any_size):
         "id", "if(id < 4990, id % 2, 2) AS key", "if(id % 50 = 0, id % 7, 3) AS time"
     )
     leaders = leading_rows(rows, ["key"], "time, id DESC", "60L", band="time").drop("quota")
-    ranked = rows.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY time, id DESC) place")
+    place = "row_number() OVER (PARTITION BY key ORDER BY time, id DESC) AS place"
+    ranked = rows.selectExpr("*", place)
     assert_same_table(leaders, ranked.where("place <= 60"))
 
 

@@ -66,7 +66,8 @@ def test_the_field_rules_decide_the_columns(spark, data):
     )
     rows = [delivery(1, wind_speed=None), delivery(2, "Layout2", turbine_power=[2501.0])]
     data.add("raw_scenarios", rows)
-    table = store.extract_scenarios(spark, data.path, None, Settings(extraction=Extraction(fields=fields)))
+    settings = Settings(extraction=Extraction(fields=fields))
+    table = store.extract_scenarios(spark, data.path, None, settings)
     assert table.columns[2:] == ["wind_speed", "peak", "yaw"]
     assert [tuple(row) for row in table.collect()] == [("Layout1", "S1", None, 2000.0, 2.5)]
 

@@ -1,4 +1,3 @@
-import json
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -9,7 +8,7 @@ from gustline.plans import monitoring, serving
 from gustline.settings import Settings
 from gustline.sources.models import Registry
 from tests.odd_tables import RECORD
-from tests.support import MONDAY, NAN, assert_same_table, by, call, dicts, registered
+from tests.support import MONDAY, NAN, assert_same_table, call, dicts, registered
 
 
 @pytest.fixture
@@ -41,7 +40,8 @@ def test_calls_get_the_status_of_the_service(spark, service):
 
 
 @pytest.mark.parametrize(
-    ("output", "served"), [(-999.0, 0.0), (0.125, 0.12), (0.375, 0.38), (2.675, 2.67), (1e307, 1e307)]
+    ("output", "served"),
+    [(-999.0, 0.0), (0.125, 0.12), (0.375, 0.38), (2.675, 2.67), (0.025, 0.03), (1e307, 1e307)],
 )
 def test_outputs_are_clipped_and_rounded_half_to_even(spark, data, output, served):
     data.add("model_registry", [registered(1, intercept=output, weights=[])])
@@ -125,7 +125,8 @@ def test_scoring_follows_a_promotion_and_its_rollback(spark, service, out):
     def served() -> tuple:
         return serving.serve_requests(spark, service.path, out.path).first()[-2:]
 
-    assert serving.promote_champion(spark, service.path, out.path).first()[1:] == (1, 2, 1, 1000, 1100, 100)
+    change = serving.promote_champion(spark, service.path, out.path).first()
+    assert change[1:] == (1, 2, 1, 1000, 1100, 100)
     assert serving.promote_champion(spark, service.path, out.path).first()[1:3] == (2, 2)
     assert served() == ([1100], 2)
     assert registry.read().where("is_champion").count() == 1

@@ -27,7 +27,7 @@ def test_a_new_assignment_replaces_the_earlier_one(spark, odd_dir, out):
     second = by(splits.split_dataset(spark, odd_dir, out.path, reseeded), "layout_id")
     assert first != second
     schema = "layout_id string, scenario_id string, split string"
-    written = out.table("splits", schema, partition_by="split").read()
+    written = out.table("split_scenarios", schema, partition_by="split").read()
     assert written.count() == len(stored_rows(odd_dir, "stored_scenarios"))
     assert leaking_layouts(written).isEmpty()
 

@@ -39,7 +39,7 @@ def test_writes_of_all_kinds_stack_up(table, rows):
     table.append(rows())
     assert content(table) == ["a9", "b1", "c1", "d1"]
     table.compact()
-    assert len(table.versions()) == 1
+    assert (len(table.versions()), len(table.superseded())) == (1, 4)
     assert content(table) == ["a9", "b1", "c1", "d1"]
     table.publish(rows())
     table.append(rows())

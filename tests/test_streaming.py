@@ -98,7 +98,8 @@ def test_the_window_keeps_the_newest_entries_across_restarts(spark, odd_dir, lan
         report = predictions.stream_recent_drift(spark, landing.path, out.path, settings)
     newest = sorted(entries, key=lambda entry: (entry["logged_at"], entry["entry_id"]))[-60:]
     for feature, row in by(report, "feature").items():
-        sides = ([e[feature] for e in side] for side in (stored_rows(odd_dir, "drift_baseline"), newest))
+        baseline = stored_rows(odd_dir, "drift_baseline")
+        sides = ([entry[feature] for entry in side] for side in (baseline, newest))
         assert (row["window_start"], row["ks_d"]) == (newest[0]["logged_at"], exact_gap(*sides))
 
 

@@ -159,7 +159,8 @@ def test_train_error_never_rises_while_boosting(spark, odd_dir):
     assert errors == sorted(errors, reverse=True)
     final = jobs.fit_gradient_boosting(spark, odd_dir, None, QUICK)
     for split, column in {"train": "train_rmse", "validation": "val_rmse"}.items():
-        residuals = [r["actual_kw"] - r["predicted_kw"] for r in dicts(final) if r["split"] == split]
+        rows = dicts(final.where(f"split = '{split}'"))
+        residuals = [row["actual_kw"] - row["predicted_kw"] for row in rows]
         assert history[-1][f"n_{split}"] == len(residuals)
         assert history[-1][column] == pytest.approx(np.sqrt(np.mean(np.square(residuals))))
 
@@ -200,7 +201,7 @@ def test_the_best_model_is_registered_once_and_the_champion_stays(spark, data, o
         assert row["is_best"] == row["registered"] == (name == best)
 
     registry = Registry(data.path, out)
-    assert [(model.version_no, model.name) for model in registry.models()] == [(4, "linear"), (5, best)]
+    assert {model.version_no: model.name for model in registry.models()} == {4: "linear", 5: best}
     assert registry.champion().version_no == 4
     assert (load_model(out, "best").name, out.read_report("best_model")["version_no"]) == (best, 5)
     backtest = by(evaluation.backtest_registry(spark, data.path, out.path), "version_no", "split")

@@ -3,13 +3,36 @@ from dataclasses import replace
 import pytest
 
 from gustline.errors import DataQualityError, SettingsError
-from gustline.plans import workflow
-from gustline.plans.features import dataset_tables
-from gustline.settings import DEFAULTS, FeatureSpec, Gate, Promotion, Settings, Split
+from gustline.plans import (
+    evaluation,
+    features,
+    monitoring,
+    raw_source,
+    scenario_store,
+    serving,
+    splits,
+    training,
+    workflow,
+)
+from gustline.settings import (
+    DEFAULTS,
+    Extraction,
+    FeatureSpec,
+    Field,
+    Gate,
+    Promotion,
+    RawAudit,
+    RawColumn,
+    Settings,
+    Split,
+)
 from gustline.sources.models import Registry
+from gustline.sources.schemas import input_schemas
 from gustline.sources.store import Output
-from tests.support import QUICK, assert_same_table, by, delivery, dicts, stored_rows
+from tests.odd_tables import RECORD
+from tests.support import QUICK, assert_same_table, by, call, delivery, dicts, stored_rows
 
+ANY_MODEL_PASSES = replace(QUICK, promotion=Promotion(min_r2=-100, max_smape=200))
 PREPARATION = ["land", "audit_raw", "extract", "audit_table", "split", "gate", "dataset"]
 
 
@@ -39,7 +62,7 @@ def test_only_the_stages_that_a_change_affects_are_built(spark, export, out):
 
 def test_stage_by_stage_gives_the_rows_of_the_single_job(spark, export, out):
     stages = by(workflow.rebuild_changed_stages(spark, export.path), "stage")
-    tables = dataset_tables(Output(spark, stages["dataset"]["folder"]), DEFAULTS.features)
+    tables = features.dataset_tables(Output(spark, stages["dataset"]["folder"]), DEFAULTS.features)
     inputs, targets = (table.read() for table in tables)
     staged = inputs.join(targets.select("row_id", "power_kw"), "row_id").drop("row_id")
     assert_same_table(staged, workflow.prepare_training_data(spark, export.path, out.path))
@@ -63,8 +86,7 @@ def test_an_unknown_stage_is_refused(spark, export):
 def test_a_run_that_stops_after_registering_registers_no_second_version(
     spark, export, out, monkeypatch
 ):
-    settings = replace(QUICK, promotion=Promotion(min_r2=-100, max_smape=200))
-    register = Registry.register
+    settings, register = ANY_MODEL_PASSES, Registry.register
 
     def register_and_stop(*arguments):
         register(*arguments)
@@ -77,9 +99,47 @@ def test_a_run_that_stops_after_registering_registers_no_second_version(
     scores = by(workflow.retrain_end_to_end(spark, export.path, out.path, settings), "model_name")
     (model,) = Registry(export.path, out).models()
     assert model.name == max(scores, key=lambda name: scores[name]["val_r2"])
-    assert [name for name, row in scores.items() if row["is_best"] and row["registered"]] == [model.name]
+    for name, row in scores.items():
+        assert row["is_best"] == row["registered"] == (name == model.name)
     prepared = workflow.prepare_training_data(spark, export.path)
     sizes = (prepared.count(), prepared.select("layout_id").distinct().count())
     assert {(row["n_rows"], row["n_layouts"]) for row in scores.values()} == {sizes}
     assert scores["baseline"]["train_r2"] == pytest.approx(0, abs=1e-9)
     assert scores["random_forest"]["train_r2"] > 0.7
+
+
+def test_the_output_of_one_job_is_the_input_of_the_next(spark, export, out):
+    raw_source.ingest_raw_scenarios(spark, export.path, out.path)
+    folder = out.path
+    extracted = scenario_store.extract_scenarios(spark, folder, folder)
+    assert scenario_store.validate_processed(spark, folder, folder).first().status == "PASS"
+    assert_same_table(scenario_store.compact_scenario_store(spark, folder, folder), extracted)
+    splits.split_dataset(spark, folder, folder)
+    dataset = features.build_dataset(spark, folder, folder)
+    assert_same_table(dataset, workflow.prepare_training_data(spark, export.path))
+
+    trained = training.train_models(spark, folder, folder, ANY_MODEL_PASSES)
+    trained = trained.drop("is_best", "registered")
+    assert_same_table(evaluation.regression_metrics(spark, folder).select(trained.columns), trained)
+    assert serving.promote_champion(spark, folder, folder).isEmpty()
+    baseline = monitoring.build_drift_baseline(spark, folder, folder)
+
+    export.add("api_requests", [call("a", [RECORD] * 60)])
+    assert serving.serve_requests(spark, export.path, folder).first().version_no == 1
+    report = monitoring.monitor_drift(spark, folder, folder).collect()
+    assert {(row.n_ref, row.n_cur, row.drifted) for row in report} == {(baseline.count(), 60, True)}
+
+
+def test_settings_can_add_a_measured_column_all_the_way_to_the_dataset(spark, data):
+    density = {"name": "air_density", "min": 1.0, "max": 1.5}
+    settings = Settings(
+        raw_audit=RawAudit(columns=(*RawAudit().columns, RawColumn(dtype="float", **density))),
+        extraction=Extraction(
+            fields=(*Extraction().fields, Field(source="air_density", dtype="double", **density))
+        ),
+        features=FeatureSpec(numerical=("air_density",), derived=()),
+    )
+    rows = [delivery(no, scenario_id=f"S{no}", air_density=1 + no / 4) for no in range(4)]
+    data.add("raw_scenarios", rows, input_schemas(settings)["raw_scenarios"])
+    dataset = workflow.prepare_training_data(spark, data.path, None, settings)
+    assert sorted(row[3:] for row in dataset.collect()) == [(1, 3), (1.25, 3), (1.5, 3)]
