@@ -118,12 +118,12 @@ def daily_output(live: DataFrame, archive: DataFrame) -> DataFrame:
 
 
 def archived_days(archive: DataFrame) -> DataFrame:
-    """Per day of parsed lines: its entries, the lines that they span, and their total output."""
+    """Per day of an archive whose ids are line numbers: entries, their lines and total output."""
     return summarize(
         extend(archive, log_date="date(logged_at)"),
         ["log_date"],
         n_entries="count(*)",
-        first_line="min(line_no)",
-        last_line="max(line_no)",
+        first_line="min(entry_id)",
+        last_line="max(entry_id)",
         total_kw=f"sum({finite(PREDICTION)})",
     )

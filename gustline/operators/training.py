@@ -1,8 +1,7 @@
 """Fitting the four candidate regressors. Trees are grown by Spark ML on all train rows."""
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,7 +22,7 @@ from gustline.functions.model import Model, Tree
 from gustline.operators.least_squares import least_squares
 from gustline.session import together
 from gustline.settings import Training
-from gustline.sources.scratch import measured, new_folder, spool
+from gustline.sources.scratch import measured, new_folder, pin, spool
 
 # A forest is grown as this many smaller ones at once. Its trees are independent, and one large
 # fit leaves the cluster idle between levels while it gathers the best splits of all their nodes.
@@ -71,16 +70,15 @@ class TrainingSet:
         assembled = assembler.transform(rows.selectExpr(*columns, f"double({LABEL}) AS label"))
         return assembled.select("features", "label")
 
-    @contextmanager
-    def cached_train_vectors(self, tasks: int) -> Iterator[DataFrame]:
-        """Rows are sorted, so a recomputed partition draws the same bootstrap samples again."""
-        rows = self.split("train").repartition(tasks, "row_id").sortWithinPartitions("row_id")
-        vectors = self.vectors(rows).persist()
-        try:
-            vectors.count()
-            yield vectors
-        finally:
-            vectors.unpersist()
+    def train_vectors(self, tasks: int) -> DataFrame:
+        """The train rows in a fixed order, so a retried task draws the same bootstrap samples.
+
+        Similar rows come together. They reach the same nodes, whose histograms then stay in the
+        processor's cache.
+        """
+        similar = [name for name in ("num_turbines", "wind_speed") if name in self.rows.columns]
+        rows = self.split("train").repartition(tasks, "row_id")
+        return pin(self.vectors(rows.sortWithinPartitions(*similar, "row_id")))
 
 
 def fit_baseline(data: TrainingSet) -> Model:
@@ -108,13 +106,12 @@ def grow_forest(data: TrainingSet, rule: Training) -> list[RandomForestRegressio
             # Spark ML limits the children of a node; two of this size exceed any smaller node.
             minInstancesPerNode=math.ceil(forest.min_split_rows / 2),
             featureSubsetStrategy="all",
-            cacheNodeIds=True,
             seed=seed,
         )
         for part, seed in zip(parts, seeds)
     ]
-    with data.cached_train_vectors(math.ceil(data.sizes["train"] / ROWS_PER_TASK)) as vectors:
-        return together(data.spark, *(partial(grower.fit, vectors) for grower in growers))
+    vectors = data.train_vectors(math.ceil(data.sizes["train"] / ROWS_PER_TASK))
+    return together(data.spark, *(partial(grower.fit, vectors) for grower in growers))
 
 
 def fit_forest(data: TrainingSet, rule: Training) -> Model:
@@ -143,8 +140,7 @@ def boost(data: TrainingSet, rule: Training) -> GBTRegressionModel:
     )
     cores = data.spark.sparkContext.defaultParallelism
     busy_cores = min(cores, math.ceil(n_rows / MIN_BOOSTING_ROWS_PER_TASK))
-    with data.cached_train_vectors(max(busy_cores, math.ceil(n_rows / ROWS_PER_TASK))) as vectors:
-        return booster.fit(vectors)
+    return booster.fit(data.train_vectors(max(busy_cores, math.ceil(n_rows / ROWS_PER_TASK))))
 
 
 def fit_boosting(data: TrainingSet, rule: Training) -> Model:

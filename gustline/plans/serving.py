@@ -13,7 +13,7 @@ from gustline.sources.models import Registry
 from gustline.sources.schemas import TABLES
 from gustline.sources.scratch import measured
 from gustline.sources.store import Output
-from gustline.sources.tables import local_table, read_table, spread
+from gustline.sources.tables import find_table, local_table, read_table, spread
 
 FARM_SETTING = [name for name in INPUTS if name != "wind_speed"]
 
@@ -115,12 +115,12 @@ def promote_champion(
 ) -> DataFrame:
     """Serve the newest version, or a given one, and show on logged traffic what that changes.
 
-    Every job that is later started with the same `out_dir` loads the new champion. The very first
-    promotion has no champion to compare with, and so returns no rows.
+    Every job that is later started with the same `out_dir` loads the new champion. Without an
+    earlier champion or a log archive there is nothing to compare, and the result has no rows.
     """
     registry = Registry(data_dir, Output(spark, out_dir))
     old = registry.find_champion()
-    if old is None:
+    if old is None or find_table(spark, data_dir, "prediction_log") is None:
         traffic = local_table(spark, [], TABLES["prediction_log"])
     else:
         traffic = read_table(spark, data_dir, "prediction_log")

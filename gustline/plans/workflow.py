@@ -56,19 +56,28 @@ class Run:
         if until not in names:
             raise SettingsError(f"Unknown stage {until!r}; choose from {names}")
         history = self.home.read_report("stages") or {}
-        for stage in STAGES[: names.index(until) + 1]:
-            causes, earlier = self._causes(stage), history.get(stage.name, {}).get("causes", {})
-            out = Output(self.spark, f"{self.home.path}/stages/{stage.name}/{digest(causes)}")
-            finished, action = out.read_report("finished"), "reused"
-            if finished is None:
-                finished, action = {"content": stage.build(self, out) or digest(causes)}, "built"
-                out.write_report("finished", finished)
-            log.info("Stage %s: %s", stage.name, action)
-            changed = [name for name, value in causes.items() if earlier.get(name) != value]
-            result = StageResult(stage.name, action, changed, finished["content"], out.path)
-            self.results[stage.name] = result
-            history[stage.name] = {"action": action, "folder": out.path, "causes": causes}
-        self.home.write_report("stages", history)
+        try:
+            for stage in STAGES[: names.index(until) + 1]:
+                earlier = history.get(stage.name, {}).get("causes", {})
+                history[stage.name] = self._settle(stage, earlier)
+        finally:
+            self.home.write_report("stages", history)
+
+    def _settle(self, stage: "Stage", earlier_causes: dict[str, str]) -> dict:
+        """Reuse or build one stage, and return its entry for the report `stages`."""
+        causes = self._causes(stage)
+        fingerprint = digest(causes)
+        out = Output(self.spark, f"{self.home.path}/stages/{stage.name}/{fingerprint}")
+        finished, action = out.read_report("finished"), "reused"
+        if finished is None:
+            finished, action = {"content": stage.build(self, out) or fingerprint}, "built"
+            out.write_report("finished", finished)
+        log.info("Stage %s: %s", stage.name, action)
+        changed = [name for name, value in causes.items() if earlier_causes.get(name) != value]
+        self.results[stage.name] = StageResult(
+            stage.name, action, changed, finished["content"], out.path
+        )
+        return {"action": action, "fingerprint": fingerprint, "causes": causes}
 
     def _causes(self, stage: "Stage") -> dict[str, str]:
         """Hashes of everything that the stage's result depends on."""

@@ -1,7 +1,8 @@
 """Input tables.
 
 The table `name` is the file or folder `<data_dir>/<name>.<extension>`, or else the table that a job
-stored under that name. So one job's output folder can be the next job's data folder.
+stored there under that name, or else a stage of the last run. So one job's output folder can be the
+next job's data folder.
 """
 
 from collections.abc import Sequence
@@ -17,7 +18,7 @@ from gustline.functions.statistics import content_digest
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.filesystem import Location
 from gustline.sources.schemas import input_schemas
-from gustline.sources.store import Table
+from gustline.sources.store import Output, Table
 
 # Extension -> Spark format and reader options, in order of preference.
 FORMATS = {
@@ -39,8 +40,12 @@ def find_table(spark: SparkSession, data_dir: str, name: str) -> Source | None:
     for extension, (file_format, options) in FORMATS.items():
         if folder.exists(f"{name}.{extension}"):
             return Source(f"{data_dir.rstrip('/')}/{name}.{extension}", file_format, options)
-    stored = Table(spark, f"{data_dir.rstrip('/')}/{name}")
-    return Source(stored.path, JOB_OUTPUT, {}) if stored.exists() else None
+    out = Output(spark, data_dir)
+    stages = (out.read_report("stages") or {}).items()
+    for prefix in ["", *(f"stages/{stage}/{state['fingerprint']}/" for stage, state in stages)]:
+        if (stored := out.table(prefix + name)).exists():
+            return Source(stored.path, JOB_OUTPUT, {})
+    return None
 
 
 def require_table(spark: SparkSession, data_dir: str, name: str) -> Source:

@@ -11,11 +11,15 @@ from gustline.plans.monitoring import warn_if_few
 from gustline.session import scoped_conf
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.baseline import read_baseline
-from gustline.sources.log_files import ENTRY_OPTIONS, read_entries
+from gustline.sources.log_files import ENTRY_OPTIONS, LOG_NAME, read_entries
 from gustline.sources.models import Registry
 from gustline.sources.scratch import measured, pin
 from gustline.streaming.runner import Streams, read_or_empty
 
+# Both are named as the monitors expect their inputs. A file sink must have its folder to itself.
+LIVE_LOG = f"live/{LOG_NAME}"
+ARCHIVE = "prediction_log.parquet"
+
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -39,10 +43,10 @@ def stream_score_requests(
     champion = Registry(data_dir, streams.out).champion()
     calls = _first_sightings(streams.follow("api_requests"), settings.streaming.repeat_horizon)
     scored = scoring.score(requests.accepted_records(calls, settings.serving), champion)
-    sink = streams.file_sink(prediction_log.log_entries(scored, champion), "scored_calls", "json")
+    sink = streams.file_sink(prediction_log.log_entries(scored, champion), LIVE_LOG, "json")
     with scoped_conf(spark, STATE_STORE, ROCKSDB):
         streams.run(scored_calls=sink.options(**ENTRY_OPTIONS))
-    return read_entries(spark, streams.path("scored_calls")).selectExpr(
+    return read_entries(spark, streams.path(LIVE_LOG)).selectExpr(
         "request_id", "record_no", *INPUTS, PREDICTION, "bigint(model_version) AS version_no"
     )
 
@@ -53,15 +57,17 @@ def stream_ingest_log(
     """Archive the live log as typed rows, set bad lines aside, and summarise the archive by day."""
     streams = Streams(spark, data_dir, out_dir, settings)
     lines = prediction_log.parse_lines(streams.follow("log_lines"))
-    entries = lines.where("logged_at IS NOT NULL").drop("line_text", "malformed")
+    entries = lines.where("logged_at IS NOT NULL").selectExpr(
+        "line_no AS entry_id", "logged_at", *MONITORED, "model_version"
+    )
     refused = lines.where("logged_at IS NULL").selectExpr(
         "line_no", "line_text", "if(malformed, 'malformed', 'no_valid_time') AS reason"
     )
     streams.run(
-        log_archive=streams.file_sink(entries, "log_archive"),
+        log_archive=streams.file_sink(entries, ARCHIVE),
         refused_lines=streams.file_sink(refused, "refused_lines"),
     )
-    archive = spark.read.schema(entries.schema).parquet(streams.path("log_archive"))
+    archive = spark.read.schema(entries.schema).parquet(streams.path(ARCHIVE))
     return prediction_log.archived_days(archive)
 
 

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from gustline.settings import Monitor, Settings, Streaming
+from gustline.sources.tables import read_table
 from gustline.streaming import predictions, predictions_sql, scenarios, scenarios_sql
 from tests.odd_tables import RECORD
 from tests.support import (
@@ -81,15 +82,19 @@ def test_each_delivery_ends_once_in_the_table_or_the_quarantine(spark, odd_dir,
 
 def test_each_line_that_is_not_blank_is_archived_or_quarantined(spark, odd_dir, out):
     predictions.stream_ingest_log(spark, odd_dir, out.path)
-    archive, refused = (
-        by(spark.read.parquet(f"{out.path}/{name}"), "line_no")
-        for name in ("log_archive", "refused_lines")
-    )
+    archive = by(read_table(spark, out.path, "prediction_log"), "entry_id")
+    refused = by(spark.read.parquet(f"{out.path}/refused_lines"), "line_no")
     lines = {row["line_no"]: row["line_text"] for row in stored_rows(odd_dir, "log_lines")}
     assert sorted([*archive, *refused]) == sorted(no for no in lines if lines[no].strip(" \t\r\n"))
     assert all(row["line_text"] == lines[no] for no, row in refused.items())
 
 
+def test_a_monitor_can_follow_the_archive_that_another_stream_writes(spark, odd_dir, landing):
+    days = by(predictions.stream_ingest_log(spark, odd_dir, landing.path), "log_date")
+    shifts = by(predictions.stream_daily_mean_shift(spark, landing.path), "log_date", "feature")
+    assert {day for day, _ in shifts} == days.keys()
+
+
 def test_the_window_keeps_the_newest_entries_across_restarts(spark, odd_dir, landing, out):
     entries = stored_rows(odd_dir, "prediction_log")
     settings = Settings(monitor=Monitor(window_rows=60))

@@ -28,7 +28,7 @@ from gustline.settings import (
 )
 from gustline.sources.models import Registry
 from gustline.sources.schemas import input_schemas
-from gustline.sources.store import Output
+from gustline.sources.tables import read_as_stored
 from tests.odd_tables import RECORD
 from tests.support import QUICK, assert_same_table, by, call, delivery, dicts, stored_rows
 
@@ -61,11 +61,13 @@ def test_only_the_stages_that_a_change_affects_are_built(spark, export, out):
 
 
 def test_stage_by_stage_gives_the_rows_of_the_single_job(spark, export, out):
-    stages = by(workflow.rebuild_changed_stages(spark, export.path), "stage")
-    tables = features.dataset_tables(Output(spark, stages["dataset"]["folder"]), DEFAULTS.features)
-    inputs, targets = (table.read() for table in tables)
+    workflow.rebuild_changed_stages(spark, export.path, out.path)
+    inputs, targets = (
+        read_as_stored(spark, out.path, f"model_{side}", DEFAULTS) for side in ("inputs", "targets")
+    )
     staged = inputs.join(targets.select("row_id", "power_kw"), "row_id").drop("row_id")
-    assert_same_table(staged, workflow.prepare_training_data(spark, export.path, out.path))
+    prepared = workflow.prepare_training_data(spark, export.path, out.path)
+    assert_same_table(staged.select(prepared.columns), prepared)
     reports = ("raw_audit", "extraction", "table_audit", "split", "feature_gate", "dataset")
     assert all(out.read_report(name) for name in reports)
 
