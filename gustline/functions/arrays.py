@@ -4,7 +4,8 @@ Spark interprets lambdas element by element but compiles `array_min`, `array_max
 `array_contains`. The checks therefore use those, and lambdas run only where they are needed.
 """
 
-from gustline.functions.numeric import INFINITY, NAN, is_above, is_below
+from gustline.functions.numeric import INFINITY, NAN, is_below
+from gustline.functions.sql import double
 from gustline.settings import Limits, require_aggregation
 
 
@@ -13,16 +14,16 @@ def has_gap(array: str) -> str:
     return f"({array} IS NOT NULL AND coalesce(array_contains({array}, float('NaN')), true))"
 
 
-def has_non_finite(array: str) -> str:
-    extreme = f"array_max({array}) = {INFINITY} OR array_min({array}) = -{INFINITY}"
-    return f"({has_gap(array)} OR {extreme})"
-
-
 def has_unsound(array: str, limits: Limits) -> str:
     """Some element is not finite, or lies outside the range."""
-    below = is_below(f"array_min({array})", limits)
-    above = is_above(f"array_max({array})", limits)
-    return f"({has_non_finite(array)} OR {below} OR {above})"
+    least, greatest = f"array_min({array})", f"array_max({array})"
+    too_low = f"{least} = -{INFINITY}" if limits.min is None else is_below(least, limits)
+    too_high = f"= {INFINITY}" if limits.max is None else f"> {double(limits.max)}"
+    return f"({has_gap(array)} OR {too_low} OR {greatest} {too_high})"
+
+
+def has_non_finite(array: str) -> str:
+    return has_unsound(array, Limits(name=array))
 
 
 def count_elements(array: str, condition: str) -> str:

@@ -1 +1,5 @@
-"""DataFrame-to-DataFrame operators. They know neither where inputs lie nor where results go."""
+"""DataFrame-to-DataFrame operators. They know neither where inputs lie nor where results go.
+
+Most only build a plan. Those that need two passes run the first when they are called, and keep its
+result in the cluster's shared folder.
+"""

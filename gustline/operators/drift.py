@@ -23,6 +23,7 @@ from gustline.functions.statistics import kolmogorov_tail
 from gustline.operators.order_statistics import distribution_gaps, ranked_cells
 from gustline.operators.reshape import (
     by_name,
+    by_number,
     column_statistics,
     finite_values,
     melt,
@@ -36,21 +37,30 @@ from gustline.sources.scratch import spool
 ALERT_LEVELS = {"validation": "WARNING", "test": "CRITICAL"}
 
 
-def _gaps(sides: DataFrame, columns: Sequence[str], base: str, others: Sequence[str]) -> DataFrame:
+def _gaps(
+    sides: DataFrame,
+    columns: Sequence[str],
+    base: str,
+    others: Sequence[str],
+    max_rows: float = math.inf,
+) -> DataFrame:
     """`distribution_gaps` of every column, also of one without any finite value."""
     samples = [base, *others]
     weightless = dict.fromkeys([*columns, *samples], "0")
     values = finite_values(padded(sides, **weightless), samples, columns)
-    return by_name(distribution_gaps(values, ["feature_no"], base, others), columns)
+    return by_name(distribution_gaps(values, ["feature_no"], base, others, max_rows), columns)
 
 
-def compare_splits(rows: DataFrame, columns: Sequence[str], alpha: float) -> DataFrame:
+def compare_splits(
+    rows: DataFrame, columns: Sequence[str], alpha: float, max_rows: float = math.inf
+) -> DataFrame:
     """Per column, the Kolmogorov-Smirnov tests of validation and of test against train.
 
-    There is nothing to compare, and no row, unless all three splits have rows.
+    There is nothing to compare, and no row, unless all three splits have rows. Knowing that there
+    are at most `max_rows` can save a pass.
     """
     sides = extend(rows, **{split: f"int(split = '{split}')" for split in SPLITS})
-    gaps = _gaps(sides, columns, "train", list(ALERT_LEVELS))
+    gaps = _gaps(sides, columns, "train", list(ALERT_LEVELS), max_rows)
     complete = sides.selectExpr(" * ".join(f"max({split})" for split in SPLITS) + " = 1").scalar()
     pairs = [
         {"other_split": quoted(split), "n_train": "train", "n_other": split, "ks_d": f"{split}_gap"}
@@ -82,6 +92,23 @@ def compare_distributions(
     return _with_verdict(gaps.withColumnRenamed("n_cur_gap", "ks_d"), rule)
 
 
+def _with_running_counts(steps: DataFrame, group: Sequence[str], order: str) -> DataFrame:
+    """Add `n_upto` and `n_total` to the counts `n` of a group's steps, whose number is bounded."""
+    ordered = f"PARTITION BY {listed(group)} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING"
+    return extend(
+        steps,
+        n_upto=f"sum(n) OVER ({ordered} AND CURRENT ROW)",
+        n_total=f"sum(n) OVER ({ordered} AND UNBOUNDED FOLLOWING)",
+    )
+
+
+def _largest_gap(share_below: str, share_upto: str) -> str:
+    """Aggregate over running counts: the greatest gap to the baseline, before or after any step."""
+    before = f"abs(try_divide(n_upto - n, n_total) - {share_below})"
+    after = f"abs(try_divide(n_upto, n_total) - {share_upto})"
+    return f"max(greatest({before}, {after}))"
+
+
 def compare_windows(
     baseline: DataFrame, windows: DataFrame, key: str, columns: Sequence[str], rule: Monitor
 ) -> DataFrame:
@@ -100,20 +127,14 @@ def compare_windows(
     ranks = ranked_cells(values, ["feature_no"], ["ref", "probes"], lambda _: "probes > 0")
     ranks = ranks.where("probes > 0").withColumnRenamed("low", "value")
 
-    ordered = f"PARTITION BY {listed(group)} ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING"
-    curves = extend(
-        steps.join(ranks, ["feature_no", "value"], "left"),
-        n_upto=f"sum(n) OVER ({ordered} AND CURRENT ROW)",
-        n_total=f"sum(n) OVER ({ordered} AND UNBOUNDED FOLLOWING)",
-    )
-    before = "abs(try_divide(n_upto - n, n_total) - try_divide(ref_below, ref_total))"
-    at = "abs(try_divide(n_upto, n_total) - try_divide(ref_below + ref, ref_total))"
+    ranked = steps.join(ranks, ["feature_no", "value"], "left")
+    shares = ("try_divide(ref_below, ref_total)", "try_divide(ref_below + ref, ref_total)")
     gaps = summarize(
-        curves,
+        _with_running_counts(ranked, group, "value"),
         group,
         n_ref="coalesce(max(ref_total), 0)",
         n_cur="sum(n)",
-        ks_d=f"max(greatest({before}, {at}))",
+        ks_d=_largest_gap(*shares),
         few_rows=f"sum(n_entries) < {rule.min_rows}",
     )
     tested = _with_verdict(by_name(gaps, columns), rule)
@@ -125,29 +146,40 @@ def estimate_gaps(
 ) -> DataFrame:
     """Per key and column, the Kolmogorov-Smirnov gap to the baseline within `error`, in one pass.
 
-    Each side shrinks to a sketch of evenly spaced quantiles. The spacing and the sketch each move
-    its distribution function by at most a fifth of `error`, ties included.
+    The baseline shrinks to a sketch of evenly spaced quantiles, its marks. Their spacing and the
+    sketch each move its distribution function by at most a quarter of `error`, ties included.
+    Current values are counted exactly, by how many marks lie below and at them.
     """
-    size = math.ceil(2.5 / error)
+    steps = math.ceil(math.log2(2 / error + 1))
+    size, accuracy = 2**steps - 1, math.ceil(4 / error)
     points = f"array({listed(f'{(no + 0.5) / size}D' for no in range(size))})"
 
-    def sketch(side: str):
-        return lambda name: {
-            f"n_{side}": f"count({finite(name)})",
-            side: f"percentile_approx({finite(name)}, {points}, {2 * size})",
-        }
+    def sketch(name: str) -> dict[str, str]:
+        x = finite(name)
+        return {"n_ref": f"count({x})", "marks": f"percentile_approx({x}, {points}, {accuracy})"}
 
-    sketches = with_feature_facts(
-        column_statistics(current, [key], columns, sketch("cur")),
-        column_statistics(baseline, [], columns, sketch("ref")),
+    values = with_feature_facts(
+        extend(melt(current, [key], columns), value=finite("value"), below="0", upto="0"),
+        by_number(column_statistics(baseline, [], columns, sketch), columns),
     )
-    group = [key, "feature", "n_ref", "n_cur"]
-    marks = sketches.selectExpr(*group, "posexplode_outer(concat(ref, cur)) AS (position, value)")
-    # The default frame takes in all equal values, so they step together.
-    lead = f"sum(if(position < {size}, 1, -1)) OVER (PARTITION BY {key}, feature ORDER BY value)"
-    return summarize(
-        extend(marks, lead=lead), group, ks_d=f"max(if(value IS NULL, NULL, abs(lead))) / {size}"
+    # Two binary searches, unrolled so that they compile.
+    for step in (2**power for power in reversed(range(steps))):
+        values = extend(
+            values,
+            below=f"below + if(marks[below + {step - 1}] < value, {step}, 0)",
+            upto=f"upto + if(marks[upto + {step - 1}] <= value, {step}, 0)",
+        )
+
+    group = [key, "feature_no", "n_ref"]
+    counts = summarize(values, [*group, "below", "upto"], n="count(value)")
+    gap = _largest_gap(f"below / {size}", f"upto / {size}")
+    gaps = summarize(
+        _with_running_counts(counts, group, "below, upto"),
+        group,
+        n_cur="sum(n)",
+        ks_d=f"if(n_ref = 0, NULL, {gap})",
     )
+    return by_name(gaps, columns)
 
 
 def feature_means(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

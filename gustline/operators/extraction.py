@@ -78,9 +78,12 @@ def layouts_of(rows: DataFrame) -> DataFrame:
     return summarize(rows, ["layout_id"], group_rows="count(*)")
 
 
-def layouts_without_scenarios(raw: DataFrame) -> DataFrame:
-    counts = summarize(raw, ["layout_id"], n_records="count(scenario_id)")
-    return counts.where("n_records = 0").select("layout_id")
+def delivery_counts(raw: DataFrame) -> DataFrame:
+    """One row: the deliveries of scenarios, and the layouts without any."""
+    layouts = summarize(raw, ["layout_id"], n="count(scenario_id)")
+    return summarize(
+        layouts, [], deliveries="coalesce(sum(n), 0)", layouts_without_scenarios="count_if(n = 0)"
+    )
 
 
 def first_layouts(rows: DataFrame, count: int) -> DataFrame:

@@ -7,6 +7,7 @@ divided again first. So a window never spans more than the cells of one group or
 small cell, however large or tied the group is.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -111,13 +112,18 @@ def exact_quantiles(
 
 
 def distribution_gaps(
-    values: DataFrame, keys: Sequence[str], base: str, others: Sequence[str]
+    values: DataFrame,
+    keys: Sequence[str],
+    base: str,
+    others: Sequence[str],
+    max_rows: float = math.inf,
 ) -> DataFrame:
     """Per key, the exact Kolmogorov-Smirnov gap between one sample and each of several others.
 
     A sample is a weight column beside the finite `value`s. The result has each sample's size under
     its name, and `<other>_gap`, which is null if either sample is empty. A cell is opened only if
-    the gap inside it could exceed the greatest one seen at the edges of cells.
+    the gap inside it could exceed the greatest one seen at the edges of cells. Groups known to
+    have no more `max_rows` than a cell may hold are ranked in a single pass.
     """
 
     def start(sample: str) -> str:
@@ -137,8 +143,9 @@ def distribution_gaps(
         )
 
     samples = [base, *others]
+    bits = DOUBLE_BITS if max_rows <= MAX_CELL_ROWS else FIRST_BITS
     return summarize(
-        ranked_cells(values, keys, samples, may_hold_maximum),
+        ranked_cells(values, keys, samples, may_hold_maximum, bits),
         keys,
         **{sample: f"max({sample}_total)" for sample in samples},
         **{f"{other}_gap": f"max({gap(other)})" for other in others},

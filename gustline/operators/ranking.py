@@ -31,6 +31,7 @@ def newest(rows: DataFrame, order: Sequence[str], limit: int, band: str) -> Data
     """
     lead = order[0]
     bands = summarize(extend(rows, band=band), ["band"], n="count(*)", start=f"min({lead})")
+    # Every band holds a row, so the running sum never needs more than `limit` of them.
     last_bands = bands.orderBy(F.desc("start")).limit(limit)
     needed = extend(last_bands, ahead="sum(n) OVER (ORDER BY start DESC) - n")
     cutoff = needed.where(f"ahead < {limit}").agg(F.min("start")).scalar()

@@ -28,6 +28,9 @@ from gustline.sources.scratch import measured, new_folder, pin, spool
 # fit leaves the cluster idle between levels while it gathers the best splits of all their nodes.
 SUBFORESTS = 8
 
+# What Spark ML allows one fit for its histograms. The smaller forests share it.
+HISTOGRAM_MEGABYTES = 256
+
 # Each task keeps a histogram per open node whatever its row count, so tasks should be large.
 ROWS_PER_TASK = 500_000
 MIN_BOOSTING_ROWS_PER_TASK = 10_000
@@ -106,6 +109,7 @@ def grow_forest(data: TrainingSet, rule: Training) -> list[RandomForestRegressio
             # Spark ML limits the children of a node; two of this size exceed any smaller node.
             minInstancesPerNode=math.ceil(forest.min_split_rows / 2),
             featureSubsetStrategy="all",
+            maxMemoryInMB=HISTOGRAM_MEGABYTES // len(parts),
             seed=seed,
         )
         for part, seed in zip(parts, seeds)

@@ -72,11 +72,11 @@ def nest_readings(readings: DataFrame) -> DataFrame:
     )
 
 
-def scenario_totals(readings: DataFrame) -> DataFrame:
-    """Per scenario, its turbines and their total power, which is null if any is not finite."""
+def scenario_totals(current: DataFrame) -> DataFrame:
+    """Per scenario of `current_readings`, its turbines and their power, unless one is bad."""
     n_bad = f"count_if(NOT {is_finite('turbine_power')})"
     return summarize(
-        current_readings(readings),
+        current,
         KEY,
         num_turbines="count(*)",
         n_bad=n_bad,

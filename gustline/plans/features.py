@@ -33,13 +33,15 @@ def record_gate(verdicts: DataFrame, out: Output, settings: Settings) -> tuple[D
         lambda: out.publish("failed_layouts", feature_gate.gate_failures(verdicts, settings)),
     )
     splits = sorted(totals.collect())
-    n_failed = sum(split.layouts_failed for split in splits)
-    out.write_report("feature_gate", {"layouts_failed": n_failed, "splits": splits})
-    return totals, n_failed
+    overall = {name: sum(split[name] for split in splits) for name in totals.drop("split").columns}
+    if overall["low_variance_layouts"]:
+        log.warning("Layouts whose target hardly varies: %d", overall["low_variance_layouts"])
+    out.write_report("feature_gate", {**overall, "splits": splits})
+    return totals, overall["layouts_failed"]
 
 
-def review_splits(rows: DataFrame, out: Output, settings: Settings) -> DataFrame:
-    """Profile, fingerprint and compare the splits in `split_review`, and return the profile."""
+def profile_splits(rows: DataFrame, out: Output, settings: Settings) -> DataFrame:
+    """Profile, fingerprint and compare the splits in `split_profile`, and return the profile."""
     spec = settings.features
     profile, fingerprints, tests = together(
         out.spark,
@@ -49,9 +51,9 @@ def review_splits(rows: DataFrame, out: Output, settings: Settings) -> DataFrame
     )
     alerts = [test for test in tests if test.alert_level]
     for alert in alerts:
-        log.warning("%s: %s of %s differs from train", alert.alert_level, *alert[:2])
+        log.warning("%(alert_level)s: %(feature)s differs in %(other_split)s", alert.asDict())
     out.write_report(
-        "split_review",
+        "split_profile",
         {
             "fingerprints": sorted(fingerprints),
             "profile": sorted(profile.collect()),
@@ -101,19 +103,19 @@ def build_features(
 def validate_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Store the layouts that pass the feature gate, review them, and give a verdict per split."""
+    """Store the layouts that pass the feature gate, profile them, and give a verdict per split."""
     out, spec = Output(spark, out_dir), settings.features
     table = _feature_table(spark, data_dir, settings)
     features.require_feature_table(table, spec)
     verdicts = pin(feature_gate.layout_verdicts(table, settings))
 
-    def store_and_review() -> DataFrame:
+    def store_and_profile() -> DataFrame:
         accepted = features.widened(feature_gate.accepted_rows(table, verdicts), spec)
         stored = out.publish("validated_features", accepted, partition_by="split")
-        return review_splits(stored, out, settings)
+        return profile_splits(stored, out, settings)
 
     profile, (totals, n_failed) = together(
-        spark, store_and_review, lambda: record_gate(verdicts, out, settings)
+        spark, store_and_profile, lambda: record_gate(verdicts, out, settings)
     )
     spreads = profile.where(f"feature = {quoted(spec.target)}")
     verdict = extend(
@@ -122,7 +124,10 @@ def validate_features(
         status="if(layouts_failed > 0, 'FAIL', 'PASS')",
     )
     verdict = pin(verdict)
-    out.write_report("feature_validation", {"splits": sorted(verdict.collect())})
+    splits = sorted(verdict.collect())
+    if flat := [split["split"] for split in splits if split.target_alert]:
+        log.critical("The target hardly varies in the whole of: %s", ", ".join(flat))
+    out.write_report("feature_validation", {"splits": splits})
     object_to(n_failed, "Layouts that fail the feature gate", settings)
     return verdict
 

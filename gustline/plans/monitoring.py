@@ -7,6 +7,7 @@ from gustline.errors import SourceError
 from gustline.functions.numeric import all_finite
 from gustline.functions.sql import extend
 from gustline.operators import drift, prediction_log, scoring
+from gustline.operators.reshape import with_feature_facts
 from gustline.operators.schema_checks import shared_columns
 from gustline.plans.policy import log, object_to
 from gustline.session import together
@@ -97,11 +98,10 @@ def monitor_drift(
         lambda: drift.compare_distributions(baseline, current, columns, rule),
         lambda: drift.compare_quality(baseline, current, _ranges(columns, settings)).collect(),
     )
-    report = shifts.join(tests.drop("n_cur"), "feature").select(
-        *("feature", "n_ref", "n_cur", "ref_mean", "cur_mean", "delta_pct", "shifted"),
-        *("ks_d", "p_value", "drifted", "few_rows"),
-    )
-    report = pin(report)
+    both = with_feature_facts(tests, shifts.drop("n_cur"))
+    by_mean = ["ref_mean", "cur_mean", "delta_pct", "shifted"]
+    by_distribution = ["ks_d", "p_value", "drifted"]
+    report = pin(both.select("feature", "n_ref", "n_cur", *by_mean, *by_distribution, "few_rows"))
     out.write_report(
         "drift",
         {"records": n_records, "features": sorted(report.collect()), "quality": sorted(quality)},
@@ -115,6 +115,7 @@ def latest_predictions(
     """Fetch the newest entries of the log archive: the window that the monitor looks at."""
     archive = read_table(spark, data_dir, "prediction_log")
     window = prediction_log.newest_entries(archive, settings.monitor.window_rows)
+    # Only the rows of the window are numbered, so one task suffices.
     return window.selectExpr(
         "entry_id",
         f"row_number() OVER (ORDER BY {prediction_log.NEWEST_FIRST}) AS place",

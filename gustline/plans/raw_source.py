@@ -212,4 +212,5 @@ def nest_turbine_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def turbine_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the flat reports per scenario without nesting them, from each turbine's latest."""
-    return turbines.scenario_totals(read_table(spark, data_dir, "turbine_readings"))
+    readings = read_table(spark, data_dir, "turbine_readings")
+    return turbines.scenario_totals(turbines.current_readings(readings))

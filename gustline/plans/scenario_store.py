@@ -45,21 +45,28 @@ def extract(raw: DataFrame, out: Output, settings: Settings) -> DataFrame:
     rules = settings.extraction
     if rules.development_mode:
         raw = extraction.first_layouts(raw, rules.max_layouts)
-    n_refused, scenarios, n_hollow = checked(
+
+    def store() -> tuple[DataFrame, int]:
+        stored = scenario_table(out, settings).publish(extraction.winning_scenarios(raw, rules))
+        return stored, stored.count()
+
+    n_refused, (scenarios, n_written), counts = checked(
         out.spark,
         settings,
         lambda: _screen(raw, out, settings),
-        lambda: scenario_table(out, settings).publish(extraction.winning_scenarios(raw, rules)),
-        lambda: extraction.layouts_without_scenarios(raw).count(),
+        store,
+        lambda: extraction.delivery_counts(raw).collect()[0],
     )
-    if n_hollow:
-        log.warning("Layouts without scenarios: %d", n_hollow)
+    if counts.layouts_without_scenarios:
+        log.warning("Layouts without scenarios: %d", counts.layouts_without_scenarios)
     out.write_report(
         "extraction",
         {
             "development_mode": rules.development_mode,
-            "quarantined_records": n_refused,
-            "layouts_without_scenarios": n_hollow,
+            **counts.asDict(),
+            "written": n_written,
+            "quarantined": n_refused,
+            "superseded": counts.deliveries - n_written - n_refused,
         },
     )
     return scenarios

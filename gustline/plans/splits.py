@@ -62,13 +62,15 @@ def sampled_split_drift(
     """Test the similarity of the splits cheaply, on a uniform sample of each."""
     spec, rule = settings.features, settings.similarity
     scan = read_table(spark, data_dir, "split_scenarios", settings)
-    rows = scan.selectExpr("split", *spec.measures, f"{row_position(scan)} AS position")
+    rows = scan.selectExpr("*", f"{row_position(scan)} AS position")
     sample, drawn = measured(
         pin,
         sampling.sample_rows(rows, "position", rule).drop("position"),
         **{split: f"count_if(split = '{split}')" for split in SPLITS},
     )
-    return drift.compare_splits(with_features(sample, spec), spec.profiled, rule.alpha).selectExpr(
+    features = with_features(sample, spec)
+    tests = drift.compare_splits(features, spec.profiled, rule.alpha, max_rows=sum(drawn.values()))
+    return tests.selectExpr(
         "feature",
         "other_split",
         f"{drawn['train']}L AS train_rows",

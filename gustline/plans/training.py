@@ -55,38 +55,18 @@ def compete(
 ) -> DataFrame:
     """Fit and judge all candidates, save the best, and register it if it passes the gate.
 
-    Returns the table `model_metrics`. The same rows and settings are registered only once, so a
-    run that stopped after registering can simply be repeated.
+    Returns the metrics per model and split. The same rows and settings are registered only once, so
+    a run that stopped after registering can simply be repeated.
     """
     rows, paired = pair(inputs, targets, columns, out, settings)
     data = TrainingSet(rows, settings.features.names, {split: paired[split] for split in SPLITS})
     models = training.fit_candidates(data, settings.training)
 
-    keys = ["model_name", "split"]
-    outputs = _keep_predictions(scoring.candidate_outputs(rows, models), out)
-    metrics, checks = together(
-        out.spark,
-        lambda: pin(evaluation.metrics(outputs, keys)),
-        lambda: sorted(evaluation.sanity(outputs, keys).collect()),
-    )
+    metrics, checks = _judge(_keep_predictions(scoring.candidate_outputs(rows, models), out))
     cards = evaluation.scorecards(metrics, [], settings.promotion).collect()
     cards.sort(key=lambda card: CANDIDATES.index(card.model_name))
     _warn_about(checks, cards)
-
-    scored = [card for card in cards if card.val_r2 is not None]
-    best, version_no = max(scored, key=lambda card: card.val_r2, default=None), None
-    if best is not None:
-        model = save_model(out, "best", models[CANDIDATES.index(best.model_name)])
-        if best.meets_gate:
-            run_key = digest(paired["data_hash"], settings.features, settings.training)
-            version_no = registry.register(model, run_key)
-        else:
-            log.warning("The best model, %s, misses the gate and is not registered", model.name)
-
-    is_best = "false" if best is None else f"model_name = {quoted(best.model_name)}"
-    registered = "false" if version_no is None else is_best
-    result = out.publish("model_metrics", extend(metrics, is_best=is_best, registered=registered))
-    by_split = sorted(result.collect())
+    by_split = sorted(metrics.collect())
     out.write_report(
         "training",
         {
@@ -97,15 +77,33 @@ def compete(
             "prediction_checks": checks,
         },
     )
-    out.write_report(
-        "best_model",
-        {
-            "scorecard": best,
-            "version_no": version_no,
-            "metrics": [row for row in by_split if row.is_best],
-        },
+
+    scored = [card for card in cards if card.val_r2 is not None]
+    best = max(scored, key=lambda card: card.val_r2, default=None)
+    best_name, version_no = best.model_name if best else "", None
+    if best:
+        model = save_model(out, "best", models[CANDIDATES.index(best_name)])
+        if best.meets_gate:
+            run_key = digest(paired["data_hash"], settings.features, settings.training)
+            version_no = registry.register(model, run_key)
+        else:
+            log.warning("The best model, %s, misses the gate and is not registered", best_name)
+    of_best = [row for row in by_split if row.model_name == best_name]
+    out.write_report("best_model", {"scorecard": best, "version_no": version_no, "splits": of_best})
+
+    is_best = f"model_name = {quoted(best_name)}"
+    return extend(metrics, is_best=is_best, registered="false" if version_no is None else is_best)
+
+
+def _judge(predictions: DataFrame) -> tuple[DataFrame, list[Row]]:
+    """The metrics and the sanity checks of each model and split."""
+    keys = ["model_name", "split"]
+    metrics, checks = together(
+        predictions.sparkSession,
+        lambda: pin(evaluation.metrics(predictions, keys)),
+        lambda: evaluation.sanity(predictions, keys).collect(),
     )
-    return result
+    return metrics, sorted(checks)
 
 
 def _keep_predictions(outputs: DataFrame, out: Output) -> DataFrame:

@@ -20,14 +20,13 @@ from gustline.functions.sql import summarize
 from gustline.functions.statistics import content_digest
 from gustline.operators import feature_gate, features, splitting
 from gustline.plans import raw_source, scenario_store, training
-from gustline.plans.features import dataset_tables, record_gate, review_splits, write_dataset
+from gustline.plans.features import dataset_tables, profile_splits, record_gate, write_dataset
 from gustline.plans.policy import checked, log, object_to
 from gustline.settings import DEFAULTS, Settings, digest
 from gustline.sources.models import Registry
 from gustline.sources.store import Output
 from gustline.sources.tables import local_table, read_as_stored, read_table, table_signature
 
-
 ASSIGNMENT_SCHEMA = "layout_id string, split string, group_rows bigint"
 VERDICT_SCHEMA = "split string, layout_id string, group_rows bigint, passed boolean"
 
@@ -170,8 +169,8 @@ def _dataset(run: Run, out: Output) -> None:
     write_dataset(run.feature_rows, run.verdicts, out, run.settings)
 
 
-def _review(run: Run, out: Output) -> None:
-    review_splits(feature_gate.accepted_rows(run.feature_rows, run.verdicts), out, run.settings)
+def _profile(run: Run, out: Output) -> None:
+    profile_splits(feature_gate.accepted_rows(run.feature_rows, run.verdicts), out, run.settings)
 
 
 def _train(run: Run, out: Output) -> None:
@@ -201,7 +200,7 @@ STAGES = (
     Stage("split", _split, ("extract",), ("split",)),
     Stage("gate", _gate, ("extract", "split"), ("strict", _FIELDS, "features.measures", "gate")),
     Stage("dataset", _dataset, _PREPARED, ("features",)),
-    Stage("review", _review, _PREPARED, ("features", "similarity.alpha")),
+    Stage("profile", _profile, _PREPARED, ("features", "similarity.alpha")),
     Stage("train", _train, ("dataset",), ("strict", "training", "promotion")),
 )
 

@@ -58,6 +58,7 @@ def require_table(spark: SparkSession, data_dir: str, name: str) -> Source:
 def _read(spark: SparkSession, source: Source, name: str, schema: str | None) -> DataFrame:
     if source.format != JOB_OUTPUT:
         return spark.read.load(source.path, source.format, schema, **source.options)
+    # The scenario table numbers its files by the write that made them.
     file_no = "file_no" if name == "stored_scenarios" else None
     return Table(spark, source.path, schema).read(version_column=file_no)
 

@@ -8,21 +8,17 @@ from gustline.functions.sql import extend, union_all
 from gustline.operators import drift, prediction_log, requests, scoring
 from gustline.operators.schema_checks import shared_columns
 from gustline.plans.monitoring import warn_if_few
-from gustline.session import scoped_conf
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.baseline import read_baseline
 from gustline.sources.log_files import ENTRY_OPTIONS, LOG_NAME, read_entries
 from gustline.sources.models import Registry
 from gustline.sources.scratch import measured, pin
-from gustline.streaming.runner import Streams, read_or_empty
+from gustline.streaming.runner import LARGE_STATE, Streams, read_or_empty
 
 # Both are named as the monitors expect their inputs. A file sink must have its folder to itself.
 LIVE_LOG = f"live/{LOG_NAME}"
 ARCHIVE = "prediction_log.parquet"
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def _first_sightings(calls: DataFrame, horizon: str | None) -> DataFrame:
     """Each request id once: for ever, or within the horizon, beyond which a call is too late."""
@@ -35,17 +31,13 @@ def _first_sightings(calls: DataFrame, horizon: str | None) -> DataFrame:
 def stream_score_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Score calls as they arrive, and log each record of an accepted call exactly once.
-
-    The ids already seen are kept in RocksDB, on disk rather than on the heap.
-    """
+    """Score calls as they arrive, and log each record of an accepted call exactly once."""
     streams = Streams(spark, data_dir, out_dir, settings)
     champion = Registry(data_dir, streams.out).champion()
     calls = _first_sightings(streams.follow("api_requests"), settings.streaming.repeat_horizon)
     scored = scoring.score(requests.accepted_records(calls, settings.serving), champion)
     sink = streams.file_sink(prediction_log.log_entries(scored, champion), LIVE_LOG, "json")
-    with scoped_conf(spark, STATE_STORE, ROCKSDB):
-        streams.run(scored_calls=sink.options(**ENTRY_OPTIONS))
+    streams.run({"scored_calls": sink.options(**ENTRY_OPTIONS)}, LARGE_STATE)
     return read_entries(spark, streams.path(LIVE_LOG)).selectExpr(
         "request_id", "record_no", *INPUTS, PREDICTION, "bigint(model_version) AS version_no"
     )
@@ -64,8 +56,10 @@ def stream_ingest_log(
         "line_no", "line_text", "if(malformed, 'malformed', 'no_valid_time') AS reason"
     )
     streams.run(
-        log_archive=streams.file_sink(entries, ARCHIVE),
-        refused_lines=streams.file_sink(refused, "refused_lines"),
+        {
+            "log_archive": streams.file_sink(entries, ARCHIVE),
+            "refused_lines": streams.file_sink(refused, "refused_lines"),
+        }
     )
     archive = spark.read.schema(entries.schema).parquet(streams.path(ARCHIVE))
     return prediction_log.archived_days(archive)
@@ -115,5 +109,5 @@ def stream_recent_drift(
         start = recent.agg(F.min("logged_at")).scalar().alias("window_start")
         report.publish(tests.select("feature", start, *tests.columns[1:]))
 
-    streams.run(recent_drift=streams.batch_sink(entries, refresh, newest))
+    streams.run({"recent_drift": streams.batch_sink(entries, refresh, newest)})
     return read_or_empty(report)

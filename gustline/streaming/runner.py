@@ -1,6 +1,7 @@
 """Starting streams and waiting for them."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,8 +14,16 @@ from gustline.sources.tables import local_table, read_stream
 
 POLL_SECONDS = 1
 
-# A state of a few keys, such as splits or days, gains nothing from more stores than this.
-SMALL_STATE_PARTITIONS = 2
+# A state of a few keys, such as splits or days, gains nothing from many stores.
+SMALL_STATE = {"spark.sql.shuffle.partitions": 2}
+
+# A state of any size lies on disk rather than on the heap, and checkpoints only what changed.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class Streams:
@@ -52,15 +61,21 @@ class Streams:
             lambda batch, _: apply(spool(reduce(batch), self.spark))
         )
 
-    def run(self, **writers: DataStreamWriter) -> None:
-        """Run one stream per keyword until all have ended. If one fails, the others are stopped."""
+    def run(self, writers: dict[str, DataStreamWriter], conf: dict | None = None) -> None:
+        """Run the named streams until all have ended. If one fails, the others are stopped.
+
+        A stream copies the session's options when it starts, so `conf` is set only for that moment.
+        """
         interval = self._settings.streaming.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         running = []
         try:
-            for name, writer in writers.items():
-                checkpoint = self.path(f"checkpoints/{name}")
-                running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+            with ExitStack() as options:
+                for key, value in (conf or {}).items():
+                    options.enter_context(scoped_conf(self.spark, key, value))
+                for name, writer in writers.items():
+                    checkpoint = self.path(f"checkpoints/{name}")
+                    running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
             while running:
                 running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
         finally:
@@ -82,8 +97,8 @@ class Streams:
         def publish(batch: DataFrame, _: int) -> None:
             table.publish(report(batch))
 
-        with scoped_conf(self.spark, "spark.sql.shuffle.partitions", SMALL_STATE_PARTITIONS):
-            self.run(**{name: totals.writeStream.outputMode("complete").foreachBatch(publish)})
+        writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
+        self.run({name: writer}, SMALL_STATE)
         return read_or_empty(table)
 
 

@@ -19,11 +19,12 @@ def stream_extract_scenarios(
     valid = extraction.valid_scenarios(raw, rules).select("record_id", *KEY, *rules.measures)
     # Ranges keep a small layout in one file per batch, and divide a large one among tasks.
     gathered = valid.repartitionByRange(spark.sparkContext.defaultParallelism, *KEY, "record_id")
+    refused = extraction.refused_scenarios(raw, rules)
     streams.run(
-        deliveries=streams.file_sink(gathered, "deliveries").partitionBy("layout_id"),
-        refused_deliveries=streams.file_sink(
-            extraction.refused_scenarios(raw, rules), "refused_deliveries"
-        ),
+        {
+            "deliveries": streams.file_sink(gathered, "deliveries").partitionBy("layout_id"),
+            "refused_deliveries": streams.file_sink(refused, "refused_deliveries"),
+        }
     )
     return spark.read.schema(valid.schema).parquet(streams.path("deliveries")).select(valid.columns)
 
@@ -47,7 +48,8 @@ def stream_dedup_scenarios(
         table.replace_partitions(arrived)
         table.compact(settings.streaming.compact_after)
 
-    streams.run(current_scenarios=streams.batch_sink(valid, merge, extraction.latest_deliveries))
+    sink = streams.batch_sink(valid, merge, extraction.latest_deliveries)
+    streams.run({"current_scenarios": sink})
     return read_or_empty(table).drop("exported_at")
 
 
@@ -74,13 +76,14 @@ def stream_turbine_totals(
             scenarios = arrived.select(*KEY).distinct()
             readings = layouts.join_to(history.read(), "left_semi").join(scenarios, [*KEY])
             kept = layouts.join_to(totals.read(), "left_semi").join(scenarios, [*KEY], "left_anti")
-            totals.replace_partitions(union_all(turbines.scenario_totals(readings), kept))
+            renewed = turbines.scenario_totals(turbines.current_readings(readings))
+            totals.replace_partitions(union_all(renewed, kept))
         else:
             totals.replace_partitions(turbines.scenario_totals(arrived))
         history.compact(settings.streaming.compact_after, turbines.current_readings)
         totals.compact(settings.streaming.compact_after)
 
-    streams.run(turbine_totals=streams.batch_sink(reports, update, turbines.current_readings))
+    streams.run({"turbine_totals": streams.batch_sink(reports, update, turbines.current_readings)})
     return read_or_empty(totals)
 
 

@@ -74,8 +74,8 @@ def test_validation_stores_and_reports_before_strict_mode_fails(spark, data, out
     assert set(stored.collect()) == {("train", "A", 2), ("validation", "B", 2), ("test", "C", 2)}
     reasons = out.table("failed_layouts", "layout_id string, check_name string").read()
     assert set(reasons.collect()) == {("B", "out_of_range"), ("D", "low_variance")}
-    review = out.read_report("split_review")
-    assert [len(review[part]) for part in ("fingerprints", "profile", "similarity")] == [3, 30, 20]
+    report = out.read_report("split_profile")
+    assert [len(report[part]) for part in ("fingerprints", "profile", "similarity")] == [3, 30, 20]
     verdicts = out.read_report("feature_validation")["splits"]
     assert [split["status"] for split in verdicts] == ["FAIL", "FAIL", "PASS"]
 

@@ -49,7 +49,8 @@ def test_the_latest_valid_delivery_wins_and_a_second_run_changes_nothing(spark,
     assert refused.violations == ["wind_speed:above_max", "turbine_power:below_min"]
     assert refused.yaw_angles == [0.0, 5.0]
     assert "Layouts without scenarios: 1" in caplog.text
-    assert out.read_report("extraction")["quarantined_records"] == 1
+    report = out.read_report("extraction")
+    assert [report[fate] for fate in ("written", "quarantined", "superseded")] == [1, 1, 2]
 
 
 def test_strict_extraction_writes_no_table(spark, redelivery, out):

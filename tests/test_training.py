@@ -184,7 +184,11 @@ def test_every_row_is_paired_or_set_aside_with_its_reason(spark, data, out):
     assert list(by(jobs.pair_inputs_targets(spark, data.path, out.path), "row_id")) == [0]
     stored = out.table("training_rows", "row_id bigint, outcome string").read()
     assert [row.outcome for row in sorted(stored.collect())] == [
-        *("paired", "no_target", "no_input", "input_not_finite", "target_not_finite")
+        "paired",
+        "no_target",
+        "no_input",
+        "input_not_finite",
+        "target_not_finite",
     ]
     with pytest.raises(DataQualityError, match="without a partner: 2"):
         jobs.train_models(spark, data.path, out.path, replace(QUICK, strict=True))
