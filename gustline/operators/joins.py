@@ -1,7 +1,7 @@
 """Joining rows to a summary of their own groups, at any number of groups and any skew."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,12 +29,17 @@ class Summary:
     groups: DataFrame
     keys: Sequence[str]
     n_bytes: int
+    facts: dict = field(default_factory=dict)
 
     @classmethod
-    def of(cls, groups: DataFrame, keys: Sequence[str]) -> "Summary":
-        """Compute and measure the groups, so that the choice of join rests on their real size."""
-        groups, size = measured(pin, groups, n_bytes=f"coalesce(sum({row_bytes(groups)}), 0)")
-        return cls(groups, keys, size["n_bytes"])
+    def of(cls, groups: DataFrame, keys: Sequence[str], /, **facts: str) -> "Summary":
+        """Compute and measure the groups, so that the choice of join rests on their real size.
+
+        `facts` are further aggregates over the groups, which come at no extra pass.
+        """
+        size = f"coalesce(sum({row_bytes(groups)}), 0)"
+        groups, found = measured(pin, groups, n_bytes=size, **facts)
+        return cls(groups, keys, found.pop("n_bytes"), found)
 
     def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Broadcast the summary if it is small. Otherwise shuffle, and salt the largest groups."""

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.sql import extend, listed, summarize
-from gustline.operators.joins import Summary, row_bytes
-from gustline.sources.scratch import measured, pin
+from gustline.operators.joins import Summary
+from gustline.sources.scratch import pin
 
 # The last step of a top-k merges the leaders of at most this many tasks.
 MAX_MERGED_TASKS = 1_000
@@ -63,15 +63,10 @@ def leading_rows(
         last_band="max(band)",
         parts="greatest(1, floor(sqrt(sum(n) / quota)))",
     )
-    cutoffs, size = measured(
-        pin,
-        cutoffs,
-        n_bytes=f"coalesce(sum({row_bytes(cutoffs)}), 0)",
-        is_crowded="bool_or(parts > 1)",
-    )
-    leaders = Summary(cutoffs, keys, size["n_bytes"]).join_to(banded).where("band <= last_band")
+    summary = Summary.of(cutoffs, keys, is_crowded="bool_or(parts > 1)")
+    leaders = summary.join_to(banded).where("band <= last_band")
     salted = f"{group}, pmod(xxhash64({listed(rows.columns)}), parts)"
-    for scope in (salted, group) if size["is_crowded"] else (group,):
+    for scope in (salted, group) if summary.facts["is_crowded"] else (group,):
         ranked = extend(leaders, place=f"row_number() OVER ({scope} ORDER BY {order})")
         leaders = ranked.where("place <= quota")
     return leaders.select(*rows.columns, "place", "quota")

@@ -61,6 +61,11 @@ def invalid_inputs(rows: DataFrame, rule: Serving) -> DataFrame:
     return extend(invalid, violations=f"array_compact(array({faults}))")
 
 
+def distinct_calls(requests: DataFrame) -> DataFrame:
+    """Drop repeats before parsing, which costs far more per byte than this shuffle."""
+    return requests.select("request_id", "endpoint", "body").distinct()
+
+
 def _with_records(requests: DataFrame) -> DataFrame:
     """The prediction calls with their JSON `records`.
 
@@ -74,7 +79,7 @@ def _with_records(requests: DataFrame) -> DataFrame:
 
 
 def record_faults(requests: DataFrame, rule: Serving) -> DataFrame:
-    """One row per fault of a call. Repeated calls collapse afterwards, so no body is shuffled."""
+    """One row per fault of the `distinct_calls`."""
     records = _with_records(requests).selectExpr(
         "request_id",
         "records IS NULL AS bad_body",
@@ -93,7 +98,7 @@ def record_faults(requests: DataFrame, rule: Serving) -> DataFrame:
         "coalesce(position, 0) AS record_no",
         rows_of({"field_name": quoted(name), "reason": sql} for name, sql in reasons.items()),
     )
-    return faults.where("reason IS NOT NULL").distinct()
+    return faults.where("reason IS NOT NULL")
 
 
 def _checked_records(requests: DataFrame, rule: Serving) -> DataFrame:
@@ -119,7 +124,7 @@ def accepted_records(requests: DataFrame, rule: Serving) -> DataFrame:
 
 
 def single_calls(requests: DataFrame, rule: Serving) -> DataFrame:
-    """The inputs of each valid call with one record, repeats included."""
+    """The inputs of each valid call with one record."""
     records = _with_records(requests.where(f"endpoint = '{SINGLE}'"))
     numbers = struct_of({name: as_lenient_number(f"records[0].{name}") for name in INPUTS})
     calls = computed_once(records, "inputs", numbers).select("request_id", "inputs.*")
@@ -127,15 +132,14 @@ def single_calls(requests: DataFrame, rule: Serving) -> DataFrame:
 
 
 def answer_calls(requests: DataFrame, model: Model, rule: Serving) -> DataFrame:
-    """One row per distinct call: its `status_code` and its scored `records` in order.
+    """For each of the `distinct_calls`, its `status_code` and its scored `records` in order.
 
-    Repeats of a call are identical, so gathering records in a set drops them and no body has to
-    be shuffled. Only accepted calls have records, so a set holds at most `max_batch`.
+    Only accepted calls have records, so a list holds at most `max_batch`.
     """
     records = score(_checked_records(requests, rule), model)
     record = f"if(record_no IS NULL, NULL, struct(record_no, {listed(INPUTS)}, {PREDICTION}))"
     return summarize(
-        records, ["request_id", "status_code"], records=f"sort_array(collect_set({record}))"
+        records, ["request_id", "status_code"], records=f"sort_array(collect_list({record}))"
     )
 
 

@@ -23,7 +23,7 @@ def _champion(spark: SparkSession, data_dir: str, out_dir: str | None) -> Model:
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "api_requests"))
+    return spread(read_table(spark, data_dir, "api_requests"), requests.distinct_calls)
 
 
 def serve_requests(
@@ -107,7 +107,7 @@ def power_curve_kpis(
 ) -> DataFrame:
     """Summarise each single call's power curve: peak, own speed, cut-in and capacity factor."""
     calls = requests.single_calls(_requests(spark, data_dir), settings.serving)
-    return scoring.curve_kpis(calls.distinct(), _champion(spark, data_dir, out_dir))
+    return scoring.curve_kpis(calls, _champion(spark, data_dir, out_dir))
 
 
 def promote_champion(

@@ -5,7 +5,7 @@ stored there under that name, or else a stage of the last run. So one job's outp
 next job's data folder.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -117,13 +117,15 @@ def local_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType |
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan that would leave half the cores idle out to all, before costly work per row.
+def spread(
+    scan: DataFrame, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Deal a reduced scan out to all cores before costly work per row, if half would be idle.
 
-    A large table has splits enough and is returned as it is, without a shuffle.
+    A large table has splits enough, and is not shuffled for this.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+    cores, rows = scan.sparkSession.sparkContext.defaultParallelism, reduce(scan)
+    return rows if 2 * scan.rdd.getNumPartitions() > cores else rows.repartition(cores)
 
 
 def row_position(scan: DataFrame) -> str:

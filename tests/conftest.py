@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "8",
+            "spark.stage.maxConsecutiveAttempts": "50",
             # A zone far from UTC, with a clock change in March, shows any reliance on the zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },
