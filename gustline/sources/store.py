@@ -27,9 +27,9 @@ FULL, REPLACE, APPEND = "full", "replace", "append"
 class Table:
     """A stored table, with one folder per value of `partition_by` if that is set.
 
-    With `sort_by`, the rows of a folder are brought together first, so that it gets few files, each
-    in that order. Adaptive execution still divides an oversized folder among tasks. Reading needs
-    only the path; without a `schema` the table has the columns of its files.
+    With `sort_by`, rows are written in equal ranges of folder and order. A small folder then gets
+    one or two sorted files, and a large one is divided among tasks. Reading needs only the path;
+    without a `schema` the table has the columns of its files.
     """
 
     spark: SparkSession
@@ -119,11 +119,10 @@ class Table:
             arranged.write.options(**options).save(folder, self.format, partitionBy=partitions)
 
         if self.sort_by:
-            gathered = rows.hint("rebalance", *partitions)
             # Opening files is what many small folders cost, so even few rows keep all cores busy.
             smallest_task = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
             with scoped_conf(rows.sparkSession, smallest_task, "1k"):
-                save(gathered.sortWithinPartitions(*partitions, *self.sort_by))
+                save(_in_sorted_ranges(rows, [*partitions, *self.sort_by]))
         else:
             save(rows)
         return self._load([folder], rows.schema)
@@ -144,6 +143,13 @@ class Table:
         return rows.drop("version") if schema is None else rows.selectExpr(*schema.names)
 
 
+def _in_sorted_ranges(rows: DataFrame, order: list[str]) -> DataFrame:
+    """The input split breaks ties, so that even the copies of one key spread over ranges."""
+    tagged = extend(rows, input_split="spark_partition_id()")
+    ranges = tagged.repartitionByRange(*order, "input_split")
+    return ranges.drop("input_split").sortWithinPartitions(*order)
+
+
 class Output:
     """The output folder of a job. Without a path, a new one in the cluster's shared folder."""
 

@@ -17,7 +17,7 @@ def stream_extract_scenarios(
     streams, rules = Streams(spark, data_dir, out_dir, settings), settings.extraction
     raw = streams.follow("raw_scenarios")
     valid = extraction.valid_scenarios(raw, rules).select("record_id", *KEY, *rules.measures)
-    # Ranges keep a small layout in one file per batch, and divide a large one among tasks.
+    # Ranges keep a small layout in few files per batch, and divide a large one among tasks.
     gathered = valid.repartitionByRange(spark.sparkContext.defaultParallelism, *KEY, "record_id")
     refused = extraction.refused_scenarios(raw, rules)
     streams.run(

@@ -7,7 +7,7 @@ from gustline.errors import DataQualityError, SchemaError, SourceError
 from gustline.plans import scenario_store as store
 from gustline.settings import DEFAULTS, Extraction, Field, Settings
 from gustline.sources.schemas import TABLES
-from tests.support import NAN, by, delivery, scenario
+from tests.support import NAN, delivery, scenario
 
 STRICT = Settings(strict=True)
 
@@ -118,7 +118,11 @@ def test_an_extracted_table_passes_the_audit(spark, odd_dir, out):
     table = store.extract_scenarios(spark, odd_dir, out.path)
     verdict = store.audit(table, out, STRICT).first()
     assert (verdict.status, verdict.first_failure) == ("PASS", None)
-    assert verdict.files_checked == len(by(table.select("layout_id").distinct(), "layout_id"))
+    n_files = len(list(Path(out.path).glob("stored_scenarios/*/*/*.parquet")))
+    assert verdict.files_checked == n_files
+    # Only the border between two ranges can give a layout a further file.
+    n_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert 0 <= n_files - table.select("layout_id").distinct().count() < n_ranges
 
 
 def test_wrong_types_are_counted(spark, data):

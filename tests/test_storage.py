@@ -73,12 +73,14 @@ def test_names_that_all_look_like_numbers_stay_text(table, rows):
     assert content(table) == ["0016x", "017x"]
 
 
-def test_a_large_layout_is_divided_and_every_file_is_sorted(spark, table):
+@pytest.mark.parametrize("hot_scenario", ["md5(string(id))", "'copy'"])
+def test_a_large_layout_is_divided_and_every_file_is_sorted(spark, table, hot_scenario):
     skewed = spark.range(60_000, numPartitions=8).selectExpr(
-        "if(id % 3 = 0, 'hot', string(id % 100)) AS layout_id", "md5(string(id)) AS scenario_id"
+        "if(id % 3 = 0, 'hot', string(id % 100)) AS layout_id",
+        f"if(id % 3 = 0, {hot_scenario}, md5(string(id))) AS scenario_id",
+        "sha2(string(id), 256) AS payload",
     )
-    with scoped_conf(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "400k"):
-        assert table.publish(skewed).count() == 60_000
+    assert table.publish(skewed).count() == 60_000
     assert len(list(Path(table.path).glob("*/layout_id=hot/*.snappy.parquet"))) > 1
     for file in Path(table.path).glob("*/*/*.parquet"):
         names = pq.ParquetFile(file).read()["scenario_id"].to_pylist()
