@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from gustline.functions.numeric import is_whole
 from gustline.functions.sql import computed_once, extend, listed, quoted
 
 # A number as RFC 8259 writes it, inside a JSON string.
@@ -55,6 +56,11 @@ def as_number(value: str) -> str:
     return f"coalesce(try_cast(to_json({value}) AS double), {overflow})"
 
 
+def as_integer(value: str) -> str:
+    """A whole JSON number, such as 64 or 64.0, as a bigint; else null."""
+    return f"if({is_whole(as_number(value))}, try_cast({value} AS bigint), NULL)"
+
+
 def as_lenient_number(value: str) -> str:
     """A JSON number, or a string that holds only one, as a double; else null."""
     inside = f"regexp_extract(to_json({value}), {quoted(QUOTED_NUMBER)})"

@@ -4,11 +4,12 @@ from bisect import bisect_left
 
 from pyspark.sql import DataFrame
 
-from gustline.columns import CONDITIONS, MONITORED, PREDICTION
+from gustline.columns import MONITORED, PREDICTION
 from gustline.functions.model import Model
 from gustline.functions.numeric import finite, is_whole, leading_bits
 from gustline.functions.sql import computed_once, extend, quoted, struct_of, summarize, union_all
 from gustline.functions.strict_json import (
+    as_integer,
     as_number,
     as_string,
     as_time,
@@ -40,22 +41,22 @@ def log_entries(scored: DataFrame, model: Model) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, whole_turbines: bool = True) -> DataFrame:
     """The lines that are not blank, with `malformed` and their typed fields. Works on streams too.
 
     A line is malformed unless it is exactly one JSON object. A field of the wrong kind is null.
+    `num_turbines` is an integer, but without `whole_turbines` a number like the others.
     """
     filled = with_document(lines.where(r"line_text RLIKE '[^ \\t\\r\\n]'"), "line_text")
     keys = [*MONITORED, "model_version", "timestamp"]
     objects = computed_once(filled, "object", document_object(keys))
-    whole = is_whole(as_number("object.num_turbines"))
     fields = {
-        **{name: as_number(f"object.{name}") for name in CONDITIONS},
-        "num_turbines": f"if({whole}, try_cast(object.num_turbines AS bigint), NULL)",
-        PREDICTION: as_number(f"object.{PREDICTION}"),
+        **{name: as_number(f"object.{name}") for name in MONITORED},
         "model_version": as_string("object.model_version"),
         "logged_at": as_time("object.timestamp"),
     }
+    if whole_turbines:
+        fields["num_turbines"] = as_integer("object.num_turbines")
     typed = computed_once(objects, "entry", struct_of(fields))
     return typed.selectExpr(*lines.columns, "object IS NULL AS malformed", "entry.*")
 
@@ -106,6 +107,7 @@ def daily_output(live: DataFrame, archive: DataFrame) -> DataFrame:
         archive.selectExpr(*columns, "false AS is_live"),
     )
     kilowatts = finite(PREDICTION)
+    is_count = f"num_turbines > 0 AND {is_whole(finite('num_turbines'))}"
     return summarize(
         extend(entries, log_date="date(logged_at)", model_version=MODEL_VERSION),
         ["log_date", "model_version"],
@@ -113,7 +115,7 @@ def daily_output(live: DataFrame, archive: DataFrame) -> DataFrame:
         n_live="count_if(is_live)",
         n_zero=f"count_if({PREDICTION} = 0)",
         mean_mw=f"avg({kilowatts} / {KILOWATTS_PER_MEGAWATT})",
-        mean_kw_per_turbine=f"avg(if(num_turbines > 0, {kilowatts} / num_turbines, NULL))",
+        mean_kw_per_turbine=f"avg(if({is_count}, {kilowatts} / num_turbines, NULL))",
     )
 
 

@@ -18,13 +18,13 @@ def _lowest_draws(rows: DataFrame, keys: list[str], quota: str) -> DataFrame:
     return drawn.drop("draw", "place")
 
 
-def sample_rows(rows: DataFrame, position: str, rule: Similarity) -> DataFrame:
+def sample_rows(rows: DataFrame, rule: Similarity) -> DataFrame:
     """From each split `sample_rows` rows, or all it has, each row being equally likely.
 
-    `position` is an expression that tells rows apart, copies included. Only the drawn rows and a
+    A column, such as the position in the file, must tell copies apart. Only the drawn rows and a
     few more are shuffled.
     """
-    drawn = extend(rows, draw=uniform_draw(rule.seed, position))
+    drawn = extend(rows, draw=uniform_draw(rule.seed, *rows.columns))
     return _lowest_draws(drawn, ["split"], f"{rule.sample_rows}L").select(rows.columns)
 
 

@@ -31,9 +31,11 @@ SUBFORESTS = 8
 # What Spark ML allows one fit for its histograms. The smaller forests share it.
 HISTOGRAM_MEGABYTES = 256
 
-# Each task keeps a histogram per open node whatever its row count, so tasks should be large.
-ROWS_PER_TASK = 500_000
+# A task sends on a histogram per open node whatever its row count, so tasks should be large. A
+# forest has thousands of open nodes at a time, and boosting only a few.
+MIN_FOREST_ROWS_PER_TASK = 500_000
 MIN_BOOSTING_ROWS_PER_TASK = 10_000
+MAX_ROWS_PER_TASK = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -73,12 +75,15 @@ class TrainingSet:
         assembled = assembler.transform(rows.selectExpr(*columns, f"double({LABEL}) AS label"))
         return assembled.select("features", "label")
 
-    def train_vectors(self, tasks: int) -> DataFrame:
+    def train_vectors(self, min_rows_per_task: int) -> DataFrame:
         """The train rows in a fixed order, so a retried task draws the same bootstrap samples.
 
         Similar rows come together. They reach the same nodes, whose histograms then stay in the
         processor's cache.
         """
+        n_rows, cores = self.sizes["train"], self.spark.sparkContext.defaultParallelism
+        busy_cores = min(cores, math.ceil(n_rows / min_rows_per_task))
+        tasks = max(busy_cores, math.ceil(n_rows / MAX_ROWS_PER_TASK))
         similar = [name for name in ("num_turbines", "wind_speed") if name in self.rows.columns]
         rows = self.split("train").repartition(tasks, "row_id")
         return pin(self.vectors(rows.sortWithinPartitions(*similar, "row_id")))
@@ -114,7 +119,7 @@ def grow_forest(data: TrainingSet, rule: Training) -> list[RandomForestRegressio
         )
         for part, seed in zip(parts, seeds)
     ]
-    vectors = data.train_vectors(math.ceil(data.sizes["train"] / ROWS_PER_TASK))
+    vectors = data.train_vectors(MIN_FOREST_ROWS_PER_TASK)
     return together(data.spark, *(partial(grower.fit, vectors) for grower in growers))
 
 
@@ -133,7 +138,7 @@ def forest_importances(data: TrainingSet, rule: Training) -> dict[str, float]:
 
 
 def boost(data: TrainingSet, rule: Training) -> GBTRegressionModel:
-    boosting, n_rows = rule.boosting, data.sizes["train"]
+    boosting = rule.boosting
     booster = GBTRegressor(
         maxIter=boosting.trees,
         maxDepth=boosting.depth,
@@ -142,9 +147,7 @@ def boost(data: TrainingSet, rule: Training) -> GBTRegressionModel:
         stepSize=boosting.learning_rate / 2,
         seed=rule.seed,
     )
-    cores = data.spark.sparkContext.defaultParallelism
-    busy_cores = min(cores, math.ceil(n_rows / MIN_BOOSTING_ROWS_PER_TASK))
-    return booster.fit(data.train_vectors(max(busy_cores, math.ceil(n_rows / ROWS_PER_TASK))))
+    return booster.fit(data.train_vectors(MIN_BOOSTING_ROWS_PER_TASK))
 
 
 def fit_boosting(data: TrainingSet, rule: Training) -> Model:

@@ -34,11 +34,11 @@ def _ranges(columns: list[str], settings: Settings) -> list[Limits]:
     return [limits for limits in ranges if limits.name in columns]
 
 
-def _parse(lines: DataFrame, out: Output, settings: Settings) -> tuple[DataFrame, int]:
-    """Parse the lines once and quarantine the malformed. Returns all, and the number of records."""
+def _screen(parsed: DataFrame, out: Output, settings: Settings) -> tuple[DataFrame, int]:
+    """Store parsed lines and quarantine the malformed. Returns all, and the number of records."""
     parsed, counts = measured(
         spool,
-        extend(prediction_log.parse_lines(lines), line_text="if(malformed, line_text, NULL)"),
+        extend(parsed, line_text="if(malformed, line_text, NULL)"),
         malformed="count_if(malformed)",
         records="count_if(NOT malformed)",
     )
@@ -73,7 +73,8 @@ def parse_log_lines(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Read the JSON-lines log into typed rows, skipping blank lines and marking malformed ones."""
-    return _parse(read_log_lines(spark, data_dir), Output(spark, out_dir), settings)[0]
+    parsed = prediction_log.parse_lines(read_log_lines(spark, data_dir))
+    return _screen(parsed, Output(spark, out_dir), settings)[0]
 
 
 def monitor_drift(
@@ -86,7 +87,8 @@ def monitor_drift(
     out, rule = Output(spark, out_dir), settings.monitor
     baseline = read_baseline(spark, data_dir, out_dir)
     tail = prediction_log.last_lines(read_log_lines(spark, data_dir), rule.window_rows)
-    parsed, n_records = _parse(tail, out, settings)
+    parsed = prediction_log.parse_lines(tail, whole_turbines=False)
+    parsed, n_records = _screen(parsed, out, settings)
     warn_if_few(n_records, rule)
     current = parsed.where("NOT malformed")
     columns = shared_columns(baseline, current, MONITORED)
@@ -125,7 +127,7 @@ def latest_predictions(
 
 def daily_prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the live log and the archive into a daily report of output per model version."""
-    live = prediction_log.parse_lines(read_log_lines(spark, data_dir))
+    live = prediction_log.parse_lines(read_log_lines(spark, data_dir), whole_turbines=False)
     return prediction_log.daily_output(live, read_table(spark, data_dir, "prediction_log"))
 
 

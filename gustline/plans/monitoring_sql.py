@@ -21,12 +21,14 @@ SCORED_BASELINE = f"""
 SELECT row_id, {each("{0}::DOUBLE AS {0}", INPUTS)}, score AS prediction_kw
 FROM {scored(_TRAIN_INPUTS, CHAMPION)}"""
 
-PARSED_LINES = f"SELECT * FROM {parsed_lines('log_lines')}"
+PARSED_LINES = f"SELECT * EXCLUDE (any_turbines) FROM {parsed_lines('log_lines')}"
 
 _LAST_LINES = "(SELECT * FROM log_lines ORDER BY line_no DESC LIMIT 10000)"
 
 LIVE_LOG_DRIFT = f"""
-WITH records AS (SELECT * FROM {parsed_lines(_LAST_LINES)} WHERE NOT malformed)
+WITH records AS (
+    SELECT * REPLACE (any_turbines AS num_turbines) FROM {parsed_lines(_LAST_LINES)}
+    WHERE NOT malformed)
 SELECT feature, n AS n_ref, n_cur, ref_mean, cur_mean, delta_pct, shifted, ks_d, p_value,
        coalesce(p_value < 0.05, false) AS drifted, few_rows
 FROM ({mean_shifts("records", "malformed")})

@@ -240,6 +240,7 @@ def parsed_lines(lines: str) -> str:
     SELECT line_no, json_type(document) IS DISTINCT FROM 'OBJECT' AS malformed,
            {each(json_number("{0}_json") + " AS {0}", CONDITIONS)},
            if({turbines} = floor({turbines}), TRY_CAST({turbines} AS BIGINT), NULL) AS num_turbines,
+           {turbines} AS any_turbines,
            {json_number("prediction_kw_json")} AS prediction_kw,
            if(json_type(model_version_json) = 'VARCHAR', model_version_json ->> '$', NULL)
                AS model_version,

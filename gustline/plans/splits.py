@@ -65,7 +65,7 @@ def sampled_split_drift(
     rows = scan.selectExpr("*", f"{row_position(scan)} AS position")
     sample, drawn = measured(
         pin,
-        sampling.sample_rows(rows, "position", rule).drop("position"),
+        sampling.sample_rows(rows, rule).drop("position"),
         **{split: f"count_if(split = '{split}')" for split in SPLITS},
     )
     features = with_features(sample, spec)

@@ -102,10 +102,9 @@ class Registry:
 
     def register(self, model: Model, run_key: str) -> int:
         """Add the model as a new version that is not served yet, once per `run_key`."""
-        earlier = [self.read()] if self.exists() else []
-        for versions in earlier:
-            known = versions.where(f"run_key = {quoted(run_key)}").select("version_no").first()
-            if known is not None:
+        if self._copy.exists():
+            same_run = self._copy.read().where(f"run_key = {quoted(run_key)}")
+            if known := same_run.select("version_no").first():
                 return known.version_no
         version_no = self.next_version_no()
         entry = extend(
@@ -115,7 +114,7 @@ class Registry:
             registered_at=f"TIMESTAMP_NTZ '{datetime.now(UTC):%Y-%m-%d %H:%M:%S.%f}'",
             run_key=quoted(run_key),
         )
-        self._copy.publish(union_all(*earlier, entry))
+        self._copy.publish(union_all(self.read(), entry) if self.exists() else entry)
         return version_no
 
     def promote(self, version_no: int) -> None:

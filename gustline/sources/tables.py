@@ -1,8 +1,8 @@
 """Input tables.
 
 The table `name` is the file or folder `<data_dir>/<name>.<extension>`, or else the table that a job
-stored there under that name, or else a stage of the last run. So one job's output folder can be the
-next job's data folder.
+or, failing that, a stage of the last run stored there under that name. So one job's output folder
+can be the next job's data folder.
 """
 
 from collections.abc import Callable, Sequence

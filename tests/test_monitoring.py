@@ -37,6 +37,13 @@ def test_the_monitor_reads_plain_files_and_compares_shared_columns(spark, data,
     assert ranges == [(0, 5.5), (0, 13), (0, 6), (1, 10)]
 
 
+def test_the_monitor_counts_every_finite_number_and_no_string(spark, data):
+    data.add("drift_baseline", [ENTRY])
+    write_log(data, *(ENTRY | {"num_turbines": value} for value in (2.5, 3, "100", None)))
+    turbines = by(monitoring.monitor_drift(spark, data.path), "feature")["num_turbines"]
+    assert (turbines["n_cur"], turbines["cur_mean"]) == (2, 2.75)
+
+
 def test_the_monitor_needs_a_baseline_a_log_and_a_record(spark, data):
     with pytest.raises(SourceError, match="drift_baseline"):
         monitoring.monitor_drift(spark, data.path)

@@ -117,6 +117,7 @@ def test_the_output_of_one_job_is_the_input_of_the_next(spark, export, out):
     assert scenario_store.validate_processed(spark, folder, folder).first().status == "PASS"
     assert_same_table(scenario_store.compact_scenario_store(spark, folder, folder), extracted)
     splits.split_dataset(spark, folder, folder)
+    assert splits.sampled_split_drift(spark, folder).count() == 20
     dataset = features.build_dataset(spark, folder, folder)
     assert_same_table(dataset, workflow.prepare_training_data(spark, export.path))
 
