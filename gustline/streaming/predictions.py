@@ -1,5 +1,9 @@
 """Streams that score calls, archive the prediction log, and watch it for drift."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +17,7 @@ from gustline.sources.baseline import read_baseline
 from gustline.sources.log_files import ENTRY_OPTIONS, LOG_NAME, read_entries
 from gustline.sources.models import Registry
 from gustline.sources.scratch import measured, pin
-from gustline.streaming.runner import LARGE_STATE, Streams, read_or_empty
+from gustline.streaming.runner import Streams, large_state, read_or_empty
 
 # Both are named as the monitors expect their inputs. A file sink must have its folder to itself.
 LIVE_LOG = f"live/{LOG_NAME}"
@@ -21,7 +25,18 @@ ARCHIVE = "prediction_log.parquet"
 
 
 def _first_sightings(calls: DataFrame, horizon: str | None) -> DataFrame:
-    """Each request id once: for ever, or within the horizon, beyond which a call is too late."""
+    """Each request id once: for ever, or within the horizon, beyond which a call is too late.
+
+    On a stream Spark would send every copy of a call to one task, so each block of rows drops its
+    own repeats before the shuffle.
+    """
+
+    def without_repeats(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            ids = block["request_id"]
+            yield block.take(pc.index_in(ids.unique(), value_set=ids))
+
+    calls = calls.mapInArrow(without_repeats, calls.schema)
     if horizon is None:
         return calls.dropDuplicates(["request_id"])
     timed = extend(calls, event_time="CAST(received_at AS timestamp_ltz)")
@@ -37,7 +52,7 @@ def stream_score_requests(
     calls = _first_sightings(streams.follow("api_requests"), settings.streaming.repeat_horizon)
     scored = scoring.score(requests.accepted_records(calls, settings.serving), champion)
     sink = streams.file_sink(prediction_log.log_entries(scored, champion), LIVE_LOG, "json")
-    streams.run({"scored_calls": sink.options(**ENTRY_OPTIONS)}, LARGE_STATE)
+    streams.run({"scored_calls": sink.options(**ENTRY_OPTIONS)}, large_state(spark))
     return read_entries(spark, streams.path(LIVE_LOG)).selectExpr(
         "request_id", "record_no", *INPUTS, PREDICTION, "bigint(model_version) AS version_no"
     )

@@ -14,16 +14,25 @@ from gustline.sources.tables import local_table, read_stream
 
 POLL_SECONDS = 1
 
+STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # A state of a few keys, such as splits or days, gains nothing from many stores.
-SMALL_STATE = {"spark.sql.shuffle.partitions": 2}
-
-# A state of any size lies on disk rather than on the heap, and checkpoints only what changed.
-LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+SMALL_STATE = {STATE_PARTITIONS: 2}
+
+
+def large_state(spark: SparkSession) -> dict:
+    """Options for a state of any size, which lies on disk and checkpoints only what changed.
+
+    A cluster has one store per shuffle partition. A single machine needs only one per core.
+    """
+    conf = {
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if spark.sparkContext.master.startswith("local"):
+        conf[STATE_PARTITIONS] = spark.sparkContext.defaultParallelism
+    return conf
 
 
 class Streams:
