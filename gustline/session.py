@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -32,6 +32,20 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def private_session(spark: SparkSession, conf: dict[str, object]) -> SparkSession:
+    """A copy of the session with further options, which no other job of the caller sees."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in conf.items():
+        session.conf.set(key, str(value))
+    return session
+
+
+def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same plan, to be run under the options of another session of the application."""
+    dataset = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(dataset.ofRows(spark._jsparkSession, rows._jdf.logicalPlan()), spark)
+
+
 @contextmanager
 def scoped_conf(spark: SparkSession, key: str, value: object) -> Iterator[None]:
     """Set a SQL option for a block. Where blocks overlap in threads, the last one restores it."""

@@ -52,5 +52,9 @@ class Location:
         if self.exists(name) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(self._child(name).toString())
 
+    def remove(self) -> None:
+        """Delete the folder. This is only for scratch folders that the same run has made."""
+        self._fs.delete(self._path, True)
+
     def _child(self, name: str):
         return self._path if name == "." else self._path_class(self._path, name)

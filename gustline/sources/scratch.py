@@ -9,6 +9,22 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from gustline.errors import SettingsError
 from gustline.functions.sql import named
+from gustline.session import in_session, private_session
+from gustline.sources.filesystem import Location
+
+STEP_OPTIONS = {
+    # Once a step's result is stored, its shuffle files are of no use.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A join divides the rows of a hot key among tasks, even if that costs another shuffle.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows may be large, so batches and row groups are bounded in bytes.
+    "spark.sql.execution.arrow.maxBytesPerBatch": 4 << 20,
+    "parquet.block.size": 16 << 20,
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+}
 
 _lock = threading.Lock()
 
@@ -56,3 +72,47 @@ def measured(
     observation = Observation()
     kept = keep(rows.observe(observation, *named(**aggregates)))
     return kept, observation.get
+
+
+class Workspace:
+    """The intermediate tables of a job with many steps, in a new part of the shared folder.
+
+    A table is removed when it is released, and as a context manager the workspace removes the rest
+    on exit. So the job needs the disk of its largest step, not that of all steps together.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark = spark
+        self._root = new_folder(spark, purpose)
+        self._writer = private_session(spark, STEP_OPTIONS)
+        self._folders: dict[DataFrame, str] = {}
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` now, and return them as read back."""
+        return self._store(in_session(rows, self._writer))
+
+    def keep_measured(self, rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict]:
+        """Like `keep`, with aggregates that are computed in the same pass."""
+        return measured(self._store, in_session(rows, self._writer), **aggregates)
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove those of the tables that were kept here. They cannot be read afterwards."""
+        for table in tables:
+            if table in self._folders:
+                Location(self.spark, self._folders.pop(table)).remove()
+
+    def release_all_but(self, *tables: DataFrame) -> None:
+        self.release(*(self._folders.keys() - set(tables)))
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        Location(self.spark, self._root).remove()
+
+    def _store(self, rows: DataFrame) -> DataFrame:
+        folder = f"{self._root}/{uuid.uuid4().hex}"
+        rows.write.parquet(folder)
+        stored = self.spark.read.schema(rows.schema).parquet(folder)
+        self._folders[stored] = folder
+        return stored
