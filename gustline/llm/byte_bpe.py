@@ -1,30 +1,49 @@
-"""A byte-level BPE tokenizer file, ready to be shipped to tasks and used on pieces of text."""
+"""A byte-level BPE tokenizer file, ready to be shipped to tasks and used on pieces of text.
+
+The byte-level pre-tokenizer always splits before a blank that follows anything but white space.
+What lies on one side of such a *break* has no effect on the tokens of the other.
+"""
 
 import json
 import os
 import re
 from dataclasses import dataclass
-from itertools import accumulate, filterfalse
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
 from gustline.errors import SettingsError
 from gustline.llm.arrays import unpack
 
-# The byte-level pre-tokenizer always splits where a blank or a newline follows something that is no
-# white space. What lies on one side of such a *break* has no effect on the tokens of the other.
-_BETWEEN_BREAKS = re.compile(r"(?:\s*+\S++)(?:[^\S \n]\s*+\S*+)*+|\s++")
+# The pattern of the byte-level pre-tokenizer.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+# Latin, Greek, Cyrillic, punctuation, kana, Han, Hangul and full-width forms: blocks that every
+# regular-expression engine classes alike, whatever its version of Unicode.
+SETTLED_BLOCKS = (
+    "\x00-\u052f\u1e00-\u1eff\u2000-\u20bf\u3000-\u30ff\u4e00-\u9fa5\uac00-\ud7a3\uff01-\uff9f"
+)
+_UNSETTLED = re.compile(f"[^{SETTLED_BLOCKS}]")
 
-MAX_CACHE_BYTES = 64 << 20
+SLICE_CHARS = 16_384
+_SLICE = re.compile(rf".{{1,{SLICE_CHARS}}}.*?(?:(?<=\S)(?= )|\Z)", re.DOTALL)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The content of a `tokenizers` JSON file. Only the submitting process needs the file."""
+    """The content of a `tokenizers` JSON file. Only the submitting process needs the file.
+
+    `tokens` are the bytes of each id. If `n_ranked` is not 0, merging into the smallest of that
+    many ids gives the same tokens as merging by the file's list.
+    """
 
     definition: str
+    tokens: list[bytes]
+    special: list[str]
+    n_ranked: int
 
 
 def load_vocabulary(path: str | None = None) -> Vocabulary:
@@ -35,9 +54,31 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     parts = json.loads(definition)
     splitter = parts["pre_tokenizer"] or {}
     is_lossless = splitter.get("type") == "ByteLevel" and not parts["normalizer"]
-    if not is_lossless or splitter["add_prefix_space"] or not splitter.get("use_regex", True):
+    strips = any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in parts["added_tokens"])
+    is_plain = splitter.get("use_regex", True) and not splitter.get("add_prefix_space")
+    if strips or not (is_lossless and is_plain):
         raise SettingsError(f"{path} is no byte-level BPE that leaves its text unchanged")
-    return Vocabulary(definition)
+
+    # In the file a visible Latin-1 byte stands for itself, and the others count up from U+0100.
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    stand_ins = dict(enumerate(sorted(set(range(256)) - set(visible)), 0x100))
+    tokens = {
+        number: token.translate(stand_ins).encode("latin-1", "replace")
+        for token, number in parts["model"]["vocab"].items()
+    }
+    special_ids = {token["content"]: token["id"] for token in parts["added_tokens"]}
+    tokens |= {number: token.encode() for token, number in special_ids.items()}
+    in_order = [tokens.get(number, b"") for number in range(max(tokens) + 1)]
+    return Vocabulary(definition, in_order, [*special_ids], _n_ranked(definition, parts["model"]))
+
+
+def _n_ranked(definition: str, model: dict) -> int:
+    """Ids serve as ranks if they follow the merges, and these turn each token's text into it."""
+    merged = ["".join(merge).replace(" ", "") for merge in model["merges"]]
+    ids = [model["vocab"][token] for token in merged]
+    by_merges = Tokenizer.from_str(definition).model.tokenize
+    in_order = ids == list(range(256, 256 + len(ids)))
+    return 256 + len(ids) if in_order and all(len(by_merges(t)) == 1 for t in merged) else 0
 
 
 def words_around(data: bytes, position: int, n_words: int, floor: int) -> tuple[int, int]:
@@ -59,51 +100,50 @@ def _is_break(data: bytes, blank: int) -> bool:
 
 
 class Encoder:
-    """Gives the ids of the `tokenizers` library, which it asks only for words not seen before."""
+    """Gives the ids of the `tokenizers` library.
+
+    Where the two are sure to agree it asks `tiktoken` instead, which is several times faster.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
-        # Spark runs a task per core, so the library must not start threads of its own.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
-        self.token_lengths = Decoder(vocabulary).lengths
+        self._vocabulary = vocabulary
 
     def encode(self, text: str) -> np.ndarray:
-        if self._known_bytes > MAX_CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        words = _BETWEEN_BREAKS.findall(text)
-        # The new words keep their order, so they are still separated by breaks when joined.
-        if new := list(dict.fromkeys(filterfalse(self._known.__contains__, words))):
-            self._learn(new)
-        return np.frombuffer(b"".join(map(self._known.__getitem__, words)), np.int32)
-
-    def _learn(self, words: list[str]) -> None:
-        [encoding] = self._tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)
-        ids = np.array(encoding.ids, np.int32)
-        word_ends = list(accumulate(map(len, map(str.encode, words))))
-        ends = (4 * self.token_lengths[ids].cumsum().searchsorted(word_ends, "right")).tolist()
-        packed = ids.tobytes()
-        self._known.update(zip(words, [packed[a:b] for a, b in zip([0, *ends], ends)]))
-        self._known_bytes += len(packed) + word_ends[-1] + 150 * len(words)
+        """A long text is encoded in slices that end at breaks, which bounds the memory needed."""
+        if len(text) <= SLICE_CHARS:
+            return self._encode_slice(text)
+        return np.concatenate([self._encode_slice(found[0]) for found in _SLICE.finditer(text)])
+
+    def _encode_slice(self, text: str) -> np.ndarray:
+        if (
+            self._vocabulary.n_ranked
+            and len(text) <= 2 * SLICE_CHARS
+            and not _UNSETTLED.search(text)
+            and not any(special in text for special in self._vocabulary.special)
+        ):
+            return np.array(self._by_ranks.encode_ordinary(text), np.int32)
+        return np.array(self._by_merges.encode(text, add_special_tokens=False).ids, np.int32)
+
+    @cached_property
+    def _by_ranks(self) -> tiktoken.Encoding:
+        ranks = dict(zip(self._vocabulary.tokens, range(self._vocabulary.n_ranked)))
+        return tiktoken.Encoding(
+            "byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
+
+    @cached_property
+    def _by_merges(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._vocabulary.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
 
 class Decoder:
     """The bytes of every token, special ones included."""
 
     def __init__(self, vocabulary: Vocabulary):
-        # In the file a visible Latin-1 byte stands for itself, and the others count up from U+0100.
-        visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        stand_ins = dict(enumerate(sorted(set(range(256)) - set(visible)), 0x100))
-        parts = json.loads(vocabulary.definition)
-        tokens = {
-            number: token.translate(stand_ins).encode("latin-1", "replace")
-            for token, number in parts["model"]["vocab"].items()
-        }
-        tokens |= {token["id"]: token["content"].encode() for token in parts["added_tokens"]}
-        self._tokens = pa.array([tokens.get(n, b"") for n in range(max(tokens) + 1)], pa.binary())
+        self._tokens = pa.array(vocabulary.tokens, pa.binary())
         self.lengths = np.diff(unpack(self._tokens)[1])
 
     def decode(self, ids: pa.ListArray) -> list[str]:

@@ -156,6 +156,7 @@ class ChunkJoiner:
 
     def __init__(self, vocabulary: Vocabulary):
         self._encoder = Encoder(vocabulary)
+        self._token_lengths = Decoder(vocabulary).lengths
 
     def encode(self, data: bytes, chunks: list[dict]) -> np.ndarray:
         """`chunks` are in order. Each has its `start` and `end` in bytes, and its packed `ids`."""
@@ -177,7 +178,7 @@ class ChunkJoiner:
         """
         n_words = 1
         while joins:
-            token_starts = offsets_of(self._encoder.token_lengths[ids])
+            token_starts = offsets_of(self._token_lengths[ids])
             parts, unsettled, done, n_done = [], [], 0, 0
             for join in joins:
                 if join < done:
