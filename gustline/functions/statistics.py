@@ -1,6 +1,6 @@
 """Aggregates and test statistics."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from gustline.functions.numeric import row_hash
 from gustline.functions.sql import listed
@@ -22,10 +22,20 @@ def population_std(x: str) -> str:
 
 
 def pearson(x: str, y: str) -> str:
-    """Aggregate: null if a side is constant, where the built-in `corr` fails in ANSI mode."""
-    ratio = f"try_divide(covar_pop({x}, {y}), sqrt(var_pop({x})) * sqrt(var_pop({y})))"
+    """Aggregate: null if a side is constant, where the built-in `corr` fails in ANSI mode.
+
+    A side whose squares would overflow is scaled down, which leaves the correlation as it is.
+    """
+
+    def in_range(side: str, statistic: Callable[[str], str]) -> str:
+        scaled = statistic(f"{side} * 1e-170D")
+        return f"if(max(abs(double({side}))) > 1e140D, {scaled}, {statistic(side)})"
+
+    covariance = in_range(x, lambda a: in_range(y, lambda b: f"covar_pop({a}, {b})"))
+    spreads = " * ".join(in_range(side, "stddev_pop({})".format) for side in (x, y))
+    ratio = f"nanvl(try_divide({covariance}, {spreads}), NULL)"
     varies = f"NOT {is_constant(x)} AND NOT {is_constant(y)}"
-    return f"if({varies}, greatest(-1D, least(1D, {ratio})), NULL)"
+    return f"if({varies}, {ratio} / greatest(1D, abs({ratio})), NULL)"
 
 
 def kolmogorov_tail(gap: str, n: str, m: str) -> str:

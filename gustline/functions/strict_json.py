@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from gustline.functions.numeric import is_whole
 from gustline.functions.sql import computed_once, extend, listed, quoted
+from gustline.session import in_session, private_session
 
 # A number as RFC 8259 writes it, inside a JSON string.
 QUOTED_NUMBER = r'^"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"\z'
@@ -23,13 +24,15 @@ def with_document(rows: DataFrame, text: str) -> DataFrame:
 
     Spark stops reading after the first value. So the text is parsed as the first element of a
     list that ends with the text's own hash, which only arrives in second place if nothing else
-    follows the value. Of repeated keys the last counts; this turns on the session's option for it.
+    follows the value. Of repeated keys the last counts.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    lenient = private_session(rows.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"})
     seal = f"xxhash64({text})"
     sealed = f"try_parse_json('[' || {text} || ',' || {seal} || ']')"
     intact = f"try_variant_get(document, '$[1]', 'bigint') = {seal}"
-    return extend(computed_once(rows, "document", sealed), document=f"if({intact}, document, NULL)")
+    parsed = computed_once(in_session(rows, lenient), "document", sealed)
+    parsed = in_session(parsed, rows.sparkSession, settle_functions=True)
+    return extend(parsed, document=f"if({intact}, document, NULL)")
 
 
 def _object_type(keys: Sequence[str]) -> str:

@@ -10,6 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     # A stream plans the same steps for every batch, and they outnumber the default 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -40,10 +41,17 @@ def private_session(spark: SparkSession, conf: dict[str, object]) -> SparkSessio
     return session
 
 
-def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
-    """The same plan, to be run under the options of another session of the application."""
+def in_session(rows: DataFrame, spark: SparkSession, settle_functions: bool = False) -> DataFrame:
+    """The same plan, to be run under the options of another session of the application.
+
+    With `settle_functions`, built-in functions keep the meaning that the present options give them.
+    """
+    plan = rows._jdf.logicalPlan()
+    if settle_functions:
+        rule = getattr(spark._jvm, "org.apache.spark.sql.catalyst.optimizer.ReplaceExpressions")
+        plan = rule.apply(plan)
     dataset = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
-    return DataFrame(dataset.ofRows(spark._jsparkSession, rows._jdf.logicalPlan()), spark)
+    return DataFrame(dataset.ofRows(spark._jsparkSession, plan), spark)
 
 
 @contextmanager
