@@ -41,3 +41,8 @@ def feature_values(names: Sequence[str], available: Sequence[str]) -> list[str]:
         f"double({name})" if name in available else derived_feature(name, available)
         for name in names
     ]
+
+
+def formula_texts(names: Sequence[str]) -> dict[str, Formula]:
+    """The formulas behind those of the names that are derived, to tell when one has changed."""
+    return {name: FORMULAS[name] for name in names if name in FORMULAS}

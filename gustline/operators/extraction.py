@@ -1,18 +1,17 @@
 """From nested deliveries to one row per scenario, as the field rules describe it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from gustline.columns import KEY
+from gustline.columns import DELIVERY_ORDER, KEY
 from gustline.functions.arrays import has_non_finite, reduce_array
 from gustline.functions.numeric import is_above, is_below, is_missing
-from gustline.functions.sql import all_of, extend, first_label, listed, summarize
+from gustline.functions.sql import extend, first_label, listed, struct_of, summarize
 from gustline.operators.joins import Summary, attach
 from gustline.operators.ranking import latest_per_key
 from gustline.settings import Extraction, Field
 
-# Of several deliveries of a scenario, the one that is greatest in these columns counts.
-DELIVERY_ORDER = ("exported_at", "record_id")
-
 
 def _measure(field: Field) -> str:
     if field.length:
@@ -28,10 +27,10 @@ def _is_too_low(field: Field) -> str:
     return below
 
 
-def _violations(rules: Extraction) -> list[str]:
+def _violations(rules: Extraction, columns: Sequence[str]) -> list[str]:
     """Per raw column, 'column:rule' for the first rule that it breaks, or null."""
     violations = []
-    for source in dict.fromkeys(field.source for field in rules.fields):
+    for source in rules.sources:
         fields = [field for field in rules.fields if field.source == source]
         checks = []
         if not all(field.nullable for field in fields):
@@ -39,6 +38,8 @@ def _violations(rules: Extraction) -> list[str]:
             checks.append(("missing", absent))
         if fields[0].from_array:
             checks.append(("empty", f"array_size({source}) = 0"))
+        if fields[0].from_array and "is_incomplete" in columns:
+            checks.append(("incomplete", "is_incomplete"))
         if any(field.aggregation for field in fields):
             checks.append(("not_finite", has_non_finite(source)))
         checks += [("below_min", _is_too_low(field)) for field in fields]
@@ -47,30 +48,44 @@ def _violations(rules: Extraction) -> list[str]:
     return violations
 
 
-def _is_valid(rules: Extraction) -> str:
-    return all_of(f"{violation} IS NULL" for violation in _violations(rules))
+def screen(raw: DataFrame, rules: Extraction, also_keep: str = "false") -> DataFrame:
+    """All that later steps need of each raw row, so that its arrays are read only once.
+
+    A valid delivery is reduced to its `measures`. A refused one has `violations`, and is kept
+    `whole`, as is one that meets `also_keep`. Columns that no rule knows, such as the keys, stay.
+    Works on streams too.
+    """
+    faults = f"concat_ws(',', {listed(_violations(rules, raw.columns))})"
+    measures = struct_of({f.name: f"CAST({_measure(f)} AS {f.dtype})" for f in rules.fields})
+    whole = f"struct({listed(name for name in raw.columns if name != 'doubtful_file')})"
+    screened = extend(
+        extend(raw, faults=f"if(scenario_id IS NULL, NULL, {faults})"),
+        measures=f"if(faults = '', {measures}, NULL)",
+        violations="if(faults != '', split(faults, ','), NULL)",
+        whole=f"if(faults != '' OR {also_keep}, {whole}, NULL)",
+    )
+    arrays = [name for name, kind in raw.dtypes if kind.startswith("array")]
+    return screened.drop("faults", *rules.sources, *arrays)
 
 
-def valid_scenarios(raw: DataFrame, rules: Extraction) -> DataFrame:
-    """Every delivery that keeps the rules, reduced to its measures. Works on streams too."""
-    measures = [f"CAST({_measure(f)} AS {f.dtype}) AS {f.name}" for f in rules.fields]
-    valid = raw.where(f"scenario_id IS NOT NULL AND {_is_valid(rules)}")
-    return valid.selectExpr(*KEY, *DELIVERY_ORDER, *measures)
+def valid_scenarios(screened: DataFrame) -> DataFrame:
+    """Every delivery that keeps the rules, as its measures."""
+    valid = screened.where("scenario_id IS NOT NULL AND violations IS NULL")
+    return valid.select(*KEY, *DELIVERY_ORDER, "measures.*")
 
 
-def refused_scenarios(raw: DataFrame, rules: Extraction) -> DataFrame:
-    """Every other delivery of a scenario, whole, with its `violations`. Works on streams too."""
-    refused = raw.where(f"scenario_id IS NOT NULL AND NOT {_is_valid(rules)}")
-    return extend(refused, violations=f"array_compact(array({listed(_violations(rules))}))")
+def refused_scenarios(screened: DataFrame) -> DataFrame:
+    """Every other delivery of a scenario, whole, with its `violations`."""
+    return screened.where("violations IS NOT NULL").select("whole.*", "violations")
 
 
-def latest_deliveries(deliveries: DataFrame) -> DataFrame:
-    return latest_per_key(deliveries, KEY, DELIVERY_ORDER)
+def latest_deliveries(deliveries: DataFrame, rules: Extraction) -> DataFrame:
+    return latest_per_key(deliveries, rules.primary_key, DELIVERY_ORDER)
 
 
-def winning_scenarios(raw: DataFrame, rules: Extraction) -> DataFrame:
+def winning_scenarios(screened: DataFrame, rules: Extraction) -> DataFrame:
     """One row per scenario, from its latest valid delivery. No array is shuffled."""
-    return latest_deliveries(valid_scenarios(raw, rules)).drop(*DELIVERY_ORDER)
+    return latest_deliveries(valid_scenarios(screened), rules).drop(*DELIVERY_ORDER)
 
 
 def layouts_of(rows: DataFrame) -> DataFrame:
@@ -92,29 +107,25 @@ def first_layouts(rows: DataFrame, count: int) -> DataFrame:
     return attach(rows, first, ["layout_id"], "left_semi").select(rows.columns)
 
 
-def touched_layouts(changes: DataFrame) -> Summary:
-    """A semi join with these reads only their folders of a table that is stored by layout."""
-    return Summary.of(layouts_of(changes), ["layout_id"])
+def mentioned_scenarios(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows of a table that is stored by layout, for the scenarios that occur in `changes`.
 
+    Only the folders of their layouts are opened, and of those sorted files only the pages between
+    the first and the last of their names.
+    """
+    ends = {"first": "min(scenario_id)", "last": "max(scenario_id)"}
+    layouts = summarize(changes, ["layout_id"], group_rows="count(*)", **ends)
+    touched = Summary.of(layouts, ["layout_id"], first="min(first)", last="max(last)")
+    near = stored.where(stored.scenario_id.between(touched.facts["first"], touched.facts["last"]))
+    return touched.join_to(near, "left_semi").join(changes.select(*KEY).distinct(), list(KEY))
 
-def newest_stored(stored: DataFrame) -> DataFrame:
+
+def newest_stored(stored: DataFrame, rules: Extraction) -> DataFrame:
     """One row per scenario of a table that re-runs have added to, from its highest file."""
-    return latest_per_key(stored, KEY, ["file_no"]).drop("file_no")
-
-
-def merge_scenarios(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Both tables by their unique key. An incoming row replaces all measures of a stored one."""
-    measures = listed(name for name in stored.columns if name not in KEY)
-    old = stored.selectExpr(*KEY, f"struct({measures}) AS old")
-    new = incoming.selectExpr(*KEY, f"struct({measures}) AS new")
-    merged = extend(
-        old.join(new, list(KEY), "full"),
-        measures="coalesce(new, old)",
-        change_kind=first_label([("kept", "new IS NULL"), ("inserted", "old IS NULL")], "updated"),
-    )
-    return merged.select(*KEY, "measures.*", "change_kind")
+    return latest_per_key(stored, rules.primary_key, ["file_no"])
 
 
-def absent_scenarios(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+def absent_scenarios(incoming: DataFrame, stored: DataFrame, rules: Extraction) -> DataFrame:
     """The incoming rows whose key is not stored. Repeats of a key collapse before the join."""
-    return incoming.join(stored.select(*KEY).distinct(), list(KEY), "left_anti")
+    key = list(rules.primary_key)
+    return incoming.join(stored.select(key).distinct(), key, "left_anti").select(incoming.columns)

@@ -1,6 +1,7 @@
 """The prediction log: making entries, parsing its lines, and picking the entries to look at."""
 
 from bisect import bisect_left
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -21,7 +22,6 @@ from gustline.operators.scoring import KILOWATTS_PER_MEGAWATT
 from gustline.sources.scratch import spool
 from gustline.sources.tables import local_table
 
-EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 MODEL_VERSION = "coalesce(model_version, 'unknown')"
 NEWEST_FIRST = "logged_at DESC, entry_id DESC"
 
@@ -32,23 +32,25 @@ _HOUR = f"((logged_at - {FIRST_MONDAY}) div INTERVAL 1 HOUR)"
 
 
 def log_entries(scored: DataFrame, model: Model) -> DataFrame:
-    """Scored records as the log keeps them, stamped with the version and the UTC time."""
-    return extend(
+    """Scored records as the log keeps them, with the version and the UTC time of their call."""
+    entries = extend(
         scored,
         num_turbines="try_cast(num_turbines AS bigint)",
         model_version=quoted(str(model.version_no)),
-        timestamp=f"timestampadd(MICROSECOND, unix_micros(current_timestamp()), {EPOCH})",
+        timestamp="received_at",
     )
+    return entries.drop("received_at")
 
 
-def parse_lines(lines: DataFrame, whole_turbines: bool = True) -> DataFrame:
+def parse_lines(lines: DataFrame, whole_turbines: bool = True, origin: bool = False) -> DataFrame:
     """The lines that are not blank, with `malformed` and their typed fields. Works on streams too.
 
     A line is malformed unless it is exactly one JSON object. A field of the wrong kind is null.
-    `num_turbines` is an integer, but without `whole_turbines` a number like the others.
+    `num_turbines` is an integer, but without `whole_turbines` a number like the others. With
+    `origin`, the `request_id` and `record_no` that scoring writes are read too.
     """
     filled = with_document(lines.where(r"line_text RLIKE '[^ \\t\\r\\n]'"), "line_text")
-    keys = [*MONITORED, "model_version", "timestamp"]
+    keys = [*MONITORED, "model_version", "timestamp"] + ["request_id", "record_no"] * origin
     objects = computed_once(filled, "object", document_object(keys))
     fields = {
         **{name: as_number(f"object.{name}") for name in MONITORED},
@@ -57,6 +59,9 @@ def parse_lines(lines: DataFrame, whole_turbines: bool = True) -> DataFrame:
     }
     if whole_turbines:
         fields["num_turbines"] = as_integer("object.num_turbines")
+    if origin:
+        fields["request_id"] = as_string("object.request_id")
+        fields["record_no"] = as_integer("object.record_no")
     typed = computed_once(objects, "entry", struct_of(fields))
     return typed.selectExpr(*lines.columns, "object IS NULL AS malformed", "entry.*")
 
@@ -65,9 +70,9 @@ def last_lines(lines: DataFrame, count: int) -> DataFrame:
     return newest(lines, ["line_no"], count, band=leading_bits("line_no", 16))
 
 
-def newest_entries(log: DataFrame, count: int) -> DataFrame:
+def newest_entries(log: DataFrame, count: int, ties: Sequence[str] = ("entry_id",)) -> DataFrame:
     """The newest entries by the time at which they were logged, not at which they landed."""
-    return newest(log, ["logged_at", "entry_id"], count, band=_HOUR)
+    return newest(log, ["logged_at", *ties], count, band=_HOUR)
 
 
 def weekly_windows(log: DataFrame, count: int) -> DataFrame:

@@ -89,17 +89,25 @@ def _is_suspect(column: RawColumn) -> str:
     return f"NOT {is_sound(column.name, column)}"
 
 
+def needs_a_look(columns: Sequence[RawColumn]) -> str:
+    """False only for a row that has no finding."""
+    return any_of(map(_is_suspect, columns))
+
+
 def layout_sizes(raw: DataFrame, audit: RawAudit) -> DataFrame:
     """Per layout, the number of its rows that hold a scenario."""
     return summarize(raw, ["layout_id"], n_records="count(scenario_id)").where(is_layout(audit))
 
 
-def findings(raw: DataFrame, columns: Sequence[RawColumn], audit: RawAudit) -> DataFrame:
+def findings(
+    raw: DataFrame, columns: Sequence[RawColumn], audit: RawAudit, keys: DataFrame | None = None
+) -> DataFrame:
     """One row per raw row, field and failed check, and one per layout without scenarios.
 
-    Compiled checks pass the sound rows over, so elements are counted only in the few others.
+    Compiled checks pass the sound rows over, so elements are counted only in the few others. If
+    the `keys` of all rows are given, `raw` may lack the rows that need no look.
     """
-    hollow = layout_sizes(raw, audit).where("n_records = 0")
+    hollow = layout_sizes(raw if keys is None else keys, audit).where("n_records = 0")
     hollow = hollow.selectExpr(
         "layout_id",
         "string(NULL) AS scenario_id",
@@ -112,21 +120,28 @@ def findings(raw: DataFrame, columns: Sequence[RawColumn], audit: RawAudit) -> D
     if not columns:
         return hollow
     suspects = raw.where(
-        f"scenario_id IS NOT NULL AND {any_of(map(_is_suspect, columns))} AND {is_layout(audit)}"
+        f"scenario_id IS NOT NULL AND {needs_a_look(columns)} AND {is_layout(audit)}"
     )
     failed = suspects.selectExpr(*KEY, "record_id", rows_of(_checks(columns)))
     return union_all(failed.where("n_values > 0"), hollow)
 
 
 def row_verdicts(raw: DataFrame, columns: Sequence[RawColumn]) -> DataFrame:
-    """Per raw row, its errors and warnings as 'field:check', and whether it passes."""
+    """Per raw row, its errors and warnings as 'field:check', and whether it passes.
+
+    A row without a scenario stands for a layout that has none, which is an error.
+    """
     checked = extend(raw, checks=f"array({listed(map(struct_of, _checks(columns)))})")
 
     def failed(severity: str) -> str:
         checks = f"filter(checks, c -> c.n_values > 0 AND c.severity = '{severity}')"
         return f"sort_array(transform({checks}, c -> c.field_name || ':' || c.check_name))"
 
-    verdicts = extend(checked, errors=failed("error"), warnings=failed("warning"))
+    verdicts = extend(
+        checked,
+        errors=f"if(scenario_id IS NULL, array('scenario_id:no_scenarios'), {failed('error')})",
+        warnings=f"if(scenario_id IS NULL, array(), {failed('warning')})",
+    )
     status = "if(array_size(errors) = 0, 'PASS', 'FAIL') AS status"
     return verdicts.selectExpr(*KEY, "record_id", "errors", "warnings", status)
 

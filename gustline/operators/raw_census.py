@@ -98,11 +98,14 @@ def shape_census(shapes: DataFrame, dtypes: dict[str, str], examples: int = 3) -
 
 
 def first_scenarios(raw: DataFrame, audit: RawAudit) -> DataFrame:
-    """The first delivery of the first scenario of each of the first layouts."""
+    """The first delivery of the first scenario of each of the first layouts.
+
+    A layout without scenarios gives its first row, whose `scenario_id` is null.
+    """
     chosen = first_layouts(raw.where(is_layout(audit)), audit.sampled_layouts)
-    first = f"min_by(struct({listed(raw.columns)}), struct(scenario_id, record_id))"
-    scenarios = chosen.where("scenario_id IS NOT NULL")
-    return summarize(scenarios, ["layout_id"], first=first).select("first.*")
+    order = "struct(scenario_id IS NULL, scenario_id, record_id)"
+    first = f"min_by(struct({listed(raw.columns)}), {order})"
+    return summarize(chosen, ["layout_id"], first=first).select("first.*")
 
 
 def array_heads(raw: DataFrame, elements: int = 5) -> DataFrame:

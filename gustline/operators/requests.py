@@ -28,6 +28,7 @@ from gustline.functions.strict_json import (
 from gustline.operators.scoring import score
 from gustline.settings import Limits, Serving
 
+CALL = ("request_id", "received_at")
 SINGLE, BATCH = "/predict", "/predict_batch"
 ACCEPTED = HTTPStatus.OK.value
 BAD_BATCH_SIZE = HTTPStatus.BAD_REQUEST.value
@@ -63,7 +64,7 @@ def invalid_inputs(rows: DataFrame, rule: Serving) -> DataFrame:
 
 def distinct_calls(requests: DataFrame) -> DataFrame:
     """Drop repeats before parsing, which costs far more per byte than this shuffle."""
-    return requests.select("request_id", "endpoint", "body").distinct()
+    return requests.select(*CALL, "endpoint", "body").distinct()
 
 
 def _with_records(requests: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def _with_records(requests: DataFrame) -> DataFrame:
     batch, single = document_objects(INPUTS), f"array({document_object(INPUTS)})"
     parsed = computed_once(calls, "records", f"if(endpoint = '{BATCH}', {batch}, {single})")
     no_object = f"endpoint = '{SINGLE}' AND get(records, 0) IS NULL"
-    return parsed.selectExpr("request_id", f"if({no_object}, NULL, records) AS records")
+    return parsed.selectExpr(*CALL, f"if({no_object}, NULL, records) AS records")
 
 
 def record_faults(requests: DataFrame, rule: Serving) -> DataFrame:
@@ -111,11 +112,11 @@ def _checked_records(requests: DataFrame, rule: Serving) -> DataFrame:
         WHEN array_size(inputs) NOT BETWEEN 1 AND {rule.max_batch} THEN {BAD_BATCH_SIZE}
         ELSE {ACCEPTED} END"""
     records = computed_once(calls, "status_code", status).selectExpr(
-        "request_id",
+        *CALL,
         "status_code",
         f"posexplode_outer(if(status_code = {ACCEPTED}, inputs, NULL)) AS (record_no, record)",
     )
-    return records.select("request_id", "status_code", "record_no", "record.*")
+    return records.select(*CALL, "status_code", "record_no", "record.*")
 
 
 def accepted_records(requests: DataFrame, rule: Serving) -> DataFrame:
@@ -138,9 +139,7 @@ def answer_calls(requests: DataFrame, model: Model, rule: Serving) -> DataFrame:
     """
     records = score(_checked_records(requests, rule), model)
     record = f"if(record_no IS NULL, NULL, struct(record_no, {listed(INPUTS)}, {PREDICTION}))"
-    return summarize(
-        records, ["request_id", "status_code"], records=f"sort_array(collect_list({record}))"
-    )
+    return summarize(records, [*CALL, "status_code"], records=f"sort_array(collect_list({record}))")
 
 
 def responses(answers: DataFrame, model: Model) -> DataFrame:

@@ -33,7 +33,7 @@ def audit_table(table: DataFrame, rules: Extraction) -> DataFrame:
         [],
         total_rows="count(*)",
         files_checked="count(DISTINCT file)",
-        duplicate_primary_keys=f"count(*) - count(DISTINCT struct({listed(KEY)}))",
+        duplicate_primary_keys=f"count(*) - count(DISTINCT struct({listed(rules.primary_key)}))",
         null_violations=total(missing),
         range_violations=total([is_outside(field.name, field) for field in numbers]),
         dtype_violations=f"{len(mistyped_columns(table, declared))}L",
@@ -50,14 +50,14 @@ def audit_table(table: DataFrame, rules: Extraction) -> DataFrame:
     return extend(counts, first_failure=first_failure, status=status)
 
 
-def repeated_keys(stored: DataFrame, measures: Sequence[str]) -> DataFrame:
+def repeated_keys(stored: DataFrame, rules: Extraction) -> DataFrame:
     """Per key with more than one row: its files, and how many different versions they hold.
 
     A file holds one version of a key, so the files of the versions add up to the files of the key.
     """
     variants = summarize(
         stored,
-        [*KEY, *measures],
+        [*dict.fromkeys([*rules.primary_key, *rules.measures])],
         n_rows="count(*)",
         n_files="count(DISTINCT file_no)",
         first_file="min(file_no)",
@@ -65,7 +65,7 @@ def repeated_keys(stored: DataFrame, measures: Sequence[str]) -> DataFrame:
     )
     keys = summarize(
         variants,
-        KEY,
+        rules.primary_key,
         n_rows="sum(n_rows)",
         n_files="sum(n_files)",
         first_file="min(first_file)",

@@ -1,15 +1,16 @@
 """Fitting the four candidate regressors. Trees are grown by Spark ML on all train rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (
-    GBTRegressionModel,
-    GBTRegressor,
+    DecisionTreeRegressionModel,
+    DecisionTreeRegressor,
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
@@ -19,6 +20,7 @@ from gustline.columns import LABEL, SPLITS
 from gustline.errors import DataQualityError
 from gustline.functions.features import feature_values
 from gustline.functions.model import Model, Tree
+from gustline.functions.sql import double, extend, summarize
 from gustline.operators.least_squares import least_squares
 from gustline.session import together
 from gustline.settings import Training
@@ -37,6 +39,9 @@ MIN_FOREST_ROWS_PER_TASK = 500_000
 MIN_BOOSTING_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 4_000_000
 
+# Boosting stores its residuals after this many trees, so a round walks at most that many.
+TREES_PER_CHECKPOINT = 10
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -65,25 +70,28 @@ class TrainingSet:
     def features(self) -> list[str]:
         return feature_values(self.feature_names, self.rows.columns)
 
+    @property
+    def named_features(self) -> list[str]:
+        return [f"{sql} AS {name}" for sql, name in zip(self.features, self.feature_names)]
+
     def split(self, name: str) -> DataFrame:
         return self.rows.where(f"split = '{name}'")
 
     def vectors(self, rows: DataFrame) -> DataFrame:
         """The `features` and `label` columns that Spark ML expects."""
-        columns = [f"{sql} AS {name}" for sql, name in zip(self.features, self.feature_names)]
         assembler = VectorAssembler(inputCols=list(self.feature_names), outputCol="features")
-        assembled = assembler.transform(rows.selectExpr(*columns, f"double({LABEL}) AS label"))
-        return assembled.select("features", "label")
+        columns = rows.selectExpr(*self.named_features, f"double({LABEL}) AS label")
+        return assembler.transform(columns).select("features", "label")
 
-    def train_vectors(self, min_rows_per_task: int) -> DataFrame:
+    def train_vectors(self, rule: Training, min_rows_per_task: int) -> DataFrame:
         """The train rows in a fixed order, so a retried task draws the same bootstrap samples.
 
         Similar rows come together. They reach the same nodes, whose histograms then stay in the
         processor's cache.
         """
-        n_rows, cores = self.sizes["train"], self.spark.sparkContext.defaultParallelism
-        busy_cores = min(cores, math.ceil(n_rows / min_rows_per_task))
-        tasks = max(busy_cores, math.ceil(n_rows / MAX_ROWS_PER_TASK))
+        n_rows = self.sizes["train"]
+        wanted = min(rule.tasks, math.ceil(n_rows / min_rows_per_task))
+        tasks = max(wanted, math.ceil(n_rows / MAX_ROWS_PER_TASK))
         similar = [name for name in ("num_turbines", "wind_speed") if name in self.rows.columns]
         rows = self.split("train").repartition(tasks, "row_id")
         return pin(self.vectors(rows.sortWithinPartitions(*similar, "row_id")))
@@ -119,7 +127,7 @@ def grow_forest(data: TrainingSet, rule: Training) -> list[RandomForestRegressio
         )
         for part, seed in zip(parts, seeds)
     ]
-    vectors = data.train_vectors(MIN_FOREST_ROWS_PER_TASK)
+    vectors = data.train_vectors(rule, MIN_FOREST_ROWS_PER_TASK)
     return together(data.spark, *(partial(grower.fit, vectors) for grower in growers))
 
 
@@ -137,34 +145,52 @@ def forest_importances(data: TrainingSet, rule: Training) -> dict[str, float]:
     return dict(zip(data.feature_names, (total / (total.sum() or 1.0)).tolist()))
 
 
-def boost(data: TrainingSet, rule: Training) -> GBTRegressionModel:
-    boosting = rule.boosting
-    booster = GBTRegressor(
-        maxIter=boosting.trees,
-        maxDepth=boosting.depth,
-        maxBins=boosting.bins,
-        # Spark ML fits each tree to twice the residual, so this adds `learning_rate` of it.
-        stepSize=boosting.learning_rate / 2,
-        seed=rule.seed,
-    )
-    return booster.fit(data.train_vectors(MIN_BOOSTING_ROWS_PER_TASK))
+def boost(data: TrainingSet, rule: Training) -> tuple[float, list[DecisionTreeRegressionModel]]:
+    """The mean label, and trees of which each fits what the shrunk trees before it have left.
+
+    Spark ML's own booster is not used, since it starts from a whole tree that it does not shrink.
+    """
+    boosting, trees = rule.boosting, []
+    rows = data.train_vectors(rule, MIN_BOOSTING_ROWS_PER_TASK)
+    mean = rows.selectExpr("avg(label)").first()[0]
+    rows = extend(rows, label=f"label - {double(mean)}")
+    grower = DecisionTreeRegressor(maxDepth=boosting.depth, maxBins=boosting.bins)
+    residual = f"label - {double(boosting.learning_rate)} * prediction AS label"
+    for seed in np.random.SeedSequence(rule.seed).generate_state(boosting.trees).tolist():
+        if trees:
+            rows = trees[-1].transform(rows).selectExpr("features", residual)
+            rows = rows if len(trees) % TREES_PER_CHECKPOINT else pin(rows)
+        trees.append(grower.setSeed(seed).fit(rows))
+    return mean, trees
 
 
 def fit_boosting(data: TrainingSet, rule: Training) -> Model:
-    boosted = boost(data, rule)
-    trees = map(Tree.scaled, _export_trees(data.spark, boosted), boosted.treeWeights)
-    return Model("gboost", data.feature_names, trees=tuple(trees))
+    mean, grown = boost(data, rule)
+    trees = tuple(_export_tree(tree).scaled(rule.boosting.learning_rate) for tree in grown)
+    return Model("gboost", data.feature_names, intercept=mean, trees=trees)
 
 
 def boosting_errors(data: TrainingSet, rule: Training) -> dict[str, list[float | None]]:
     """For train and validation, the root mean squared error after each tree."""
-    boosted = boost(data, rule)
+    model = fit_boosting(data, rule)
+
+    def squared_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(len(model.trees))
+        for batch in batches:
+            columns = np.stack([column.to_numpy() for column in batch.columns])
+            residuals = columns[-1] - model.intercept
+            for tree_no, tree in enumerate(model.trees):
+                residuals -= tree.predict(columns[:-1])
+                totals[tree_no] += residuals @ residuals
+        yield pa.record_batch({"tree_no": np.arange(len(totals)), "total": totals})
 
     def errors(split: str) -> list[float | None]:
         if not data.sizes[split]:
             return [None] * rule.boosting.trees
-        squared = boosted.evaluateEachIteration(data.vectors(data.split(split)), "squared")
-        return [math.sqrt(error) for error in squared]
+        rows = data.split(split).selectExpr(*data.named_features, f"double({LABEL}) AS label")
+        parts = rows.mapInArrow(squared_errors, "tree_no long, total double")
+        totals = sorted(summarize(parts, ["tree_no"], total="sum(total)").collect())
+        return [math.sqrt(total / data.sizes[split]) for _, total in totals]
 
     return {split: errors(split) for split in ("train", "validation")}
 
@@ -180,9 +206,7 @@ def fit_candidates(data: TrainingSet, rule: Training) -> list[Model]:
     )
 
 
-def _export_trees(
-    spark: SparkSession, ensemble: RandomForestRegressionModel | GBTRegressionModel
-) -> list[Tree]:
+def _export_trees(spark: SparkSession, ensemble: RandomForestRegressionModel) -> list[Tree]:
     """The trees of a Spark ML model, read from the node table that it saves.
 
     A bootstrap sample of a handful of rows can be empty. Its tree would predict 0, and is left out.
@@ -209,6 +233,21 @@ def _export_trees(
     return [_complete_tree(tree) for tree in trees if tree["rows_drawn"][0]]
 
 
+def _export_tree(tree: DecisionTreeRegressionModel) -> Tree:
+    """A single small tree, read node by node. A leaf fills all places below it."""
+    level, feature_nos, thresholds = [tree._java_obj.rootNode()], [], []
+    for _ in range(tree.depth):
+        below = []
+        for node in level:
+            split = node.split() if node.toString().startswith("InternalNode") else None
+            feature_nos.append(split.featureIndex() if split else 0)
+            thresholds.append(split.threshold() if split else 0.0)
+            below += [node.leftChild(), node.rightChild()] if split else [node, node]
+        level = below
+    leaves = np.array([leaf.prediction() for leaf in level])
+    return Tree(np.array(feature_nos, np.int32), np.array(thresholds, float), leaves)
+
+
 def _complete_tree(nodes: dict[str, np.ndarray]) -> Tree:
     """Lay linked nodes out level by level, until a level holds only leaves."""
     inner, level = np.zeros(0, np.intp), np.zeros(1, np.intp)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from gustline.columns import CONDITIONS, KEY
 from gustline.functions.arrays import reduce_array
 from gustline.functions.numeric import is_finite
-from gustline.functions.sql import listed, summarize
+from gustline.functions.sql import extend, listed, summarize
+from gustline.operators.joins import attach
 from gustline.operators.ranking import latest_per_key
 from gustline.settings import AGGREGATIONS
 
@@ -72,6 +73,20 @@ def nest_readings(readings: DataFrame) -> DataFrame:
     )
 
 
+def flag_lost_turbines(nested: DataFrame) -> DataFrame:
+    """Add `is_incomplete`: the turbine numbers have a gap, or end before they do in most scenarios.
+
+    The power of such a scenario is that of a part of the farm, and would be a wrong label.
+    """
+    sized = extend(nested, size="array_max(turbine_nos) + 1L")
+    sizes = summarize(sized, ["layout_id", "size"], n="count(*)")
+    usual = "max_by(size, struct(n, size))"
+    farms = summarize(sizes, ["layout_id"], farm_size=usual, group_rows="sum(n)")
+    lost = "turbine_nos[0] != 0 OR array_size(turbine_nos) < greatest(size, farm_size)"
+    flagged = extend(attach(sized, farms, ["layout_id"]), is_incomplete=lost)
+    return flagged.select(*nested.columns, "is_incomplete")
+
+
 def scenario_totals(current: DataFrame) -> DataFrame:
     """Per scenario of `current_readings`, its turbines and their power, unless one is bad."""
     n_bad = f"count_if(NOT {is_finite('turbine_power')})"

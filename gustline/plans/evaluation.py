@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gustline.columns import INPUTS
 from gustline.functions.model import Model
-from gustline.functions.sql import extend
+from gustline.functions.sql import extend, union_all
 from gustline.operators import evaluation, pairing, scoring
 from gustline.operators.ranking import number_rows
 from gustline.plans.training import read_training_tables
@@ -62,15 +62,14 @@ def champion_gate(
 ) -> DataFrame:
     """Gate the best model of each run, and give a version number to the runs that pass.
 
-    They are appended to the table `registered_runs`. A run that is there already keeps its number.
+    They are appended to the table `registered_runs`. A run that is there already, because it was
+    gated before or because training registered it, keeps its number.
     """
     registry = Registry(data_dir, Output(spark, out_dir))
     cards = _scorecards(read_table(spark, data_dir, "candidate_predictions"), settings)
     runs = pin(evaluation.winners(cards, ["run_id"]))
 
-    new = runs.where("passed")
-    if registry.runs.exists():
-        new = new.join(registry.runs.read(), "run_id", "left_anti")
+    new = registry.numbered(runs).where("passed AND version_no IS NULL")
     numbered, _ = number_rows(new, ["run_id"])
     registry.runs.append(
         numbered.selectExpr(
@@ -81,16 +80,21 @@ def champion_gate(
             "val_smape",
         )
     )
-    versions = registry.runs.read().selectExpr("run_id", "version_no AS new_version_no")
-    return runs.join(versions, "run_id", "left")
+    versioned = extend(registry.numbered(runs), new_version_no="if(passed, version_no, NULL)")
+    return versioned.drop("version_no")
 
 
 def backtest_registry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Evaluate every registered version on the current labelled data, to choose a champion."""
-    models = Registry(data_dir, Output(spark, out_dir)).models()
-    outputs = _outputs_on_labelled_rows(spark, data_dir, models)
-    metrics = evaluation.metrics(outputs, ["version_no", "split"])
-    return metrics.drop("mean_residual", "std_residual")
+    """Evaluate every registered version on the current labelled data, to choose a champion.
+
+    The versions are scored in groups of bounded size, with one pass over the rows for each.
+    """
+    parts = []
+    for models in Registry(data_dir, Output(spark, out_dir)).model_groups():
+        parts[-1:] = map(pin, parts[-1:])
+        outputs = _outputs_on_labelled_rows(spark, data_dir, models)
+        parts.append(evaluation.metrics(outputs, ["version_no", "split"]))
+    return union_all(*parts).drop("mean_residual", "std_residual")
 
 
 def champion_error_by_layout(

@@ -1,5 +1,7 @@
 """Jobs that derive features, gate them layout by layout, and make the model-ready dataset."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.columns import LABEL
@@ -11,7 +13,7 @@ from gustline.settings import DEFAULTS, FeatureSpec, Settings
 from gustline.sources.schemas import dataset_schemas
 from gustline.sources.scratch import pin, spool
 from gustline.sources.store import Output, Table
-from gustline.sources.tables import read_as_stored, read_table
+from gustline.sources.tables import find_table, read_as_stored, read_table
 
 # How far the rank of an estimated quartile may lie from the true one, as a share of the values.
 QUARTILE_RANK_ERROR = 0.001
@@ -92,6 +94,18 @@ def _feature_table(spark: SparkSession, data_dir: str, settings: Settings) -> Da
     return features.feature_table(scenarios, settings.features)
 
 
+def _stored_features(
+    spark: SparkSession, data_dir: str, names: Sequence[str], settings: Settings
+) -> DataFrame:
+    """The first of these tables that an earlier stage has stored, or else features derived now."""
+    name = next((name for name in names if find_table(spark, data_dir, name)), None)
+    if name is None:
+        return _feature_table(spark, data_dir, settings)
+    stored = read_as_stored(spark, data_dir, name, settings)
+    features.require_feature_table(stored, settings.features)
+    return stored
+
+
 def build_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -103,10 +117,12 @@ def build_features(
 def validate_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Store the layouts that pass the feature gate, profile them, and give a verdict per split."""
+    """Store the layouts that pass the feature gate, profile them, and give a verdict per split.
+
+    It gates the table of `build_features` if there is one, and fails on an absent or extra column.
+    """
     out, spec = Output(spark, out_dir), settings.features
-    table = _feature_table(spark, data_dir, settings)
-    features.require_feature_table(table, spec)
+    table = _stored_features(spark, data_dir, ["features"], settings)
     verdicts = pin(feature_gate.layout_verdicts(table, settings))
 
     def store_and_profile() -> DataFrame:
@@ -135,8 +151,11 @@ def validate_features(
 def build_dataset(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Store the passing layouts as input and target tables, in kilowatts and 32-bit floats."""
-    table = _feature_table(spark, data_dir, settings)
+    """Store the passing layouts as input and target tables, in kilowatts and 32-bit floats.
+
+    It starts from the table of `validate_features` or else `build_features`, if there is one.
+    """
+    table = _stored_features(spark, data_dir, ["validated_features", "features"], settings)
     verdicts = pin(feature_gate.layout_verdicts(table, settings))
     return write_dataset(table, verdicts, Output(spark, out_dir), settings)
 

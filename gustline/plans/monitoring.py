@@ -49,6 +49,25 @@ def _screen(parsed: DataFrame, out: Output, settings: Settings) -> tuple[DataFra
     return parsed.drop("line_text"), counts["records"]
 
 
+def compare_with_baseline(
+    baseline: DataFrame, current: DataFrame, settings: Settings
+) -> tuple[DataFrame, dict]:
+    """Each shared column by mean and by distribution: as a table, and with quality for a report."""
+    rule, columns = settings.monitor, shared_columns(baseline, current, MONITORED)
+    means = [drift.feature_means(side, [], columns) for side in (baseline, current)]
+    shifts, tests, quality = together(
+        baseline.sparkSession,
+        lambda: pin(drift.mean_shifts(*means, rule)),
+        lambda: drift.compare_distributions(baseline, current, columns, rule),
+        lambda: drift.compare_quality(baseline, current, _ranges(columns, settings)).collect(),
+    )
+    both = with_feature_facts(tests, shifts.drop("n_cur"))
+    by_mean = ["ref_mean", "cur_mean", "delta_pct", "shifted"]
+    by_distribution = ["ks_d", "p_value", "drifted"]
+    report = pin(both.select("feature", "n_ref", "n_cur", *by_mean, *by_distribution, "few_rows"))
+    return report, {"features": sorted(report.collect()), "quality": sorted(quality)}
+
+
 def _baseline_and_log(
     spark: SparkSession, data_dir: str, out_dir: str | None
 ) -> tuple[DataFrame, DataFrame, list[str]]:
@@ -86,28 +105,13 @@ def monitor_drift(
     """
     out, rule = Output(spark, out_dir), settings.monitor
     baseline = read_baseline(spark, data_dir, out_dir)
-    tail = prediction_log.last_lines(read_log_lines(spark, data_dir), rule.window_rows)
+    lines = read_log_lines(spark, data_dir, at_least=rule.window_rows)
+    tail = prediction_log.last_lines(lines, rule.window_rows)
     parsed = prediction_log.parse_lines(tail, whole_turbines=False)
     parsed, n_records = _screen(parsed, out, settings)
+    report, details = compare_with_baseline(baseline, parsed.where("NOT malformed"), settings)
     warn_if_few(n_records, rule)
-    current = parsed.where("NOT malformed")
-    columns = shared_columns(baseline, current, MONITORED)
-
-    means = [drift.feature_means(side, [], columns) for side in (baseline, current)]
-    shifts, tests, quality = together(
-        spark,
-        lambda: pin(drift.mean_shifts(*means, rule)),
-        lambda: drift.compare_distributions(baseline, current, columns, rule),
-        lambda: drift.compare_quality(baseline, current, _ranges(columns, settings)).collect(),
-    )
-    both = with_feature_facts(tests, shifts.drop("n_cur"))
-    by_mean = ["ref_mean", "cur_mean", "delta_pct", "shifted"]
-    by_distribution = ["ks_d", "p_value", "drifted"]
-    report = pin(both.select("feature", "n_ref", "n_cur", *by_mean, *by_distribution, "few_rows"))
-    out.write_report(
-        "drift",
-        {"records": n_records, "features": sorted(report.collect()), "quality": sorted(quality)},
-    )
+    out.write_report("drift", {"records": n_records, **details})
     return report
 
 

@@ -3,6 +3,7 @@
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from gustline.columns import KEY
 from gustline.errors import SPARK_ERRORS, SourceError
@@ -13,6 +14,7 @@ from gustline.operators.schema_checks import require_columns
 from gustline.plans.policy import log, object_to
 from gustline.session import together
 from gustline.settings import DEFAULTS, Settings
+from gustline.sources.export import DOUBTFUL_FILES, require_in_files, with_doubtful_file
 from gustline.sources.filesystem import Location
 from gustline.sources.schemas import input_schemas
 from gustline.sources.scratch import measured, spool
@@ -26,12 +28,32 @@ def landed_table(out: Output, settings: Settings) -> Table:
     return out.table("raw_scenarios", input_schemas(settings)["raw_scenarios"])
 
 
+def _whole_export(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The declared columns and all further ones. It fails if a required column is absent."""
+    declared = read_table(spark, data_dir, "raw_scenarios", settings)
+    source = require_table(spark, data_dir, "raw_scenarios")
+    if source.format != "parquet":
+        return declared
+    optional = [column.name for column in settings.raw_audit.columns if not column.required]
+    required = declared.drop(*optional).columns
+    stored = spark.read.parquet(source.path, mergeSchema=True)
+    require_columns(stored, required)
+    further = stored.drop(*declared.columns).schema
+    if not further:
+        return declared
+    # A further column may be a required one that only some of the files have renamed.
+    whole = spark.read.schema(StructType([*declared.schema, *further])).parquet(source.path)
+    doubtful = with_doubtful_file(whole, required).selectExpr(DOUBTFUL_FILES).first()[0]
+    require_in_files(spark, doubtful, required)
+    return whole
+
+
 def land(data_dir: str, out: Output, settings: Settings) -> DataFrame:
     """Copy the export to the output folder. An attempt that fails leaves nothing visible."""
     rule, table = settings.landing, landed_table(out, settings)
     for attempt in range(1, rule.attempts + 1):
         try:
-            return table.publish(read_table(out.spark, data_dir, "raw_scenarios", settings))
+            return table.publish(_whole_export(out.spark, data_dir, settings))
         except (SourceError, *SPARK_ERRORS) as error:
             if attempt == rule.attempts:
                 raise SourceError(f"Landing failed in all {attempt} attempts") from error
@@ -43,13 +65,20 @@ def source_bytes(spark: SparkSession, data_dir: str) -> int:
     return Location(spark, require_table(spark, data_dir, "raw_scenarios").path).size()
 
 
-def audit(raw: DataFrame, n_bytes: int, out: Output, settings: Settings) -> DataFrame:
-    """Store the findings per layout and the report `raw_audit`, and return the findings."""
+def audit(
+    raw: DataFrame, n_bytes: int, out: Output, settings: Settings, screened: DataFrame | None = None
+) -> DataFrame:
+    """Store the findings per layout and the report `raw_audit`, and return the findings.
+
+    If extraction has `screened` the rows and kept those that need a look, `raw` is not read again.
+    """
     rules = settings.raw_audit
+    keys = raw if screened is None else screened
+    suspects = raw if screened is None else screened.where("whole IS NOT NULL").select("whole.*")
     require_columns(raw, ["record_id", *KEY])
     columns, faults = raw_audit.check_columns(raw, rules)
     sizes = summarize(
-        raw_audit.layout_sizes(raw, rules),
+        raw_audit.layout_sizes(keys, rules),
         [],
         layouts="count(*)",
         records="coalesce(sum(n_records), 0)",
@@ -60,7 +89,7 @@ def audit(raw: DataFrame, n_bytes: int, out: Output, settings: Settings) -> Data
         out.spark,
         lambda: measured(
             lambda rows: out.publish("raw_findings", rows),
-            raw_audit.tally_findings(raw_audit.findings(raw, columns, rules)),
+            raw_audit.tally_findings(raw_audit.findings(suspects, columns, rules, keys)),
             **{s: f"coalesce(sum(if(severity = '{s}', n_findings, 0)), 0)" for s in SEVERITIES},
         ),
         lambda: sizes.collect()[0],
@@ -180,7 +209,8 @@ def sample_raw_slices(
 ) -> DataFrame:
     """Spot-check a delivery: the first scenario of the first ten layouts, with its array heads."""
     raw = read_table(spark, data_dir, "raw_scenarios", settings)
-    return raw_census.array_heads(raw_census.first_scenarios(raw, settings.raw_audit))
+    first = raw_census.first_scenarios(raw, settings.raw_audit)
+    return raw_census.array_heads(first.where("scenario_id IS NOT NULL"))
 
 
 def validate_raw_sample(
@@ -188,7 +218,8 @@ def validate_raw_sample(
 ) -> DataFrame:
     """Audit the first scenario of the first ten layouts, and give a verdict on each.
 
-    A fault of the whole export, such as a wrong unit, shows here in a few readable rows.
+    A fault of the whole export, such as a wrong unit, shows here in a few readable rows. A layout
+    without scenarios fails.
     """
     raw, rules = read_table(spark, data_dir, "raw_scenarios", settings), settings.raw_audit
     return raw_audit.row_verdicts(raw_census.first_scenarios(raw, rules), rules.columns)

@@ -97,7 +97,12 @@ SELECT first.layout_id, first.scenario_id, record_id,
 FROM ({FIRST_SCENARIOS}) AS first
 LEFT JOIN (SELECT record_id, severity, field_name || ':' || check_name AS finding FROM {_FINDINGS})
 USING (record_id)
-GROUP BY 1, 2, 3"""
+GROUP BY 1, 2, 3
+UNION ALL
+SELECT layout_id, NULL, record_id, ['scenario_id:no_scenarios'], [], 'FAIL'
+FROM (SELECT layout_id, min(record_id) AS record_id, count(scenario_id) AS n FROM raw_scenarios
+      WHERE starts_with(layout_id, 'Layout') GROUP BY layout_id ORDER BY layout_id LIMIT 10)
+WHERE n = 0"""
 
 REDUCED_POWER = """
 SELECT record_id, layout_id, scenario_id, len(power) AS num_turbines,

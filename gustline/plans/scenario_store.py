@@ -1,61 +1,112 @@
 """Jobs that fill, update and check the scenario table: a row per scenario, a folder per layout."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gustline.columns import KEY
+from gustline.columns import DELIVERY_ORDER, KEY
 from gustline.errors import DataQualityError, SourceError
 from gustline.functions.numeric import finite
-from gustline.functions.sql import extend, first_label, summarize, union_all
+from gustline.functions.sql import extend, first_label, listed, summarize, union_all
 from gustline.operators import extraction, table_audit, turbines
+from gustline.operators.schema_checks import require_columns
 from gustline.plans.policy import checked, log, object_to
 from gustline.settings import DEFAULTS, Settings
+from gustline.sources.export import DOUBTFUL_FILES, require_in_files, with_doubtful_file
 from gustline.sources.schemas import scenario_schema
-from gustline.sources.scratch import measured, pin, spool
+from gustline.sources.scratch import Workspace, pin
 from gustline.sources.store import Output, Table
 from gustline.sources.tables import read_as_stored, read_table
 
-BY_LAYOUT = {"partition_by": "layout_id", "sort_by": ("scenario_id",)}
+
+class Screened(NamedTuple):
+    """Stored rows of `extraction.screen`."""
+
+    rows: DataFrame
+    n_refused: int
+
+
+def storage(settings: Settings) -> dict:
+    """How tables of scenarios are laid out."""
+    rules = settings.extraction
+    return {
+        "partition_by": rules.partition_key,
+        "sort_by": rules.primary_key,
+        "options": {"compression": rules.compression},
+    }
 
 
 def scenario_table(out: Output, settings: Settings) -> Table:
-    return out.table("stored_scenarios", scenario_schema(settings.extraction), **BY_LAYOUT)
+    """`file_no` rises with every update, so it tells which of two rows of a scenario is newer."""
+    schema = f"{scenario_schema(settings.extraction)}, file_no int"
+    return out.table("stored_scenarios", schema, **storage(settings))
+
 
+def needed_columns(settings: Settings) -> list[str]:
+    """The columns of the export without which nothing can be extracted."""
+    return [*KEY, *DELIVERY_ORDER, *settings.extraction.sources]
 
-def quarantine(raw: DataFrame, out: Output, settings: Settings) -> tuple[DataFrame, int]:
-    """Store the deliveries that break a field rule, and return them with their number."""
-    refused, counts = measured(
-        lambda rows: out.publish("quarantined_scenarios", rows),
-        extraction.refused_scenarios(raw, settings.extraction),
-        n="count(*)",
+
+def watched(scan: DataFrame, settings: Settings) -> DataFrame:
+    """A batch or stream scan of the export, prepared for `screen_once` to find absent columns."""
+    return with_doubtful_file(scan, needed_columns(settings))
+
+
+def read_export(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    return watched(read_table(spark, data_dir, "raw_scenarios", settings), settings)
+
+
+def screen_once(
+    raw: DataFrame, work: Workspace, settings: Settings, also_keep: str = "false"
+) -> Screened:
+    """The only pass over the arrays. If a file lacks a column, it fails before any write."""
+    rows, found = work.keep_measured(
+        extraction.screen(raw, settings.extraction, also_keep),
+        n_refused="count(violations)",
+        **({"files": DOUBTFUL_FILES} if "doubtful_file" in raw.columns else {}),
     )
-    return refused, counts["n"]
+    require_in_files(work.spark, found.get("files", []), needed_columns(settings))
+    return Screened(rows, found["n_refused"])
+
 
+def in_scope(raw: DataFrame, settings: Settings) -> DataFrame:
+    """All rows, or in development mode those of the first layouts."""
+    limit = settings.extraction.layout_limit
+    return extraction.first_layouts(raw, limit) if limit else raw
 
-def _screen(raw: DataFrame, out: Output, settings: Settings) -> int:
-    """Quarantine bad deliveries, object to them, and return their number."""
-    _, n_refused = quarantine(raw, out, settings)
-    object_to(n_refused, "Deliveries that break the field rules", settings)
-    return n_refused
+
+def _quarantine(screened: Screened, out: Output) -> DataFrame:
+    return out.publish("quarantined_scenarios", extraction.refused_scenarios(screened.rows))
+
+
+def _set_aside(screened: Screened, out: Output, settings: Settings) -> None:
+    _quarantine(screened, out)
+    object_to(screened.n_refused, "Deliveries that break the field rules", settings)
 
 
 def extract(raw: DataFrame, out: Output, settings: Settings) -> DataFrame:
     """Publish the scenario table, its quarantine and the report `extraction`."""
-    rules = settings.extraction
-    if rules.development_mode:
-        raw = extraction.first_layouts(raw, rules.max_layouts)
+    with Workspace(out.spark, "extraction") as work:
+        return extract_screened(screen_once(in_scope(raw, settings), work, settings), out, settings)
+
+
+def extract_screened(screened: Screened, out: Output, settings: Settings) -> DataFrame:
+    rules, n_refused = settings.extraction, screened.n_refused
 
     def store() -> tuple[DataFrame, int]:
-        stored = scenario_table(out, settings).publish(extraction.winning_scenarios(raw, rules))
+        winners = extend(extraction.winning_scenarios(screened.rows, rules), file_no="0")
+        stored = scenario_table(out, settings).publish(winners).drop("file_no")
         return stored, stored.count()
 
-    n_refused, (scenarios, n_written), counts = checked(
+    _, (scenarios, n_written), counts = checked(
         out.spark,
         settings,
-        lambda: _screen(raw, out, settings),
+        lambda: _set_aside(screened, out, settings),
         store,
-        lambda: extraction.delivery_counts(raw).collect()[0],
+        lambda: extraction.delivery_counts(screened.rows).collect()[0],
     )
     if counts.layouts_without_scenarios:
         log.warning("Layouts without scenarios: %d", counts.layouts_without_scenarios)
@@ -89,23 +140,27 @@ def _started_table(data_dir: str, out: Output, settings: Settings, unique: bool)
     table = scenario_table(out, settings)
     if not table.exists():
         stored = read_table(out.spark, data_dir, "stored_scenarios", settings)
-        table.publish(extraction.newest_stored(stored) if unique else stored.drop("file_no"))
+        table.publish(extraction.newest_stored(stored, settings.extraction) if unique else stored)
     return table
 
 
-def _table_and_delivery(
+@contextmanager
+def _update(
     data_dir: str, out: Output, settings: Settings, unique: bool = False
-) -> tuple[Table, DataFrame]:
-    """The table to be updated, and the winning scenarios of the export."""
-    raw = read_table(out.spark, data_dir, "raw_scenarios", settings)
-    _, table, winners = checked(
-        out.spark,
-        settings,
-        lambda: _screen(raw, out, settings),
-        lambda: _started_table(data_dir, out, settings, unique),
-        lambda: spool(extraction.winning_scenarios(raw, settings.extraction)),
-    )
-    return table, winners
+) -> Iterator[tuple[Table, DataFrame, DataFrame]]:
+    """The table to be updated, its rows so far, and the export's winners under the next file_no."""
+    with Workspace(out.spark, "update") as work:
+        screened = screen_once(read_export(out.spark, data_dir, settings), work, settings)
+        _, table = checked(
+            out.spark,
+            settings,
+            lambda: _set_aside(screened, out, settings),
+            lambda: _started_table(data_dir, out, settings, unique),
+        )
+        before = table.read()
+        file_no = before.selectExpr("coalesce(max(file_no) + 1, 0)").first()[0]
+        winners = extraction.winning_scenarios(screened.rows, settings.extraction)
+        yield table, before, extend(winners, file_no=str(file_no))
 
 
 def extract_scenarios(
@@ -115,8 +170,7 @@ def extract_scenarios(
 
     Deliveries that break a field rule are quarantined, and never displace a valid one.
     """
-    raw = read_table(spark, data_dir, "raw_scenarios", settings)
-    return extract(raw, Output(spark, out_dir), settings)
+    return extract(read_export(spark, data_dir, settings), Output(spark, out_dir), settings)
 
 
 def extract_dev_layouts(
@@ -130,17 +184,24 @@ def extract_dev_layouts(
 def extract_turbine_readings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Build the scenario table from flat turbine reports, under the same field rules."""
-    deliveries = spool(turbines.nest_readings(read_table(spark, data_dir, "turbine_readings")))
-    return extract(deliveries, Output(spark, out_dir), settings)
+    """Build the scenario table from flat turbine reports, under the same field rules.
+
+    A scenario that has lost a turbine is quarantined as `turbine_power:incomplete`.
+    """
+    readings = read_table(spark, data_dir, "turbine_readings")
+    require_columns(read_as_stored(spark, data_dir, "turbine_readings", settings), readings.columns)
+    with Workspace(spark, "nested") as work:
+        deliveries = turbines.flag_lost_turbines(work.keep(turbines.nest_readings(readings)))
+        return extract(deliveries, Output(spark, out_dir), settings)
 
 
 def quarantine_raw_scenarios(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Set aside the deliveries that extraction refuses, and list the rules that each breaks."""
-    raw = read_table(spark, data_dir, "raw_scenarios", settings)
-    refused, _ = quarantine(raw, Output(spark, out_dir), settings)
+    with Workspace(spark, "quarantine") as work:
+        screened = screen_once(read_export(spark, data_dir, settings), work, settings)
+        refused = _quarantine(screened, Output(spark, out_dir))
     return refused.select("record_id", *KEY, "violations")
 
 
@@ -149,25 +210,27 @@ def upsert_scenarios(
 ) -> DataFrame:
     """Merge the export into the scenario table by key, and tell what became of each row.
 
-    Only the layouts that the export touches are rewritten.
+    Only the delivered scenarios are written, however large their layouts are.
     """
-    table, winners = _table_and_delivery(data_dir, Output(spark, out_dir), settings, unique=True)
-    before, touched = table.read(), extraction.touched_layouts(winners)
-    merged = extraction.merge_scenarios(touched.join_to(before, "left_semi"), winners)
-    untouched = extend(touched.join_to(before, "left_anti"), change_kind="'kept'")
-    return union_all(table.replace_partitions(merged), untouched)
+    key = list(settings.extraction.primary_key)
+    with _update(data_dir, Output(spark, out_dir), settings, True) as (table, before, winners):
+        written = table.replace(winners, by=key)
+    both = union_all(extend(before, is_new="false"), extend(written, is_new="true"))
+    kinds = [("kept", "NOT bool_or(is_new)"), ("inserted", "bool_and(is_new)")]
+    row = f"max_by(struct({listed(before.drop('file_no').columns)}), file_no)"
+    merged = summarize(both, key, row=row, change_kind=first_label(kinds, "updated"))
+    return merged.select("row.*", "change_kind")
 
 
 def replace_layouts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Replace each delivered layout of the scenario table whole, and report on every layout."""
-    table, winners = _table_and_delivery(data_dir, Output(spark, out_dir), settings)
-    before = table.read()
-    table.replace_partitions(winners)
+    with _update(data_dir, Output(spark, out_dir), settings) as (table, before, winners):
+        written = table.replace(winners, by=["layout_id"])
     states = union_all(
         before.selectExpr("layout_id", "'before' AS state"),
-        winners.selectExpr("layout_id", "'delivered' AS state"),
+        written.selectExpr("layout_id", "'delivered' AS state"),
         table.read().selectExpr(
             "layout_id", "'after' AS state", f"{finite(settings.features.target)} AS power"
         ),
@@ -190,8 +253,9 @@ def resume_extraction(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Append the scenarios that a stopped extraction did not write, and return just those."""
-    table, winners = _table_and_delivery(data_dir, Output(spark, out_dir), settings)
-    return table.append(extraction.absent_scenarios(winners, table.read()))
+    with _update(data_dir, Output(spark, out_dir), settings) as (table, before, winners):
+        absent = extraction.absent_scenarios(winners, before, settings.extraction)
+        return table.append(absent).drop("file_no")
 
 
 def compact_scenario_store(
@@ -200,7 +264,7 @@ def compact_scenario_store(
     """Rewrite a table that re-runs have added to, keeping the newest version of each scenario."""
     stored = read_table(spark, data_dir, "stored_scenarios", settings)
     table = scenario_table(Output(spark, out_dir), settings)
-    return table.publish(extraction.newest_stored(stored))
+    return table.publish(extraction.newest_stored(stored, settings.extraction)).drop("file_no")
 
 
 def validate_processed(
@@ -216,7 +280,7 @@ def duplicate_scenario_keys(
 ) -> DataFrame:
     """List the keys stored more than once, telling harmless copies from conflicting versions."""
     stored = read_table(spark, data_dir, "stored_scenarios", settings)
-    return table_audit.repeated_keys(stored, settings.extraction.measures)
+    return table_audit.repeated_keys(stored, settings.extraction)
 
 
 def field_violations(

@@ -6,7 +6,13 @@ from gustline.plans.shared_sql import FIELD_RANGES, MEASURES, WINNERS, cells
 EXTRACTED_SCENARIOS = f"SELECT * FROM {WINNERS}"
 
 SCENARIOS_FROM_READINGS = f"""
-WITH raw_scenarios AS (SELECT *, 0 AS record_id, 0 AS exported_at FROM ({NESTED_READINGS}))
+WITH nested AS (SELECT *, list_max(turbine_nos) AS last_no FROM ({NESTED_READINGS})),
+farms AS (
+    SELECT layout_id, last_no AS usual_last_no FROM nested GROUP BY layout_id, last_no
+    QUALIFY row_number() OVER (PARTITION BY layout_id ORDER BY count(*) DESC, last_no DESC) = 1),
+raw_scenarios AS (
+    SELECT *, 0 AS record_id, 0 AS exported_at FROM nested JOIN farms USING (layout_id)
+    WHERE turbine_nos = range(last_no + 1) AND last_no >= usual_last_no)
 {EXTRACTED_SCENARIOS}"""
 
 DEVELOPMENT_SCENARIOS = f"""

@@ -32,14 +32,15 @@ def serve_requests(
     """Answer captured prediction calls as the service would, and log what was predicted.
 
     One invalid record refuses its whole call. The answers are stored before the log is written, so
-    they stand even if that fails.
+    they stand even if that fails. A record that is in the log already is not logged again.
     """
     out, champion = Output(spark, out_dir), _champion(spark, data_dir, out_dir)
     calls = _requests(spark, data_dir)
     answers = out.publish("answers", requests.answer_calls(calls, champion, settings.serving))
-    scored = answers.selectExpr("request_id", "inline(records)")
+    scored = answers.selectExpr(*requests.CALL, "inline(records)")
+    entries = prediction_log.log_entries(scored, champion)
     try:
-        append_entries(prediction_log.log_entries(scored, champion), served_log_path(out))
+        append_entries(entries, served_log_path(out))
     except SPARK_ERRORS as error:
         log.warning("The predictions could not be logged: %s", error)
     return requests.responses(answers, champion)

@@ -5,17 +5,20 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from gustline.columns import CANDIDATES, INPUTS, LABEL, SPLITS
+from gustline.columns import CANDIDATES, INPUTS, LABEL, PREDICTION, SPLITS
+from gustline.errors import DataQualityError
+from gustline.functions.features import formula_texts
 from gustline.functions.model import Model
 from gustline.functions.sql import extend, quoted
 from gustline.functions.statistics import content_digest
 from gustline.operators import evaluation, pairing, scoring, training
 from gustline.operators.training import TrainingSet
 from gustline.plans.policy import log, object_to
+from gustline.plans.serving import bulk_score
 from gustline.session import together
-from gustline.settings import DEFAULTS, Settings, digest
-from gustline.sources.models import Registry, save_model
-from gustline.sources.scratch import measured, pin
+from gustline.settings import DEFAULTS, Promotion, Settings, digest
+from gustline.sources.models import Registry, load_model, save_model
+from gustline.sources.scratch import measured
 from gustline.sources.store import Output
 from gustline.sources.tables import local_table, read_table
 
@@ -46,85 +49,96 @@ def pair(
 
 
 def compete(
-    inputs: DataFrame,
-    targets: DataFrame,
-    columns: Sequence[str],
-    out: Output,
-    registry: Registry,
-    settings: Settings,
-) -> DataFrame:
-    """Fit and judge all candidates, save the best, and register it if it passes the gate.
+    inputs: DataFrame, targets: DataFrame, columns: Sequence[str], out: Output, settings: Settings
+) -> None:
+    """Fit and judge all candidates, and save the one that is best on the validation split.
 
-    Returns the metrics per model and split. The same rows and settings are registered only once, so
-    a run that stopped after registering can simply be repeated.
+    Their predictions and metrics are stored, and the report `training` describes the run.
     """
     rows, paired = pair(inputs, targets, columns, out, settings)
     data = TrainingSet(rows, settings.features.names, {split: paired[split] for split in SPLITS})
     models = training.fit_candidates(data, settings.training)
 
-    metrics, checks = _judge(_keep_predictions(scoring.candidate_outputs(rows, models), out))
-    cards = evaluation.scorecards(metrics, [], settings.promotion).collect()
-    cards.sort(key=lambda card: CANDIDATES.index(card.model_name))
-    _warn_about(checks, cards)
-    by_split = sorted(metrics.collect())
+    run_id, predictions = _keep_predictions(scoring.candidate_outputs(rows, models), out)
+    metrics, checks = _judge(predictions, out)
+    for check in checks:
+        if check.has_issues:
+            log.warning(
+                "%(model_name)s on %(split)s: %(n_nan)d NaN, %(n_negative)d negative and "
+                "%(n_extreme)d extreme predictions",
+                check.asDict(),
+            )
+    scores = {row.model_name: row.r2 for row in metrics if row.split == "validation"}
+    scored = [name for name in CANDIDATES if scores.get(name) is not None]
+    if best := max(scored, key=scores.get, default=None):
+        save_model(out, "best", models[CANDIDATES.index(best)])
+    formulas = formula_texts(data.feature_names)
     out.write_report(
         "training",
         {
+            "run_id": run_id,
+            "run_key": digest(paired["data_hash"], settings.features, formulas, settings.training),
             "features": data.feature_names,
             "parameters": asdict(settings.training),
-            "metrics": by_split,
-            "scorecards": cards,
+            "metrics": metrics,
+            "best_model": best,
             "prediction_checks": checks,
         },
     )
 
-    scored = [card for card in cards if card.val_r2 is not None]
-    best = max(scored, key=lambda card: card.val_r2, default=None)
-    best_name, version_no = best.model_name if best else "", None
-    if best:
-        model = save_model(out, "best", models[CANDIDATES.index(best_name)])
-        if best.meets_gate:
-            run_key = digest(paired["data_hash"], settings.features, settings.training)
-            version_no = registry.register(model, run_key)
-        else:
-            log.warning("The best model, %s, misses the gate and is not registered", best_name)
-    of_best = [row for row in by_split if row.model_name == best_name]
-    out.write_report("best_model", {"scorecard": best, "version_no": version_no, "splits": of_best})
-
-    is_best = f"model_name = {quoted(best_name)}"
-    return extend(metrics, is_best=is_best, registered="false" if version_no is None else is_best)
-
-
-def _judge(predictions: DataFrame) -> tuple[DataFrame, list[Row]]:
-    """The metrics and the sanity checks of each model and split."""
+
+def register_best(trained: Output, out: Output, registry: Registry, rule: Promotion) -> dict:
+    """Gate the last run in `trained`, and write and return the report `best_model`.
+
+    The same rows and settings are registered only once, so a run that stopped after registering can
+    simply be repeated.
+    """
+    run, version_no = trained.read_report("training"), None
+    cards = evaluation.scorecards(trained.table("candidate_metrics").read(), [], rule).collect()
+    cards = sorted(map(Row.asDict, cards), key=lambda card: CANDIDATES.index(card["model_name"]))
+    for card in cards:
+        if card["overfit"]:
+            log.warning("%(model_name)s overfits: R-squared drops by %(overfit_gap).3f", card)
+    best = next((card for card in cards if card["model_name"] == run["best_model"]), None)
+    if best and best["meets_gate"]:
+        version_no = registry.register(load_model(trained, "best"), run["run_key"])
+        registry.record_run(run["run_id"], version_no, best)
+    elif best:
+        log.warning("The best model, %s, misses the gate and is not registered", run["best_model"])
+    report = {
+        "run_id": run["run_id"],
+        "model_name": run["best_model"],
+        "version_no": version_no,
+        "splits": [row for row in run["metrics"] if row["model_name"] == run["best_model"]],
+        "scorecards": cards,
+    }
+    out.write_report("best_model", report)
+    return report
+
+
+def _train_and_register(data_dir: str, out: Output, settings: Settings) -> dict:
+    compete(*read_training_tables(out.spark, data_dir), INPUTS, out, settings)
+    return register_best(out, out, Registry(data_dir, out), settings.promotion)
+
+
+def _judge(predictions: DataFrame, out: Output) -> tuple[list[Row], list[Row]]:
+    """The metrics and the sanity checks of each model and split. The metrics are also stored."""
     keys = ["model_name", "split"]
     metrics, checks = together(
-        predictions.sparkSession,
-        lambda: pin(evaluation.metrics(predictions, keys)),
+        out.spark,
+        lambda: out.publish("candidate_metrics", evaluation.metrics(predictions, keys)).collect(),
         lambda: evaluation.sanity(predictions, keys).collect(),
     )
-    return metrics, sorted(checks)
+    return sorted(metrics), sorted(checks)
 
 
-def _keep_predictions(outputs: DataFrame, out: Output) -> DataFrame:
+def _keep_predictions(outputs: DataFrame, out: Output) -> tuple[int, DataFrame]:
     """Append them as a new run to `candidate_predictions`, which the evaluation jobs read."""
     table = out.table("candidate_predictions")
-    run_id = f"{table.next_version_no()}L AS run_id"
+    run_id = table.next_version_no()
     columns = ["model_name", "split", "layout_id", "row_id", "float(actual_kw) AS actual_kw"]
-    return table.append(outputs.selectExpr(run_id, *columns, "predicted_kw"))
-
-
-def _warn_about(checks: Sequence[Row], cards: Sequence[Row]) -> None:
-    for check in checks:
-        if check.has_issues:
-            log.warning(
-                "%(model_name)s on %(split)s: %(n_nan)d NaN, %(n_negative)d negative and "
-                "%(n_extreme)d extreme predictions",
-                check.asDict(),
-            )
-    for card in cards:
-        if card.overfit:
-            log.warning("%s overfits: R-squared drops by %.3f", card.model_name, card.overfit_gap)
+    run = outputs.selectExpr(f"{run_id}L AS run_id", *columns, "predicted_kw")
+    return run_id, table.append(run)
 
 
 def _training_set(spark: SparkSession, data_dir: str, settings: Settings) -> TrainingSet:
@@ -162,10 +176,46 @@ def train_models(
 
     Registering never changes which version is served; `promote_champion` does.
     """
-    out, (inputs, targets) = Output(spark, out_dir), read_training_tables(spark, data_dir)
-    metrics = compete(inputs, targets, INPUTS, out, Registry(data_dir, out), settings)
-    return metrics.select(
-        "model_name", "split", "n_rows", "rmse", "mae", "r2", "smape", "is_best", "registered"
+    out = Output(spark, out_dir)
+    best = _train_and_register(data_dir, out, settings)
+    is_best = f"model_name = {quoted(best['model_name'] or '')}"
+    metrics = out.table("candidate_metrics").read()
+    return extend(
+        metrics.select("model_name", "split", "n_rows", "rmse", "mae", "r2", "smape"),
+        is_best=is_best,
+        registered="false" if best["version_no"] is None else is_best,
+    )
+
+
+def release_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Train, gate, register and promote a model, and set what it predicted beside what is served.
+
+    If it misses the gate, the old champion keeps serving. Scoring loads the champion anew from the
+    stored registry, so the two columns show that a model survives saving with its feature order.
+    """
+    out = Output(spark, out_dir)
+    best, registry = _train_and_register(data_dir, out, settings), Registry(data_dir, out)
+    if best["model_name"] is None:
+        raise DataQualityError("No model has a validation score, so none can be released")
+    promoted = best["version_no"] is not None
+    if promoted:
+        registry.promote(best["version_no"])
+    registry.make_copy()
+
+    served = bulk_score(spark, data_dir, out.path, settings).select("row_id", PREDICTION)
+    is_best = f"run_id = {best['run_id']} AND model_name = {quoted(best['model_name'])}"
+    trained = out.table("candidate_predictions").read().where(is_best)
+    return trained.join(served, "row_id", "left").selectExpr(
+        "row_id",
+        "split",
+        "double(actual_kw) AS actual_kw",
+        "model_name AS best_model",
+        "predicted_kw AS trained_kw",
+        f"{promoted} AS promoted",
+        f"{registry.champion().version_no}L AS version_no",
+        f"{PREDICTION} AS served_kw",
     )
 
 

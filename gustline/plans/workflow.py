@@ -1,31 +1,48 @@
 """The whole way from the raw export to a registered model, redoing only what a change affects.
 
-A stage's fingerprint covers its own settings and the content of its inputs. Its tables and reports
-lie in `stages/<stage>/<fingerprint>`, where a last report marks it as finished. A later run that
-arrives at the same fingerprint reuses that folder. So a restart goes on where the run stopped, and
-a change stops spreading as soon as a stage's result comes out the same.
+A stage's fingerprint covers the settings that it reads, the code of its operators and the content
+of its inputs. Its tables and reports lie in `stages/<stage>/<fingerprint>`, where a last report
+marks it as finished. A later run that arrives at the same fingerprint reuses that folder. So a
+restart goes on where the run stopped, and a change stops spreading as soon as a stage's result
+comes out the same.
 """
 
+import inspect
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from operator import attrgetter
+from types import ModuleType
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline import __version__
 from gustline.errors import SettingsError
+from gustline.functions.features import formula_texts
 from gustline.functions.sql import summarize
 from gustline.functions.statistics import content_digest
-from gustline.operators import feature_gate, features, splitting
+from gustline.operators import (
+    drift,
+    evaluation,
+    extraction,
+    feature_gate,
+    features,
+    least_squares,
+    profiling,
+    raw_audit,
+    splitting,
+    table_audit,
+)
+from gustline.operators import training as fitting
 from gustline.plans import raw_source, scenario_store, training
 from gustline.plans.features import dataset_tables, profile_splits, record_gate, write_dataset
 from gustline.plans.policy import checked, log, object_to
 from gustline.settings import DEFAULTS, Settings, digest
 from gustline.sources.models import Registry
+from gustline.sources.scratch import Workspace
 from gustline.sources.store import Output
-from gustline.sources.tables import local_table, read_as_stored, read_table, table_signature
+from gustline.sources.tables import local_table, read_as_stored, table_signature
 
 ASSIGNMENT_SCHEMA = "layout_id string, split string, group_rows bigint"
 VERDICT_SCHEMA = "split string, layout_id string, group_rows bigint, passed boolean"
@@ -80,7 +97,9 @@ class Run:
 
     def _causes(self, stage: "Stage") -> dict[str, str]:
         """Hashes of everything that the stage's result depends on."""
-        causes = {"code": __version__}
+        causes = {"code": digest(__version__, *map(inspect.getsource, [stage.build, *stage.code]))}
+        if "features" in stage.settings:
+            causes["formulas"] = digest(formula_texts(self.settings.features.derived))
         causes |= {f"setting {s}": digest(attrgetter(s)(self.settings)) for s in stage.settings}
         causes |= {f"stage {name}": self.results[name].content for name in stage.inputs}
         if not stage.inputs:
@@ -103,7 +122,8 @@ class Run:
 
     @cached_property
     def scenarios(self) -> DataFrame:
-        return scenario_store.scenario_table(self.output("extract"), self.settings).read()
+        table = scenario_store.scenario_table(self.output("extract"), self.settings)
+        return table.read().drop("file_no")
 
     @cached_property
     def split_rows(self) -> DataFrame:
@@ -174,9 +194,14 @@ def _profile(run: Run, out: Output) -> None:
 
 
 def _train(run: Run, out: Output) -> None:
-    spec, registry = run.settings.features, Registry(run.data_dir, run.home)
+    spec = run.settings.features
     inputs, targets = dataset_tables(run.output("dataset"), spec)
-    training.compete(inputs.read(), targets.read(), spec.names, out, registry, run.settings)
+    training.compete(inputs.read(), targets.read(), spec.names, out, run.settings)
+
+
+def _register(run: Run, out: Output) -> None:
+    registry = Registry(run.data_dir, run.home)
+    training.register_best(run.output("train"), out, registry, run.settings.promotion)
 
 
 @dataclass(frozen=True)
@@ -187,21 +212,30 @@ class Stage:
     build: Callable[[Run, Output], str | None]
     inputs: tuple[str, ...]
     settings: tuple[str, ...]
+    code: tuple[ModuleType, ...] = ()
 
 
 _PREPARED = ("extract", "split", "gate")
-_FIELDS = "extraction.fields"
+_RULES = ("strict", "extraction.fields")
+_KEYED = (*_RULES, "extraction.primary_key")
+_STORAGE = ("extraction.layout_limit", "extraction.partition_key", "extraction.compression")
+_RAW = tuple(f"raw_audit.{s}" for s in ("layout_pattern", "min_layouts", "min_bytes", "columns"))
 
 STAGES = (
     Stage("land", _land, (), ("raw_audit.column_types",)),
-    Stage("audit_raw", _audit_raw, ("land",), ("strict", "raw_audit")),
-    Stage("extract", _extract, ("land",), ("strict", "extraction")),
-    Stage("audit_table", _audit_table, ("extract",), ("strict", _FIELDS, "table_audit")),
-    Stage("split", _split, ("extract",), ("split",)),
-    Stage("gate", _gate, ("extract", "split"), ("strict", _FIELDS, "features.measures", "gate")),
-    Stage("dataset", _dataset, _PREPARED, ("features",)),
-    Stage("profile", _profile, _PREPARED, ("features", "similarity.alpha")),
-    Stage("train", _train, ("dataset",), ("strict", "training", "promotion")),
+    Stage("audit_raw", _audit_raw, ("land",), ("strict", *_RAW), (raw_audit,)),
+    Stage("extract", _extract, ("land",), (*_KEYED, *_STORAGE), (extraction,)),
+    Stage(
+        "audit_table", _audit_table, ("extract",), (*_KEYED, "table_audit.min_rows"), (table_audit,)
+    ),
+    Stage("split", _split, ("extract",), ("split",), (splitting,)),
+    Stage(
+        "gate", _gate, ("extract", "split"), (*_RULES, "features.measures", "gate"), (feature_gate,)
+    ),
+    Stage("dataset", _dataset, _PREPARED, ("features",), (features,)),
+    Stage("profile", _profile, _PREPARED, ("features", "similarity.alpha"), (profiling, drift)),
+    Stage("train", _train, ("dataset",), ("strict", "training"), (fitting, least_squares)),
+    Stage("register", _register, ("train",), ("promotion",), (evaluation,)),
 )
 
 
@@ -210,19 +244,23 @@ def prepare_training_data(
 ) -> DataFrame:
     """Go from the export to split, gated, model-ready rows in one job.
 
-    Only the scenario table and the dataset are stored in full; the steps between are one plan.
+    The export is read once, for its audit and for extraction. Only the scenario table and the
+    dataset are stored in full; the steps between are one plan.
     """
-    out = Output(spark, out_dir)
-
-    def audit_raw() -> DataFrame:
-        as_stored = read_as_stored(spark, data_dir, "raw_scenarios", settings)
-        return raw_source.audit(as_stored, raw_source.source_bytes(spark, data_dir), out, settings)
-
-    def extract() -> DataFrame:
-        declared = read_table(spark, data_dir, "raw_scenarios", settings)
-        return scenario_store.extract(declared, out, settings)
-
-    _, scenarios = checked(spark, settings, audit_raw, extract)
+    out, n_bytes = Output(spark, out_dir), raw_source.source_bytes(spark, data_dir)
+    as_stored = read_as_stored(spark, data_dir, "raw_scenarios", settings)
+    raw = scenario_store.in_scope(scenario_store.read_export(spark, data_dir, settings), settings)
+    suspect = raw_audit.needs_a_look(settings.raw_audit.columns)
+    with Workspace(spark, "preparation") as work:
+        screened = scenario_store.screen_once(raw, work, settings, also_keep=suspect)
+        # In development mode only some layouts are screened, but all are audited.
+        seen = None if settings.extraction.development_mode else screened.rows
+        _, scenarios = checked(
+            spark,
+            settings,
+            lambda: raw_source.audit(as_stored, n_bytes, out, settings, seen),
+            lambda: scenario_store.extract_screened(screened, out, settings),
+        )
     _, assignment = checked(
         spark,
         settings,
@@ -252,19 +290,19 @@ def retrain_end_to_end(
     data_dir: str,
     out_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    until: str = "train",
+    until: str = "register",
 ) -> DataFrame:
     """Run all stages from landing to registering a model, and return each candidate's scores.
 
-    A run that ends before training returns what became of its stages instead.
+    A run that ends before registering returns what became of its stages instead.
     """
     run = Run(spark, data_dir, out_dir, settings)
     run.advance(until)
-    if "train" not in run.results:
+    if "register" not in run.results:
         return run.summary()
     built = run.output("dataset").read_report("dataset")["splits"]
     total = next(split for split in built if split["split"] == "all")
-    best = run.output("train").read_report("best_model")
+    best = run.output("register").read_report("best_model")
     scores = ["train_r2", "val_r2", "val_smape", "test_r2", "test_rmse"]
     rows = [
         (
@@ -272,10 +310,10 @@ def retrain_end_to_end(
             total["rows_built"],
             total["layouts_built"],
             *(card[score] for score in scores),
-            card == best["scorecard"],
-            card == best["scorecard"] and best["version_no"] is not None,
+            card["model_name"] == best["model_name"],
+            card["model_name"] == best["model_name"] and best["version_no"] is not None,
         )
-        for card in run.output("train").read_report("training")["scorecards"]
+        for card in best["scorecards"]
     ]
     schema = ", ".join(
         [

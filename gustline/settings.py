@@ -17,6 +17,7 @@ from gustline.columns import INPUTS, KEY
 from gustline.errors import SettingsError
 
 AGGREGATIONS = ("sum", "mean", "max", "min")
+COMPRESSIONS = ("snappy", "zstd", "gzip", "lz4", "none")
 
 # Stored trees have all 2**depth leaves, so the depth bounds the size of a model.
 MAX_TREE_DEPTH = 14
@@ -135,6 +136,9 @@ class RawAudit:
 class Extraction:
     development_mode: bool = False
     max_layouts: int = 10
+    primary_key: tuple[str, ...] = KEY
+    partition_key: str | None = "layout_id"
+    compression: str = "snappy"
     fields: tuple[Field, ...] = (
         Field(name="wind_speed", source="wind_speed", dtype="double", min=0.0, max=50.0),
         Field(name="wind_direction", source="wind_direction", dtype="double", min=0.0, max=360.0),
@@ -155,6 +159,19 @@ class Extraction:
         _require_positive(self, "max_layouts")
         _require(self.fields, "Extraction needs at least one field")
         _require(len(set(self.measures)) == len(self.fields), "Field names must differ")
+        _require(self.primary_key, "The primary key needs a column")
+        _require({*self.primary_key} <= {*KEY, *self.measures}, "Unknown column in the primary key")
+        _require(self.partition_key in (*KEY, None), f"The partition key must be one of {KEY}")
+        _require(self.compression in COMPRESSIONS, f"compression must be one of {COMPRESSIONS}")
+
+    @property
+    def layout_limit(self) -> int | None:
+        return self.max_layouts if self.development_mode else None
+
+    @property
+    def sources(self) -> tuple[str, ...]:
+        """The raw columns from which the measures are made."""
+        return tuple(dict.fromkeys(field.source for field in self.fields))
 
     @property
     def measures(self) -> tuple[str, ...]:
@@ -262,10 +279,19 @@ class Boosting:
 
 @dataclass(frozen=True)
 class Training:
+    """Spark ML draws its samples per task, so `tasks` shapes the trees as `seed` does.
+
+    Few rows are given to fewer tasks, and very many to more. The cluster's size plays no part.
+    """
+
     seed: int = 42
+    tasks: int = 8
     forest: Forest = Forest()
     boosting: Boosting = Boosting()
 
+    def __post_init__(self):
+        _require_positive(self, "tasks")
+
 
 @dataclass(frozen=True)
 class Promotion:
@@ -305,19 +331,13 @@ class Monitor:
 
 @dataclass(frozen=True)
 class Streaming:
-    """Without an `interval` a stream takes what has landed and stops; with one it keeps running.
-
-    `repeat_horizon` ("7 days") lets scoring forget request ids after that time, which bounds its
-    state. Without it a repeat is recognised however late it comes.
-    """
+    """Without an `interval` a stream takes what has landed and stops; with one it keeps running."""
 
     interval: str | None = None
     files_per_batch: int = 10_000
-    compact_after: int = 64
-    repeat_horizon: str | None = None
 
     def __post_init__(self):
-        _require_positive(self, "files_per_batch", "compact_after")
+        _require_positive(self, "files_per_batch")
 
 
 @dataclass(frozen=True)

@@ -3,6 +3,7 @@
 They go through the session's Hadoop configuration, so a path may be local, HDFS or an object store.
 """
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,6 +21,11 @@ class Location:
     def exists(self, child: str = ".") -> bool:
         return self._fs.exists(self._child(child))
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether anything below the folder matches a glob. The names stay in the JVM."""
+        folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", self._path.toString())
+        return bool(self._fs.globStatus(self._path_class(f"{folder}/{pattern}")))
+
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 

@@ -1,16 +1,24 @@
 """The prediction log on disk: append-only files with one JSON object per line."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gustline.columns import CONDITIONS, PREDICTION
 from gustline.errors import SourceError
 from gustline.functions.sql import extend, listed, summarize
+from gustline.operators.joins import attach
+from gustline.settings import Settings
 from gustline.sources.filesystem import Location
-from gustline.sources.scratch import spool
+from gustline.sources.scratch import measured, pin, spool
 from gustline.sources.store import Output
-from gustline.sources.tables import find_table, local_table, read_table, spread
+from gustline.sources.tables import file_stream, find_table, read_stream, read_table, spread
 
 LOG_NAME = "predictions.jsonl"
+# The log of the scoring stream. A file sink must have its folder to itself.
+LIVE_LOG = f"live/{LOG_NAME}"
+
 ENTRY_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 ENTRY_SCHEMA = listed(
     [
@@ -20,13 +28,21 @@ ENTRY_SCHEMA = listed(
     ]
 )
 
+_BLOCK = ["file", "block_start"]
+_IN_ORDER = "ORDER BY written, file, block_start"
+
 
 def served_log_path(out: Output) -> str:
     return f"{out.path}/{LOG_NAME}"
 
 
 def append_entries(entries: DataFrame, path: str) -> None:
-    entries.write.options(**ENTRY_OPTIONS).json(path, mode="append")
+    """Add, in the order of their calls, the entries that the log does not have yet."""
+    spark, key = entries.sparkSession, ["request_id", "record_no"]
+    if Location(spark, path).exists():
+        logged = spark.read.json(path, "request_id string, record_no int")
+        entries = entries.join(logged, key, "left_anti")
+    entries.orderBy("timestamp", *key).write.options(**ENTRY_OPTIONS).json(path, mode="append")
 
 
 def read_entries(spark: SparkSession, path: str) -> DataFrame:
@@ -34,34 +50,74 @@ def read_entries(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**ENTRY_OPTIONS).json(path, ENTRY_SCHEMA, mode="FAILFAST")
 
 
-def read_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live log as `line_no` and `line_text`, from the table `log_lines` or the log's files."""
+def _log_files(spark: SparkSession, data_dir: str) -> str:
+    for name in (LOG_NAME, LIVE_LOG):
+        if Location(spark, data_dir).exists(name):
+            return f"{data_dir.rstrip('/')}/{name}"
+    raise SourceError(f"Neither a table log_lines nor {LOG_NAME} in {data_dir}")
+
+
+def read_log_lines(spark: SparkSession, data_dir: str, at_least: int | None = None) -> DataFrame:
+    """The live log as `line_no` and `line_text`, from the table `log_lines` or the log's files.
+
+    With `at_least`, lines before that many newest ones may be left out.
+    """
     if find_table(spark, data_dir, "log_lines"):
         return spread(read_table(spark, data_dir, "log_lines"))
-    if not Location(spark, data_dir).exists(LOG_NAME):
-        raise SourceError(f"Neither a table log_lines nor {LOG_NAME} in {data_dir}")
-    return number_lines(spark, f"{data_dir.rstrip('/')}/{LOG_NAME}")
+    return number_lines(spark, _log_files(spark, data_dir), at_least)
+
+
+def follow_log_lines(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The same as a stream. A stream cannot count a file's lines, so these get random numbers."""
+    if find_table(spark, data_dir, "log_lines"):
+        return read_stream(spark, data_dir, ["log_lines"], settings)
+    lines = file_stream(spark, settings).text(_log_files(spark, data_dir), lineSep="\n")
+    return lines.selectExpr("xxhash64(uuid()) AS line_no", "value AS line_text")
 
 
-def number_lines(spark: SparkSession, path: str) -> DataFrame:
+def number_lines(spark: SparkSession, path: str, at_least: int | None = None) -> DataFrame:
     """The lines of a text file or folder, numbered from 1 through its files from oldest to newest.
 
-    Tasks number the lines of their own blocks. Only the size of each block is collected, to shift
-    those numbers, so no line is sorted.
+    Tasks number the lines of their own blocks, and the sizes of the blocks shift those numbers, so
+    no line is sorted. With `at_least`, only the last blocks that hold so many lines are numbered,
+    and ever older files are opened only until they are found.
     """
-    block = ["modified", "file", "block_start"]
     lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "unix_micros(_metadata.file_modification_time) AS modified",
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS block_start",
-        "monotonically_increasing_id() AS line_no",
+        "_metadata.file_modification_time AS modified",
         "value AS line_text",
     )
-    lines = spool(lines)
-    shifts, total = [], 0
-    for size in sorted(summarize(lines, block, n="count(*)", start="min(line_no)").collect()):
-        shifts.append((size.file, size.block_start, total + 1 - size.start))
-        total += size.n
-    shifts = local_table(spark, shifts, "file string, block_start bigint, shift bigint")
-    numbered = extend(lines.join(shifts, ["file", "block_start"]), line_no="line_no + shift")
-    return numbered.select("line_no", "line_text")
+    if at_least:
+        lines = _tail(lines, spark.read.load(path, "binaryFile"), at_least)
+    lines = spool(extend(lines, place="monotonically_increasing_id()"))
+    shift = f"sum(n) OVER ({_IN_ORDER}) - n + 1 - start AS shift"
+    shifts = _blocks(lines, start="min(place)").selectExpr(*_BLOCK, shift, "n AS group_rows")
+    return attach(lines, shifts, _BLOCK).selectExpr("place + shift AS line_no", "line_text")
+
+
+def _write_of(path: str) -> str:
+    """The files of one batch write differ only in their part number."""
+    return f"regexp_replace({path}, '/part-[0-9]+-(?=[^/]*$)', '/')"
+
+
+def _blocks(lines: DataFrame, **more: str) -> DataFrame:
+    """The parts of one write end in any order, so all count as `written` when the first ended."""
+    blocks = summarize(lines, [*_BLOCK, "modified"], n="count(*)", **more)
+    return extend(blocks, written=f"min(modified) OVER (PARTITION BY {_write_of('file')})")
+
+
+def _tail(lines: DataFrame, files: DataFrame, n_lines: int) -> DataFrame:
+    """The lines of the last blocks that together hold `n_lines`."""
+    writes = extend(files, write=_write_of("path"), micros="unix_micros(modificationTime)")
+    writes = summarize(writes, ["write"], micros="min(micros)").orderBy(F.desc("micros"))
+    for n_writes in (4**power for power in count()):
+        oldest, n_found = writes.limit(n_writes).selectExpr("min(micros)", "count(*)").first()
+        # Spark applies this filter to the list of files, so older ones are not opened.
+        recent = lines.where(f"modified >= timestamp_micros({oldest or 0})")
+        blocks, size = measured(pin, _blocks(recent), n="coalesce(sum(n), 0)")
+        if size["n"] >= n_lines or n_found < n_writes:
+            blocks = extend(blocks, later=f"{size['n']} - sum(n) OVER ({_IN_ORDER})")
+            last = blocks.where(f"later < {n_lines}").select(_BLOCK)
+            # Every block holds a line, so there are at most `n_lines` of them.
+            return recent.join(F.broadcast(last), _BLOCK, "left_semi")

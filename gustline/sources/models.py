@@ -1,5 +1,6 @@
 """Saved models, and the registry that says which version is served."""
 
+from collections.abc import Iterator
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,10 @@ from gustline.sources.tables import find_table, local_table, read_table
 
 _TREE_PARTS = ("feature_nos", "thresholds", "leaves")
 
+# How many bytes of trees are loaded and sent to tasks at a time.
+MODEL_GROUP_BYTES = 64 << 20
+_BYTES_PER_LEAF = 20
+
 
 def model_row(spark: SparkSession, model: Model) -> DataFrame:
     """The model as a table of one row."""
@@ -78,8 +83,18 @@ class Registry:
         given = read_table(self._spark, self._data_dir, "model_registry")
         return extend(given, run_key="string(NULL)")
 
-    def models(self) -> list[Model]:
-        return sorted(models_from(self.read()), key=lambda model: model.version_no)
+    def model_groups(self, max_bytes: int = MODEL_GROUP_BYTES) -> Iterator[list[Model]]:
+        """All versions in order, in groups of about `max_bytes` that are loaded one by one."""
+        versions = self.read()
+        size = f"aggregate(trees, 65536L, (n, tree) -> n + {_BYTES_PER_LEAF} * size(tree.leaves))"
+        numbers, n_bytes = [[]], 0
+        for version_no, model_bytes in sorted(versions.selectExpr("version_no", size).collect()):
+            if numbers[-1] and n_bytes + model_bytes > max_bytes:
+                numbers, n_bytes = [*numbers, []], 0
+            numbers[-1].append(version_no)
+            n_bytes += model_bytes
+        for group in numbers:
+            yield models_from(versions.where(F.col("version_no").isin(group)).orderBy("version_no"))
 
     def find_champion(self) -> Model | None:
         highest = self.read().where("is_champion").orderBy(F.desc("version_no")).limit(1)
@@ -117,6 +132,30 @@ class Registry:
         self._copy.publish(union_all(self.read(), entry) if self.exists() else entry)
         return version_no
 
+    def numbered(self, runs: DataFrame) -> DataFrame:
+        """Add to (run_id, best_model, val_r2) the `version_no` of each registered run, or null.
+
+        Run ids of different tables may coincide, so a run is recognised by its score as well.
+        """
+        if not self.runs.exists():
+            return extend(runs, version_no="bigint(NULL)")
+        same = "a.run_id = b.run_id AND best_model = model_name AND abs(a.val_r2 - b.val_r2) < 1e-9"
+        joined = runs.alias("a").join(self.runs.read().alias("b"), F.expr(same), "left")
+        return joined.select("a.*", "version_no")
+
+    def record_run(self, run_id: int, version_no: int, card: dict) -> None:
+        """Note, once, which version the best model of a training run has become."""
+        run = (run_id, version_no, card["model_name"], card["val_r2"], card["val_smape"])
+        entry = local_table(self._spark, [run], self.runs.schema)
+        known = self.numbered(entry.selectExpr("run_id", "model_name AS best_model", "val_r2"))
+        if known.first().version_no is None:
+            self.runs.append(entry)
+
+    def make_copy(self) -> None:
+        """Store the registry in the output folder as it is, if it is not there yet."""
+        if not self._copy.exists():
+            self._copy.publish(self.read())
+
     def promote(self, version_no: int) -> None:
         """Make one version the only champion. An older version rolls a promotion back."""
         versions = self.read()

@@ -49,8 +49,10 @@ def _measures(rules: Extraction) -> str:
 def input_schemas(settings: Settings) -> dict[str, str]:
     """All input tables. The value columns of the export and the measures follow the settings."""
     values = listed(f"{name} {dtype}" for name, dtype in settings.raw_audit.column_types.items())
+    export = f"record_id bigint, {_KEY}, exported_at timestamp_ntz, {values}"
     return {
-        "raw_scenarios": f"record_id bigint, {_KEY}, exported_at timestamp_ntz, {values}",
+        "raw_scenarios": export,
+        "raw_second_delivery": export,
         "stored_scenarios": f"{_KEY}, file_no int, {_measures(settings.extraction)}",
         "split_scenarios": f"{_KEY}, split string, {_measures(settings.extraction)}",
         **_FIXED,

@@ -22,6 +22,8 @@ STEP_OPTIONS = {
     # Rows may be large, so batches and row groups are bounded in bytes.
     "spark.sql.execution.arrow.maxBytesPerBatch": 4 << 20,
     "parquet.block.size": 16 << 20,
+    # The tables are read once or twice, so they are written quickly rather than small.
+    "parquet.enable.dictionary": "false",
     "spark.sql.parquet.compression.codec": "zstd",
     "parquet.compression.codec.zstd.level": 1,
 }
@@ -54,12 +56,9 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spool(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute a large table now and keep it as Parquet, so that later uses can prune and filter.
-
-    The result belongs to `spark` if that is given, which takes a micro-batch out of its stream.
-    """
-    spark = spark or rows.sparkSession
+def spool(rows: DataFrame) -> DataFrame:
+    """Compute a large table now and keep it as Parquet, so that later uses can prune and filter."""
+    spark = rows.sparkSession
     path = new_folder(spark, "spool")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

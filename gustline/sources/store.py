@@ -4,28 +4,46 @@ Each write goes to a new folder, `<table>/version=<number>-<kind>`, and counts o
 marked it with _SUCCESS. So a stopped job leaves the table as it was, a re-run adds no duplicates,
 a job may read the table that it rewrites, and nothing is ever deleted. A table has one writer at
 a time.
+
+An update writes only its own rows. A version that replaces rows names the columns by which it does,
+and a read leaves out the older rows that agree in those.
 """
 
 import json
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from gustline.errors import SourceError
-from gustline.functions.sql import extend
-from gustline.session import scoped_conf
+from gustline.functions.sql import extend, summarize
+from gustline.operators.joins import attach
+from gustline.session import in_session, private_session
 from gustline.sources.filesystem import Location
 from gustline.sources.scratch import new_folder
 
 FULL, REPLACE, APPEND = "full", "replace", "append"
 
+TABLE_OPTIONS = {
+    # Opening files is what many small folders cost, so even few rows keep all cores busy.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    # A layout such as 0016 stays a text.
+    "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
+}
+
+# A value that cannot name a folder is stored in its files, and the folder is named by its hash.
+HASHED_FOLDER, IN_FULL = "sha256-", "_in_full"
+
+# Without rows Spark writes no partition, and so no file that would tell the columns.
+EMPTY_SCHEMA = "_schema.json"
+
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table, with one folder per value of `partition_by` if that is set.
+    """A stored table, with one folder per value of the text column `partition_by` if that is set.
 
     With `sort_by`, rows are written in equal ranges of folder and order. A small folder then gets
     one or two sorted files, and a large one is divided among tasks. Reading needs only the path;
@@ -44,16 +62,22 @@ class Table:
         """Make `rows` the whole table. Like the other writes, returns the rows as read back."""
         return self._write(rows, FULL)
 
-    def replace_partitions(self, rows: DataFrame) -> DataFrame:
-        """Put `rows` in place of the partitions in which they fall, and leave the others alone."""
-        if self.partition_by is None:
-            raise ValueError(f"{self.path} has no partitions to replace")
-        return self._write(rows, REPLACE)
+    def replace(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Put `rows` in place of the rows that agree with any of them in the columns `by`."""
+        return self._write(rows, "-".join([REPLACE, *by]))
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add `rows`, either all of them or none."""
         return self._write(rows, APPEND)
 
+    def append_once(self, rows: DataFrame, batch_no: int) -> None:
+        """Add the rows of a numbered batch, unless they have been added before."""
+        if not self.has_batch(batch_no):
+            self._write(rows, f"{APPEND}-{batch_no}")
+
+    def has_batch(self, batch_no: int) -> bool:
+        return Location(self.spark, self.path).has_match(f"version=*-{APPEND}-{batch_no}/_SUCCESS")
+
     def exists(self) -> bool:
         return bool(self.versions())
 
@@ -63,7 +87,7 @@ class Table:
         for name in reversed(self._started_versions(location)):
             if location.exists(f"{name}/_SUCCESS"):
                 current.append(name)
-                if name.endswith(FULL):
+                if name.split("-")[1] == FULL:
                     break
         return current[::-1]
 
@@ -73,32 +97,28 @@ class Table:
         started = self._started_versions(Location(self.spark, self.path))
         return [f"{self.path}/{name}" for name in started if name < oldest_current]
 
-    def folders(self) -> list[str]:
-        """The folders that hold the current rows."""
+    def read(self) -> DataFrame:
+        """The current rows."""
         versions = self.versions()
-        if not any(version.endswith(REPLACE) for version in versions[1:]):
-            return [f"{self.path}/{version}" for version in versions]
-        location, by_partition = Location(self.spark, self.path), {}
-        for version in versions:
-            for partition in location.names(version):
-                earlier = by_partition.get(partition, []) if version.endswith(APPEND) else []
-                by_partition[partition] = [*earlier, f"{self.path}/{version}/{partition}"]
-        folders = [folder for folders in by_partition.values() for folder in folders]
-        return folders or [f"{self.path}/{version}" for version in versions]
-
-    def read(self, version_column: str | None = None) -> DataFrame:
-        """The current rows. A `version_column` tells which write each came with."""
-        folders = self.folders()
-        if not folders:
+        if not versions:
             raise SourceError(f"No finished write in {self.path}")
         schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
-        return self._load(folders, schema, version_column)
-
-    def compact(
-        self, after: int = 1, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> None:
-        """Rewrite the reduced table as a single version if it consists of more than `after`."""
-        if len(self.versions()) > after:
+        rows = written = self._load(versions, schema)
+        replacing = {}
+        for version in versions[1:]:
+            _, kind, *by = version.split("-")
+            if kind == REPLACE:
+                replacing.setdefault(tuple(by), []).append(version.removeprefix("version="))
+        for by, names in replacing.items():
+            newer = written.where(F.col("version").isin(names))
+            newest = summarize(newer, by, newest="max(version)", group_rows="count(*)")
+            rows = attach(rows, newest, by, "left").where("newest IS NULL OR version >= newest")
+            rows = rows.select(written.columns)
+        return rows.drop("version")
+
+    def compact(self, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite the reduced table as a single version if it consists of several."""
+        if len(self.versions()) > 1:
             self.publish(reduce(self.read()))
 
     def next_version_no(self) -> int:
@@ -110,37 +130,61 @@ class Table:
     def _started_versions(location: Location) -> list[str]:
         return [name for name in location.names() if name.startswith("version=")]
 
+    def _session(self) -> SparkSession:
+        listing = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+        cores = self.spark.sparkContext.defaultParallelism
+        return private_session(self.spark, TABLE_OPTIONS | {listing: cores})
+
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        folder = f"{self.path}/version={self.next_version_no():08d}-{kind}"
+        version = f"version={self.next_version_no():08d}-{kind}"
         partitions = [self.partition_by] if self.partition_by else []
         options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", **self.options}
-
-        def save(arranged: DataFrame) -> None:
-            arranged.write.options(**options).save(folder, self.format, partitionBy=partitions)
-
+        arranged = rows
         if self.sort_by:
-            # Opening files is what many small folders cost, so even few rows keep all cores busy.
-            smallest_task = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-            with scoped_conf(rows.sparkSession, smallest_task, "1k"):
-                save(_in_sorted_ranges(rows, [*partitions, *self.sort_by]))
-        else:
-            save(rows)
-        return self._load([folder], rows.schema)
-
-    def _load(
-        self, folders: list[str], schema: StructType | None, version_column: str | None = None
-    ) -> DataFrame:
-        """Partition values are not inferred, so that a layout such as 0016 stays a text."""
-        spark, prefix = self.spark, "spark.sql.sources"
-        cores = spark.sparkContext.defaultParallelism
-        with (
-            scoped_conf(spark, f"{prefix}.partitionColumnTypeInference.enabled", "false"),
-            scoped_conf(spark, f"{prefix}.parallelPartitionDiscovery.parallelism", cores),
-        ):
-            rows = spark.read.load(folders, self.format, schema, basePath=self.path, **self.options)
-        if version_column:
-            rows = extend(rows, **{version_column: "int(substring_index(version, '-', 1))"})
-        return rows.drop("version") if schema is None else rows.selectExpr(*schema.names)
+            arranged = _with_folder_names(in_session(rows, self._session()), partitions)
+            arranged = _in_sorted_ranges(arranged, [*dict.fromkeys([*partitions, *self.sort_by])])
+        writer = arranged.write.options(**options).partitionBy(*partitions)
+        writer.save(f"{self.path}/{version}", self.format)
+        written = Location(self.spark, f"{self.path}/{version}")
+        if partitions and not written.has_match("*=*"):
+            written.create_text(EMPTY_SCHEMA, rows.schema.json())
+        return self._load([version], rows.schema).drop("version")
+
+    def _load(self, versions: list[str], schema: StructType | None) -> DataFrame:
+        """The rows of these versions, each with its `version`. Spark lists their folders."""
+        folders = [f"{self.path}/{version}" for version in versions]
+        location = Location(self.spark, self.path)
+        hashed = any(location.has_match(f"{version}/*={HASHED_FOLDER}*") for version in versions)
+        if schema is None and location.exists(f"{versions[0]}/{EMPTY_SCHEMA}"):
+            noted = location.read_text(f"{versions[0]}/{EMPTY_SCHEMA}")
+            schema = StructType.fromJson(json.loads(noted))
+        stored = schema
+        if schema is not None:
+            texts = ["version", *(name + IN_FULL for name in schema.names if hashed)]
+            stored = StructType([*schema, *(StructField(name, StringType()) for name in texts)])
+        reader = self._session().read.options(basePath=self.path, **self.options)
+        rows = in_session(reader.load(folders, self.format, stored), self.spark)
+        in_full = {c.removesuffix(IN_FULL): c for c in rows.columns if c.endswith(IN_FULL)}
+        if hashed:
+            rows = extend(rows, **{name: f"coalesce({c}, {name})" for name, c in in_full.items()})
+        if schema is None:
+            return rows.drop(*in_full.values())
+        return rows.selectExpr(*schema.names, "version")
+
+
+def _with_folder_names(rows: DataFrame, partitions: Sequence[str]) -> DataFrame:
+    """Escaping may triple a value, and a folder's name has at most 255 bytes."""
+    for name in partitions:
+        reserved = f"{name} IN ('', '__HIVE_DEFAULT_PARTITION__') OR contains({name}, char(0))"
+        unfit = f"octet_length({name}) > 80 OR {reserved}"
+        rows = extend(
+            rows,
+            **{
+                name + IN_FULL: f"if({unfit}, {name}, NULL)",
+                name: f"if({unfit}, '{HASHED_FOLDER}' || sha2({name}, 256), {name})",
+            },
+        )
+    return rows
 
 
 def _in_sorted_ranges(rows: DataFrame, order: list[str]) -> DataFrame:

@@ -11,10 +11,13 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from gustline.columns import DELIVERY_ORDER, KEY
 from gustline.errors import SPARK_ERRORS, SourceError
 from gustline.functions.statistics import content_digest
+from gustline.operators.ranking import latest_per_key
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.filesystem import Location
 from gustline.sources.schemas import input_schemas
@@ -28,6 +31,10 @@ FORMATS = {
 }
 JOB_OUTPUT = "job output"
 
+# A stream adds the winners of each batch to this table. Where no job has stored a scenario table,
+# the latest of them are read in its place.
+STREAMED_SCENARIOS = "current_scenarios"
+
 
 class Source(NamedTuple):
     path: str
@@ -45,7 +52,7 @@ def find_table(spark: SparkSession, data_dir: str, name: str) -> Source | None:
     for prefix in ["", *(f"stages/{stage}/{state['fingerprint']}/" for stage, state in stages)]:
         if (stored := out.table(prefix + name)).exists():
             return Source(stored.path, JOB_OUTPUT, {})
-    return None
+    return find_table(spark, data_dir, STREAMED_SCENARIOS) if name == "stored_scenarios" else None
 
 
 def require_table(spark: SparkSession, data_dir: str, name: str) -> Source:
@@ -55,19 +62,22 @@ def require_table(spark: SparkSession, data_dir: str, name: str) -> Source:
     return source
 
 
-def _read(spark: SparkSession, source: Source, name: str, schema: str | None) -> DataFrame:
+def _read(spark: SparkSession, source: Source, schema: str | None, settings: Settings) -> DataFrame:
     if source.format != JOB_OUTPUT:
         return spark.read.load(source.path, source.format, schema, **source.options)
-    # The scenario table numbers its files by the write that made them.
-    file_no = "file_no" if name == "stored_scenarios" else None
-    return Table(spark, source.path, schema).read(version_column=file_no)
+    if not source.path.endswith(f"/{STREAMED_SCENARIOS}"):
+        return Table(spark, source.path, schema).read()
+    arrived = Table(spark, source.path).read()
+    latest = latest_per_key(arrived, settings.extraction.primary_key, DELIVERY_ORDER)
+    return latest.selectExpr(*KEY, "0 AS file_no", *settings.extraction.measures)
 
 
 def read_table(
     spark: SparkSession, data_dir: str, name: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The table with its declared schema."""
-    return _read(spark, require_table(spark, data_dir, name), name, input_schemas(settings)[name])
+    source = require_table(spark, data_dir, name)
+    return _read(spark, source, input_schemas(settings)[name], settings)
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str, settings: Settings) -> DataFrame:
@@ -80,27 +90,35 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str, settings: Sett
     if source.format not in ("parquet", JOB_OUTPUT):
         return read_table(spark, data_dir, name, settings)
     try:
-        return _read(spark, source, name, None)
+        return _read(spark, source, None, settings)
     except SPARK_ERRORS as error:
         raise SourceError(f"Cannot read {source.path}") from error
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, settings: Settings) -> DataFrame:
-    """The files of the table as they land, with its declared schema."""
-    path, file_format, options = require_table(spark, data_dir, name)
+def read_stream(
+    spark: SparkSession, data_dir: str, names: Sequence[str], settings: Settings
+) -> DataFrame:
+    """The files of one or more tables of the same kind as they land, with the declared schema."""
+    sources = [require_table(spark, data_dir, name) for name in names]
+    path, file_format, options = sources[0]
     if file_format == JOB_OUTPUT:
         raise SourceError(f"A stream cannot follow {path}, whose versions replace each other")
-    if Location(spark, path).is_file():
-        # A file stream follows a folder or a pattern, so a single file is given as a pattern.
-        folder, _, file_name = path.rpartition("/")
-        path = f"{folder}/{{{file_name}}}"
-    reader = spark.readStream.options(
+    if any(source.format != file_format for source in sources):
+        raise SourceError(f"The tables {list(names)} differ in their format")
+    if len(sources) > 1 or Location(spark, path).is_file():
+        # A file stream follows one folder or a pattern, so anything else is given as a pattern.
+        file_names = ",".join(source.path.rpartition("/")[2] for source in sources)
+        path = f"{path.rpartition('/')[0]}/{{{file_names}}}"
+    schema = input_schemas(settings)[names[0]]
+    return file_stream(spark, settings).load(path, file_format, schema, **options)
+
+
+def file_stream(spark: SparkSession, settings: Settings) -> DataStreamReader:
+    return spark.readStream.options(
         maxFilesPerTrigger=settings.streaming.files_per_batch,
         # By default Spark skips a file that is dated over a week before the newest it has seen.
         maxFileAge="36500d",
-        **options,
     )
-    return reader.load(path, file_format, input_schemas(settings)[name])
 
 
 def table_signature(spark: SparkSession, data_dir: str, name: str) -> str:

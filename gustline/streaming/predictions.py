@@ -8,24 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.columns import INPUTS, MONITORED, PREDICTION
+from gustline.errors import SourceError
 from gustline.functions.sql import extend, union_all
 from gustline.operators import drift, prediction_log, requests, scoring
 from gustline.operators.schema_checks import shared_columns
-from gustline.plans.monitoring import warn_if_few
+from gustline.plans.monitoring import build_drift_baseline, compare_with_baseline, warn_if_few
+from gustline.session import together
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.baseline import read_baseline
-from gustline.sources.log_files import ENTRY_OPTIONS, LOG_NAME, read_entries
+from gustline.sources.log_files import ENTRY_OPTIONS, LIVE_LOG, follow_log_lines, read_entries
 from gustline.sources.models import Registry
-from gustline.sources.scratch import measured, pin
+from gustline.sources.scratch import Workspace, measured, pin
 from gustline.streaming.runner import Streams, large_state, read_or_empty
 
-# Both are named as the monitors expect their inputs. A file sink must have its folder to itself.
-LIVE_LOG = f"live/{LOG_NAME}"
+# Named as the monitors expect their input.
 ARCHIVE = "prediction_log.parquet"
 
 
-def _first_sightings(calls: DataFrame, horizon: str | None) -> DataFrame:
-    """Each request id once: for ever, or within the horizon, beyond which a call is too late.
+def _first_sightings(calls: DataFrame) -> DataFrame:
+    """Each request id once. There is no watermark, so no call and no repeat is ever too late.
 
     On a stream Spark would send every copy of a call to one task, so each block of rows drops its
     own repeats before the shuffle.
@@ -36,11 +37,25 @@ def _first_sightings(calls: DataFrame, horizon: str | None) -> DataFrame:
             ids = block["request_id"]
             yield block.take(pc.index_in(ids.unique(), value_set=ids))
 
-    calls = calls.mapInArrow(without_repeats, calls.schema)
-    if horizon is None:
-        return calls.dropDuplicates(["request_id"])
-    timed = extend(calls, event_time="CAST(received_at AS timestamp_ltz)")
-    return timed.withWatermark("event_time", horizon).dropDuplicatesWithinWatermark(["request_id"])
+    return calls.mapInArrow(without_repeats, calls.schema).dropDuplicates(["request_id"])
+
+
+def _archive(streams: Streams, lines: DataFrame) -> DataFrame:
+    """Drain a stream of log lines into the archive and its quarantine, and return the archive."""
+    lines = prediction_log.parse_lines(lines, origin=True)
+    entries = lines.where("logged_at IS NOT NULL").selectExpr(
+        "line_no AS entry_id", "logged_at", *MONITORED, "model_version", "request_id", "record_no"
+    )
+    refused = lines.where("logged_at IS NULL").selectExpr(
+        "line_no", "line_text", "if(malformed, 'malformed', 'no_valid_time') AS reason"
+    )
+    streams.run(
+        {
+            "log_archive": streams.file_sink(entries, ARCHIVE),
+            "refused_lines": streams.file_sink(refused, "refused_lines"),
+        }
+    )
+    return streams.spark.read.schema(entries.schema).parquet(streams.path(ARCHIVE))
 
 
 def stream_score_requests(
@@ -49,7 +64,7 @@ def stream_score_requests(
     """Score calls as they arrive, and log each record of an accepted call exactly once."""
     streams = Streams(spark, data_dir, out_dir, settings)
     champion = Registry(data_dir, streams.out).champion()
-    calls = _first_sightings(streams.follow("api_requests"), settings.streaming.repeat_horizon)
+    calls = _first_sightings(streams.follow("api_requests"))
     scored = scoring.score(requests.accepted_records(calls, settings.serving), champion)
     sink = streams.file_sink(prediction_log.log_entries(scored, champion), LIVE_LOG, "json")
     streams.run({"scored_calls": sink.options(**ENTRY_OPTIONS)}, large_state(spark))
@@ -61,23 +76,48 @@ def stream_score_requests(
 def stream_ingest_log(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Archive the live log as typed rows, set bad lines aside, and summarise the archive by day."""
+    """Archive the live log as typed rows, set bad lines aside, and summarise the archive by day.
+
+    The log is the table `log_lines`, or else the files that scoring has written to `data_dir`.
+    """
     streams = Streams(spark, data_dir, out_dir, settings)
-    lines = prediction_log.parse_lines(streams.follow("log_lines"))
-    entries = lines.where("logged_at IS NOT NULL").selectExpr(
-        "line_no AS entry_id", "logged_at", *MONITORED, "model_version"
+    archive = _archive(streams, follow_log_lines(spark, data_dir, settings))
+    return prediction_log.archived_days(archive)
+
+
+def monitor_served_traffic(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Score arriving calls, archive their log, and test it against the champion's own baseline.
+
+    The scope `all` has every entry, and `recent` the newest by time, request and record. The report
+    `served_drift` adds the missing values and ranges of both sides.
+    """
+    streams, rule = Streams(spark, data_dir, out_dir, settings), settings.monitor
+    folder = streams.out.path
+    baseline, _ = together(
+        spark,
+        lambda: build_drift_baseline(spark, data_dir, folder),
+        lambda: stream_score_requests(spark, data_dir, folder, settings),
     )
-    refused = lines.where("logged_at IS NULL").selectExpr(
-        "line_no", "line_text", "if(malformed, 'malformed', 'no_valid_time') AS reason"
+    archive = _archive(streams, follow_log_lines(spark, f"{folder}/live", settings))
+    n_records = archive.count()
+    if not n_records:
+        raise SourceError("No call was accepted, so there is no traffic to monitor")
+    warn_if_few(n_records, rule)
+
+    def compared(entries: DataFrame) -> tuple[DataFrame, dict]:
+        return compare_with_baseline(baseline, entries, settings)
+
+    recent = prediction_log.newest_entries(archive, rule.window_rows, ["request_id", "record_no"])
+    (overall, of_all), (lately, of_recent) = together(
+        spark, lambda: compared(archive), lambda: compared(pin(recent))
     )
-    streams.run(
-        {
-            "log_archive": streams.file_sink(entries, ARCHIVE),
-            "refused_lines": streams.file_sink(refused, "refused_lines"),
-        }
+    report = {"records": n_records, "all": of_all, "recent": of_recent}
+    streams.out.write_report("served_drift", report)
+    return union_all(
+        overall.selectExpr("'all' AS scope", "*"), lately.selectExpr("'recent' AS scope", "*")
     )
-    archive = spark.read.schema(entries.schema).parquet(streams.path(ARCHIVE))
-    return prediction_log.archived_days(archive)
 
 
 def stream_daily_mean_shift(
@@ -115,7 +155,8 @@ def stream_recent_drift(
     def newest(rows: DataFrame) -> DataFrame:
         return prediction_log.newest_entries(rows, rule.window_rows)
 
-    def refresh(arrived: DataFrame) -> None:
+    def refresh(batch: DataFrame, _: int, work: Workspace) -> None:
+        arrived = work.keep(newest(batch))
         if window.exists():
             arrived = newest(union_all(window.read(), arrived).dropDuplicates(["entry_id"]))
         recent, size = measured(window.publish, arrived, n="count(*)")
@@ -124,5 +165,5 @@ def stream_recent_drift(
         start = recent.agg(F.min("logged_at")).scalar().alias("window_start")
         report.publish(tests.select("feature", start, *tests.columns[1:]))
 
-    streams.run({"recent_drift": streams.batch_sink(entries, refresh, newest)})
+    streams.run({"recent_drift": streams.batch_sink(entries, refresh)})
     return read_or_empty(report)

@@ -1,5 +1,6 @@
 """What the prediction streams have stored once they are drained, as DuckDB SQL."""
 
+from gustline.plans.monitoring_sql import SCORED_BASELINE
 from gustline.plans.shared_sql import (
     ACCEPTED_RECORDS,
     CHAMPION,
@@ -30,3 +31,23 @@ RECENT_DRIFT = f"""
 SELECT feature, (SELECT min(logged_at) FROM {NEWEST_ENTRIES}) AS window_start, n AS n_ref,
        m AS n_cur, ks_d, p_value, coalesce(p_value < 0.05, false) AS drifted
 FROM {ks_tests(against_baseline(NEWEST_ENTRIES), "feature")}"""
+
+
+def _scope_drift(scope: str, limit: str) -> str:
+    return f"""(
+    WITH records AS (
+        SELECT *, '{scope}' AS scope FROM served
+        ORDER BY received_at DESC, request_id DESC, record_no DESC {limit})
+    SELECT scope, feature, n AS n_ref, n_cur, ref_mean, cur_mean, delta_pct, shifted, ks_d, p_value,
+           coalesce(p_value < 0.05, false) AS drifted, few_rows
+    FROM ({mean_shifts("records", "scope")})
+    JOIN {ks_tests(against_baseline("records"), "feature")} USING (feature))"""
+
+
+SERVED_TRAFFIC_DRIFT = f"""
+WITH drift_baseline AS MATERIALIZED ({SCORED_BASELINE}),
+served AS MATERIALIZED (
+    SELECT * FROM ({LOGGED_PREDICTIONS})
+    JOIN (SELECT DISTINCT request_id, received_at FROM api_requests) USING (request_id))
+SELECT * FROM {_scope_drift("all", "")}
+UNION ALL SELECT * FROM {_scope_drift("recent", "LIMIT 10000")}"""

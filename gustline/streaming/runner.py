@@ -3,12 +3,14 @@
 from collections.abc import Callable
 from contextlib import ExitStack
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from gustline.errors import GustlineError
 from gustline.session import scoped_conf
 from gustline.settings import Settings
-from gustline.sources.scratch import spool
+from gustline.sources.scratch import Workspace
 from gustline.sources.store import Output, Table
 from gustline.sources.tables import local_table, read_stream
 
@@ -43,9 +45,10 @@ class Streams:
         self.out = Output(spark, out_dir)
         self._data_dir = data_dir
         self._settings = settings
+        self._refusal: GustlineError | None = None
 
-    def follow(self, table: str) -> DataFrame:
-        return read_stream(self.spark, self._data_dir, table, self._settings)
+    def follow(self, *tables: str) -> DataFrame:
+        return read_stream(self.spark, self._data_dir, tables, self._settings)
 
     def path(self, name: str) -> str:
         return f"{self.out.path}/{name}"
@@ -57,18 +60,22 @@ class Streams:
         return rows.writeStream.format(file_format).option("path", self.path(name))
 
     def batch_sink(
-        self,
-        rows: DataFrame,
-        apply: Callable[[DataFrame], None],
-        reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+        self, rows: DataFrame, apply: Callable[[DataFrame, int, Workspace], None]
     ) -> DataStreamWriter:
-        """Hand each reduced micro-batch to `apply`, for which a replay must change nothing.
+        """Hand each micro-batch and its number to `apply`, for which a replay must change nothing.
 
-        The batch is stored first, so `apply` may use it several times and plans it adaptively.
+        `apply` also gets a workspace in which to keep the batch. It is removed after each batch.
         """
-        return rows.writeStream.foreachBatch(
-            lambda batch, _: apply(spool(reduce(batch), self.spark))
-        )
+
+        def apply_in_workspace(batch: DataFrame, batch_no: int) -> None:
+            try:
+                with Workspace(self.spark, "batch") as work:
+                    apply(batch, batch_no, work)
+            except GustlineError as refusal:
+                self._refusal = refusal
+                raise
+
+        return rows.writeStream.foreachBatch(apply_in_workspace)
 
     def run(self, writers: dict[str, DataStreamWriter], conf: dict | None = None) -> None:
         """Run the named streams until all have ended. If one fails, the others are stopped.
@@ -87,6 +94,11 @@ class Streams:
                     running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
             while running:
                 running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
+        except StreamingQueryException as error:
+            # Spark passes on only the text of a batch's error, and callers rely on its type.
+            if self._refusal:
+                raise self._refusal from error
+            raise
         finally:
             for query in running:
                 query.stop()

@@ -1,32 +1,84 @@
 """Streams that keep scenario tables and their statistics current as deliveries land."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gustline.columns import KEY
-from gustline.functions.sql import double, extend, holds, quoted, union_all
+from gustline.columns import KEY, LABEL
+from gustline.functions.sql import double, extend, holds, quoted, summarize, union_all
 from gustline.operators import extraction, profiling, turbines
-from gustline.plans.scenario_store import BY_LAYOUT
+from gustline.plans import features, scenario_store, splits
+from gustline.plans.scenario_store import Screened, screen_once, storage, watched
+from gustline.session import together
 from gustline.settings import DEFAULTS, Settings
+from gustline.sources.schemas import scenario_schema
+from gustline.sources.scratch import Workspace
+from gustline.sources.store import Output, Table
+from gustline.sources.tables import STREAMED_SCENARIOS, local_table
 from gustline.streaming.runner import Streams, read_or_empty
 
+BY_LAYOUT = {"partition_by": "layout_id", "sort_by": KEY}
+
+
+def _winners_table(out: Output, settings: Settings) -> Table:
+    """The winners of every batch. `delivery_no` is null unless deliveries are accounted for."""
+    order = "exported_at timestamp_ntz, record_id bigint, delivery_no int"
+    schema = f"{scenario_schema(settings.extraction)}, {order}"
+    return out.table(STREAMED_SCENARIOS, schema, **storage(settings))
+
+
+def _store(valid: DataFrame, table: Table, batch: Screened, batch_no: int, out: Output) -> None:
+    """Add a batch's valid rows to the table, and its refused ones to `refused_deliveries`."""
+    refused = extraction.refused_scenarios(batch.rows)
+    together(
+        out.spark,
+        lambda: table.append_once(valid, batch_no),
+        lambda: out.table("refused_deliveries").append_once(refused, batch_no),
+    )
+
+
+def _merge_arrivals(
+    streams: Streams, exports: Sequence[str], delivery_no: int | None, settings: Settings
+) -> None:
+    """Add each batch's winners to the scenario table, and its counts per layout to `arrivals`."""
+    out, number = streams.out, f"int({delivery_no or 'NULL'})"
+
+    def merge(raw: DataFrame, batch_no: int, work: Workspace) -> None:
+        batch = screen_once(raw, work, settings)
+        valid = extend(extraction.valid_scenarios(batch.rows), delivery_no=number)
+        winners = extraction.latest_deliveries(valid, settings.extraction)
+        counts = summarize(
+            extend(batch.rows, delivery_no=number),
+            ["delivery_no", "layout_id"],
+            n_arrived="count(scenario_id)",
+            n_refused="count(violations)",
+        )
+        together(
+            out.spark,
+            lambda: _store(winners, _winners_table(out, settings), batch, batch_no, out),
+            lambda: out.table("arrivals").append_once(counts, batch_no),
+        )
+
+    sink = streams.batch_sink(watched(streams.follow(*exports), settings), merge)
+    streams.run({STREAMED_SCENARIOS: sink})
+
 
 def stream_extract_scenarios(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Append every valid delivery to a table by layout as it lands, and quarantine the others."""
-    streams, rules = Streams(spark, data_dir, out_dir, settings), settings.extraction
-    raw = streams.follow("raw_scenarios")
-    valid = extraction.valid_scenarios(raw, rules).select("record_id", *KEY, *rules.measures)
-    # Ranges keep a small layout in few files per batch, and divide a large one among tasks.
-    gathered = valid.repartitionByRange(spark.sparkContext.defaultParallelism, *KEY, "record_id")
-    refused = extraction.refused_scenarios(raw, rules)
-    streams.run(
-        {
-            "deliveries": streams.file_sink(gathered, "deliveries").partitionBy("layout_id"),
-            "refused_deliveries": streams.file_sink(refused, "refused_deliveries"),
-        }
-    )
-    return spark.read.schema(valid.schema).parquet(streams.path("deliveries")).select(valid.columns)
+    streams = Streams(spark, data_dir, out_dir, settings)
+    schema = f"record_id bigint, {scenario_schema(settings.extraction)}"
+    table = streams.out.table("deliveries", schema, **storage(settings))
+
+    def append(raw: DataFrame, batch_no: int, work: Workspace) -> None:
+        batch = screen_once(raw, work, settings)
+        valid = extraction.valid_scenarios(batch.rows).drop("exported_at")
+        _store(valid, table, batch, batch_no, streams.out)
+
+    raw = watched(streams.follow("raw_scenarios"), settings)
+    streams.run({"deliveries": streams.batch_sink(raw, append)})
+    return read_or_empty(table)
 
 
 def stream_dedup_scenarios(
@@ -34,23 +86,84 @@ def stream_dedup_scenarios(
 ) -> DataFrame:
     """Keep a table with the latest valid delivery of each scenario while corrections stream in.
 
-    The table is the only state. It keeps each row's export time, so a late or replayed delivery
-    loses to it, and a batch rewrites only the layouts that it touches.
+    A batch only adds its own winners with their export times, and reads nothing of the table. A
+    reader takes the latest row of each key, so a late delivery loses however late it is. The batch
+    jobs read the table in this way when they are given the output folder as their data folder.
     """
-    streams = Streams(spark, data_dir, out_dir, settings)
-    valid = extraction.valid_scenarios(streams.follow("raw_scenarios"), settings.extraction)
-    table = streams.out.table("current_scenarios", valid.schema, **BY_LAYOUT)
+    streams, rules = Streams(spark, data_dir, out_dir, settings), settings.extraction
+    _merge_arrivals(streams, ["raw_scenarios"], None, settings)
+    arrived = read_or_empty(_winners_table(streams.out, settings))
+    return extraction.latest_deliveries(arrived, rules).select(*KEY, "record_id", *rules.measures)
 
-    def merge(arrived: DataFrame) -> None:
-        if table.exists():
-            stored = extraction.touched_layouts(arrived).join_to(table.read(), "left_semi")
-            arrived = extraction.latest_deliveries(union_all(arrived, stored))
-        table.replace_partitions(arrived)
-        table.compact(settings.streaming.compact_after)
 
-    sink = streams.batch_sink(valid, merge, extraction.latest_deliveries)
-    streams.run({"current_scenarios": sink})
-    return read_or_empty(table).drop("exported_at")
+def stream_deliveries_to_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    exports: Sequence[str] = ("raw_scenarios", "raw_second_delivery"),
+) -> DataFrame:
+    """Carry successive deliveries from the stream to the dataset, and tell what each changed.
+
+    The stream is restarted with each further table of `exports`. Once it is drained, the batch jobs
+    gate its table, split it, and derive, gate and narrow the features, each from what the one
+    before it stored. A delivery that is in the table `delivery_ledger` is done and is not taken
+    again.
+    """
+    streams = Streams(spark, data_dir, out_dir, settings)
+    ledger = streams.out.table("delivery_ledger")
+    for delivery_no in range(1, len(exports) + 1):
+        if not ledger.has_batch(delivery_no):
+            _merge_arrivals(streams, exports[:delivery_no], delivery_no, settings)
+            labels = _run_later_stages(streams.out, settings)
+            ledger.append_once(_account(delivery_no, labels, streams.out, settings), delivery_no)
+    counts = [name for name in ledger.read().columns if name.startswith("n_")]
+    totals = summarize(ledger.read(), ["delivery_no"], **{n: f"sum({n})" for n in counts})
+    streams.out.write_report("extraction", {"deliveries": sorted(totals.collect())})
+    return ledger.read()
+
+
+def _run_later_stages(out: Output, settings: Settings) -> DataFrame:
+    """Go from the stream's table to the dataset, and return the stored labels."""
+    in_place = (out.spark, out.path, out.path, settings)
+    scenario_store.validate_processed(*in_place)
+    layouts = splits.split_dataset(*in_place)
+    sizes = summarize(layouts, ["split"], n_layouts="count(*)", n_rows="sum(n_rows)").collect()
+    out.write_report("split", {"splits": sorted(sizes)})
+    columns = features.build_features(*in_place).columns
+    out.write_report("features", {"columns": columns, "rows": sum(size.n_rows for size in sizes)})
+    features.validate_features(*in_place)
+    features.build_dataset(*in_place)
+    return features.dataset_tables(out, settings.features)[1].read()
+
+
+def _account(delivery_no: int, labels: DataFrame, out: Output, settings: Settings) -> DataFrame:
+    """Per layout delivered so far: what became of this delivery's rows, and what is stored now."""
+    keys = summarize(
+        _winners_table(out, settings).read(),
+        settings.extraction.primary_key,
+        winner="max_by(struct(layout_id, delivery_no), struct(exported_at, record_id))",
+        is_new=f"bool_and(delivery_no <=> {delivery_no})",
+    )
+    facts = union_all(
+        out.table("arrivals").read(),
+        keys.select("winner.*", "is_new"),
+        labels.selectExpr("layout_id", f"double({LABEL}) AS kw"),
+    )
+    now = f"delivery_no = {delivery_no}"
+    n_valid = f"coalesce(sum(if({now}, n_arrived - n_refused, 0)), 0)"
+    layouts = summarize(
+        facts,
+        ["layout_id"],
+        n_refused=f"coalesce(sum(if({now}, n_refused, 0)), 0)",
+        n_inserted=f"count_if({now} AND is_new)",
+        n_replaced=f"count_if({now} AND NOT is_new)",
+        n_superseded=f"{n_valid} - count_if({now} AND is_new IS NOT NULL)",
+        n_stored="count(is_new)",
+        n_ready="count(kw)",
+        ready_kw="sum(kw)",
+    )
+    return layouts.selectExpr(f"{delivery_no} AS delivery_no", "*")
 
 
 def stream_turbine_totals(
@@ -59,7 +172,7 @@ def stream_turbine_totals(
     """Keep each scenario's turbine count and total power current while single reports arrive.
 
     A correction may come at any time, so readings are appended to a table rather than held in
-    memory. A batch then totals anew only the scenarios that it mentions.
+    memory. A batch then totals and writes anew only the scenarios that it mentions.
     """
     streams = Streams(spark, data_dir, out_dir, settings)
     reports = streams.follow("turbine_readings").select(
@@ -69,24 +182,42 @@ def stream_turbine_totals(
     totals_schema = turbines.scenario_totals(reports).schema
     totals = streams.out.table("turbine_totals", totals_schema, **BY_LAYOUT)
 
-    def update(arrived: DataFrame) -> None:
-        history.append(arrived)
-        if totals.exists():
-            layouts = extraction.touched_layouts(arrived)
-            scenarios = arrived.select(*KEY).distinct()
-            readings = layouts.join_to(history.read(), "left_semi").join(scenarios, [*KEY])
-            kept = layouts.join_to(totals.read(), "left_semi").join(scenarios, [*KEY], "left_anti")
-            renewed = turbines.scenario_totals(turbines.current_readings(readings))
-            totals.replace_partitions(union_all(renewed, kept))
-        else:
-            totals.replace_partitions(turbines.scenario_totals(arrived))
-        history.compact(settings.streaming.compact_after, turbines.current_readings)
-        totals.compact(settings.streaming.compact_after)
-
-    streams.run({"turbine_totals": streams.batch_sink(reports, update, turbines.current_readings)})
+    def update(batch: DataFrame, batch_no: int, work: Workspace) -> None:
+        current = work.keep(turbines.current_readings(batch))
+        history.append_once(current, batch_no)
+        if batch_no:
+            readings = extraction.mentioned_scenarios(history.read(), current)
+            current = turbines.current_readings(readings)
+        totals.replace(turbines.scenario_totals(current), by=KEY)
+
+    streams.run({"turbine_totals": streams.batch_sink(reports, update)})
     return read_or_empty(totals)
 
 
+def compact_tables(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Rewrite as one version each table that updates or streams have added to, so it reads faster.
+
+    `data_dir` is their output folder. Run it while they are stopped.
+    """
+    out, rules = Output(spark, data_dir), settings.extraction
+    jobs = {
+        "stored_scenarios": (storage(settings), lambda rows: rows),
+        "deliveries": (storage(settings), lambda rows: rows),
+        STREAMED_SCENARIOS: (storage(settings), lambda r: extraction.latest_deliveries(r, rules)),
+        "refused_deliveries": ({}, lambda rows: rows),
+        "arrivals": ({}, lambda rows: rows),
+        "turbine_history": (BY_LAYOUT, turbines.current_readings),
+        "turbine_totals": (BY_LAYOUT, lambda rows: rows),
+    }
+    done = []
+    for name, (layout, reduce) in jobs.items():
+        table = out.table(name, **layout)
+        if n_versions := len(table.versions()):
+            table.compact(reduce)
+            done.append((name, n_versions, table.superseded()))
+    return local_table(spark, done, "table string, versions_before int, removable array<string>")
+
+
 def stream_feature_profile(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

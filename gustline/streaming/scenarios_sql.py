@@ -2,6 +2,7 @@
 
 from gustline.plans import raw_source_sql
 from gustline.plans.shared_sql import MEASURES, VALID_DELIVERIES, WINNING_DELIVERIES, cells
+from gustline.plans.workflow_sql import PREPARED_ROWS
 
 APPENDED_DELIVERIES = f"SELECT * EXCLUDE (exported_at) FROM {VALID_DELIVERIES}"
 
@@ -16,3 +17,32 @@ SELECT split, feature, count(*) AS n_rows, count(*) - count(x) AS n_missing,
        min(x) AS min_value, max(x) AS max_value,
        coalesce(feature = 'total_power' AND std_value < 0.01, false) AS target_alert
 FROM {cells("split_scenarios", MEASURES)} GROUP BY split, feature"""
+
+
+def _ledger_entries(delivery_no: int) -> str:
+    return f"""(
+    WITH raw_scenarios AS (SELECT * FROM deliveries WHERE delivery_no <= {delivery_no}),
+    fates AS (
+        SELECT *, delivery_no = {delivery_no} AND scenario_id IS NOT NULL AS is_current,
+               bool_or(is_valid AND delivery_no < {delivery_no})
+                   OVER (PARTITION BY layout_id, scenario_id) AS was_stored
+        FROM (SELECT *, record_id IN (SELECT record_id FROM {VALID_DELIVERIES}) AS is_valid,
+                     record_id IN (SELECT record_id FROM {WINNING_DELIVERIES}) AS wins
+              FROM raw_scenarios)),
+    ready AS (
+        SELECT layout_id, count(*) AS n_ready, sum(power_kw::DOUBLE) AS ready_kw
+        FROM ({PREPARED_ROWS}) GROUP BY ALL)
+    SELECT {delivery_no} AS delivery_no, layout_id,
+           count(*) FILTER (is_current AND NOT is_valid) AS n_refused,
+           count(*) FILTER (is_current AND wins AND NOT was_stored) AS n_inserted,
+           count(*) FILTER (is_current AND wins AND was_stored) AS n_replaced,
+           count(*) FILTER (is_current AND is_valid AND NOT wins) AS n_superseded,
+           count(*) FILTER (wins) AS n_stored,
+           coalesce(max(n_ready), 0) AS n_ready, max(ready_kw) AS ready_kw
+    FROM fates LEFT JOIN ready USING (layout_id) GROUP BY layout_id)"""
+
+
+DELIVERY_LEDGER = f"""
+WITH deliveries AS (
+    SELECT *, 1 AS delivery_no FROM raw_scenarios UNION ALL SELECT *, 2 FROM raw_second_delivery)
+SELECT * FROM {_ledger_entries(1)} UNION ALL SELECT * FROM {_ledger_entries(2)}"""

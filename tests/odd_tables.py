@@ -280,6 +280,8 @@ def write_odd_tables(data: DataFolder) -> None:
             for no in range(100)
         ],
     }
+    again = _raw_scenarios(random.Random(9))[::2] + [delivery(2000, "LayoutNew", hour=-1)]
+    tables["raw_second_delivery"] = [row | {"record_id": 5000 + row["record_id"]} for row in again]
     for name, rows in tables.items():
         chance.shuffle(rows)
         data.add(name, rows[::2])

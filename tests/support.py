@@ -44,6 +44,11 @@ def stored_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def rows_of_last_write(table) -> int:
+    files = Path(table.path, table.versions()[-1]).rglob("*.parquet")
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 def delivery(record_id: int, layout_id="Layout1", scenario_id="S1", hour=0, **values) -> dict:
     """A sound row of raw_scenarios, but for the given values."""
     return {

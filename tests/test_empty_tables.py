@@ -20,6 +20,9 @@ REFUSING = {
     "top_feature_importance",
     "parse_log_lines",
     "monitor_drift",
+    "monitor_served_traffic",
+    "release_model",
+    "stream_deliveries_to_dataset",
 }
 FIXED_SIZES = {
     "discover_layouts": 1,

@@ -52,6 +52,19 @@ def test_a_dataset_needs_exactly_the_specified_features(spark, odd_dir):
         model_ready(table.withColumnRenamed("wind_speed_cubed", "gusts"), DEFAULTS.features)
 
 
+def test_each_stage_works_on_the_table_that_the_one_before_stored(spark, data, out):
+    data.add("split_scenarios", [*varied("A"), *varied("B")])
+    stored = features.build_features(spark, data.path, out.path)
+    out.publish("features", stored.withColumn("gusts", stored.wind_speed), partition_by="split")
+    with pytest.raises(SchemaError, match=r"extra \['gusts'\]"):
+        features.validate_features(spark, out.path, out.path)
+
+    out.publish("features", stored.where("layout_id = 'B'"), partition_by="split")
+    assert features.validate_features(spark, out.path, out.path).first().rows_validated == 3
+    out.publish("features", stored, partition_by="split")
+    assert {row.layout_id for row in features.build_dataset(spark, out.path).collect()} == {"B"}
+
+
 def test_inputs_and_targets_pair_one_to_one_although_keys_repeat(spark, odd_dir, out):
     rows = features.build_dataset(spark, odd_dir, out.path)
     inputs, targets = (table.read() for table in features.dataset_tables(out, DEFAULTS.features))

@@ -106,6 +106,8 @@ STATED_RESULTS = [
     (predictions.stream_ingest_log, predictions_sql.ARCHIVED_DAYS),
     (predictions.stream_daily_mean_shift, predictions_sql.DAILY_MEAN_SHIFTS),
     (predictions.stream_recent_drift, predictions_sql.RECENT_DRIFT),
+    (predictions.monitor_served_traffic, predictions_sql.SERVED_TRAFFIC_DRIFT),
+    (scenarios.stream_deliveries_to_dataset, scenarios_sql.DELIVERY_LEDGER),
 ]
 
 for_each_job = pytest.mark.parametrize(

@@ -1,4 +1,5 @@
 import json
+import os
 from datetime import timedelta
 from pathlib import Path
 
@@ -37,6 +38,19 @@ def test_the_monitor_reads_plain_files_and_compares_shared_columns(spark, data,
     assert ranges == [(0, 5.5), (0, 13), (0, 6), (1, 10)]
 
 
+def test_the_monitor_opens_only_the_files_that_hold_its_window(spark, data):
+    data.add("drift_baseline", [ENTRY])
+    folder = data.folder / "predictions.jsonl"
+    folder.mkdir()
+    # The oldest file is deliberately no gzip, so reading it would fail the job.
+    for age, name in enumerate(["e", "d", "c", "b", "a.gz"]):
+        (folder / name).write_text(f"{json.dumps(ENTRY | {'wind_speed': age})}\n" * 2)
+        os.utime(folder / name, (0, 1_000_000 - age))
+    settings = Settings(monitor=Monitor(window_rows=5))
+    speed = by(monitoring.monitor_drift(spark, data.path, None, settings), "feature")["wind_speed"]
+    assert (speed["n_cur"], speed["cur_mean"]) == (5, 0.8)
+
+
 def test_the_monitor_counts_every_finite_number_and_no_string(spark, data):
     data.add("drift_baseline", [ENTRY])
     write_log(data, *(ENTRY | {"num_turbines": value} for value in (2.5, 3, "100", None)))

@@ -4,11 +4,20 @@ import re
 
 import pytest
 
-from gustline.operators.extraction import touched_layouts, winning_scenarios
+from gustline.operators.extraction import mentioned_scenarios, screen, winning_scenarios
 from gustline.operators.prediction_log import parse_lines
-from gustline.plans import evaluation, exploration, features, raw_source, scenario_store, serving
+from gustline.plans import (
+    evaluation,
+    exploration,
+    features,
+    raw_source,
+    scenario_store,
+    serving,
+    workflow,
+)
 from gustline.settings import DEFAULTS
-from gustline.sources.tables import read_table
+from gustline.sources.tables import read_as_stored, read_table
+from gustline.streaming import scenarios
 
 
 @pytest.fixture
@@ -54,7 +63,8 @@ def test_all_columns_are_handled_in_one_scan(spark, tiny_dir, plan_of, job, shuf
 
 def test_extraction_settles_repeats_and_drops_arrays_before_it_shuffles(spark, tiny_dir, plan_of):
     raw = read_table(spark, tiny_dir, "raw_scenarios")
-    after, before = plan_of(winning_scenarios(raw, DEFAULTS.extraction)).split("Exchange")
+    winners = winning_scenarios(screen(raw, DEFAULTS.extraction), DEFAULTS.extraction)
+    after, before = plan_of(winners).split("Exchange")
     assert "partial_max_by" in before
     assert "turbine_power" not in after
     assert "yaw_angles" not in before
@@ -71,5 +81,33 @@ def test_all_versions_are_scored_in_one_trip_to_python(spark, tiny_dir, plan_of)
 
 def test_an_update_prunes_the_folders_of_untouched_layouts(spark, tiny_dir, plan_of):
     table = scenario_store.extract_scenarios(spark, tiny_dir)
-    touched = touched_layouts(table.limit(1)).join_to(table, "left_semi")
-    assert re.search(r"PartitionFilters: \[[^]]*dynamicpruning", plan_of(touched))
+    plan = plan_of(mentioned_scenarios(table, table.limit(1)))
+    assert re.search(r"PartitionFilters: \[[^]]*dynamicpruning", plan)
+    assert "GreaterThanOrEqual(scenario_id" in plan
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        scenario_store.extract_scenarios,
+        scenario_store.upsert_scenarios,
+        workflow.prepare_training_data,
+        scenarios.stream_extract_scenarios,
+        scenarios.stream_dedup_scenarios,
+    ],
+)
+def test_the_export_is_read_once(spark, tiny_dir, monkeypatch, job):
+    n_read, watch = spark.sparkContext.accumulator(0), scenario_store.with_doubtful_file
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    def counted(rows):
+        return rows.mapInArrow(count, rows.schema)
+
+    monkeypatch.setattr(scenario_store, "with_doubtful_file", lambda *given: counted(watch(*given)))
+    monkeypatch.setattr(workflow, "read_as_stored", lambda *given: counted(read_as_stored(*given)))
+    job(spark, tiny_dir).collect()
+    assert n_read.value == read_table(spark, tiny_dir, "raw_scenarios").count()

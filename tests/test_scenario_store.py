@@ -5,9 +5,10 @@ import pytest
 
 from gustline.errors import DataQualityError, SchemaError, SourceError
 from gustline.plans import scenario_store as store
+from gustline.plans.raw_source import ingest_raw_scenarios
 from gustline.settings import DEFAULTS, Extraction, Field, Settings
 from gustline.sources.schemas import TABLES
-from tests.support import NAN, delivery, scenario
+from tests.support import NAN, DataFolder, delivery, rows_of_last_write, scenario
 
 STRICT = Settings(strict=True)
 
@@ -94,6 +95,62 @@ def test_an_update_survives_a_stop_and_a_repeat(spark, redelivery, out, job, exp
     assert len(list(Path(table.path).glob("*/layout_id=B/*.parquet"))) == 1
 
 
+def test_one_correction_in_a_large_layout_writes_one_row(spark, data, out):
+    data.add("stored_scenarios", [scenario(scenario_id=f"S{no}") for no in range(1000)])
+    data.add("raw_scenarios", [delivery(1, scenario_id="S7", turbine_power=[5.0])])
+    merged = store.upsert_scenarios(spark, data.path, out.path)
+    assert dict(merged.groupBy("change_kind").count().collect()) == {"kept": 999, "updated": 1}
+    assert rows_of_last_write(store.scenario_table(out, DEFAULTS)) == 1
+    assert ("Layout1", "S7", 5.0) in powers(out)
+    assert store.validate_processed(spark, out.path).first().total_rows == 1000
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_resuming_keeps_which_version_is_the_newest(spark, data, out, order):
+    versions = [scenario(file_no=no, total_power=float(no)) for no in (2, 5, 7)]
+    data.add("stored_scenarios", versions[::order])
+    data.add("raw_scenarios", [delivery(1, scenario_id="S2")])
+    store.resume_extraction(spark, data.path, out.path)
+    assert store.duplicate_scenario_keys(spark, out.path).first()[2:] == (3, 3, 2, 7, 3)
+    assert store.layout_inventory(spark, out.path).first().n_files == 4
+    store.compact_scenario_store(spark, out.path, out.path)
+    assert powers(out) == [("Layout1", "S1", 7.0), ("Layout1", "S2", 3000.0)]
+
+
+@pytest.mark.parametrize("sound_files", [0, 2])
+@pytest.mark.parametrize("job", [store.extract_scenarios, ingest_raw_scenarios])
+def test_a_renamed_column_fails_by_name_and_the_table_stays(spark, data, out, job, sound_files):
+    data.add("raw_scenarios", [delivery(1)])
+    job(spark, data.path, out.path)
+    files = sorted(Path(out.path).rglob("*.parquet"))
+
+    changed = DataFolder(data.folder / "next export")
+    for no in range(sound_files):
+        changed.add("raw_scenarios", [delivery(no, turbine_power=None)])
+    renamed = TABLES["raw_scenarios"].replace("turbine_power", "power")
+    changed.add("raw_scenarios", [delivery(9, power=[1.0])], renamed)
+    with pytest.raises(SchemaError, match=r"absent.*turbine_power"):
+        job(spark, changed.path, out.path)
+    assert sorted(Path(out.path).rglob("*.parquet")) == files
+
+
+def test_landing_keeps_a_further_column(spark, data, out):
+    data.add("raw_scenarios", [delivery(1, note="x")], f"{TABLES['raw_scenarios']}, note string")
+    ingest_raw_scenarios(spark, data.path, out.path)
+    assert out.table("raw_scenarios").read().first().note == "x"
+
+
+def test_key_folders_and_compression_come_from_the_settings(spark, data, out):
+    data.add("raw_scenarios", [delivery(1, "A"), delivery(2, "B"), delivery(3, "A", "S2")])
+    data.add("stored_scenarios", [scenario("A"), scenario("B")])
+    rules = Extraction(primary_key=("scenario_id",), partition_key=None, compression="zstd")
+    settings = Settings(extraction=rules)
+    store.extract_scenarios(spark, data.path, out.path, settings)
+    assert [row[:2] for row in powers(out)] == [("A", "S2"), ("B", "S1")]
+    assert list(Path(out.path).glob("stored_scenarios/*/*.zstd.parquet"))
+    assert store.validate_processed(spark, data.path, None, settings).first().status == "FAIL"
+
+
 def test_resuming_again_appends_nothing(spark, redelivery, out):
     assert store.resume_extraction(spark, redelivery, out.path).count() == 2
     assert store.resume_extraction(spark, redelivery, out.path).count() == 0

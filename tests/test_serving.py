@@ -1,4 +1,3 @@
-from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -58,8 +57,15 @@ def test_the_monitor_can_read_what_serving_logs(spark, service, out):
         (1000.0, 20, "1"),
         (300.0, 20, "1"),
     ]
-    age = datetime.now(UTC) - logged[0].logged_at.replace(tzinfo=UTC)
-    assert timedelta(0) <= age < timedelta(minutes=10)
+    assert logged[0].logged_at == MONDAY
+
+
+def test_a_second_run_logs_only_new_calls_and_in_their_order(spark, service, out):
+    for days in ([3, 1, 2, 0], [5, 4], []):
+        service.add("api_requests", [call(f"r{day}", RECORD, day) for day in days])
+        serving.serve_requests(spark, service.path, out.path)
+    logged = monitoring.parse_log_lines(spark, out.path).sort("line_no").collect()
+    assert [(line.logged_at - MONDAY).days for line in logged] == [0, 1, 2, 3, 4, 5]
 
 
 def test_a_logging_failure_does_not_stop_scoring(spark, service, out, caplog):

@@ -1,14 +1,17 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from gustline.errors import SettingsError, SourceError
+from gustline.plans.monitoring import parse_log_lines
+from gustline.plans.scenario_store import extract_scenarios
 from gustline.session import scoped_conf, together
 from gustline.sources.log_files import number_lines
-from gustline.sources.scratch import shared_folder
+from gustline.sources.scratch import Workspace, shared_folder
 from gustline.sources.store import Output
 from gustline.sources.tables import local_table, read_table
 from tests.odd_tables import LAYOUTS
@@ -35,7 +38,7 @@ def test_writes_of_all_kinds_stack_up(table, rows):
     table.publish(rows("a1", "a2", "b1"))
     table.append(rows("a3", "c1"))
     assert content(table) == ["a1", "a2", "a3", "b1", "c1"]
-    table.replace_partitions(rows("a9", "d1"))
+    table.replace(rows("a9", "d1"), by=["layout_id"])
     table.append(rows())
     assert content(table) == ["a9", "b1", "c1", "d1"]
     table.compact()
@@ -55,7 +58,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(table, rows):
 
 def test_a_write_that_stopped_before_its_marker_is_not_seen(table, rows):
     table.publish(rows("a1"))
-    table.replace_partitions(rows("a2"))
+    table.replace(rows("a2"), by=["layout_id"])
     Path(table.path, table.versions()[-1], "_SUCCESS").unlink()
     assert content(table) == ["a1"]
     table.append(rows("a3"))
@@ -64,10 +67,44 @@ def test_a_write_that_stopped_before_its_marker_is_not_seen(table, rows):
 
 def test_odd_names_come_back_unchanged(table, rows):
     table.publish(rows(*((name, "1") for name in LAYOUTS)))
-    table.replace_partitions(rows(*((name, "2") for name in LAYOUTS[::2])))
+    table.replace(rows(*((name, "2") for name in LAYOUTS[::2])), by=["layout_id"])
     assert content(table) == sorted(name + "21"[no % 2] for no, name in enumerate(LAYOUTS))
 
 
+def test_rows_can_be_replaced_by_key_and_by_layout_in_turn(table, rows):
+    table.publish(rows("a1", "a1", "a2", "b1", "b1"))
+    table.replace(rows("a1", "b2"), by=["layout_id", "scenario_id"])
+    assert content(table) == ["a1", "a2", "b1", "b1", "b2"]
+    table.replace(rows("b3"), by=["layout_id"])
+    table.append(rows("b1"))
+    assert content(table) == ["a1", "a2", "b1", "b3"]
+
+
+def test_names_that_no_folder_can_have_come_back_unchanged(out, table, rows):
+    names = ["x" * 300, "=" * 81, "__HIVE_DEFAULT_PARTITION__", "", "a\0b", "sha256-plain", "a"]
+    assert table.publish(rows(*((name, "1") for name in names))).count() == len(names)
+    table.replace(rows((names[0], "2")), by=["layout_id"])
+    expected = sorted([(names[0], "2"), *((name, "1") for name in names[1:])])
+    assert sorted(table.read().collect()) == expected
+    as_stored = out.table("t").read()
+    assert sorted(as_stored.columns) == ["layout_id", "scenario_id"]
+    assert sorted(as_stored.select("layout_id", "scenario_id").collect()) == expected
+
+
+def test_a_workspace_frees_what_it_has_kept(spark):
+    with Workspace(spark, "test") as work:
+        first, second = (work.keep(spark.range(3, numPartitions=1)) for _ in range(2))
+        files = [Path(urlparse(table.inputFiles()[0]).path) for table in (first, second)]
+        work.release(first)
+        assert [file.exists() for file in files] == [False, True]
+    assert not files[1].exists()
+
+
+def test_jobs_leave_the_options_of_the_session_alone(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(spark.conf, "set", lambda key, _: pytest.fail(f"{key} was set"))
+    assert parse_log_lines(spark, odd_dir).count() and extract_scenarios(spark, odd_dir).count()
+
+
 def test_names_that_all_look_like_numbers_stay_text(table, rows):
     table.publish(rows(("0016", "x"), ("017", "x")))
     assert content(table) == ["0016x", "017x"]

@@ -6,7 +6,10 @@ from pathlib import Path
 
 import pytest
 
+from gustline.errors import SchemaError
+from gustline.plans import monitoring, scenario_store
 from gustline.settings import Monitor, Settings, Streaming
+from gustline.sources.schemas import TABLES
 from gustline.sources.tables import read_table
 from gustline.streaming import predictions, predictions_sql, scenarios, scenarios_sql
 from tests.odd_tables import RECORD
@@ -14,14 +17,16 @@ from tests.support import (
     assert_same_table,
     by,
     call,
+    delivery,
     duckdb_result,
     exact_gap,
     registered,
+    rows_of_last_write,
     scenario,
     stored_rows,
 )
 
-FILE_BY_FILE = Streaming(files_per_batch=1, compact_after=2)
+FILE_BY_FILE = Streaming(files_per_batch=1)
 
 STREAMS = [
     (scenarios.stream_extract_scenarios, "raw_scenarios", scenarios_sql.APPENDED_DELIVERIES),
@@ -61,6 +66,7 @@ def test_batches_replays_and_restarts_change_nothing(spark, odd_dir, landing, ou
     landing.add(table, rows[1::3])
     job(spark, landing.path, out.path, settings)
     lose_last_commit(out)
+    scenarios.compact_tables(spark, out.path)
     landing.add(table, rows[2::3])
     for _ in range(2):
         assert_same_table(job(spark, landing.path, out.path, settings), duckdb_result(sql, odd_dir))
@@ -74,7 +80,7 @@ def test_a_stream_may_start_before_anything_has_landed(spark, odd_dir, landing,
 
 def test_each_delivery_ends_once_in_the_table_or_the_quarantine(spark, odd_dir, out):
     table = scenarios.stream_extract_scenarios(spark, odd_dir, out.path)
-    refused = spark.read.parquet(f"{out.path}/refused_deliveries")
+    refused = out.table("refused_deliveries").read()
     delivered = [row for row in stored_rows(odd_dir, "raw_scenarios") if row["scenario_id"]]
     ended = [*by(table, "record_id"), *by(refused, "record_id")]
     assert sorted(ended) == sorted(row["record_id"] for row in delivered)
@@ -108,13 +114,82 @@ def test_the_window_keeps_the_newest_entries_across_restarts(spark, odd_dir, lan
         assert (row["window_start"], row["ks_d"]) == (newest[0]["logged_at"], exact_gap(*sides))
 
 
-def test_repeats_within_a_horizon_are_scored_once(spark, data, out):
+def test_a_late_call_is_logged_once_even_after_one_from_the_far_future(spark, data, out):
     data.add("model_registry", [registered(1)])
-    settings = Settings(streaming=Streaming(repeat_horizon="7 days"))
-    for calls in ([call("a", RECORD)], [call("b", RECORD, day=3), call("a", RECORD)]):
+    future, late = call("future", RECORD, day=9000), call("late", RECORD, day=-400)
+    for calls in ([future], [late, future], [late]):
         data.add("api_requests", calls)
-        logged = predictions.stream_score_requests(spark, data.path, out.path, settings)
-    assert sorted(by(logged, "request_id")) == ["a", "b"]
+        logged = predictions.stream_score_requests(spark, data.path, out.path)
+    assert sorted(by(logged, "request_id")) == ["future", "late"]
+
+
+def test_served_traffic_reaches_the_archive_and_its_monitors(spark, data, out):
+    data.add("model_registry", [registered(1)])
+    data.add("model_inputs", [RECORD | {"row_id": 1, "split": "train"}])
+    monitoring.build_drift_baseline(spark, data.path, out.path)
+    for speeds in ([10], [10, 20, 30]):
+        data.add("api_requests", [call(f"r{v}", RECORD | {"wind_speed": v}, -v) for v in speeds])
+        predictions.stream_score_requests(spark, data.path, out.path)
+        days = predictions.stream_ingest_log(spark, out.path, out.path)
+    assert sorted(day.total_kw for day in days.collect()) == [1000, 2000, 3000]
+    for monitor in (monitoring.log_drift, monitoring.monitor_drift):
+        speed = by(monitor(spark, out.path), "feature")["wind_speed"]
+        assert (speed["n_ref"], speed["n_cur"], speed["ks_d"]) == (1, 3, pytest.approx(2 / 3))
+
+    settings = Settings(monitor=Monitor(window_rows=2))
+    report = predictions.monitor_served_traffic(spark, data.path, out.path, settings)
+    speeds = report.where("feature = 'wind_speed'").select("scope", "n_cur", "cur_mean")
+    assert sorted(speeds.collect()) == [("all", 3, 20), ("recent", 2, 15)]
+    assert len(out.read_report("served_drift")["recent"]["quality"]) == 10
+
+
+def test_a_correction_in_a_large_layout_writes_one_row_and_leaves_no_scratch(spark, data, out):
+    def reading(no: int, name: str) -> dict:
+        return delivery(no, scenario_id=name, turbine_power=float(no), reading_id=no, turbine_no=0)
+
+    names = [f"S{no}" for no in range(500)]
+    for batch in (list(enumerate(names)), [(900, "S7")]):
+        data.add("raw_scenarios", [delivery(no, scenario_id=name) for no, name in batch])
+        data.add("turbine_readings", [reading(*row) | {"turbine_wind_speed": 9} for row in batch])
+        current = by(scenarios.stream_dedup_scenarios(spark, data.path, out.path), "scenario_id")
+        totals = by(scenarios.stream_turbine_totals(spark, data.path, out.path), "scenario_id")
+    assert (len(current), current["S7"]["record_id"]) == (500, 900)
+    assert (len(totals), totals["S7"]["total_power"]) == (500, 900)
+    for name in ("current_scenarios", "turbine_history", "turbine_totals"):
+        assert rows_of_last_write(out.table(name)) == 1
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("batch-*"))
+
+    verdict = scenario_store.validate_processed(spark, out.path).first()
+    assert (verdict.total_rows, verdict.status) == (500, "PASS")
+
+
+def test_deliveries_are_accounted_for_across_a_failure_and_a_restart(spark, data, out):
+    def version(no: int, name: str, hour: int, speed: float) -> dict:
+        varied = {"wind_speed": speed, "wind_direction": no, "turbulence_intensity": no / 100}
+        return delivery(no, "A", name, hour, **varied)
+
+    data.add("raw_scenarios", [version(1, "1", 5, 1), version(2, "1", 4, 2)])
+    data.add("raw_scenarios", [delivery(3, "B", None)])
+    second = [version(4, "1", 6, 3), version(5, "1", 7, 99), version(6, "2", 0, 4)]
+    second.append(version(7, "1", 0, 5))
+    renamed = TABLES["raw_scenarios"].replace("turbine_power", "power")
+    data.add("raw_second_delivery", second, renamed)
+    with pytest.raises(SchemaError, match="turbine_power"):
+        scenarios.stream_deliveries_to_dataset(spark, data.path, out.path)
+    assert read_table(spark, out.path, "stored_scenarios").count() == 1
+
+    (data.folder / "raw_second_delivery.parquet/part-000.parquet").unlink()
+    data.add("raw_second_delivery", second)
+    for _ in range(2):
+        ledger = scenarios.stream_deliveries_to_dataset(spark, data.path, out.path)
+        assert sorted(ledger.collect()) == [
+            (1, "A", 0, 1, 0, 1, 1, 0, None),
+            (1, "B", 0, 0, 0, 0, 0, 0, None),
+            (2, "A", 1, 1, 1, 1, 2, 2, 6.0),
+            (2, "B", 0, 0, 0, 0, 0, 0, None),
+        ]
+    stages = ("extraction", "table_audit", "split", "features", "feature_gate", "dataset")
+    assert all(out.read_report(name) for name in stages)
 
 
 def test_with_an_interval_the_report_follows_arrivals_until_stopped(spark, data, out):

@@ -1,5 +1,6 @@
 import random
 from dataclasses import replace
+from functools import partialmethod
 
 import numpy as np
 import pytest
@@ -15,7 +16,16 @@ from gustline.plans import training as jobs
 from gustline.session import scoped_conf
 from gustline.settings import DEFAULTS, Boosting, Promotion, Training
 from gustline.sources.models import Registry, load_model
-from tests.support import NAN, QUICK, DataFolder, by, dicts, registered, stored_rows
+from tests.support import (
+    NAN,
+    QUICK,
+    DataFolder,
+    assert_same_table,
+    by,
+    dicts,
+    registered,
+    stored_rows,
+)
 
 
 def labelled(n_rows: int = 300, **fixed) -> list[dict]:
@@ -112,17 +122,32 @@ def test_stored_trees_predict_as_spark_ml_does(training_set):
     parts = training.grow_forest(training_set, rule)
     forest = sum(native(part) * part.getNumTrees for part in parts) / rule.forest.trees
     assert training.fit_forest(training_set, rule).predict(x) == pytest.approx(forest)
-    boosted = native(training.boost(training_set, rule))
+    mean, trees = training.boost(training_set, rule)
+    boosted = mean + rule.boosting.learning_rate * sum(map(native, trees))
     assert training.fit_boosting(training_set, rule).predict(x) == pytest.approx(boosted)
 
 
-def test_a_boosted_tree_adds_the_learning_rate_times_the_residual(training_set):
-    first, second = training.fit_boosting(training_set, Training(boosting=Boosting(trees=2))).trees
+def test_every_boosted_tree_adds_a_tenth_of_the_residual_from_the_mean_on(training_set):
+    model = training.fit_boosting(training_set, Training(boosting=Boosting(trees=12)))
     rows = dicts(training_set.split("train"))
     x, y = nine_features(rows), np.array([row["power_kw"] for row in rows])
-    steps, residuals = second.predict(x), y - first.predict(x)
-    for step in set(steps):
-        assert step == pytest.approx(0.1 * residuals[steps == step].mean())
+    assert model.intercept == pytest.approx(y.mean())
+    residuals = y - y.mean()
+    for tree in model.trees:
+        steps = tree.predict(x)
+        for step in set(steps):
+            assert step == pytest.approx(0.1 * residuals[steps == step].mean())
+        residuals -= steps
+
+
+def test_the_number_of_cores_does_not_shape_the_trees(spark, data, monkeypatch):
+    monkeypatch.setattr(training, "MIN_FOREST_ROWS_PER_TASK", 10_000)
+    data_dir, fits = add_labelled(data, labelled(32_000, split="train")), []
+    for cores in (1, 4):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        for job in (jobs.fit_gradient_boosting, jobs.fit_random_forest):
+            fits.append(predictions(job(spark, data_dir, None, QUICK)))
+    np.testing.assert_allclose(fits[:2], fits[2:])
 
 
 @pytest.mark.parametrize(
@@ -205,12 +230,45 @@ def test_the_best_model_is_registered_once_and_the_champion_stays(spark, data, o
         assert row["is_best"] == row["registered"] == (name == best)
 
     registry = Registry(data.path, out)
-    assert {model.version_no: model.name for model in registry.models()} == {4: "linear", 5: best}
+    (models,) = registry.model_groups()
+    assert {model.version_no: model.name for model in models} == {4: "linear", 5: best}
     assert registry.champion().version_no == 4
     assert (load_model(out, "best").name, out.read_report("best_model")["version_no"]) == (best, 5)
     backtest = by(evaluation.backtest_registry(spark, data.path, out.path), "version_no", "split")
     assert backtest[5, "test"]["rmse"] == pytest.approx(metrics[best, "test"]["rmse"])
 
+    gated = evaluation.champion_gate(spark, out.path, out.path)
+    assert dict(gated.select("run_id", "new_version_no").collect()) == {1: 5, 2: 5}
+    registry.promote(5)
+
+
+def test_a_large_registry_is_backtested_group_by_group(spark, data, out, monkeypatch):
+    add_labelled(data, labelled())
+    data.add("model_registry", [registered(no, weights=[100.0 * no]) for no in range(1, 6)])
+    at_once = evaluation.backtest_registry(spark, data.path)
+    monkeypatch.setattr(Registry, "model_groups", partialmethod(Registry.model_groups, 150_000))
+    assert [len(group) for group in Registry(data.path, out).model_groups()] == [2, 2, 1]
+    assert_same_table(evaluation.backtest_registry(spark, data.path), at_once)
+
+
+def test_a_released_model_serves_what_it_predicted_and_a_failed_one_does_not(spark, data, out):
+    add_labelled(data, [*labelled(), *labelled(1, row_id=300, wind_direction=400.0)])
+    data.add("model_registry", [registered(4), registered(6, is_champion=False)])
+    registry, strict_gate = Registry(data.path, out), replace(QUICK, promotion=Promotion(min_r2=2))
+
+    rows = by(jobs.release_model(spark, data.path, out.path, strict_gate), "row_id")
+    assert {(row["promoted"], row["version_no"]) for row in rows.values()} == {(False, 4)}
+    assert rows[0]["served_kw"] == 100 * labelled()[0]["wind_speed"]
+    assert out.table("model_registry").read().count() == 2
+
+    for _ in range(2):
+        rows = by(jobs.release_model(spark, data.path, out.path, QUICK), "row_id")
+        assert {(row["promoted"], row["version_no"]) for row in rows.values()} == {(True, 7)}
+    assert rows.pop(300)["served_kw"] is None
+    assert all(abs(row["served_kw"] - max(row["trained_kw"], 0)) <= 0.01 for row in rows.values())
+    versions = registry.read().select("version_no", "is_champion")
+    assert dict(versions.collect()) == {4: False, 6: False, 7: True}
+
 
 @pytest.mark.parametrize("gate", [Promotion(min_r2=0.99999), Promotion(max_smape=0.001)])
 def test_either_threshold_keeps_a_model_out_of_the_registry(spark, data, out, gate):

@@ -3,6 +3,7 @@ from dataclasses import replace
 import pytest
 
 from gustline.errors import DataQualityError, SettingsError
+from gustline.functions.features import FORMULAS, Formula
 from gustline.plans import (
     evaluation,
     features,
@@ -25,6 +26,7 @@ from gustline.settings import (
     RawColumn,
     Settings,
     Split,
+    TableAudit,
 )
 from gustline.sources.models import Registry
 from gustline.sources.schemas import input_schemas
@@ -42,7 +44,7 @@ def export(data, tiny_dir):
     return data
 
 
-def test_only_the_stages_that_a_change_affects_are_built(spark, export, out):
+def test_only_the_stages_that_a_change_affects_are_built(spark, export, out, monkeypatch):
     def built(settings: Settings = DEFAULTS) -> list[str]:
         stages = workflow.rebuild_changed_stages(spark, export.path, out.path, settings)
         return [row["stage"] for row in dicts(stages) if row["action"] == "built"]
@@ -53,6 +55,15 @@ def test_only_the_stages_that_a_change_affects_are_built(spark, export, out):
     assert built(Settings(split=Split(seed=1))) == ["split", "gate", "dataset"]
     assert built(Settings(gate=Gate(min_feature_std=0.00011))) == ["gate"]
     assert built() == []
+    unread = Settings(
+        raw_audit=RawAudit(sampled_layouts=3),
+        extraction=Extraction(max_layouts=3),
+        table_audit=TableAudit(max_missing_share=0.5),
+    )
+    assert built(unread) == []
+    with monkeypatch.context() as patch:
+        patch.setitem(FORMULAS, "wind_speed_cubed", Formula(("wind_speed",), "pow({0}, 3)"))
+        assert built() == ["dataset"]
 
     export.add("raw_scenarios", [delivery(2)])
     assert built() == ["land", "audit_raw", "extract"]
@@ -99,7 +110,7 @@ def test_a_run_that_stops_after_registering_registers_no_second_version(
         workflow.retrain_end_to_end(spark, export.path, out.path, settings)
 
     scores = by(workflow.retrain_end_to_end(spark, export.path, out.path, settings), "model_name")
-    (model,) = Registry(export.path, out).models()
+    ((model,),) = Registry(export.path, out).model_groups()
     assert model.name == max(scores, key=lambda name: scores[name]["val_r2"])
     for name, row in scores.items():
         assert row["is_best"] == row["registered"] == (name == model.name)
@@ -109,6 +120,10 @@ def test_a_run_that_stops_after_registering_registers_no_second_version(
     assert scores["baseline"]["train_r2"] == pytest.approx(0, abs=1e-9)
     assert scores["random_forest"]["train_r2"] > 0.7
 
+    stricter = replace(settings, promotion=Promotion(min_r2=2))
+    stages = workflow.rebuild_changed_stages(spark, export.path, out.path, stricter, "register")
+    assert [row["stage"] for row in dicts(stages) if row["action"] == "built"] == ["register"]
+
 
 def test_the_output_of_one_job_is_the_input_of_the_next(spark, export, out):
     raw_source.ingest_raw_scenarios(spark, export.path, out.path)
