@@ -34,10 +34,10 @@ from gustline.sources.scratch import Workspace
 # A position is the id of its piece, followed by this many bits for the offset in it.
 OFFSET_BITS = 12
 MAX_PIECE_BYTES = 1 << OFFSET_BITS - 1
-# Between rounds, the ranks of 1,024 consecutive pieces are packed and handled together.
-BLOCK_BITS = OFFSET_BITS + 10
+# Between rounds, the ranks of 16,384 consecutive pieces are packed and handled together.
+BLOCK_BITS = OFFSET_BITS + 14
 
-PAIRS_PER_TASK = 500_000
+PAIRS_PER_TASK = 1_000_000
 MAX_TASKS = 100_000
 
 PAIRS = "first long, second long, doc_id long, position long"

@@ -33,15 +33,15 @@ from gustline.llm.arrays import (
 from gustline.llm.batches import portions
 from gustline.llm.hashing import GOLDEN, eight_bytes, mix
 from gustline.llm.lookup import REQUESTS, SHARD_BYTES, Lookup, per_shard, shard_count
-from gustline.llm.prefix_doubling import MAX_PIECE_BYTES, later_occurrences
+from gustline.llm.prefix_doubling import later_occurrences
 from gustline.sources.scratch import Workspace
 
-# For each screen: by how many bytes a minimizer is shorter than the threshold, and one in how many
-# minimizers starts a new piece. The last screen makes no such cuts.
-SCREENS = ((18, 16), (6, 2), (4, None))
+# For each screen: by how many bytes a minimizer is shorter than the threshold, about how many
+# strings a piece may have, and how many runs of strings are cut off singly at the ends of a match.
+SCREENS = ((18, 1024, 0), (4, 32, 2), (2, 64, 0))
+CUT_EVERY = 16
 
 MAX_THRESHOLD = 1000
-STRINGS_PER_PIECE = MAX_PIECE_BYTES // 2
 
 # `row` is a hash of the input row. A piece without bytes has been found to be a repeat.
 PIECES = "row long, doc_id long, start long, end long, bytes binary"
@@ -77,8 +77,8 @@ def remove_repeated_bytes(
         "row", f"coalesce(doc_id, {np.iinfo(np.int64).max}) AS doc_id", "0L AS start", "bytes"
     )
     removed = []
-    for slack, cut_every in SCREENS:
-        screen = _Screen.of(min_bytes, slack, cut_every, n_bytes)
+    for fineness in SCREENS:
+        screen = _Screen.of(min_bytes, n_bytes, *fineness)
         # Equal pieces meet in a shard. Whole texts do not, as nothing has thinned out their copies.
         key = "bytes" if removed else "row"
         shards = _dealt(pieces, key, shard_count(spark, n_bytes, shard_bytes))
@@ -120,13 +120,14 @@ def _merge_equal(pieces: pa.Table) -> tuple[pa.Table, pa.Table]:
 class _Screen:
     length: int
     slack: int
-    cut_every: int | None
+    max_strings: int
+    edge_runs: int
     lookup: Lookup
 
     @classmethod
-    def of(cls, length: int, slack: int, cut_every: int | None, n_bytes: int) -> "_Screen":
+    def of(cls, length: int, n_bytes: int, slack: int, *cutting: int) -> "_Screen":
         slack = min(slack, length // 2)
-        return cls(length, slack, cut_every, Lookup("minimizers", 2 * n_bytes // (slack + 2)))
+        return cls(length, slack, *cutting, Lookup("minimizers", 2 * n_bytes // (slack + 2)))
 
     def apply(self, pieces: DataFrame) -> DataFrame:
         """Merge, screen, cut and merge again, so that a shard sends on each new piece only once."""
@@ -143,15 +144,20 @@ class _Screen:
     def _narrow(self, shard: pa.Table, replies: pa.Table) -> pa.Table:
         pieces, copies = _merge_equal(shard)
         runs = self._runs(pieces)
-        shared = np.flatnonzero(self.lookup.counts(replies, runs[-1]) > 1)
+        n_holders = self.lookup.counts(replies, runs[-1])
+        shared = np.flatnonzero(n_holders > 1)
         owners, starts, n_strings, minimizers = (column[shared] for column in runs)
         ends = starts + n_strings
 
         opens = changes(owners)
         opens[1:] |= starts[1:] != ends[:-1]
-        if self.cut_every:
-            opens |= changes(minimizers) & ((minimizers >> 32) % self.cut_every == 0)
-        opens |= changes((starts - starts[opens][np.cumsum(opens) - 1]) // STRINGS_PER_PIECE)
+        if self.edge_runs and len(opens):
+            # A match ends where the number of holders changes. Only its ends differ among them.
+            edges = np.flatnonzero(opens | changes(n_holders[shared]))
+            near_edges = edges[:, None] + np.arange(1 - self.edge_runs, self.edge_runs)
+            opens[near_edges.clip(0, len(opens) - 1)] = True
+        opens |= changes(minimizers) & ((minimizers >> 32) % CUT_EVERY == 0)
+        opens |= changes((starts - starts[opens][np.cumsum(opens) - 1]) // self.max_strings)
         owners, starts = owners[opens], starts[opens]
         sizes = ends[np.roll(opens, -1)] + self.length - 1 - starts
 
