@@ -29,7 +29,9 @@ IS_OUTLIER = f"(value < {LOW_FENCE} OR value > {HIGH_FENCE})"
 PER_LAYOUT_BITS = 3
 
 
-def profile(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def profile(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], **of_key: str
+) -> DataFrame:
     """Per key and column, statistics of the finite values. One pass; works on streams too."""
 
     def statistics(x: str) -> dict[str, str]:
@@ -45,18 +47,17 @@ def profile(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Dat
         }
 
     values = extend(rows, **{name: finite(name) for name in columns})
-    return column_statistics(values, keys, columns, statistics)
+    return column_statistics(values, keys, columns, statistics, **of_key)
+
+
+def fingerprint_hashes(spec: FeatureSpec) -> dict[str, str]:
+    """Aggregates: hashes of the measures and of the specification. Any changed value shows."""
+    measures = [f"double({name})" for name in spec.measures]
+    return {"data_hash": content_digest(measures), "spec_hash": quoted(digest(spec))}
 
 
 def fingerprints(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Per split, hashes of its measures and of the specification. Any changed value shows."""
-    return summarize(
-        extend(rows, **{name: f"double({name})" for name in spec.measures}),
-        ["split"],
-        n_rows="count(*)",
-        data_hash=content_digest(spec.measures),
-        spec_hash=quoted(digest(spec)),
-    )
+    return summarize(rows, ["split"], n_rows="count(*)", **fingerprint_hashes(spec))
 
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

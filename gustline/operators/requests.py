@@ -76,7 +76,8 @@ def _with_records(requests: DataFrame) -> DataFrame:
     batch, single = document_objects(INPUTS), f"array({document_object(INPUTS)})"
     parsed = computed_once(calls, "records", f"if(endpoint = '{BATCH}', {batch}, {single})")
     no_object = f"endpoint = '{SINGLE}' AND get(records, 0) IS NULL"
-    return parsed.selectExpr(*CALL, f"if({no_object}, NULL, records) AS records")
+    parsed = extend(parsed, records=f"if({no_object}, NULL, records)")
+    return parsed.drop("endpoint", "body", "document")
 
 
 def record_faults(requests: DataFrame, rule: Serving) -> DataFrame:
@@ -111,12 +112,13 @@ def _checked_records(requests: DataFrame, rule: Serving) -> DataFrame:
         WHEN inputs IS NULL OR NOT forall(inputs, x -> {_is_valid(rule, "x.")}) THEN {INVALID_BODY}
         WHEN array_size(inputs) NOT BETWEEN 1 AND {rule.max_batch} THEN {BAD_BATCH_SIZE}
         ELSE {ACCEPTED} END"""
+    call = [name for name in CALL if name in requests.columns]
     records = computed_once(calls, "status_code", status).selectExpr(
-        *CALL,
+        *call,
         "status_code",
         f"posexplode_outer(if(status_code = {ACCEPTED}, inputs, NULL)) AS (record_no, record)",
     )
-    return records.select(*CALL, "status_code", "record_no", "record.*")
+    return records.select(*call, "status_code", "record_no", "record.*")
 
 
 def accepted_records(requests: DataFrame, rule: Serving) -> DataFrame:

@@ -45,18 +45,19 @@ def column_statistics(
     keys: Sequence[str],
     columns: Sequence[str],
     statistics: Callable[[str], dict[str, str]],
+    **of_key: str,
 ) -> DataFrame:
     """One row per key and `feature`, with the aggregates that `statistics` gives for a column.
 
-    All columns are aggregated side by side, and only the results are turned into rows. Works on
-    streams too.
+    All columns are aggregated side by side, and only the results are turned into rows. The
+    aggregates `of_key` are repeated in all rows of their key. Works on streams too.
     """
-    aggregates, records = {}, []
+    aggregates, records = dict(of_key), []
     for column in columns:
         of_column = statistics(column)
         aggregates |= {f"{column}__{name}": sql for name, sql in of_column.items()}
         records.append({"feature": quoted(column)} | {n: f"{column}__{n}" for n in of_column})
-    return summarize(rows, keys, **aggregates).selectExpr(*keys, rows_of(records))
+    return summarize(rows, keys, **aggregates).selectExpr(*keys, rows_of(records), *of_key)
 
 
 def with_feature_facts(rows: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:

@@ -45,12 +45,14 @@ def record_gate(verdicts: DataFrame, out: Output, settings: Settings) -> tuple[D
 def profile_splits(rows: DataFrame, out: Output, settings: Settings) -> DataFrame:
     """Profile, fingerprint and compare the splits in `split_profile`, and return the profile."""
     spec = settings.features
-    profile, fingerprints, tests = together(
+    hashes = profiling.fingerprint_hashes(spec)
+    hashed, tests = together(
         out.spark,
-        lambda: pin(profiling.profile(rows, ["split"], spec.profiled)),
-        lambda: profiling.fingerprints(rows, spec).collect(),
+        lambda: pin(profiling.profile(rows, ["split"], spec.profiled, **hashes)),
         lambda: drift.compare_splits(rows, spec.profiled, settings.similarity.alpha).collect(),
     )
+    profile = hashed.drop(*hashes)
+    fingerprints = set(hashed.select("split", "n_rows", *hashes).collect())
     alerts = [test for test in tests if test.alert_level]
     for alert in alerts:
         log.warning("%(alert_level)s: %(feature)s differs in %(other_split)s", alert.asDict())

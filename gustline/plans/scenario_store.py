@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gustline.columns import DELIVERY_ORDER, KEY
+from gustline.columns import KEY
 from gustline.errors import DataQualityError, SourceError
 from gustline.functions.numeric import finite
 from gustline.functions.sql import extend, first_label, listed, summarize, union_all
@@ -15,7 +15,7 @@ from gustline.operators import extraction, table_audit, turbines
 from gustline.operators.schema_checks import require_columns
 from gustline.plans.policy import checked, log, object_to
 from gustline.settings import DEFAULTS, Settings
-from gustline.sources.export import DOUBTFUL_FILES, require_in_files, with_doubtful_file
+from gustline.sources.export import DOUBTFUL_FILES, needed_columns, read_export, require_in_files
 from gustline.sources.schemas import scenario_schema
 from gustline.sources.scratch import Workspace, pin
 from gustline.sources.store import Output, Table
@@ -45,20 +45,6 @@ def scenario_table(out: Output, settings: Settings) -> Table:
     return out.table("stored_scenarios", schema, **storage(settings))
 
 
-def needed_columns(settings: Settings) -> list[str]:
-    """The columns of the export without which nothing can be extracted."""
-    return [*KEY, *DELIVERY_ORDER, *settings.extraction.sources]
-
-
-def watched(scan: DataFrame, settings: Settings) -> DataFrame:
-    """A batch or stream scan of the export, prepared for `screen_once` to find absent columns."""
-    return with_doubtful_file(scan, needed_columns(settings))
-
-
-def read_export(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return watched(read_table(spark, data_dir, "raw_scenarios", settings), settings)
-
-
 def screen_once(
     raw: DataFrame, work: Workspace, settings: Settings, also_keep: str = "false"
 ) -> Screened:

@@ -10,8 +10,11 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gustline.columns import DELIVERY_ORDER, KEY
 from gustline.errors import SchemaError
 from gustline.functions.sql import any_of, extend
+from gustline.settings import Settings
+from gustline.sources.tables import read_table
 
 DOUBTFUL_FILES = "collect_set(doubtful_file)"
 
@@ -24,6 +27,20 @@ def with_doubtful_file(scan: DataFrame, names: Sequence[str]) -> DataFrame:
     return extend(scan, doubtful_file=f"if({lacking}, _metadata.file_path, NULL)")
 
 
+def needed_columns(settings: Settings) -> list[str]:
+    """The columns of the export without which nothing can be extracted."""
+    return [*KEY, *DELIVERY_ORDER, *settings.extraction.sources]
+
+
+def watched(scan: DataFrame, settings: Settings) -> DataFrame:
+    """A batch or stream scan of the export, with `doubtful_file` for the needed columns."""
+    return with_doubtful_file(scan, needed_columns(settings))
+
+
+def read_export(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    return watched(read_table(spark, data_dir, "raw_scenarios", settings), settings)
+
+
 def require_in_files(spark: SparkSession, files: Iterable[str], names: Sequence[str]) -> None:
     for file in sorted(map(unquote, files)):
         if absent := sorted(set(names) - set(spark.read.parquet(file).columns)):

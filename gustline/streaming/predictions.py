@@ -95,11 +95,8 @@ def monitor_served_traffic(
     """
     streams, rule = Streams(spark, data_dir, out_dir, settings), settings.monitor
     folder = streams.out.path
-    baseline, _ = together(
-        spark,
-        lambda: build_drift_baseline(spark, data_dir, folder),
-        lambda: stream_score_requests(spark, data_dir, folder, settings),
-    )
+    baseline = build_drift_baseline(spark, data_dir, folder)
+    stream_score_requests(spark, data_dir, folder, settings)
     archive = _archive(streams, follow_log_lines(spark, f"{folder}/live", settings))
     n_records = archive.count()
     if not n_records:

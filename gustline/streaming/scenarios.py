@@ -8,9 +8,10 @@ from gustline.columns import KEY, LABEL
 from gustline.functions.sql import double, extend, holds, quoted, summarize, union_all
 from gustline.operators import extraction, profiling, turbines
 from gustline.plans import features, scenario_store, splits
-from gustline.plans.scenario_store import Screened, screen_once, storage, watched
+from gustline.plans.scenario_store import Screened, screen_once, storage
 from gustline.session import together
 from gustline.settings import DEFAULTS, Settings
+from gustline.sources.export import watched
 from gustline.sources.schemas import scenario_schema
 from gustline.sources.scratch import Workspace
 from gustline.sources.store import Output, Table

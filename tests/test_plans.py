@@ -16,6 +16,7 @@ from gustline.plans import (
     workflow,
 )
 from gustline.settings import DEFAULTS
+from gustline.sources import export
 from gustline.sources.tables import read_as_stored, read_table
 from gustline.streaming import scenarios
 
@@ -97,7 +98,7 @@ def test_an_update_prunes_the_folders_of_untouched_layouts(spark, tiny_dir, plan
     ],
 )
 def test_the_export_is_read_once(spark, tiny_dir, monkeypatch, job):
-    n_read, watch = spark.sparkContext.accumulator(0), scenario_store.with_doubtful_file
+    n_read, watch = spark.sparkContext.accumulator(0), export.with_doubtful_file
 
     def count(batches):
         for batch in batches:
@@ -107,7 +108,7 @@ def test_the_export_is_read_once(spark, tiny_dir, monkeypatch, job):
     def counted(rows):
         return rows.mapInArrow(count, rows.schema)
 
-    monkeypatch.setattr(scenario_store, "with_doubtful_file", lambda *given: counted(watch(*given)))
+    monkeypatch.setattr(export, "with_doubtful_file", lambda *given: counted(watch(*given)))
     monkeypatch.setattr(workflow, "read_as_stored", lambda *given: counted(read_as_stored(*given)))
     job(spark, tiny_dir).collect()
     assert n_read.value == read_table(spark, tiny_dir, "raw_scenarios").count()
