@@ -118,9 +118,12 @@ def train_toxicity_model(
     known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id")
     known = known.agg(F.expr("int(max(toxic)) AS toxic"))
     class_sizes = dict(known.groupBy("toxic").count().collect())
-    draw = F.xxhash64("doc_id", F.lit(seed))
+    draw = F.expr(f"pmod(xxhash64(doc_id, {seed}), 1000000000000) / 1e12")
     harmless, toxic = (
-        known.where(f"toxic = {label}").orderBy(draw).limit(max_rows // 2) for label in (0, 1)
+        known.where((F.col("toxic") == label) & (draw * class_sizes.get(label, 0) < max_rows))
+        .orderBy(draw)
+        .limit(max_rows // 2)
+        for label in (0, 1)
     )
     texts = docs.selectExpr("doc_id", "coalesce(string(text), '') AS text")
     drawn = texts.join(F.broadcast(harmless.union(toxic)), "doc_id")
