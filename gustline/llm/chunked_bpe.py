@@ -11,7 +11,7 @@ join is therefore encoded again with its surroundings, until that changes nothin
 
 import hashlib
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.sql import summarize
-from gustline.llm.arrays import list_column, offsets_of, unpack
+from gustline.llm.arrays import list_column, offsets_of, packed_column, unpack
 from gustline.llm.batches import annotate, portions
 from gustline.llm.byte_bpe import Decoder, Encoder, Vocabulary, words_around
 from gustline.llm.hashing import rolling_hashes
@@ -40,6 +40,44 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int =
     A null text is empty. Ids are only passed on, so they may be null or repeated, as may whole
     rows. Further columns are ignored. An empty table gives an empty one.
     """
+    return _with_shared_chunks(docs, vocabulary, chunk_bytes).mapInArrow(
+        lambda batches: _assemble(batches, vocabulary), "doc_id long, ids array<int>"
+    )
+
+
+def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add or replace `text`, decoded from `ids` with special tokens kept. Null ids give ''."""
+
+    @F.arrow_udf("string")
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = Decoder(vocabulary)
+        for ids in batches:
+            parts = (decoder.decode(ids[first : first + 256]) for first in range(0, len(ids), 256))
+            yield pa.array(chain.from_iterable(parts), pa.string())
+
+    return encoded.withColumn("text", decoded("ids"))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int = 512) -> DataFrame:
+    """Both steps in one Python worker, which needs half the memory of one after the other.
+
+    Returns `doc_id`, the ids as little-endian uint32 in `packed_ids`, and the `decoded` text.
+    """
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoder = Decoder(vocabulary)
+        for batch in _assemble(batches, vocabulary):
+            ids = batch["ids"]
+            packed = packed_column(ids.offsets.to_numpy(), ids.values.to_numpy().astype("<u4"))
+            columns = [batch["doc_id"], packed, pa.array(decoder.decode(ids), pa.string())]
+            yield pa.record_batch(columns, ["doc_id", "packed_ids", "decoded"])
+
+    rows = _with_shared_chunks(docs, vocabulary, chunk_bytes)
+    return rows.mapInArrow(both, "doc_id long, packed_ids binary, decoded string")
+
+
+def _with_shared_chunks(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int) -> DataFrame:
+    """Each row's packed text, with the places and ids of those of its `chunks` that are shared."""
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
     packed = annotate(texts, _packed, "text_key binary, n_bytes int, packed binary").drop("text")
 
@@ -63,22 +101,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int =
     )
     reused = work.keep(reused)
     work.release_all_but(reused)
-    return packed.join(reused, "text_key", "left").mapInArrow(
-        lambda batches: _assemble(batches, vocabulary), "doc_id long, ids array<int>"
-    )
-
-
-def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add or replace `text`, decoded from `ids` with special tokens kept. Null ids give ''."""
-
-    @F.arrow_udf("string")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = None
-        for ids in batches:
-            decoder = decoder or Decoder(vocabulary)
-            yield pa.array(decoder.decode(ids), pa.string())
-
-    return encoded.withColumn("text", decoded("ids"))
+    return packed.join(reused, "text_key", "left")
 
 
 def _digest(data: bytes | np.ndarray) -> bytes:

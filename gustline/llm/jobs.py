@@ -5,15 +5,11 @@ text) and `embeddings` (vec_id, embedding). Texts and ids are reported as sizes
 by which two runs can be compared.
 """
 
-import hashlib
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.llm.byte_bpe import load_vocabulary
-from gustline.llm.chunked_bpe import decode_documents, encode_documents
+from gustline.llm.chunked_bpe import encode_and_decode
 from gustline.llm.decontamination import find_benchmark_items
 from gustline.llm.language import identify_language, train_language_model
 from gustline.llm.license_templates import BASE_PHRASES
@@ -56,20 +52,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Encode every document and decode it again. Ids are digested as little-endian uint32."""
-    vocabulary = load_vocabulary(tokenizer)
-    encoded = encode_documents(read_corpus_table(spark, data_dir, "documents"), vocabulary)
-
-    @F.arrow_udf("string")
-    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-            yield pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-    return decode_documents(encoded, vocabulary).select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return encode_and_decode(docs, load_vocabulary(tokenizer)).selectExpr(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        digest("ids").alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        "length(packed_ids) div 4 AS n_tokens",
+        "sha2(packed_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
