@@ -1,6 +1,6 @@
 """A byte-level BPE tokenizer file, ready to be shipped to tasks and used on pieces of text.
 
-The byte-level pre-tokenizer always splits before a blank that follows anything but white space.
+The byte-level pre-tokenizer always splits before a blank or newline that follows no white space.
 What lies on one side of such a *break* has no effect on the tokens of the other.
 """
 
@@ -29,7 +29,7 @@ SETTLED_BLOCKS = (
 _UNSETTLED = re.compile(f"[^{SETTLED_BLOCKS}]")
 
 SLICE_CHARS = 16_384
-_SLICE = re.compile(rf".{{1,{SLICE_CHARS}}}.*?(?:(?<=\S)(?= )|\Z)", re.DOTALL)
+_SLICE = re.compile(rf".{{1,{SLICE_CHARS}}}.*?(?:(?<=\S)(?=[ \n])|\Z)", re.DOTALL)
 
 
 @dataclass(frozen=True)
