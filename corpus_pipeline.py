@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gustline.llm.byte_bpe import load_vocabulary
 from gustline.llm.chunked_bpe import encode_documents
 from gustline.llm.decontamination import drop_contaminated
-from gustline.llm.jobs import LANGUAGE_HOLD_OUT, read_corpus_table
+from gustline.llm.jobs import read_corpus_table
 from gustline.llm.language import keep_identified, train_language_model
 from gustline.llm.near_duplicates import drop_near_duplicates
 from gustline.llm.substring_dedup import remove_repeated_passages
@@ -21,10 +21,11 @@ from gustline.sources.scratch import Workspace
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or are in none of the labelled languages.
 
-    A text is in a language that has a probability of a half or more. Its own label plays no part
-    and may be null. If no document has a label, no language is known and none stays.
+    The languages are learned from the table `documents`, and if it has no labels, no text stays. A
+    text is in a language that has a probability of a half or more; its own label may be null.
     """
-    return keep_identified(docs, train_language_model(docs.where(f"NOT ({LANGUAGE_HOLD_OUT})")))
+    model = train_language_model(read_corpus_table(spark, sf_dir, "documents"))
+    return keep_identified(docs, model)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
