@@ -19,8 +19,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.sql import summarize, union_all
-from gustline.llm.arrays import changes, list_column, offsets_of, packed_column, ranges, unpack
+from gustline.functions.sql import summarize
+from gustline.llm.arrays import (
+    changes,
+    enumerate_segments,
+    offsets_of,
+    packed_column,
+    ranges,
+    unpack,
+)
+from gustline.llm.batches import regroup
 from gustline.llm.hashing import mix
 from gustline.llm.stable_hashing import HashTables
 from gustline.operators.joins import Summary
@@ -29,8 +37,7 @@ from gustline.sources.scratch import Workspace
 RESULT = "query_id long, rank int, vec_id long, score double"
 ENTRIES = "cell long, bucket long, vec_id long, vector binary"
 VISITS = "cell long, buckets binary, vec_id long, vector binary"
-# With the score negated, the natural order is nearest first and then by id.
-FOUND = "query_id long, best array<struct<negated: double, vec_id: long>>"
+FOUND = "query_id long, scores binary, vec_ids binary"
 
 
 @dataclass(frozen=True)
@@ -53,7 +60,7 @@ def nearest_neighbours(
 
     Both tables have `vec_id` and `embedding`. Returns `query_id`, `rank` from 1, `vec_id`, the
     exact `score` and `sample_recall`, the recall measured on the sample. Ties go to the smaller id.
-    A query gets fewer than `k` rows only if there are no more.
+    A query that finds fewer than `k` rows in its buckets is held against all rows.
 
     Rows with a null id take no part, nor do vectors that are null, zero, not finite throughout or
     not of the most common length. Of rows with the same id the smallest vector counts. Further
@@ -80,20 +87,14 @@ def nearest_neighbours(
     index = _Index(rows, found["n"], k, plan, work)
     tables, n_probes, recall = index.tune(tables, queries)
 
-    wanted = min(k, found["n"])
-    best = index.search(queries, tables, n_probes)
-    complete = work.keep(best.where(F.size("best") >= wanted))
-    lonely = queries.join(complete.selectExpr("query_id AS vec_id"), "vec_id", "left_anti")
-    results = [complete]
-    if not lonely.isEmpty():
-        results.append(work.keep(index.search(lonely, tables.coarser(0), 1)))
-    work.release_all_but(*results)
-    return (
-        union_all(*results)
-        .selectExpr("query_id", "posexplode(best) AS (place, found)")
-        .selectExpr("query_id", "place + 1 AS rank", "found.vec_id", "0 - found.negated AS score")
-        .withColumn("sample_recall", F.lit(recall))
-    )
+    best = work.keep(index.search(queries, tables, n_probes))
+    answered = best.where(f"rank = {k}").selectExpr("query_id AS vec_id")
+    lonely, found = work.keep_measured(queries.join(answered, "vec_id", "left_anti"), n="count(*)")
+    if found["n"]:
+        others = best.join(lonely.selectExpr("vec_id AS query_id"), "query_id", "left_anti")
+        best = work.keep(others.union(index.search(lonely, tables.coarser(0), 1)))
+    work.release_all_but(best)
+    return best.withColumn("sample_recall", F.lit(recall))
 
 
 def _usable(table: DataFrame) -> DataFrame:
@@ -116,7 +117,7 @@ class _Index:
         sample = self.work.keep(queries.orderBy(F.xxhash64("vec_id")).limit(plan.sample_queries))
         exact = self.search(sample, tables.coarser(0), 1)
         exact = exact.join(sample.toDF("query_id", "query"), "query_id")
-        exact = F.broadcast(exact.selectExpr("query", "explode(best.vec_id) AS vec_id"))
+        exact = F.broadcast(exact.select("query", "vec_id"))
         pairs = self.rows.join(exact, "vec_id").toArrow()
         if not len(pairs):
             return tables.coarser(0), 1, 1.0
@@ -132,7 +133,7 @@ class _Index:
             tables = tables.coarser(tables.shifts.shape[1] - 1)
 
     def search(self, queries: DataFrame, tables: HashTables, n_probes: int) -> DataFrame:
-        """The `best` candidates of each query that has any."""
+        """The best candidates of each query, ranked."""
         k, tile_rows = self.k, self.plan.tile_rows
         n_cells = math.ceil(2 * self.n_rows * len(tables.shifts) / tile_rows)
         entries = self.rows.mapInArrow(lambda batches: _entries(batches, tables, n_cells), ENTRIES)
@@ -158,9 +159,8 @@ class _Index:
         tiles = tiled(entries, "row", "query").cogroup(tiled(visits, "query", "row"))
         dimensions = tables.directions.shape[2] - 1
         found = tiles.applyInArrow(lambda rows, asking: _rerank(rows, asking, k, dimensions), FOUND)
-        # A row is found at most once per table, so that many times k entries hold the k best.
-        leading = f"slice(sort_array(flatten(collect_list(best))), 1, {k * len(tables.shifts)})"
-        return summarize(found, ["query_id"], best=f"slice(array_distinct({leading}), 1, {k})")
+        by_query = found.repartition("query_id").sortWithinPartitions("query_id")
+        return by_query.mapInArrow(lambda batches: _merge_tiles(batches, k), RESULT)
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -208,6 +208,10 @@ def _visits(
         )
 
 
+def _rough(values: np.ndarray) -> np.ndarray:
+    return (values / np.abs(values).max(initial=0)).astype(np.float32)
+
+
 def _rerank(entries: pa.Table, visits: pa.Table, k: int, dimensions: int) -> pa.Table:
     """In a tile: merge the rows of each query's buckets, score them exactly and keep the best."""
     entries = entries.sort_by("bucket")
@@ -219,20 +223,51 @@ def _rerank(entries: pa.Table, visits: pa.Table, k: int, dimensions: int) -> pa.
     starts = np.searchsorted(buckets, probed)
     sizes = np.searchsorted(buckets, probed, "right") - starts
 
-    negated, neighbours = [np.empty(0)], [ids[:0]]
+    # Single precision is faster, and within its error bound it rules most candidates out safely.
+    rough_vectors, margin = _rough(vectors), 4 * dimensions**2 * np.finfo(np.float32).eps
+
+    best_scores, best_ids = [np.empty(0)], [ids[:0]]
     for own_id, query, first, end in zip(visits["vec_id"].to_numpy(), queries, bounds, bounds[1:]):
         is_candidate = np.zeros(len(ids), bool)
         is_candidate[row_nos[ranges(starts[first:end], sizes[first:end])]] = True
         candidates = np.flatnonzero(is_candidate)
+        if len(candidates) > k:
+            rough = rough_vectors.take(candidates, axis=0) @ _rough(query)
+            candidates = candidates[rough >= np.partition(rough, -k - 1)[-k - 1] - margin]
         candidates = candidates[ids[candidates] != own_id]
         # Unlike a BLAS product, this sum does not depend on a row's place, so equal rows tie.
-        scores = -np.einsum("ij,j->i", vectors.take(candidates, axis=0), query)
-        cutoff = np.partition(scores, k - 1)[k - 1] if len(scores) > k else np.inf
-        best = np.flatnonzero(scores <= cutoff)
-        best = best[np.argsort(scores[best], kind="stable")[:k]]
-        negated.append(scores[best])
-        neighbours.append(ids[candidates[best]])
-    found = [np.concatenate(negated), np.concatenate(neighbours)]
-    offsets = offsets_of([len(some) for some in neighbours[1:]])
-    best = list_column(offsets, pa.StructArray.from_arrays(found, ["negated", "vec_id"]))
-    return pa.table({"query_id": visits["vec_id"], "best": best})
+        scores = np.einsum("ij,j->i", vectors.take(candidates, axis=0), query)
+        best = np.argsort(-scores, kind="stable")[:k]
+        best_scores.append(scores[best])
+        best_ids.append(ids[candidates[best]])
+    offsets = offsets_of([len(some) for some in best_ids[1:]])
+    return pa.table(
+        {
+            "query_id": visits["vec_id"],
+            "scores": packed_column(offsets, np.concatenate(best_scores)),
+            "vec_ids": packed_column(offsets, np.concatenate(best_ids)),
+        }
+    )
+
+
+def _merge_tiles(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Rank what the tiles found. Of a query that fills many chunks, only its k best are carried."""
+    carried = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
+    unfinished = None
+    for chunk in regroup(batches, 4096):
+        vec_ids, offsets = unpack(chunk["vec_ids"], np.int64)
+        query_ids = np.repeat(chunk["query_id"].to_numpy(), np.diff(offsets))
+        arrived = query_ids, vec_ids, unpack(chunk["scores"], np.float64)[0]
+        query_ids, vec_ids, scores = map(np.concatenate, zip(carried, arrived))
+        order = np.lexsort([vec_ids, -scores, query_ids])
+        order = order[changes(query_ids[order], vec_ids[order])]
+        _, places = enumerate_segments(np.unique(query_ids[order], return_counts=True)[1])
+        order, ranks = order[places < k], places[places < k].astype(np.int32) + 1
+        columns = [query_ids[order], ranks, vec_ids[order], scores[order]]
+        ranked = pa.record_batch(columns, ["query_id", "rank", "vec_id", "score"])
+        goes_on = query_ids[order] == chunk["query_id"][-1].as_py()
+        carried = [column[order[goes_on]] for column in (query_ids, vec_ids, scores)]
+        unfinished = ranked.filter(goes_on)
+        yield ranked.filter(~goes_on)
+    if unfinished is not None:
+        yield unfinished
