@@ -60,18 +60,19 @@ def doubling_offsets(length: int) -> tuple[int, list[int]]:
     return width, offsets
 
 
-def later_occurrences(pieces: DataFrame, length: int, n_bytes: int, work: Workspace) -> DataFrame:
+def later_occurrences(pieces: DataFrame, length: int, work: Workspace) -> DataFrame:
     """The spans (piece_id, start, end) under strings of `length` that a smaller doc_id has too.
 
-    `pieces` has a unique `piece_id` below 2**51, a `doc_id`, and `bytes`, of which there are at
-    most MAX_PIECE_BYTES in a row and about `n_bytes` in all.
+    `pieces` is stored. It has a unique `piece_id` below 2**51, a `doc_id`, and `bytes`, of which
+    there are at least `length` and at most MAX_PIECE_BYTES.
     """
     width, offsets = doubling_offsets(length)
     cores = work.spark.sparkContext.defaultParallelism
     pairs = pieces.select("piece_id", "doc_id", "bytes").mapInArrow(
         lambda batches: _byte_pairs(batches, length, width, offsets), PAIRS
     )
-    n_positions, ranked = n_bytes, None
+    needed = f"least(length(bytes), {1 << len(offsets) - 1} * (length(bytes) - {length - 1}))"
+    n_positions, ranked = pieces.selectExpr(f"sum({needed})").first()[0] or 0, None
     for next_offset in [*offsets[1:], None]:
         n_tasks = min(max(cores, math.ceil(n_positions / PAIRS_PER_TASK)), MAX_TASKS)
         in_order = pairs.repartitionByRange(n_tasks, *pairs.columns)

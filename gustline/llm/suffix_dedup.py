@@ -89,7 +89,7 @@ def remove_repeated_bytes(
         removed.append(narrowed.where("bytes IS NULL").select("row", "start", "end"))
 
     places = pieces.selectExpr("piece_id", "row", "start AS base")
-    spans = later_occurrences(pieces, min_bytes, n_bytes, work).join(places, "piece_id")
+    spans = later_occurrences(pieces, min_bytes, work).join(places, "piece_id")
     spans = spans.selectExpr("row", "base + start AS start", "base + end AS end")
     spans = work.keep(union_all(*removed, spans))
     work.release_all_but(spans)
@@ -109,11 +109,13 @@ def _merge_equal(pieces: pa.Table) -> tuple[pa.Table, pa.Table]:
     is_copy = doc_ids > first_docs[content.indices.to_numpy()]
     ends = pc.add(pieces["start"], pc.binary_length(pieces["bytes"]))
     spans = pieces.select(["row", "doc_id", "start"]).append_column("end", ends)
+    firsts = spans.append_column("bytes", pieces["bytes"]).filter(~is_copy)
+
     copies = spans.filter(is_copy)
-    return (
-        spans.append_column("bytes", pieces["bytes"]).filter(~is_copy),
-        copies.append_column("bytes", pa.nulls(len(copies), pa.binary())),
-    )
+    keys, owners = np.unique(copies["row"].to_numpy(), return_inverse=True)
+    owners, *bounds = merge_spans(owners, copies["start"].to_numpy(), copies["end"].to_numpy())
+    columns = [keys[owners], pa.nulls(len(owners)), *bounds, pa.nulls(len(owners))]
+    return firsts, pa.table(columns, names=firsts.column_names).cast(firsts.schema)
 
 
 @dataclass(frozen=True)

@@ -55,7 +55,7 @@ def test_doubling_unites_a_pair_that_fills_several_tasks_and_chunks(spark, monke
     pieces = [(n, *row) for n, row in enumerate(rows)]
     with Workspace(spark, "test") as work:
         table = local_table(spark, pieces, "piece_id long, doc_id long, bytes binary")
-        found = prefix_doubling.later_occurrences(table, 50, 120_000, work).collect()
+        found = prefix_doubling.later_occurrences(table, 50, work).collect()
     spans = enumerate(removed_by_brute_force(rows, 50))
     assert sorted(map(tuple, found)) == [(n, *span) for n, some in spans for span in some]
 
