@@ -66,6 +66,16 @@ class Shingles:
         """The total weight of each text."""
         return np.bincount(self.owners, self.weights, self.n_texts)
 
+    def parities(self, n_words: int) -> np.ndarray:
+        """For each text, whether the weight in each of 64 * `n_words` hashed bins is odd.
+
+        Two texts differ in at least as much weight as their parities differ in bits.
+        """
+        n_bins = 64 * n_words
+        bins = self.owners * n_bins + (self.hashes % n_bins).view(np.int64)
+        weights = np.bincount(bins, self.weights, self.n_texts * n_bins)
+        return np.packbits(weights % 2 == 1).view(np.int64).reshape(self.n_texts, n_words)
+
     def similarity(self, other: "Shingles") -> np.ndarray:
         """The weighted Jaccard similarity of each text to that of the same number in `other`."""
         _, own, theirs = np.intersect1d(self.keys, other.keys, True, return_indices=True)

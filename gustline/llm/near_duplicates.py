@@ -10,7 +10,8 @@ none is expanded into all its pairs:
 3. The other buckets hold several classes, mostly because of shared boilerplate. Their documents are
    grouped again by their rarest shingles, which bounds the overlap of any two exactly (Xiao et al.,
    2008). Each is compared with the most promising member of its group, and then only those pairs
-   are left whose classes still differ and which the bound does not rule out.
+   are left whose classes still differ and which neither that bound nor a parity sketch (Sandes et
+   al., 2020) rules out. A large group is searched for them in blocks.
 """
 
 from collections.abc import Iterator
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.sql import summarize
+from gustline.functions.sql import double, extend, listed, summarize
 from gustline.llm.arrays import list_column
 from gustline.llm.batches import annotate, portions
 from gustline.llm.components import connected_components
@@ -32,6 +33,9 @@ from gustline.sources.scratch import Workspace
 # `reach` is the largest size that a partner may have if this is the rarest shingle of the two.
 RARE_SHINGLES = "shingle long, doc_id long, size long, reach long"
 
+PARITIES = [f"parity_{word}" for word in range(16)]
+BLOCK_MEMBERS = 1_000
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -170,6 +174,7 @@ def _settle(texts: DataFrame, classes: _Classes) -> None:
         ["shingle"],
         hub="max(named_struct('reach', reach, 'lightness', -size, 'doc_id', doc_id))",
         smallest="min(size)",
+        n_blocks=f"ceil(count(*) / {BLOCK_MEMBERS})",
         mixed="min(class_id) < max(class_id)",
     )
     groups = work.keep(groups.where("mixed AND hub.reach >= smallest").drop("mixed"))
@@ -182,14 +187,35 @@ def _settle(texts: DataFrame, classes: _Classes) -> None:
     spokes = labelled().where("reach >= -hub.lightness")
     classes.merge(spokes.select("doc_id", "hub_id", "class_id", "hub_class"))
 
-    members = work.keep(labelled().drop("hub"))
+    sketches = _parities(texts, classes.similarity.shingle_words)
+    members = work.keep(labelled().drop("hub").join(sketches, ["doc_id", "size"]))
+    classes.merge(_remaining_pairs(members, classes.similarity.threshold))
+
+
+def _parities(texts: DataFrame, shingle_words: int) -> DataFrame:
+    def sketch(part: pa.Array) -> tuple[np.ndarray, ...]:
+        sets = Shingles.of(part, shingle_words)
+        return sets.sizes.astype(np.int64), *sets.parities(len(PARITIES)).T
+
+    schema = listed(f"{name} long" for name in ["size", *PARITIES])
+    return annotate(texts, sketch, schema, 32 << 10).drop("text")
+
+
+def _remaining_pairs(members: DataFrame, threshold: float) -> DataFrame:
+    """Each member outside its hub's class, with those of other classes that it may resemble."""
+    blocks = extend(members, block="pmod(xxhash64(doc_id), n_blocks)")
     outsiders = members.where("class_id != hub_class")
-    possible = F.expr(
-        """a.shingle = b.shingle AND a.size <= b.reach AND b.size <= a.reach
-        AND (b.class_id = b.hub_class OR a.class_id < b.class_id)"""
-    )
-    rest = outsiders.alias("a").join(members.alias("b"), possible)
-    classes.merge(rest.select("a.doc_id", "b.doc_id", "a.class_id", "b.class_id"))
+    outsiders = extend(outsiders, block="explode(sequence(0L, n_blocks - 1))")
+    # The rows are few for the work that they cause, so Spark must not size the tasks by bytes.
+    n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    a, b = (side.repartition(n_tasks, "shingle", "block") for side in (outsiders, blocks))
+    differing = " + ".join(f"bit_count(a.{name} ^ b.{name})" for name in PARITIES)
+    possible = f"""a.shingle = b.shingle AND a.block = b.block
+        AND (b.class_id = b.hub_class OR a.class_id < b.class_id)
+        AND a.size <= b.reach AND b.size <= a.reach
+        AND {differing} <= (a.size + b.size) * {double((1 - threshold) / (1 + threshold))} + 1e-6"""
+    pairs = a.alias("a").join(b.alias("b"), F.expr(possible))
+    return pairs.select("a.doc_id", "b.doc_id", "a.class_id", "b.class_id")
 
 
 def _rare_shingles(texts: DataFrame, n_bytes: int, similarity: Similarity) -> DataFrame:

@@ -49,6 +49,16 @@ def test_signatures_agree_as_often_as_the_weighted_jaccard_similarity(first, sec
     assert agreement == pytest.approx(similarity, abs=0.035)
 
 
+def test_parities_never_differ_in_more_bits_than_the_texts_in_weight():
+    rng = random.Random(0)
+    original = random_words(rng, 100) * 2
+    texts = [" ".join(edited(rng, original, n % 20)) for n in range(200)]
+    a, b = Shingles.of(pa.array(texts), 5), Shingles.of(pa.array(texts[::-1]), 5)
+    weight = (a.sizes + b.sizes) * (1 - a.similarity(b)) / (1 + a.similarity(b))
+    bits = np.bitwise_count((a.parities(16) ^ b.parities(16)).view(np.uint64)).sum(axis=1)
+    assert np.all(bits <= weight + 1e-6) and bits.sum() > 0.6 * weight.sum()
+
+
 def test_a_signature_does_not_depend_on_the_batch():
     texts = [prose(random.Random(n), 3**n) for n in range(8)]
     alone = [signatures(Shingles.of(pa.array([text]), 5), 128)[0] for text in texts]
