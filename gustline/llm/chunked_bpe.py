@@ -89,11 +89,11 @@ def _with_shared_chunks(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: in
     sources = summarize(uses, ["chunk"], at="min(struct(text_key, start, end))")
     sources = sources.select("chunk", "at.*")
     wanted = summarize(sources, ["text_key"], chunks="collect_list(struct(chunk, start, end))")
-    encoded = packed.join(wanted, "text_key").mapInArrow(
+    holders = packed.drop("doc_id").dropDuplicates(["text_key"]).join(wanted, "text_key")
+    encoded = holders.mapInArrow(
         lambda batches: _encode_chunks(batches, vocabulary), "chunk binary, ids binary"
     )
-    # The copies of a text lie side by side, so a chunk recurs only if they fill several tasks.
-    encoded = work.keep(encoded.distinct())
+    encoded = work.keep(encoded)
     reused = summarize(
         uses.join(encoded, "chunk"),
         ["text_key"],
@@ -101,7 +101,8 @@ def _with_shared_chunks(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: in
     )
     reused = work.keep(reused)
     work.release_all_but(reused)
-    return packed.join(reused, "text_key", "left")
+    # A broadcast would put packing and encoding into one task, and so two workers on every core.
+    return packed.join(reused.hint("merge"), "text_key", "left")
 
 
 def _digest(data: bytes | np.ndarray) -> bytes:
@@ -148,15 +149,13 @@ def _chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.
 def _encode_chunks(
     batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary
 ) -> Iterator[pa.RecordBatch]:
-    encoder = previous_key = None
+    encoder = Encoder(vocabulary)
     for batch in batches:
-        encoder = encoder or Encoder(vocabulary)
         ids = {}
         for data, row in _unpacked(batch):
-            for chunk in row["chunks"] if row["text_key"] != previous_key else []:
+            for chunk in row["chunks"]:
                 text = data[chunk["start"] : chunk["end"]].decode()
                 ids[chunk["chunk"]] = encoder.encode(text).tobytes()
-            previous_key = row["text_key"]
         columns = [pa.array(values, pa.binary()) for values in (ids.keys(), ids.values())]
         yield pa.record_batch(columns, ["chunk", "ids"])
 
@@ -164,9 +163,8 @@ def _encode_chunks(
 def _assemble(
     batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary
 ) -> Iterator[pa.RecordBatch]:
-    joiner = None
+    joiner = ChunkJoiner(vocabulary)
     for batch in batches:
-        joiner = joiner or ChunkJoiner(vocabulary)
         for first, some in portions(batch["packed"]):
             part = batch[first : first + len(some)]
             ids = [joiner.encode(data, row["chunks"] or []) for data, row in _unpacked(part)]
