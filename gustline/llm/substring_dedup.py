@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gustline.llm.arrays import merge_spans, offsets_of, ranges, span_column
@@ -66,8 +67,13 @@ def remove_repeated_passages(
     extensions = per_shard(shards, hits, lambda shard, notes: finder.extend(shard, notes), REQUESTS)
     replies = hits.unionByName(finder.extensions.replies(extensions))
     schema = StructType([shards.schema["others"], *result])
-    cut = per_shard(shards, replies, lambda shard, notes: finder.cut(shard, notes), schema)
-    return cut.select("others.*", *result.names)
+    declared = to_arrow_schema(schema)
+
+    def cut(shard: pa.Table, notes: pa.Table) -> pa.Table:
+        # Timestamps arrive labelled with the session's zone, and must leave labelled with UTC.
+        return finder.cut(shard, notes).cast(declared)
+
+    return per_shard(shards, replies, cut, schema).select("others.*", *result.names)
 
 
 class _Shard:
