@@ -11,7 +11,7 @@ none is expanded into all its pairs:
    grouped again by their rarest shingles, which bounds the overlap of any two exactly (Xiao et al.,
    2008). Each is compared with the most promising member of its group, and then only those pairs
    are left whose classes still differ and which neither that bound nor a parity sketch (Sandes et
-   al., 2020) rules out. A large group is searched for them in blocks.
+   al., 2020) rules out. A large group is searched for them in tiles.
 """
 
 from collections.abc import Iterator
@@ -34,7 +34,7 @@ from gustline.sources.scratch import Workspace
 RARE_SHINGLES = "shingle long, doc_id long, size long, reach long"
 
 PARITIES = [f"parity_{word}" for word in range(16)]
-BLOCK_MEMBERS = 1_000
+TILE_SIDE = 100
 
 
 @dataclass(frozen=True)
@@ -174,7 +174,6 @@ def _settle(texts: DataFrame, classes: _Classes) -> None:
         ["shingle"],
         hub="max(named_struct('reach', reach, 'lightness', -size, 'doc_id', doc_id))",
         smallest="min(size)",
-        n_blocks=f"ceil(count(*) / {BLOCK_MEMBERS})",
         mixed="min(class_id) < max(class_id)",
     )
     groups = work.keep(groups.where("mixed AND hub.reach >= smallest").drop("mixed"))
@@ -189,7 +188,7 @@ def _settle(texts: DataFrame, classes: _Classes) -> None:
 
     sketches = _parities(texts, classes.similarity.shingle_words)
     members = work.keep(labelled().drop("hub").join(sketches, ["doc_id", "size"]))
-    classes.merge(_remaining_pairs(members, classes.similarity.threshold))
+    classes.merge(_remaining_pairs(members, classes.similarity.threshold, work))
 
 
 def _parities(texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -201,16 +200,29 @@ def _parities(texts: DataFrame, shingle_words: int) -> DataFrame:
     return annotate(texts, sketch, schema, 32 << 10).drop("text")
 
 
-def _remaining_pairs(members: DataFrame, threshold: float) -> DataFrame:
+def _remaining_pairs(members: DataFrame, threshold: float, work: Workspace) -> DataFrame:
     """Each member outside its hub's class, with those of other classes that it may resemble."""
-    blocks = extend(members, block="pmod(xxhash64(doc_id), n_blocks)")
-    outsiders = members.where("class_id != hub_class")
-    outsiders = extend(outsiders, block="explode(sequence(0L, n_blocks - 1))")
+    grids = summarize(
+        members,
+        ["shingle"],
+        n_rows=f"ceil(count_if(class_id != hub_class) / {TILE_SIDE})",
+        n_columns=f"ceil(count(*) / {TILE_SIDE})",
+    )
+    members = members.join(work.keep(grids.where("n_rows > 0")), "shingle")
     # The rows are few for the work that they cause, so Spark must not size the tasks by bytes.
-    n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    a, b = (side.repartition(n_tasks, "shingle", "block") for side in (outsiders, blocks))
+    n_tasks = int(work.spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def tiled(side: DataFrame, split: str, copied: str) -> DataFrame:
+        tiles = {
+            split: f"pmod(xxhash64(doc_id), n_{split}s)",
+            copied: f"explode(sequence(0L, n_{copied}s - 1))",
+        }
+        return extend(side, **tiles).repartition(n_tasks, "shingle", "row", "column")
+
+    a = tiled(members.where("class_id != hub_class"), "row", "column")
+    b = tiled(members, "column", "row")
     differing = " + ".join(f"bit_count(a.{name} ^ b.{name})" for name in PARITIES)
-    possible = f"""a.shingle = b.shingle AND a.block = b.block
+    possible = f"""a.shingle = b.shingle AND a.row = b.row AND a.column = b.column
         AND (b.class_id = b.hub_class OR a.class_id < b.class_id)
         AND a.size <= b.reach AND b.size <= a.reach
         AND {differing} <= (a.size + b.size) * {double((1 - threshold) / (1 + threshold))} + 1e-6"""

@@ -65,7 +65,8 @@ def test_a_signature_does_not_depend_on_the_batch():
     assert np.array_equal(signatures(Shingles.of(pa.array(texts), 5), 128), alone)
 
 
-def test_no_link_is_lost_in_chains_clouds_and_boilerplate(spark):
+def test_no_link_is_lost_in_chains_clouds_and_boilerplate(spark, monkeypatch):
+    monkeypatch.setattr("gustline.llm.near_duplicates.TILE_SIDE", 10)
     rng = random.Random(0)
     chain = [random_words(rng, 100)]
     for _ in range(15):
