@@ -1,39 +1,58 @@
 """Connected components of a table of links, by hooking and pointer jumping."""
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from gustline.functions.sql import summarize
+from gustline.llm.batches import regroup
 from gustline.sources.scratch import Workspace
 
+LINKS_PER_TASK = 500_000
+
 
-def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
-    """From links (a, b) to (node, root), where the root is the smallest node of the component.
+def connected_components(links: DataFrame, n_links: int, work: Workspace) -> DataFrame:
+    """From stored links (a, b) to (node, root), where the root is the component's smallest node.
 
-    Roots have no row. In each round a node takes its smallest neighbour as parent and moves on to
-    its grandparent, while its other links pass to the parents of their ends. Trees thus halve in
-    height, and the links never grow in number. No task sees a whole component: a hub's links are
-    aggregated in parts, and the joins are between stored tables, whose hot keys Spark splits.
+    Roots have no row. Each task first contracts a bounded share of the links. Then, in each round,
+    a node takes its smallest neighbour as parent and moves on to its grandparent, while its other
+    links pass to the parents of their ends. Trees thus halve in height, and the links never grow in
+    number. No task needs a whole component: a hub's links are aggregated in parts, and the joins
+    are between stored tables, whose hot keys Spark splits.
     """
-    edges = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    stored = None
-    while True:
-        parents = work.keep(edges.groupBy("node").agg(F.min("root").alias("parent")))
-        above = parents.selectExpr("node AS root", "parent AS above")
+    shares = links.coalesce(max(1, math.ceil(n_links / LINKS_PER_TASK)))
+    edges = work.keep(shares.mapInArrow(_contract, "node long, root long"))
+    while not _are_stars(edges):
+        parents = work.keep(summarize(edges, ["node"], parent="min(root)"))
         moved = (
             edges.join(parents, "node")
-            .join(above, "root", "left")
-            .selectExpr(
-                "if(root = parent, node, parent) AS a",
-                "coalesce(above, root) AS b",
-                "root != parent OR above IS NOT NULL AS has_moved",
-            )
+            .join(parents.toDF("root", "above"), "root", "left")
+            .selectExpr("if(root = parent, node, parent) AS a", "coalesce(above, root) AS b")
             .where("a != b")
-            .groupBy(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-            .agg(F.max("has_moved").alias("has_moved"))
+            .selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
         )
-        earlier = stored
-        stored, found = work.keep_measured(moved, n_moved="count_if(has_moved)")
+        earlier, edges = edges, work.keep(moved.distinct())
         work.release(earlier, parents)
-        edges = stored.drop("has_moved")
-        if not found["n_moved"]:
-            return edges
+    return edges
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each node to the smallest one that the links of its chunk connect it with."""
+    for chunk in regroup(batches, LINKS_PER_TASK):
+        nodes, ends = np.unique([chunk["a"].to_numpy(), chunk["b"].to_numpy()], return_inverse=True)
+        roots = np.arange(len(nodes))
+        while np.any((tops := roots[ends])[0] != tops[1]):
+            np.minimum.at(roots, tops.max(axis=0), tops.min(axis=0))
+            while np.any(roots != roots[roots]):
+                roots = roots[roots]
+        yield pa.record_batch({"node": nodes, "root": nodes[roots]}).filter(nodes != nodes[roots])
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one root, and no root has a root itself."""
+    ends = edges.selectExpr("posexplode(array(node, root)) AS (side, id)")
+    faulty = summarize(ends, ["id"], is_faulty="min(side) = 0 AND count(*) > 1").where("is_faulty")
+    return not faulty.count()

@@ -35,6 +35,7 @@ RARE_SHINGLES = "shingle long, doc_id long, size long, reach long"
 
 PARITIES = [f"parity_{word}" for word in range(16)]
 TILE_SIDE = 100
+PAIRS_PER_TASK = 5_000
 
 
 @dataclass(frozen=True)
@@ -130,23 +131,25 @@ class _Classes:
         return _with_class(rows, self.roots, key, name)
 
     def start(self, copies: DataFrame, pairs: DataFrame) -> None:
-        links = self._verified(pairs.selectExpr("a", "b", "a AS a_class", "b AS b_class"))
-        self.roots = connected_components(self.work.keep(links.union(copies)), self.work)
+        pairs = pairs.selectExpr("a", "b", "a AS a_class", "b AS b_class")
+        links = self._verified(*self._counted(pairs)).union(copies)
+        self.roots = connected_components(*self._counted(links), self.work)
 
     def merge(self, pairs: DataFrame) -> None:
         """Verify the pairs (a, b, a_class, b_class), and unite the classes of those that hold."""
         pairs = pairs.toDF("a", "b", "a_class", "b_class").where("a_class != b_class").distinct()
-        pairs, found = self.work.keep_measured(pairs, n="count(*)")
-        if not found["n"]:
+        pairs, n_pairs = self._counted(pairs)
+        if not n_pairs:
             return
-        links, found = self.work.keep_measured(self._verified(pairs), n="count(*)")
-        if not found["n"]:
-            return
-        merged = connected_components(links, self.work)
+        merged = connected_components(*self._counted(self._verified(pairs, n_pairs)), self.work)
         moved = _with_class(self.roots, merged, "root").selectExpr("node", "class_id AS root")
         self.roots = self.work.keep(moved.union(merged))
 
-    def _verified(self, pairs: DataFrame) -> DataFrame:
+    def _counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        rows, found = self.work.keep_measured(rows, n="count(*)")
+        return rows, found["n"]
+
+    def _verified(self, pairs: DataFrame, n_pairs: int) -> DataFrame:
         """Links (a, b) between classes. Many pairs may share b, so its text is joined last."""
         width, threshold = self.similarity.shingle_words, self.similarity.threshold
 
@@ -159,7 +162,9 @@ class _Classes:
 
         for side in "ab":
             pairs = pairs.join(self.texts.toDF(side, f"{side}_text"), side)
-        return pairs.mapInArrow(similar, "a_class long, b_class long").toDF("a", "b")
+        cores = self.work.spark.sparkContext.defaultParallelism
+        evenly = pairs.repartition(max(cores, n_pairs // PAIRS_PER_TASK))
+        return evenly.mapInArrow(similar, "a_class long, b_class long").toDF("a", "b")
 
 
 def _settle(texts: DataFrame, classes: _Classes) -> None:

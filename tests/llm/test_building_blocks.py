@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -64,10 +65,12 @@ def test_wide_fingerprints_that_share_one_half_are_counted_apart():
     assert counts.tolist() == [Counter(pairs)[pair] for pair in pairs]
 
 
-def test_components_of_a_shuffled_path_a_hub_and_a_loop(spark):
+@pytest.mark.parametrize("share", [10, 1000])
+def test_components_of_a_shuffled_path_a_hub_and_a_loop(spark, monkeypatch, share):
+    monkeypatch.setattr("gustline.llm.components.LINKS_PER_TASK", share)
     path = random.Random(0).sample(range(40), 40)
     links = [*zip(path, path[1:]), *((999, n) for n in range(100, 150)), (7000, 7000), (999, 100)]
     with Workspace(spark, "test") as work:
-        table = local_table(spark, links, "a long, b long")
-        roots = dict(connected_components(table, work).collect())
+        table = local_table(spark, links, "a long, b long").repartition(9)
+        roots = dict(connected_components(table, len(links), work).collect())
     assert roots == dict.fromkeys(range(1, 40), 0) | dict.fromkeys([*range(101, 150), 999], 100)
