@@ -13,6 +13,9 @@ from gustline.llm.arrays import enumerate_segments, offsets_of, ranges
 PLACE_BITS, SCORE_BITS = 32, 12
 ENOUGH = (1 << SCORE_BITS) - 1
 
+RUN_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+FILTER_BITS = 20
+
 
 @dataclass(frozen=True)
 class WeightIndex:
@@ -71,3 +74,43 @@ class WeightIndex:
         firsts, ends = np.searchsorted(keys, [origins - margins, origins + width + margins])
         enough = scores[ends] - scores[firsts] >= ENOUGH
         return windows[enough], queries[enough]
+
+
+@dataclass(frozen=True)
+class RunIndex:
+    """Runs of `length` words by their hash, each with the number of its query."""
+
+    length: int
+    hashes: np.ndarray
+    queries: np.ndarray
+    taken: np.ndarray
+
+    @classmethod
+    def of(
+        cls, words: np.ndarray, starts: np.ndarray, queries: np.ndarray, length: int
+    ) -> "RunIndex":
+        runs = [_run_hashes(words, length)[starts], queries.astype(np.uint64)]
+        hashes, queries = np.unique(runs, axis=1).copy()
+        taken = np.zeros(1 << FILTER_BITS, bool)
+        taken[hashes >> 64 - FILTER_BITS] = True
+        return cls(length, hashes, queries.astype(np.int64), taken)
+
+    def hits(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The text, the place in it and the query of every run that lies within one text."""
+        hashes = _run_hashes(words, self.length)
+        places = np.flatnonzero(self.taken[hashes >> 64 - FILTER_BITS])
+        texts = np.searchsorted(offsets, places, "right") - 1
+        firsts = np.searchsorted(self.hashes, hashes[places])
+        counts = np.searchsorted(self.hashes, hashes[places], "right") - firsts
+        counts[places + self.length > offsets[texts + 1]] = 0
+        texts, places = np.repeat([texts, places - offsets[texts]], counts, axis=1)
+        return texts, places, self.queries[ranges(firsts, counts)]
+
+
+def _run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    hashes = np.zeros(max(len(words) - length + 1, 0), np.uint64)
+    for shift in range(length):
+        hashes ^= hashes >> 32
+        hashes += words[shift : shift + len(hashes)]
+        hashes *= RUN_FACTOR
+    return hashes
