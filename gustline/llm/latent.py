@@ -57,14 +57,6 @@ class LatentSpace:
     idf: np.ndarray
     vectors: np.ndarray
     singular_values: np.ndarray
-    n_passages: int
-
-    def chance_counts(self, word_hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """How often each sequence would stand in the corpus if its words were shuffled."""
-        passage_shares = np.exp(1 - self.idf[self.terms[slots_of(word_hashes)]].astype(np.float64))
-        log_rates = np.log(1 - (1 - passage_shares) ** (1 / PASSAGE_WORDS))
-        n_places = (self.n_passages + 1) * PASSAGE_WORDS
-        return n_places * np.exp(segment_sums(log_rates, offsets_of(lengths)))
 
     def embed(self, word_hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         rows, offsets = padded_rows(self.terms[slots_of(word_hashes)], lengths, 8)
@@ -118,7 +110,7 @@ def fit_latent_space(
 
     basis, singular_values = nystrom(sketch * idf[:, None], probe, rank)
     vectors = (basis * idf[:, None]).astype(np.float32)
-    return LatentSpace(terms, idf, vectors, singular_values, int(n_passages))
+    return LatentSpace(terms, idf, vectors, singular_values)
 
 
 def nystrom(sketch: np.ndarray, probe: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:

@@ -141,7 +141,17 @@ def test_an_item_of_a_few_words_counts_if_it_is_whole_and_not_there_by_chance(sp
     cases = [(" ".join(five), [1]), (two, [2]), (" ".join(five[1:]), []), (" x ".join(five), [])]
     texts = [f"{' '.join(common * 20)} {text}" for text, _ in cases]
     items = [(1, " ".join(five), None), (2, two, None), (3, " ".join(common[:2]), None)]
-    assert items_found(spark, texts, items) == [found for _, found in cases]
+    assert items_found(spark, texts, items) == [[*found, 3] for _, found in cases]
+
+
+@pytest.mark.parametrize("copies", [1, 300])
+def test_a_short_item_is_found_whatever_the_size_of_the_corpus(spark, copies):
+    rng = random.Random(7)
+    first, second = random_words(rng, 2)
+    quotes = [f"{first} {second}", f"{second} {first}", first]
+    texts = [f"{prose(rng, 100)} {quote} {prose(rng, 100)}" for quote in quotes]
+    items = [(1, quotes[0], None), (2, first, None)]
+    assert items_found(spark, texts * copies, items) == [[1], [], []] * copies
 
 
 def test_odd_rows_and_empty_tables(spark):
