@@ -8,13 +8,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     DecisionTreeRegressionModel,
-    DecisionTreeRegressor,
+    GBTRegressor,
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gustline.columns import LABEL, SPLITS
 from gustline.errors import DataQualityError
@@ -39,8 +41,9 @@ MIN_FOREST_ROWS_PER_TASK = 500_000
 MIN_BOOSTING_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 4_000_000
 
-# Boosting stores its residuals after this many trees, so a round walks at most that many.
-TREES_PER_CHECKPOINT = 10
+# The row that `_with_anchor` adds. Powers of two, so that a leaf predicts its label exactly.
+ANCHOR_LABEL = -(2.0**500)
+ANCHOR_WEIGHT = 2.0**-100
 
 
 @dataclass(frozen=True)
@@ -148,26 +151,32 @@ def forest_importances(data: TrainingSet, rule: Training) -> dict[str, float]:
 def boost(data: TrainingSet, rule: Training) -> tuple[float, list[DecisionTreeRegressionModel]]:
     """The mean label, and trees of which each fits what the shrunk trees before it have left.
 
-    Spark ML's own booster is not used, since it starts from a whole tree that it does not shrink.
+    The rows are read and binned once for all rounds. Spark ML's booster fits its trees to twice the
+    residual, so it is given half the labels and half the rate.
     """
-    boosting, trees = rule.boosting, []
+    boosting = rule.boosting
     rows = data.train_vectors(rule, MIN_BOOSTING_ROWS_PER_TASK)
     mean = rows.selectExpr("avg(label)").first()[0]
-    rows = extend(rows, label=f"label - {double(mean)}")
-    grower = DecisionTreeRegressor(maxDepth=boosting.depth, maxBins=boosting.bins)
-    residual = f"label - {double(boosting.learning_rate)} * prediction AS label"
-    for seed in np.random.SeedSequence(rule.seed).generate_state(boosting.trees).tolist():
-        if trees:
-            rows = trees[-1].transform(rows).selectExpr("features", residual)
-            rows = rows if len(trees) % TREES_PER_CHECKPOINT else pin(rows)
-        trees.append(grower.setSeed(seed).fit(rows))
+    booster = GBTRegressor(
+        maxIter=boosting.trees + 1,
+        maxDepth=boosting.depth,
+        maxBins=boosting.bins,
+        stepSize=boosting.learning_rate / 2,
+        weightCol="weight",
+        seed=rule.seed,
+    )
+    halved = extend(rows, label=f"(label - {double(mean)}) / 2")
+    start, *trees = booster.fit(_with_anchor(halved)).trees
+    if start.depth != 1:
+        raise RuntimeError("Spark ML's booster did not start from the mean label")
     return mean, trees
 
 
 def fit_boosting(data: TrainingSet, rule: Training) -> Model:
     mean, grown = boost(data, rule)
-    trees = tuple(_export_tree(tree).scaled(rule.boosting.learning_rate) for tree in grown)
-    return Model("gboost", data.feature_names, intercept=mean, trees=trees)
+    trees = (_export_tree(tree, len(data.feature_names)) for tree in grown)
+    shrunk = tuple(tree.scaled(rule.boosting.learning_rate) for tree in trees)
+    return Model("gboost", data.feature_names, intercept=mean, trees=shrunk)
 
 
 def boosting_errors(data: TrainingSet, rule: Training) -> dict[str, list[float | None]]:
@@ -206,6 +215,27 @@ def fit_candidates(data: TrainingSet, rule: Training) -> list[Model]:
     )
 
 
+def _with_anchor(rows: DataFrame) -> DataFrame:
+    """Add one row, marked by a last feature, that makes the booster start from a prediction of 0.
+
+    The booster takes no starting value and does not shrink its first tree. Beside the anchor's
+    label all others round to 0, so that tree only sets the anchor apart. From then on the anchor
+    has no residual, and too little weight to show in any sum. It repeats the features of a real
+    row, so nothing but the mark can separate it.
+    """
+    real = rows.withColumns({"weight": F.lit(1.0), "mark": F.lit(0.0)})
+    anchor = rows.sparkSession.range(1, numPartitions=1).select(
+        array_to_vector(F.lit(rows.first().features.toArray().tolist())).alias("features"),
+        F.lit(ANCHOR_LABEL).alias("label"),
+        F.lit(ANCHOR_WEIGHT).alias("weight"),
+        F.lit(1.0).alias("mark"),
+    )
+    # A category gets its own bin however rare it is.
+    both = real.unionByName(anchor).withMetadata("mark", {"ml_attr": {"type": "binary"}})
+    marked = VectorAssembler(inputCols=["features", "mark"], outputCol="marked").transform(both)
+    return marked.select(F.col("marked").alias("features"), "label", "weight")
+
+
 def _export_trees(spark: SparkSession, ensemble: RandomForestRegressionModel) -> list[Tree]:
     """The trees of a Spark ML model, read from the node table that it saves.
 
@@ -233,13 +263,17 @@ def _export_trees(spark: SparkSession, ensemble: RandomForestRegressionModel) ->
     return [_complete_tree(tree) for tree in trees if tree["rows_drawn"][0]]
 
 
-def _export_tree(tree: DecisionTreeRegressionModel) -> Tree:
-    """A single small tree, read node by node. A leaf fills all places below it."""
+def _export_tree(tree: DecisionTreeRegressionModel, n_features: int) -> Tree:
+    """A single small tree, read node by node. A leaf fills all places below it.
+
+    A node that finds nothing better to split on than the anchor's mark is a leaf.
+    """
     level, feature_nos, thresholds = [tree._java_obj.rootNode()], [], []
     for _ in range(tree.depth):
         below = []
         for node in level:
             split = node.split() if node.toString().startswith("InternalNode") else None
+            split = split if split and split.featureIndex() < n_features else None
             feature_nos.append(split.featureIndex() if split else 0)
             thresholds.append(split.threshold() if split else 0.0)
             below += [node.leftChild(), node.rightChild()] if split else [node, node]

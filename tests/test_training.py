@@ -4,6 +4,8 @@ from functools import partialmethod
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.sql import functions as F
 
 from gustline.columns import CANDIDATES, INPUTS
 from gustline.errors import DataQualityError
@@ -140,6 +142,50 @@ def test_every_boosted_tree_adds_a_tenth_of_the_residual_from_the_mean_on(traini
         residuals -= steps
 
 
+def test_more_boosting_rounds_do_not_read_the_rows_more_often(spark, training_set, monkeypatch):
+    reads, train_vectors = spark.sparkContext.accumulator(0), TrainingSet.train_vectors
+
+    @F.udf("double")
+    def counted(label):
+        reads.add(1)
+        return label
+
+    def counted_vectors(*arguments):
+        return train_vectors(*arguments).withColumn("label", counted("label"))
+
+    def rows_read(trees: int) -> int:
+        reads.value = 0
+        training.fit_boosting(training_set, Training(boosting=Boosting(trees=trees)))
+        return reads.value
+
+    monkeypatch.setattr(TrainingSet, "train_vectors", counted_vectors)
+    assert rows_read(6) == rows_read(1) >= training_set.sizes["train"]
+
+
+@pytest.mark.parametrize(
+    "rows",
+    [
+        labelled(split="train"),
+        [row | {"power_kw": row["power_kw"] * -1e30} for row in labelled(40)],
+        [row | {"power_kw": 7.0} for row in labelled(40)],
+        [labelled(2)[no % 2] | {"row_id": no, "power_kw": no / 7} for no in range(40)],
+    ],
+    ids=["plain", "huge_labels", "equal_labels", "equal_inputs"],
+)
+def test_boosting_gives_the_model_of_one_fit_per_round(spark, data, rows):
+    tables = jobs.read_training_tables(spark, add_labelled(data, rows))
+    usable = TrainingSet.of(usable_rows(*tables, INPUTS), DEFAULTS.features.names)
+    vectors = usable.vectors(usable.split("train"))
+    x = np.array([row.features.toArray() for row in vectors.collect()]).T
+    y = np.array([row.label for row in vectors.collect()])
+    left = vectors.withColumn("label", F.col("label") - y.mean())
+    for _ in range(QUICK.training.boosting.trees):
+        tree = DecisionTreeRegressor(maxDepth=3, maxBins=128).fit(left)
+        left = tree.transform(left).selectExpr("features", "label - 0.1D * prediction AS label")
+    expected = y - [row.label for row in left.collect()]
+    assert training.fit_boosting(usable, QUICK.training).predict(x) == pytest.approx(expected)
+
+
 def test_the_number_of_cores_does_not_shape_the_trees(spark, data, monkeypatch):
     monkeypatch.setattr(training, "MIN_FOREST_ROWS_PER_TASK", 10_000)
     data_dir, fits = add_labelled(data, labelled(32_000, split="train")), []
