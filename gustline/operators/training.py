@@ -28,8 +28,8 @@ from gustline.session import together
 from gustline.settings import Training
 from gustline.sources.scratch import measured, new_folder, pin, spool
 
-# A forest is grown as this many smaller ones at once. Its trees are independent, and one large
-# fit leaves the cluster idle between levels while it gathers the best splits of all their nodes.
+# A forest is grown as this many smaller ones, side by side. Its trees are independent, and one
+# large fit leaves the cluster idle between levels while it gathers the best splits of all nodes.
 SUBFORESTS = 8
 
 # What Spark ML allows one fit for its histograms. The smaller forests share it.
@@ -131,7 +131,10 @@ def grow_forest(data: TrainingSet, rule: Training) -> list[RandomForestRegressio
         for part, seed in zip(parts, seeds)
     ]
     vectors = data.train_vectors(rule, MIN_FOREST_ROWS_PER_TASK)
-    return together(data.spark, *(partial(grower.fit, vectors) for grower in growers))
+    # Each running fit caches its own copy of the rows, so just enough run to fill the cores.
+    at_once = data.spark.sparkContext.defaultParallelism // vectors.rdd.getNumPartitions() + 1
+    fits = (partial(grower.fit, vectors) for grower in growers)
+    return together(data.spark, *fits, at_once=at_once)
 
 
 def fit_forest(data: TrainingSet, rule: Training) -> Model:

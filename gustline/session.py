@@ -77,11 +77,12 @@ def scoped_conf(spark: SparkSession, key: str, value: object) -> Iterator[None]:
                     spark.conf.set(key, before)
 
 
-def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+def together(spark: SparkSession, *steps: Callable[[], object], at_once: int | None = None) -> list:
     """Submit independent Spark actions at once, so that one fills the cores another leaves idle.
 
-    Returns their results in order. A failure is raised after all steps have ended.
+    Returns their results in order. A failure is raised after all steps have ended. With `at_once`,
+    only so many run at a time.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(at_once or len(steps)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

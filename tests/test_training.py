@@ -4,7 +4,7 @@ from functools import partialmethod
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from gustline.columns import CANDIDATES, INPUTS
@@ -186,6 +186,24 @@ def test_boosting_gives_the_model_of_one_fit_per_round(spark, data, rows):
     assert training.fit_boosting(usable, QUICK.training).predict(x) == pytest.approx(expected)
 
 
+def test_only_enough_forest_parts_to_fill_the_cores_hold_the_rows(spark, training_set, monkeypatch):
+    running, counts, fit = set(), [], RandomForestRegressor.fit
+
+    def watched_fit(grower, rows):
+        running.add(grower.uid)
+        counts.append(len(running))
+        model = fit(grower, rows)
+        running.remove(grower.uid)
+        return model
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", watched_fit)
+    monkeypatch.setattr(training, "MIN_FOREST_ROWS_PER_TASK", training_set.sizes["train"] // 2)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 3)
+    parts = training.grow_forest(training_set, QUICK.training)
+    assert sum(part.getNumTrees for part in parts) == QUICK.training.forest.trees
+    assert max(counts) == 2
+
+
 def test_the_number_of_cores_does_not_shape_the_trees(spark, data, monkeypatch):
     monkeypatch.setattr(training, "MIN_FOREST_ROWS_PER_TASK", 10_000)
     data_dir, fits = add_labelled(data, labelled(32_000, split="train")), []
