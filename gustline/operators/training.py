@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from threading import Event
 
 import numpy as np
 import pyarrow as pa
@@ -111,8 +112,13 @@ def fit_line(data: TrainingSet) -> Model:
     return Model("linear", data.feature_names, intercept, weights)
 
 
-def grow_forest(data: TrainingSet, rule: Training) -> list[RandomForestRegressionModel]:
-    """The parts of the random forest. Every feature is eligible at every node."""
+def grow_forest(
+    data: TrainingSet, rule: Training, beside: Sequence[Event] = ()
+) -> list[RandomForestRegressionModel]:
+    """The parts of the random forest. Every feature is eligible at every node.
+
+    Each event in `beside` marks the end of another fit, which until then counts as a running part.
+    """
     forest = rule.forest
     parts = np.array_split(np.arange(forest.trees), min(SUBFORESTS, forest.trees))
     # Spark ML adds the partition number to the seed, so consecutive seeds would share their draws.
@@ -134,11 +140,12 @@ def grow_forest(data: TrainingSet, rule: Training) -> list[RandomForestRegressio
     # Each running fit caches its own copy of the rows, so just enough run to fill the cores.
     at_once = data.spark.sparkContext.defaultParallelism // vectors.rdd.getNumPartitions() + 1
     fits = (partial(grower.fit, vectors) for grower in growers)
-    return together(data.spark, *fits, at_once=at_once)
+    waits = [ended.wait for ended in beside]
+    return together(data.spark, *waits, *fits, at_once=at_once)[len(waits) :]
 
 
-def fit_forest(data: TrainingSet, rule: Training) -> Model:
-    exports = [partial(_export_trees, data.spark, part) for part in grow_forest(data, rule)]
+def fit_forest(data: TrainingSet, rule: Training, beside: Sequence[Event] = ()) -> Model:
+    exports = [partial(_export_trees, data.spark, part) for part in grow_forest(data, rule, beside)]
     trees = [tree for part in together(data.spark, *exports) for tree in part]
     averaged = tuple(tree.scaled(1 / len(trees)) for tree in trees)
     return Model("random_forest", data.feature_names, trees=averaged)
@@ -208,13 +215,25 @@ def boosting_errors(data: TrainingSet, rule: Training) -> dict[str, list[float |
 
 
 def fit_candidates(data: TrainingSet, rule: Training) -> list[Model]:
-    """All four candidates, fitted side by side."""
+    """All four candidates, fitted side by side.
+
+    The forest makes room for boosting while that runs. If it filled the cores, each of boosting's
+    many short jobs would queue behind its long tasks, and most would be left to run alone.
+    """
+    boosted = Event()
+
+    def boost_and_give_way() -> Model:
+        try:
+            return fit_boosting(data, rule)
+        finally:
+            boosted.set()
+
     return together(
         data.spark,
         partial(fit_baseline, data),
         partial(fit_line, data),
-        partial(fit_forest, data, rule),
-        partial(fit_boosting, data, rule),
+        partial(fit_forest, data, rule, [boosted]),
+        boost_and_give_way,
     )
 
 

@@ -1,6 +1,7 @@
 import random
 from dataclasses import replace
 from functools import partialmethod
+from threading import Event
 
 import numpy as np
 import pytest
@@ -204,6 +205,49 @@ def test_only_enough_forest_parts_to_fill_the_cores_hold_the_rows(spark, trainin
     assert max(counts) == 2
 
 
+def test_boosting_takes_the_place_of_one_forest_part(spark, training_set, monkeypatch):
+    running, counts, part_grown = set(), [], Event()
+    fit, fit_boosting = RandomForestRegressor.fit, training.fit_boosting
+
+    def watched_fit(grower, rows):
+        running.add(grower.uid)
+        counts.append(len(running))
+        model = fit(grower, rows)
+        running.remove(grower.uid)
+        part_grown.set()
+        return model
+
+    def long_boosting(data, rule):
+        running.add("boosting")
+        model = fit_boosting(data, rule)
+        assert part_grown.wait(120)
+        running.remove("boosting")
+        return model
+
+    monkeypatch.setattr(training, "MIN_FOREST_ROWS_PER_TASK", training_set.sizes["train"] // 2)
+    alone = training.fit_forest(training_set, QUICK.training)
+    monkeypatch.setattr(RandomForestRegressor, "fit", watched_fit)
+    monkeypatch.setattr(training, "fit_boosting", long_boosting)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 3)
+    _, _, forest, _ = training.fit_candidates(training_set, QUICK.training)
+    assert max(counts) == 2
+    x = nine_features(labelled())
+    assert forest.predict(x) == pytest.approx(alone.predict(x))
+
+
+def test_failed_boosting_does_not_keep_the_forest_waiting(training_set, monkeypatch):
+    def failing_boosting(data, rule):
+        raise RuntimeError("boosting failed")
+
+    def waiting_forest(data, rule, beside):
+        assert [ended.wait(30) for ended in beside] == [True]
+
+    monkeypatch.setattr(training, "fit_boosting", failing_boosting)
+    monkeypatch.setattr(training, "fit_forest", waiting_forest)
+    with pytest.raises(RuntimeError, match="boosting failed"):
+        training.fit_candidates(training_set, QUICK.training)
+
+
 def test_the_number_of_cores_does_not_shape_the_trees(spark, data, monkeypatch):
     monkeypatch.setattr(training, "MIN_FOREST_ROWS_PER_TASK", 10_000)
     data_dir, fits = add_labelled(data, labelled(32_000, split="train")), []
