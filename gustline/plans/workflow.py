@@ -40,7 +40,7 @@ from gustline.plans.features import dataset_tables, profile_splits, record_gate,
 from gustline.plans.policy import checked, log, object_to
 from gustline.settings import DEFAULTS, Settings, digest
 from gustline.sources.models import Registry
-from gustline.sources.scratch import Workspace
+from gustline.sources.scratch import Workspace, spool
 from gustline.sources.store import Output
 from gustline.sources.tables import local_table, read_as_stored, table_signature
 
@@ -64,6 +64,7 @@ class Run:
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None, settings: Settings):
         self.spark, self.data_dir, self.settings = spark, data_dir, settings
         self.home = Output(spark, out_dir)
+        self.work = Workspace(spark, "stages")
         self.results: dict[str, StageResult] = {}
 
     def advance(self, until: str) -> None:
@@ -73,10 +74,12 @@ class Run:
             raise SettingsError(f"Unknown stage {until!r}; choose from {names}")
         history = self.home.read_report("stages") or {}
         try:
-            for stage in STAGES[: names.index(until) + 1]:
-                earlier = history.get(stage.name, {}).get("causes", {})
-                history[stage.name] = self._settle(stage, earlier)
+            with self.work:
+                for stage in STAGES[: names.index(until) + 1]:
+                    earlier = history.get(stage.name, {}).get("causes", {})
+                    history[stage.name] = self._settle(stage, earlier)
         finally:
+            vars(self).pop("screened", None)
             self.home.write_report("stages", history)
 
     def _settle(self, stage: "Stage", earlier_causes: dict[str, str]) -> dict:
@@ -121,14 +124,29 @@ class Run:
         return raw_source.landed_table(self.output("land"), self.settings).read()
 
     @cached_property
-    def scenarios(self) -> DataFrame:
+    def screened(self) -> scenario_store.Screened:
+        """The one pass over the landed arrays, which their audit and extraction share."""
+        raw = scenario_store.in_scope(self.raw, self.settings)
+        suspect = raw_audit.needs_a_look(self.settings.raw_audit.columns)
+        return scenario_store.screen_once(raw, self.work, self.settings, also_keep=suspect)
+
+    @cached_property
+    def stored_scenarios(self) -> DataFrame:
         table = scenario_store.scenario_table(self.output("extract"), self.settings)
         return table.read().drop("file_no")
 
+    @cached_property
+    def scenarios(self) -> DataFrame:
+        """A copy in few files. Opening the stored file of each layout costs more than its rows."""
+        return spool(self.stored_scenarios)
+
+    @cached_property
+    def assignment(self) -> DataFrame:
+        return self.output("split").table("layout_splits", ASSIGNMENT_SCHEMA).read()
+
     @cached_property
     def split_rows(self) -> DataFrame:
-        assignment = self.output("split").table("layout_splits", ASSIGNMENT_SCHEMA).read()
-        return splitting.with_split(self.scenarios, assignment)
+        return splitting.with_split(self.scenarios, self.assignment)
 
     @cached_property
     def feature_rows(self) -> DataFrame:
@@ -165,15 +183,20 @@ def _land(run: Run, out: Output) -> None:
 
 
 def _audit_raw(run: Run, out: Output) -> None:
-    raw_source.audit(run.raw, raw_source.source_bytes(run.spark, run.data_dir), out, run.settings)
+    n_bytes = raw_source.source_bytes(run.spark, run.data_dir)
+    # In development mode only some layouts are screened, but all are audited.
+    seen = None if run.settings.extraction.development_mode else run.screened.rows
+    raw_source.audit(run.raw, n_bytes, out, run.settings, seen)
 
 
 def _extract(run: Run, out: Output) -> str:
-    return _content(scenario_store.extract(run.raw, out, run.settings))
+    scenarios = scenario_store.extract_screened(run.screened, out, run.settings)
+    run.work.release(run.screened.rows)
+    return _content(scenarios)
 
 
 def _audit_table(run: Run, out: Output) -> None:
-    scenario_store.audit(run.scenarios, out, run.settings)
+    scenario_store.audit(run.stored_scenarios, out, run.settings)
 
 
 def _split(run: Run, out: Output) -> str:
@@ -186,7 +209,10 @@ def _gate(run: Run, out: Output) -> str:
 
 
 def _dataset(run: Run, out: Output) -> None:
-    write_dataset(run.feature_rows, run.verdicts, out, run.settings)
+    # Rows are numbered as they are read, and the numbers decide what each tree draws.
+    rows = splitting.with_split(run.stored_scenarios, run.assignment)
+    feature_rows = features.feature_table(rows, run.settings.features)
+    write_dataset(feature_rows, run.verdicts, out, run.settings)
 
 
 def _profile(run: Run, out: Output) -> None:

@@ -1,6 +1,8 @@
 from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from gustline.errors import DataQualityError, SettingsError
 from gustline.functions.features import FORMULAS, Formula
@@ -161,3 +163,41 @@ def test_settings_can_add_a_measured_column_all_the_way_to_the_dataset(spark, da
     data.add("raw_scenarios", rows, input_schemas(settings)["raw_scenarios"])
     dataset = workflow.prepare_training_data(spark, data.path, None, settings)
     assert sorted(row[3:] for row in dataset.collect()) == [(1, 3), (1.25, 3), (1.5, 3)]
+
+
+def count_reads(spark, monkeypatch, module, table_name: str):
+    """An accumulator of the rows that are read from the table that `module.table_name` gives."""
+    reads, table = spark.sparkContext.accumulator(0), getattr(module, table_name)
+
+    @F.udf("boolean")
+    def counted():
+        reads.add(1)
+        return True
+
+    def counted_table(*arguments):
+        rows = table(*arguments).read().where(counted.asNondeterministic()())
+        return SimpleNamespace(read=lambda: rows)
+
+    monkeypatch.setattr(module, table_name, counted_table)
+    return reads
+
+
+def test_audit_and_extraction_share_one_pass_over_the_landed_rows(spark, export, out, monkeypatch):
+    workflow.retrain_end_to_end(spark, export.path, out.path, until="land")
+    reads = count_reads(spark, monkeypatch, raw_source, "landed_table")
+    run = workflow.Run(spark, export.path, out.path, Settings())
+    run.advance("extract")
+    assert reads.value == run.output("land").read_report("landing")["records"]
+
+
+def test_split_gate_and_profile_share_a_pass_over_the_layout_files(spark, export, out, monkeypatch):
+    first = workflow.Run(spark, export.path, out.path, Settings())
+    first.advance("audit_table")
+    stored = scenario_store.scenario_table(first.output("extract"), Settings()).read()
+    scenario_store.audit(stored.drop("file_no"), out, Settings())
+    assert first.output("audit_table").read_report("table_audit") == out.read_report("table_audit")
+
+    reads = count_reads(spark, monkeypatch, scenario_store, "scenario_table")
+    workflow.retrain_end_to_end(spark, export.path, out.path, until="profile")
+    # The second pass writes the dataset.
+    assert 0 < reads.value <= 2 * stored.count()
