@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from threading import Event
 
@@ -165,7 +165,7 @@ def boost(data: TrainingSet, rule: Training) -> tuple[float, list[DecisionTreeRe
     residual, so it is given half the labels and half the rate.
     """
     boosting = rule.boosting
-    rows = data.train_vectors(rule, MIN_BOOSTING_ROWS_PER_TASK)
+    rows = _with_mark(data).train_vectors(rule, MIN_BOOSTING_ROWS_PER_TASK)
     mean = rows.selectExpr("avg(label)").first()[0]
     booster = GBTRegressor(
         maxIter=boosting.trees + 1,
@@ -237,25 +237,34 @@ def fit_candidates(data: TrainingSet, rule: Training) -> list[Model]:
     )
 
 
+def _with_mark(data: TrainingSet) -> TrainingSet:
+    """Add a last feature, the mark, which is 0 in every real row.
+
+    It is stored with the others. Vectors extended afterwards would be rebuilt whenever the booster
+    reads them, and that step would be sent along with every task of every tree.
+    """
+    rows = data.rows.withColumn("anchor_mark", F.lit(0.0))
+    return replace(data, rows=rows, feature_names=(*data.feature_names, "anchor_mark"))
+
+
 def _with_anchor(rows: DataFrame) -> DataFrame:
-    """Add one row, marked by a last feature, that makes the booster start from a prediction of 0.
+    """Add one row, with a mark of 1, that makes the booster start from a prediction of 0.
 
     The booster takes no starting value and does not shrink its first tree. Beside the anchor's
     label all others round to 0, so that tree only sets the anchor apart. From then on the anchor
     has no residual, and too little weight to show in any sum. It repeats the features of a real
     row, so nothing but the mark can separate it.
     """
-    real = rows.withColumns({"weight": F.lit(1.0), "mark": F.lit(0.0)})
+    *features, _ = rows.first().features.toArray().tolist()
     anchor = rows.sparkSession.range(1, numPartitions=1).select(
-        array_to_vector(F.lit(rows.first().features.toArray().tolist())).alias("features"),
+        array_to_vector(F.lit([*features, 1.0])).alias("features"),
         F.lit(ANCHOR_LABEL).alias("label"),
         F.lit(ANCHOR_WEIGHT).alias("weight"),
-        F.lit(1.0).alias("mark"),
     )
+    both = rows.withColumn("weight", F.lit(1.0)).unionByName(pin(anchor))
     # A category gets its own bin however rare it is.
-    both = real.unionByName(anchor).withMetadata("mark", {"ml_attr": {"type": "binary"}})
-    marked = VectorAssembler(inputCols=["features", "mark"], outputCol="marked").transform(both)
-    return marked.select(F.col("marked").alias("features"), "label", "weight")
+    kinds = {"attrs": {"binary": [{"idx": len(features)}]}, "num_attrs": len(features) + 1}
+    return both.withMetadata("features", {"ml_attr": kinds})
 
 
 def _export_trees(spark: SparkSession, ensemble: RandomForestRegressionModel) -> list[Tree]:

@@ -5,7 +5,7 @@ from threading import Event
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from gustline.columns import CANDIDATES, INPUTS
@@ -163,6 +163,21 @@ def test_more_boosting_rounds_do_not_read_the_rows_more_often(spark, training_se
     assert rows_read(6) == rows_read(1) >= training_set.sizes["train"]
 
 
+def test_the_booster_reads_stored_vectors_and_builds_none(training_set, monkeypatch, capsys):
+    fit = GBTRegressor.fit
+
+    def explained_fit(booster, rows):
+        rows.explain()
+        return fit(booster, rows)
+
+    monkeypatch.setattr(GBTRegressor, "fit", explained_fit)
+    model = training.fit_boosting(training_set, QUICK.training)
+    plan = capsys.readouterr().out
+    assert "Scan ExistingRDD" in plan
+    assert "UDF" not in plan
+    assert model.feature_names == DEFAULTS.features.names
+
+
 @pytest.mark.parametrize(
     "rows",
     [
