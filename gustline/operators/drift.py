@@ -52,21 +52,28 @@ def _gaps(
 
 
 def compare_splits(
-    rows: DataFrame, columns: Sequence[str], alpha: float, max_rows: float = math.inf
+    rows: DataFrame,
+    columns: Sequence[str],
+    alpha: float,
+    max_rows: float = math.inf,
+    check_splits: bool = True,
 ) -> DataFrame:
     """Per column, the Kolmogorov-Smirnov tests of validation and of test against train.
 
-    There is nothing to compare, and no row, unless all three splits have rows. Knowing that there
-    are at most `max_rows` can save a pass.
+    There is nothing to compare, and no row, unless all three splits have rows. Finding that out
+    takes a pass, so a caller that sees to it turns `check_splits` off. Knowing that there are at
+    most `max_rows` can save another.
     """
     sides = extend(rows, **{split: f"int(split = '{split}')" for split in SPLITS})
     gaps = _gaps(sides, columns, "train", list(ALERT_LEVELS), max_rows)
-    complete = sides.selectExpr(" * ".join(f"max({split})" for split in SPLITS) + " = 1").scalar()
+    if check_splits:
+        complete = " * ".join(f"max({split})" for split in SPLITS) + " = 1"
+        gaps = gaps.where(sides.selectExpr(complete).scalar())
     pairs = [
         {"other_split": quoted(split), "n_train": "train", "n_other": split, "ks_d": f"{split}_gap"}
         for split in ALERT_LEVELS
     ]
-    tests = gaps.where(complete).selectExpr("feature", rows_of(pairs))
+    tests = gaps.selectExpr("feature", rows_of(pairs))
     level = " ".join(f"WHEN '{split}' THEN '{level}'" for split, level in ALERT_LEVELS.items())
     return extend(
         extend(tests, p_value=kolmogorov_tail("ks_d", "n_train", "n_other")),

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gustline.columns import LABEL
+from gustline.columns import LABEL, SPLITS
 from gustline.functions.sql import double, extend, holds, quoted
 from gustline.operators import drift, feature_gate, features, profiling
 from gustline.plans.policy import log, object_to
@@ -44,15 +44,17 @@ def record_gate(verdicts: DataFrame, out: Output, settings: Settings) -> tuple[D
 
 def profile_splits(rows: DataFrame, out: Output, settings: Settings) -> DataFrame:
     """Profile, fingerprint and compare the splits in `split_profile`, and return the profile."""
-    spec = settings.features
+    spec, alpha = settings.features, settings.similarity.alpha
     hashes = profiling.fingerprint_hashes(spec)
-    hashed, tests = together(
+    hashed, compared = together(
         out.spark,
         lambda: pin(profiling.profile(rows, ["split"], spec.profiled, **hashes)),
-        lambda: drift.compare_splits(rows, spec.profiled, settings.similarity.alpha).collect(),
+        lambda: drift.compare_splits(rows, spec.profiled, alpha, check_splits=False),
     )
     profile = hashed.drop(*hashes)
     fingerprints = set(hashed.select("split", "n_rows", *hashes).collect())
+    has_all_splits = {row["split"] for row in fingerprints}.issuperset(SPLITS)
+    tests = compared.collect() if has_all_splits else []
     alerts = [test for test in tests if test.alert_level]
     for alert in alerts:
         log.warning("%(alert_level)s: %(feature)s differs in %(other_split)s", alert.asDict())
@@ -117,15 +119,21 @@ def build_features(
 
 
 def validate_features(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    verdicts: DataFrame | None = None,
 ) -> DataFrame:
     """Store the layouts that pass the feature gate, profile them, and give a verdict per split.
 
     It gates the table of `build_features` if there is one, and fails on an absent or extra column.
+    A caller that has the `layout_verdicts` of that table can hand them in, which saves a pass.
     """
     out, spec = Output(spark, out_dir), settings.features
     table = _stored_features(spark, data_dir, ["features"], settings)
-    verdicts = pin(feature_gate.layout_verdicts(table, settings))
+    if verdicts is None:
+        verdicts = pin(feature_gate.layout_verdicts(table, settings))
 
     def store_and_profile() -> DataFrame:
         accepted = features.widened(feature_gate.accepted_rows(table, verdicts), spec)
@@ -151,14 +159,20 @@ def validate_features(
 
 
 def build_dataset(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    verdicts: DataFrame | None = None,
 ) -> DataFrame:
     """Store the passing layouts as input and target tables, in kilowatts and 32-bit floats.
 
     It starts from the table of `validate_features` or else `build_features`, if there is one.
+    A caller that has the `layout_verdicts` of that table can hand them in, which saves a pass.
     """
     table = _stored_features(spark, data_dir, ["validated_features", "features"], settings)
-    verdicts = pin(feature_gate.layout_verdicts(table, settings))
+    if verdicts is None:
+        verdicts = pin(feature_gate.layout_verdicts(table, settings))
     return write_dataset(table, verdicts, Output(spark, out_dir), settings)
 
 

@@ -3,8 +3,10 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from gustline.errors import SettingsError
@@ -28,6 +30,9 @@ STEP_OPTIONS = {
     "parquet.compression.codec.zstd.level": 1,
 }
 
+# Held rows are divided into partitions by their size, as they would be if they were not held.
+HOLD_OPTIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 _lock = threading.Lock()
 
 
@@ -64,6 +69,20 @@ def spool(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute `rows` on their first use in a block, and reuse them in every plan that has them.
+
+    They lie on the executors' disks until the block ends, and a lost part is computed again.
+    """
+    session = private_session(rows.sparkSession, HOLD_OPTIONS)
+    cached = in_session(rows, session).persist(StorageLevel.DISK_ONLY)
+    try:
+        yield rows
+    finally:
+        cached.unpersist()
+
+
 def measured(
     keep: Callable[[DataFrame], DataFrame], rows: DataFrame, /, **aggregates: str
 ) -> tuple[DataFrame, dict]:

@@ -5,11 +5,14 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark import StorageLevel
 
 from gustline.errors import SchemaError
-from gustline.plans import monitoring, scenario_store
+from gustline.operators import drift, feature_gate, splitting, table_audit
+from gustline.plans import features, monitoring, scenario_store, splits
 from gustline.settings import Monitor, Settings, Streaming
 from gustline.sources.schemas import TABLES
+from gustline.sources.store import Output
 from gustline.sources.tables import read_table
 from gustline.streaming import predictions, predictions_sql, scenarios, scenarios_sql
 from tests.odd_tables import RECORD
@@ -192,6 +195,55 @@ def test_deliveries_are_accounted_for_across_a_failure_and_a_restart(spark, data
     assert all(out.read_report(name) for name in stages)
 
 
+def test_the_stages_of_a_delivery_share_what_they_compute(spark, tiny_dir, monkeypatch, capsys):
+    def watch(module, name: str) -> list[tuple]:
+        operator, calls = getattr(module, name), []
+
+        def watched(rows, *given, **named):
+            calls.append((rows, rows.storageLevel, operator(rows, *given, **named)))
+            return calls[-1][-1]
+
+        monkeypatch.setattr(module, name, watched)
+        return calls
+
+    audits, deals = watch(table_audit, "audit_table"), watch(splitting, "deal_layouts")
+    gates, tests = watch(feature_gate, "layout_verdicts"), watch(drift, "compare_splits")
+    scenarios.stream_deliveries_to_dataset(spark, tiny_dir, exports=["raw_scenarios"])
+    assert (len(audits), len(deals), len(gates), len(tests)) == (1, 1, 1, 1)
+    for stored, level_then, _ in audits + deals:
+        assert (level_then, stored.storageLevel) == (StorageLevel.DISK_ONLY, StorageLevel.NONE)
+    tests[0][-1].explain()
+    assert "Subquery" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("layouts", ["A", "ABCDEFGHIJKLMNOPQ"], ids=["few_splits", "all_splits"])
+def test_odd_deliveries_get_the_reports_of_the_single_jobs(spark, data, out, layouts):
+    keys = [(layout, name) for layout in [*layouts, None] for name in ("1", "2", "2", "", None)]
+    rows = [
+        delivery(no, *key, wind_speed=no % 20 + 1, wind_direction=no, turbulence_intensity=no / 500)
+        for no, key in enumerate(keys, 1)
+    ]
+    rows += [delivery(200, "flat", "1"), delivery(201, "flat", "2"), delivery(202, wind_speed=None)]
+    data.add("raw_scenarios", rows * 2)
+    scenarios.stream_deliveries_to_dataset(spark, data.path, out.path, exports=["raw_scenarios"])
+
+    single = Output(spark)
+    scenario_store.validate_processed(spark, out.path, single.path)
+    dealt = splits.split_dataset(spark, out.path, single.path).collect()
+    for job in (features.build_features, features.validate_features, features.build_dataset):
+        job(spark, single.path, single.path)
+    for name in ("table_audit", "feature_gate", "dataset"):
+        assert out.read_report(name) == single.read_report(name)
+    assert out.read_report("feature_gate")["layouts_failed"] == 1
+    assert out.read_report("features")["rows"] == sum(layout.n_rows for layout in dealt)
+    for size in out.read_report("split")["splits"]:
+        n_rows = [layout.n_rows for layout in dealt if layout["split"] == size["split"]]
+        assert (size["n_layouts"], size["n_rows"]) == (len(n_rows), sum(n_rows))
+    assert bool(out.read_report("split_profile")["similarity"]) == (len(layouts) > 1)
+    for name in ("model_inputs", "model_targets"):
+        assert_same_table(*(folder.table(name).read().drop("row_id") for folder in (out, single)))
+
+
 def test_with_an_interval_the_report_follows_arrivals_until_stopped(spark, data, out):
     report = out.table("running_profile", "n_rows bigint")
     settings = Settings(streaming=Streaming(interval="200 milliseconds"))
