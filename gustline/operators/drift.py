monitor_served_traffic: compare both scopes in the same passes

Symptom: The monitor ran its whole comparison once for all traffic and again for recent traffic, and parsed the baseline anew for every pass.
Evidence: The baseline CSV of 292,008 rows was scanned eight times, its values were shuffled twice for the same quality figures, and the archive was scanned once more only to count it.
Fix: All scopes go through one comparison, which parses the baseline once, keeps it on executor disk for its passes and also gives the record count; compare_with_baseline now takes its current rows by scope name.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1004 -> 895 s, shuffle 0.42 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 2.63 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 3036 -> 2534 s, shuffle 2.24 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 24.05 -> 15.55 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 953 -> 910 s, shuffle 0.42 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 2.63 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -1,7 +1,7 @@
 """Drift: between the splits of a dataset, and between served traffic and the training baseline."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from gustline.functions.sql import (
     extend,
     holds,
     listed,
+    named,
     quoted,
     rows_of,
     summarize,
@@ -36,6 +37,13 @@ from gustline.sources.scratch import spool
 # A test split that differs from train makes the final score meaningless, so it is the graver case.
 ALERT_LEVELS = {"validation": "WARNING", "test": "CRITICAL"}
 
+# The rows to set against a baseline: one table, or several by the name of their scope.
+Current = DataFrame | Mapping[str, DataFrame]
+
+
+def _by_scope(current: Current) -> Mapping[str, DataFrame]:
+    return current if isinstance(current, Mapping) else {"current": current}
+
 
 def _gaps(
     sides: DataFrame,
@@ -88,15 +96,23 @@ def _with_verdict(gaps: DataFrame, rule: Monitor) -> DataFrame:
 
 
 def compare_distributions(
-    baseline: DataFrame, current: DataFrame, columns: Sequence[str], rule: Monitor
+    baseline: DataFrame, current: Current, columns: Sequence[str], rule: Monitor
 ) -> DataFrame:
-    """Per column, the exact two-sample Kolmogorov-Smirnov test over all finite values."""
-    sides = union_all(
-        baseline.selectExpr(*columns, "1 AS n_ref", "0 AS n_cur"),
-        current.selectExpr(*columns, "0 AS n_ref", "1 AS n_cur"),
-    )
-    gaps = _gaps(sides, columns, "n_ref", ["n_cur"])
-    return _with_verdict(gaps.withColumnRenamed("n_cur_gap", "ks_d"), rule)
+    """Per column, the exact two-sample Kolmogorov-Smirnov test over all finite values.
+
+    Named scopes get a test each, with their `scope`, and share the passes over the baseline.
+    """
+    scopes = _by_scope(current)
+    weights = {scope: f"n_cur_{no}" for no, scope in enumerate(scopes)}
+    samples = {"n_ref": baseline} | {weights[scope]: rows for scope, rows in scopes.items()}
+    sides = [
+        rows.select(*columns, *named(**{n: "1" if n == own else "0" for n in samples}))
+        for own, rows in samples.items()
+    ]
+    gaps = _gaps(union_all(*sides), columns, "n_ref", list(weights.values()))
+    pairs = [{"scope": quoted(s), "n_cur": n, "ks_d": f"{n}_gap"} for s, n in weights.items()]
+    tests = _with_verdict(gaps.selectExpr("feature", "n_ref", rows_of(pairs)), rule)
+    return tests if isinstance(current, Mapping) else tests.drop("scope")
 
 
 def _with_running_counts(steps: DataFrame, group: Sequence[str], order: str) -> DataFrame:
@@ -218,10 +234,13 @@ def mean_shifts(baseline_means: DataFrame, current_means: DataFrame, rule: Monit
     )
 
 
-def compare_quality(baseline: DataFrame, current: DataFrame, ranges: Sequence[Limits]) -> DataFrame:
-    """Per side and column: missing, infinite, out-of-range and distinct values, and their range."""
+def compare_quality(baseline: DataFrame, current: Current, ranges: Sequence[Limits]) -> DataFrame:
+    """Per side and column: missing, infinite, out-of-range and distinct values, and their range.
+
+    The sides are 'reference', and 'current' or else the named scopes.
+    """
     columns, sides = [limits.name for limits in ranges], []
-    for side, rows in {"reference": baseline, "current": current}.items():
+    for side, rows in {"reference": baseline, **_by_scope(current)}.items():
         weighted = padded(rows.selectExpr(*columns, "1 AS n"), n="0")
         sides.append(extend(weighted, side=quoted(side)))
     values = melt(union_all(*sides), ["side", "n"], columns)

@@ -60,10 +60,15 @@ def column_statistics(
     return summarize(rows, keys, **aggregates).selectExpr(*keys, rows_of(records), *of_key)
 
 
-def with_feature_facts(rows: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
-    """Join facts that have one row per feature, and so are small enough to broadcast."""
+def with_feature_facts(
+    rows: DataFrame, facts: DataFrame, how: str = "inner", keys: Sequence[str] = ()
+) -> DataFrame:
+    """Join facts that have one row per feature, and so are small enough to broadcast.
+
+    Further `keys` must take a fixed few values, however large the data.
+    """
     key = "feature" if "feature" in facts.columns else "feature_no"
-    return rows.join(F.broadcast(facts), key, how)
+    return rows.join(F.broadcast(facts), [*keys, key], how)
 
 
 def padded(rows: DataFrame, /, **values: str) -> DataFrame:

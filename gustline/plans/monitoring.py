@@ -1,11 +1,13 @@
 """Jobs that read the prediction log and compare served traffic with the training baseline."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.columns import INPUTS, MONITORED, PREDICTION
 from gustline.errors import SourceError
 from gustline.functions.numeric import all_finite
-from gustline.functions.sql import extend
+from gustline.functions.sql import extend, quoted, union_all
 from gustline.operators import drift, prediction_log, scoring
 from gustline.operators.reshape import with_feature_facts
 from gustline.operators.schema_checks import shared_columns
@@ -50,22 +52,42 @@ def _screen(parsed: DataFrame, out: Output, settings: Settings) -> tuple[DataFra
 
 
 def compare_with_baseline(
-    baseline: DataFrame, current: DataFrame, settings: Settings
-) -> tuple[DataFrame, dict]:
-    """Each shared column by mean and by distribution: as a table, and with quality for a report."""
-    rule, columns = settings.monitor, shared_columns(baseline, current, MONITORED)
-    means = [drift.feature_means(side, [], columns) for side in (baseline, current)]
-    shifts, tests, quality = together(
+    baseline: DataFrame, scopes: Mapping[str, DataFrame], settings: Settings
+) -> tuple[DataFrame, dict[str, dict]]:
+    """Each shared column by mean and by distribution: as a table, and with quality for a report.
+
+    Both are by scope. The `scopes` are named sets of current rows with the same columns, and share
+    every pass over the baseline.
+    """
+    rule = settings.monitor
+    columns = shared_columns(baseline, union_all(*scopes.values()), MONITORED)
+    baseline_means = drift.feature_means(baseline, [], columns)
+    means = [
+        drift.feature_means(rows, [], columns).selectExpr(f"{quoted(scope)} AS scope", "*")
+        for scope, rows in scopes.items()
+    ]
+    # One pass runs ahead, so that the others do not each compute a baseline that is being held.
+    shifts = pin(drift.mean_shifts(baseline_means, union_all(*means), rule))
+    tests, quality = together(
         baseline.sparkSession,
-        lambda: pin(drift.mean_shifts(*means, rule)),
-        lambda: drift.compare_distributions(baseline, current, columns, rule),
-        lambda: drift.compare_quality(baseline, current, _ranges(columns, settings)).collect(),
+        lambda: drift.compare_distributions(baseline, scopes, columns, rule),
+        lambda: drift.compare_quality(baseline, scopes, _ranges(columns, settings)).collect(),
     )
-    both = with_feature_facts(tests, shifts.drop("n_cur"))
+    both = with_feature_facts(tests, shifts.drop("n_cur"), keys=["scope"])
     by_mean = ["ref_mean", "cur_mean", "delta_pct", "shifted"]
     by_distribution = ["ks_d", "p_value", "drifted"]
-    report = pin(both.select("feature", "n_ref", "n_cur", *by_mean, *by_distribution, "few_rows"))
-    return report, {"features": sorted(report.collect()), "quality": sorted(quality)}
+    fields = ["feature", "n_ref", "n_cur", *by_mean, *by_distribution, "few_rows"]
+    report = pin(both.select("scope", *fields))
+    features, quality = sorted(report.collect()), sorted(quality)
+
+    def details(scope: str) -> dict:
+        current = [row.asDict() | {"side": "current"} for row in quality if row.side == scope]
+        return {
+            "features": [{f: row[f] for f in fields} for row in features if row.scope == scope],
+            "quality": current + [row.asDict() for row in quality if row.side == "reference"],
+        }
+
+    return report, {scope: details(scope) for scope in scopes}
 
 
 def _baseline_and_log(
@@ -109,10 +131,11 @@ def monitor_drift(
     tail = prediction_log.last_lines(lines, rule.window_rows)
     parsed = prediction_log.parse_lines(tail, whole_turbines=False)
     parsed, n_records = _screen(parsed, out, settings)
-    report, details = compare_with_baseline(baseline, parsed.where("NOT malformed"), settings)
+    scopes = {"recent": parsed.where("NOT malformed")}
+    report, details = compare_with_baseline(baseline, scopes, settings)
     warn_if_few(n_records, rule)
-    out.write_report("drift", {"records": n_records, **details})
-    return report
+    out.write_report("drift", {"records": n_records, **details["recent"]})
+    return report.drop("scope")
 
 
 def latest_predictions(

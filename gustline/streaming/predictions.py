@@ -18,7 +18,7 @@ from gustline.settings import DEFAULTS, Settings
 from gustline.sources.baseline import read_baseline
 from gustline.sources.log_files import ENTRY_OPTIONS, LIVE_LOG, follow_log_lines, read_entries
 from gustline.sources.models import Registry
-from gustline.sources.scratch import Workspace, measured, pin
+from gustline.sources.scratch import Workspace, held, measured, pin
 from gustline.streaming.runner import Streams, large_state, read_or_empty
 
 # Named as the monitors expect their input.
@@ -98,23 +98,18 @@ def monitor_served_traffic(
     baseline = build_drift_baseline(spark, data_dir, folder)
     stream_score_requests(spark, data_dir, folder, settings)
     archive = _archive(streams, follow_log_lines(spark, f"{folder}/live", settings))
-    n_records = archive.count()
-    if not n_records:
+    if archive.isEmpty():
         raise SourceError("No call was accepted, so there is no traffic to monitor")
-    warn_if_few(n_records, rule)
-
-    def compared(entries: DataFrame) -> tuple[DataFrame, dict]:
-        return compare_with_baseline(baseline, entries, settings)
 
     recent = prediction_log.newest_entries(archive, rule.window_rows, ["request_id", "record_no"])
-    (overall, of_all), (lately, of_recent) = together(
-        spark, lambda: compared(archive), lambda: compared(pin(recent))
-    )
-    report = {"records": n_records, "all": of_all, "recent": of_recent}
-    streams.out.write_report("served_drift", report)
-    return union_all(
-        overall.selectExpr("'all' AS scope", "*"), lately.selectExpr("'recent' AS scope", "*")
-    )
+    scopes = {"all": archive, "recent": pin(recent)}
+    # Every pass over the baseline would otherwise parse its CSV again.
+    with held(baseline.select(*MONITORED)) as parsed:
+        report, details = compare_with_baseline(parsed, scopes, settings)
+    n_records = next(row["n_rows"] for row in details["all"]["quality"] if row["side"] == "current")
+    warn_if_few(n_records, rule)
+    streams.out.write_report("served_drift", {"records": n_records, **details})
+    return report
 
 
 def stream_daily_mean_shift(

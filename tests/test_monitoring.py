@@ -8,7 +8,8 @@ import pytest
 from gustline.columns import MONITORED
 from gustline.errors import DataQualityError, SourceError
 from gustline.plans import monitoring
-from gustline.settings import Monitor, Settings
+from gustline.settings import DEFAULTS, Monitor, Settings
+from gustline.sources.tables import read_table
 from tests.odd_tables import ENTRY
 from tests.support import MONDAY, assert_same_table, by, exact_gap, stored_rows
 
@@ -108,3 +109,20 @@ def test_the_backfill_equals_running_the_monitor_each_week(spark, odd_dir, windo
         seen = [entry for entry in entries if entry["logged_at"] < run_at][-window_rows:]
         sides = ([entry[feature] for entry in side] for side in (baseline, seen))
         assert (row["ks_d"], row["few_rows"]) == (exact_gap(*sides), len(seen) < 50)
+
+
+def test_scopes_that_are_compared_together_do_not_affect_each_other(spark, odd_dir):
+    baseline, log = (read_table(spark, odd_dir, t) for t in ("drift_baseline", "prediction_log"))
+    scopes = {"all": log, "gaps": log.where("wind_speed IS NULL"), "none": log.where("false")}
+    report, details = monitoring.compare_with_baseline(baseline, scopes, DEFAULTS)
+    tests, reference = by(report, "scope", "feature"), baseline.collect()
+    for scope, rows in scopes.items():
+        _, alone = monitoring.compare_with_baseline(baseline, {scope: rows}, DEFAULTS)
+        for part in ("features", "quality"):
+            assert details[scope][part] == [pytest.approx(row) for row in alone[scope][part]]
+        sides = [row["side"] for row in details[scope]["quality"]]
+        assert sides == [side for side in ("current", "reference") for _ in MONITORED]
+        entries = rows.collect()
+        for feature in MONITORED:
+            values = ([row[feature] for row in side] for side in (reference, entries))
+            assert tests[scope, feature]["ks_d"] == exact_gap(*values)

@@ -146,6 +146,30 @@ def test_served_traffic_reaches_the_archive_and_its_monitors(spark, data, out):
     assert len(out.read_report("served_drift")["recent"]["quality"]) == 10
 
 
+def test_both_scopes_share_one_reading_of_the_baseline(spark, data, out, monkeypatch, caplog):
+    n_read, build = spark.sparkContext.accumulator(0), predictions.build_drift_baseline
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    def counted(*given):
+        baseline = build(*given)
+        return baseline.mapInArrow(count, baseline.schema)
+
+    monkeypatch.setattr(predictions, "build_drift_baseline", counted)
+    data.add("model_registry", [registered(1)])
+    data.add("model_inputs", [RECORD | {"row_id": no, "split": "train"} for no in range(7)])
+    calls = [call(name, RECORD) for name in ("a", "a", "b", None, None)]
+    data.add("api_requests", [*calls, call("empty", []), call("bare", {}) | {"body": None}])
+    settings = Settings(monitor=Monitor(window_rows=2))
+    predictions.monitor_served_traffic(spark, data.path, out.path, settings).collect()
+    assert out.read_report("served_drift")["records"] == 3
+    assert "Only 3 entries" in caplog.text
+    assert n_read.value == 7
+
+
 def test_a_correction_in_a_large_layout_writes_one_row_and_leaves_no_scratch(spark, data, out):
     def reading(no: int, name: str) -> dict:
         return delivery(no, scenario_id=name, turbine_power=float(no), reading_id=no, turbine_no=0)
