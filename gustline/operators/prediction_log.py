monitor_served_traffic: decode only the log fields that are used

Symptom: Looking for bad log lines cost nearly as much as archiving the whole log.
Evidence: All nine fields of a line were decoded as one struct that Spark could not prune, so the quarantine pass took 9.1 and 8.5 JVM CPU seconds in two runs over 343,760 lines, though it needs only the time.
Fix: parse_lines computes the time once and leaves the other fields as plain columns, which Spark drops where they are not used.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1004 -> 895 s, shuffle 0.42 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 2.63 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 3036 -> 2534 s, shuffle 2.24 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 24.05 -> 15.55 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 953 -> 910 s, shuffle 0.42 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 2.63 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from gustline.columns import MONITORED, PREDICTION
 from gustline.functions.model import Model
 from gustline.functions.numeric import finite, is_whole, leading_bits
-from gustline.functions.sql import computed_once, extend, quoted, struct_of, summarize, union_all
+from gustline.functions.sql import computed_once, extend, named, quoted, summarize, union_all
 from gustline.functions.strict_json import (
     as_integer,
     as_number,
@@ -52,18 +52,19 @@ def parse_lines(lines: DataFrame, whole_turbines: bool = True, origin: bool = Fa
     filled = with_document(lines.where(r"line_text RLIKE '[^ \\t\\r\\n]'"), "line_text")
     keys = [*MONITORED, "model_version", "timestamp"] + ["request_id", "record_no"] * origin
     objects = computed_once(filled, "object", document_object(keys))
+    # Callers filter on the time. The other fields are plain columns, decoded only if they are used.
+    timed = computed_once(objects, "logged_at", as_time("object.timestamp"))
     fields = {
         **{name: as_number(f"object.{name}") for name in MONITORED},
         "model_version": as_string("object.model_version"),
-        "logged_at": as_time("object.timestamp"),
+        "logged_at": "logged_at",
     }
     if whole_turbines:
         fields["num_turbines"] = as_integer("object.num_turbines")
     if origin:
         fields["request_id"] = as_string("object.request_id")
         fields["record_no"] = as_integer("object.record_no")
-    typed = computed_once(objects, "entry", struct_of(fields))
-    return typed.selectExpr(*lines.columns, "object IS NULL AS malformed", "entry.*")
+    return timed.select(*lines.columns, *named(malformed="object IS NULL", **fields))
 
 
 def last_lines(lines: DataFrame, count: int) -> DataFrame:

@@ -76,6 +76,14 @@ def test_a_filter_on_parsed_fields_does_not_parse_again(spark, tiny_dir, plan_of
     assert plan_of(parsed.where("wind_speed > 3 AND NOT malformed")).count("parseJson") == 1
 
 
+def test_finding_bad_lines_decodes_only_their_time(spark, tiny_dir, plan_of):
+    parsed = parse_lines(read_table(spark, tiny_dir, "log_lines"), origin=True)
+    plan = plan_of(parsed.where("logged_at IS NULL").select("line_text", "malformed"))
+    assert "StructsToJson" in plan_of(parsed)
+    assert "StructsToJson" not in plan
+    assert plan_of(parsed.where("logged_at IS NOT NULL")).count("regexp_extract") == 1
+
+
 def test_all_versions_are_scored_in_one_trip_to_python(spark, tiny_dir, plan_of):
     assert plan_of(evaluation.backtest_registry(spark, tiny_dir)).count("EvalPython") == 1
 
