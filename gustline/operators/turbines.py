nest_turbine_readings: shuffle the readings once, by scenario

Symptom: Nesting 16 MB of turbine readings shuffled 157 MB.
Evidence: The readings were shuffled by turbine to settle corrections (92 MB), which scattered each scenario, and then again by scenario (65 MB).
Fix: One shuffle by scenario serves both steps; a count over the key columns first finds scenarios crowded with repeats, which are still settled beforehand so that they do not overload one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 442 -> 348 s, shuffle 2.03 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 1723 -> 1077 s, shuffle 14.51 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.03 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 872 -> 403 MB; with hot keys, at 1 GB of input CPU 411 -> 371 s, shuffle 1.71 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.37 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gustline.columns import CONDITIONS, KEY
 from gustline.functions.arrays import reduce_array
 from gustline.functions.numeric import is_finite
-from gustline.functions.sql import extend, listed, summarize
+from gustline.functions.sql import extend, listed, summarize, union_all
 from gustline.operators.joins import attach
 from gustline.operators.ranking import latest_per_key
 from gustline.settings import AGGREGATIONS
@@ -19,6 +20,11 @@ TURBINE_COLUMNS = {
     "yaw_angles": "yaw_angle",
 }
 
+# No farm has this many turbines, so a scenario with more readings is crowded with repeats.
+CROWDED_READINGS = 10_000
+# After the fullest 1,000 scenarios are thinned, no other holds more than a thousandth of the rows.
+THINNED_SCENARIOS = 1_000
+
 
 def reduce_power(raw: DataFrame, aggregations: Sequence[str] = AGGREGATIONS) -> DataFrame:
     """Per delivery, the number of turbines and one `power_<how>` per aggregation."""
@@ -45,18 +51,35 @@ def current_readings(readings: DataFrame) -> DataFrame:
     return latest_per_key(readings, [*KEY, "turbine_no"], ["reported_at", "reading_id"])
 
 
+def _thin_crowded(readings: DataFrame) -> DataFrame:
+    """All readings, but only the current ones of scenarios that would overload a task.
+
+    A pass over the keys finds those. They go by a hash, which is short and never null; a scenario
+    that shares it is merely thinned too.
+    """
+    scenario = F.xxhash64(*KEY)
+    sizes = summarize(readings.select(scenario.alias("scenario")), ["scenario"], n="count(*)")
+    fullest = sizes.where(f"n > {CROWDED_READINGS}").orderBy(F.desc("n")).limit(THINNED_SCENARIOS)
+    crowded = [size.scenario for size in fullest.collect()]
+    if not crowded:
+        return readings
+    is_crowded = scenario.isin(crowded)
+    return union_all(readings.where(~is_crowded), current_readings(readings.where(is_crowded)))
+
+
 def nest_readings(readings: DataFrame) -> DataFrame:
     """One delivery per scenario, with arrays in turbine order and the last report's id and time.
 
     Repeats and corrections are settled first, so a list holds one element per turbine of the farm
-    however often the scenario was reported.
+    however often the scenario was reported. One shuffle by scenario serves both steps.
     """
+    by_scenario = _thin_crowded(readings).repartition(*KEY)
     conditions = {
         name: f"min_by({name}, if({name} IS NULL, NULL, turbine_no))" for name in CONDITIONS
     }
     turbine = f"struct(turbine_no, {listed(TURBINE_COLUMNS.values())})"
     nested = summarize(
-        current_readings(readings),
+        current_readings(by_scenario),
         KEY,
         **conditions,
         turbines=f"sort_array(collect_list({turbine}))",

@@ -50,6 +50,7 @@ def test_only_the_needed_columns_are_read(spark, tiny_dir, plan_of, job, columns
         (raw_source.explode_turbines, 0),
         (serving.serving_feature_vectors, 0),
         (serving.bulk_score, 0),
+        (raw_source.nest_turbine_readings, 1),
         (scenario_store.field_violations, 1),
         (features.feature_profile, 1),
         (features.feature_gate_failures, 1),

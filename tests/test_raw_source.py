@@ -3,12 +3,13 @@ from dataclasses import replace
 import pytest
 
 from gustline.errors import DataQualityError, SettingsError, SourceError
+from gustline.operators import turbines
 from gustline.operators.turbines import flatten_turbines, nest_readings, reduce_power
 from gustline.plans import raw_source
 from gustline.settings import DEFAULTS, Landing, RawAudit, Settings
 from gustline.sources.schemas import TABLES
 from gustline.sources.tables import read_table
-from tests.support import INF, NAN, assert_same_table, by, delivery
+from tests.support import INF, MONDAY, NAN, assert_same_table, by, delivery
 
 IMPATIENT = Settings(landing=Landing(pause_seconds=0))
 
@@ -132,3 +133,38 @@ def test_nesting_undoes_flattening(spark, data):
     flat = flatten_turbines(raw).join(scalars, "record_id")
     nested = nest_readings(flat.withColumnRenamed("record_id", "reading_id"))
     assert_same_table(nested.drop("turbine_nos"), raw)
+
+
+def reading(no: int, layout_id: str | None, scenario_id: str | None, turbine_no: int | None):
+    key = {"layout_id": layout_id, "scenario_id": scenario_id, "turbine_no": turbine_no}
+    return key | {"reading_id": no, "reported_at": MONDAY, "turbine_power": float(no)}
+
+
+@pytest.mark.parametrize("crowded", [("A", "hot"), ("A", None), (None, None)])
+def test_the_repeats_of_a_crowded_scenario_do_not_meet_in_one_task(
+    spark, data, monkeypatch, crowded
+):
+    n = turbines.CROWDED_READINGS + 2
+    data.add("turbine_readings", [reading(no, *crowded, no % 2) for no in range(n)])
+    data.add("turbine_readings", [reading(n, "A", "calm", 0)] * 2)
+    settle, given = turbines.current_readings, []
+
+    def watched(readings):
+        given.append(readings)
+        return settle(readings)
+
+    monkeypatch.setattr(turbines, "current_readings", watched)
+    nested = by(raw_source.nest_turbine_readings(spark, data.path), "layout_id", "scenario_id")
+    powers = {key: row["turbine_power"] for key, row in nested.items()}
+    assert powers == {crowded: [n - 2, n - 1], ("A", "calm"): [n]}
+    assert given[-1].count() == 4
+
+
+def test_nesting_keeps_null_and_empty_keys_and_settles_their_repeats(spark, data):
+    keys = [(None, None), ("A", None), (None, "A"), ("", "")]
+    rows = [reading(no, *key, t) for key in keys for no, t in enumerate([1, 1, None, None])]
+    undated = [reading(9, *key, 1) | {"reported_at": None} for key in keys]
+    data.add("turbine_readings", rows * 2 + undated)
+    nested = by(raw_source.nest_turbine_readings(spark, data.path), "layout_id", "scenario_id")
+    arrays = {key: (row["turbine_nos"], row["turbine_power"]) for key, row in nested.items()}
+    assert arrays == dict.fromkeys(keys, ([None, 1], [3, 1]))
